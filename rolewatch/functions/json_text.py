@@ -13,8 +13,8 @@ def parse_json(text: Column | str, schema: DataType | str) -> Column:
 
 
 def _is_one_value(text: Column, opening: str) -> Column:
-    # The parser ignores whatever follows a value, unless that value stands inside an array.
-    is_whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # The parser ignores whatever follows a value, so it is made to read on to a second one.
+    is_whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.coalesce(text.rlike(opening) & is_whole, F.lit(False))
 
 
