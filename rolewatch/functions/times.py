@@ -5,8 +5,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
@@ -37,9 +35,14 @@ def utc_time(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """A zoneless UTC time in microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+def since_epoch(time: str) -> Column:
+    """The interval from 1970 to a zoneless time."""
+    return F.col(time) - _epoch()
+
+
+def in_hours(interval: Column) -> Column:
+    """An interval in hours. ``timestamp_diff`` is avoided because it goes through the session's zone."""
+    return interval.cast("decimal(18,6)").cast("double") / 3600
 
 
 def day_of(time: Column | str) -> Column:

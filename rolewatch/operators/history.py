@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolewatch.functions.text import first_text
-from rolewatch.functions.times import MICROS_PER_HOUR, day_of, epoch_micros, hours
+from rolewatch.functions.times import day_of, hours, in_hours, since_epoch
 from rolewatch.operators.keyed import join_skewed
 from rolewatch.operators.roles import ACTIVE_HOURS, is_active, newest_first
 from rolewatch.operators.staging import posting_snapshots
@@ -15,7 +15,7 @@ VERSIONED_COLUMNS = ("title", "location", "salary_min", "salary_max")
 
 def _slot_summaries(snapshots: DataFrame, slot_hours: int) -> DataFrame:
     """Per role, time slot and the slot in which the same listings were seen before: times and counts."""
-    slot = F.floor(epoch_micros("ingested_at") / (slot_hours * MICROS_PER_HOUR)).alias("slot")
+    slot = F.floor(in_hours(since_epoch("ingested_at")) / slot_hours).alias("slot")
     listing_slots = Window.partitionBy("posting_key", "listing_id").orderBy("slot")
     return (
         snapshots.groupBy("posting_key", "listing_id", slot)
@@ -60,7 +60,7 @@ def role_spells(snapshots: DataFrame, gap_hours: int = ACTIVE_HOURS) -> DataFram
         )
     )
     by_spell = Window.partitionBy("posting_key").orderBy("first_slot")
-    pause = epoch_micros("started_at") - epoch_micros(F.lag("ended_at").over(by_spell))
+    pause = F.col("started_at") - F.lag("ended_at").over(by_spell)
     return spells.select(
         "posting_key",
         F.row_number().over(by_spell).alias("spell_no"),
@@ -69,7 +69,7 @@ def role_spells(snapshots: DataFrame, gap_hours: int = ACTIVE_HOURS) -> DataFram
         "n_snapshots",
         "n_listings",
         "new_listings",
-        (pause / MICROS_PER_HOUR).alias("gap_hours"),
+        in_hours(pause).alias("gap_hours"),
     )
 
 

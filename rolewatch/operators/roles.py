@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolewatch.functions.times import days_between, epoch_micros, hours, utc_literal
+from rolewatch.functions.times import days_between, hours, since_epoch, utc_literal
 from rolewatch.operators.keyed import first_per_key
 
 # A role is open for this long after its last sighting, which bridges missed polls.
@@ -15,7 +15,7 @@ ACTIVE_HOURS = 36
 
 def newest_first() -> Column:
     """A value that is smallest for a role's latest snapshot, ties going to the smallest listing."""
-    return F.struct((-epoch_micros("ingested_at")).alias("age"), "listing_id")
+    return F.struct((-since_epoch("ingested_at")).alias("age"), "listing_id")
 
 
 def resolve_postings(snapshots: DataFrame) -> DataFrame:

@@ -115,13 +115,17 @@ def _comparable(value):
     return tuple(map(_comparable, value)) if isinstance(value, list | tuple) else value
 
 
-def bag(rows: DataFrame | Iterable[dict]) -> Counter:
-    """Rows in a form that ignores their order, the layout of JSON and the last bits of floats."""
+def _parsed(name: str, value):
+    try:
+        return json.loads(value) if name in JSON_COLUMNS else value
+    except (TypeError, ValueError):
+        return value
 
-    def parsed(row: dict) -> dict:
-        return row | {name: json.loads(row[name]) for name in JSON_COLUMNS if row.get(name)}
 
-    return Counter(_comparable(parsed(row)) for row in (records(rows) if isinstance(rows, DataFrame) else rows))
+def bag(rows: DataFrame | Iterable[dict]) -> Counter:
+    """Rows in a form that ignores their order, the layout of JSON and the last bits of floats."""
+    rows = records(rows) if isinstance(rows, DataFrame) else rows
+    return Counter(_comparable({name: _parsed(name, value) for name, value in row.items()}) for row in rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[dict], wanted: DataFrame | Iterable[dict]) -> None:
