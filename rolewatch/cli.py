@@ -110,13 +110,14 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
         scorer=model and model.score,
         model_limit=options.limit,
     )
-    matches = refresh.run(options.as_of, incremental=options.incremental)
+    matches = refresh.run(options.as_of, incremental=not options.full)
     return matches.select("fit_score", "company", "title", "url").orderBy("fit_score", ascending=False)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the five marts to the serving folder."""
-    return serving.export_marts(spark, _warehouse(spark, options).market(options.as_of), options.serving_dir)
+    market = _warehouse(spark, options).market(options.as_of)
+    return serving.manifest(serving.export_marts(market, options.serving_dir))
 
 
 def _report(spark: SparkSession, options: Options) -> DataFrame:
@@ -142,9 +143,8 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="use instead of a folder")
 
 
-def _table_options(command: argparse.ArgumentParser) -> None:
+def _alias_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--aliases", help="skill aliases (CSV) that replace the stored ones")
-    command.add_argument("--incremental", action="store_true", help="merge only new snapshots")
 
 
 def _model_options(command: argparse.ArgumentParser) -> None:
@@ -171,12 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("ingest", _ingest, _storage_options, _source_options)
-    build = add("build", _build, _storage_options, _table_options)
+    build = add("build", _build, _storage_options, _alias_options)
     build.add_argument("--groups", nargs="+", choices=list(GROUPS), default=list(GROUPS))
+    build.add_argument("--incremental", action="store_true", help="merge only new snapshots")
     add("extract", _extract, _storage_options, _model_options)
     add("score", _score, _storage_options, _model_options, _profile_options)
-    everything = (_storage_options, _source_options, _table_options, _model_options, _profile_options)
-    add("refresh", _refresh, *everything)
+    everything = (_storage_options, _source_options, _alias_options, _model_options, _profile_options)
+    refresh = add("refresh", _refresh, *everything)
+    refresh.add_argument("--full", action="store_true", help="rebuild the snapshots, which recovers late rows")
     add("export", _export, _storage_options).add_argument("serving_dir")
     report = add("report", _report)
     report.add_argument("serving_dir")

@@ -65,8 +65,7 @@ def _with_skills(texts: DataFrame, aliases: DataFrame) -> DataFrame:
     Wherever a term could start, the text that follows is looked up by its first token. The cost thus grows
     with the length of the text but not with the number of terms, and overlapping terms are all found.
     """
-    terms = _skill_terms(aliases)
-    longest = terms.agg(F.max(F.length("term"))).first()[0] or 0
+    longest = _skill_terms(aliases).agg(F.max(F.length("term"))).first()[0] or 0
     passages = F.regexp_extract_all("text", F.lit(f"(?s){_TERM_START}(?=(.{{1,{longest + 1}}}))"), 1)
     next_character = F.substr("passage", F.length("term") + 1, F.lit(1))
     is_named = F.col("passage").startswith(F.col("term")) & ~next_character.rlike("[a-z0-9]")
@@ -74,7 +73,7 @@ def _with_skills(texts: DataFrame, aliases: DataFrame) -> DataFrame:
     return (
         texts.select(*others, F.posexplode_outer(passages).alias("at", "passage"))
         .withColumn("token", F.regexp_extract("passage", _FIRST_TOKEN, 0))
-        .join(broadcast_if_small(terms), "token", "left")
+        .join(_skill_terms(broadcast_if_small(aliases)), "token", "left")
         .withColumn("skill", F.when(is_named, F.col("canonical")))
         # The first passage stays in any case, so that a role without skills keeps its row.
         .where(F.isnotnull("skill") | (F.coalesce("at", F.lit(0)) == 0))

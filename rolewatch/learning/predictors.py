@@ -55,7 +55,7 @@ def predict_ghosts(first_sightings: DataFrame, flagged: DataFrame) -> DataFrame:
         flagged.select("posting_key", "ghost_suspected"), "posting_key"
     )
     labelled = examples.withColumn("target", F.col("ghost_suspected").cast("double"))
-    return predict_probability(labelled, penalty=100).select(
+    return predict_probability(labelled, penalty=60).select(
         "posting_key", "ghost_suspected", F.col("estimate").alias("ghost_score")
     )
 
@@ -64,6 +64,7 @@ def predict_days_open(first_sightings: DataFrame, lifecycle: DataFrame) -> DataF
     """From a role's first snapshot alone, how many days it stays open. Only closed roles are learned from.
 
     The model works on logarithms, so it aims at the typical span and a few endless roles do not pull it up.
+    The roles of the last few weeks that have closed are the quick ones, so estimates for those weeks run low.
     """
     actual_days = F.when(~F.col("is_active"), F.col("days_span")).alias("actual_days")
     examples = first_sightings.select("posting_key", _first_sighting_tokens().alias("tokens")).join(
@@ -102,7 +103,7 @@ def predict_fit_scores(enriched: DataFrame, fit_log: DataFrame) -> DataFrame:
         "posting_key", "fit_score", (F.col("fit_score") / 100).alias("target"), tokens.alias("tokens")
     )
     score = _within(F.col("estimate") * 100, FIT_SCORE_RANGE)
-    return predict_number(examples, penalty=20, fallback=0.5).select(
+    return predict_number(examples, penalty=60, fallback=0.5).select(
         "posting_key", "fit_score", score.alias("predicted_score")
     )
 
@@ -113,6 +114,6 @@ def predict_salaries(enriched: DataFrame) -> DataFrame:
         "posting_key", salary_midpoint().alias("salary_mid"), _profile_tokens().alias("tokens")
     ).withColumn("target", F.log("salary_mid"))
     middle_of_range = sum(map(math.log, PLAUSIBLE_SALARY)) / 2
-    return predict_number(examples, penalty=20, fallback=middle_of_range).select(
+    return predict_number(examples, penalty=60, fallback=middle_of_range).select(
         "posting_key", "salary_mid", _within(F.exp("estimate"), PLAUSIBLE_SALARY).alias("predicted_salary")
     )

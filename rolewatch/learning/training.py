@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rolewatch.session import materialize
 
-_SOLVER = {"labelCol": "target", "standardization": False, "maxIter": 40, "tol": 1e-4}
+_SOLVER = {"labelCol": "target", "standardization": False, "maxIter": 20, "tol": 1e-4}
 
 # The hash space grows with the training set between these powers of two.
 _FEATURE_BITS = (13, 18)

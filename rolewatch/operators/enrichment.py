@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.operators.keyed import first_per_key
+from rolewatch.operators.roles import resolve_postings
+from rolewatch.operators.staging import posting_snapshots
 
 
 def latest_extractions(enrichment_log: DataFrame) -> DataFrame:
@@ -42,8 +44,15 @@ def enrich_roles(roles: DataFrame, enrichment_log: DataFrame) -> DataFrame:
     )
 
 
-def extraction_coverage(enriched: DataFrame, skills: DataFrame, fit_log: DataFrame) -> DataFrame:
-    """Per source: how long its descriptions are and how much the extraction got out of them."""
+def extraction_coverage(
+    staged: DataFrame, enrichment_log: DataFrame, skills: DataFrame, fit_log: DataFrame
+) -> DataFrame:
+    """Per source: how long its roles' descriptions are and how much the extraction got out of them.
+
+    This takes staged rows, so that each description shrinks to its length before anything is shuffled.
+    """
+    measured = staged.withColumn("n_chars", F.coalesce(F.length("description"), F.lit(0)))
+    enriched = enrich_roles(resolve_postings(posting_snapshots(measured)), enrichment_log)
     skill_counts = skills.groupBy("posting_key").agg(F.count("*").alias("n_skills"))
     scored = logged_roles(fit_log).withColumn("is_scored", F.lit(True))
     is_enriched = F.col("is_enriched")
@@ -56,7 +65,7 @@ def extraction_coverage(enriched: DataFrame, skills: DataFrame, fit_log: DataFra
             F.count("*").alias("roles"),
             F.count_if(is_enriched).alias("enriched_roles"),
             F.count("is_scored").alias("scored_roles"),
-            F.avg(F.coalesce(F.length("description"), F.lit(0))).alias("avg_description_chars"),
+            F.avg("n_chars").alias("avg_description_chars"),
             F.avg(F.when(is_enriched, F.coalesce("n_skills", F.lit(0)))).alias("avg_skills"),
             F.avg(F.when(is_enriched, is_unknown)).alias("unknown_remote_share"),
         )

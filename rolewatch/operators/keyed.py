@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 Columns = Sequence[Column | str]
@@ -46,7 +46,6 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise leave them to be shuffled."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    count, size = rows.limit(BROADCAST_MAX_ROWS + 1).agg(F.count("*"), F.sum(row_bytes)).first()
-    is_small = count <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES
+    sizes = rows.select(F.octet_length(F.to_json(F.struct("*")))).take(BROADCAST_MAX_ROWS + 1)
+    is_small = len(sizes) <= BROADCAST_MAX_ROWS and sum(size for (size,) in sizes) <= BROADCAST_MAX_BYTES
     return F.broadcast(rows) if is_small else rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rolewatch.functions.json_text import evaluated_once, is_json_object, parse_json
 from rolewatch.functions.numbers import midpoint, plausible_salary, salary_midpoint
 from rolewatch.functions.text import title_category
-from rolewatch.operators.roles import newest_first
+from rolewatch.operators.roles import newest_first, resolve_postings
 from rolewatch.operators.staging import posting_snapshots
 from rolewatch.operators.statistics import describe
 
@@ -71,15 +71,18 @@ def _read_range(text: Column) -> Column:
     return F.struct(low.alias("text_min"), high.alias("text_max"))
 
 
-def salaries_from_text(roles: DataFrame) -> DataFrame:
+def salaries_from_text(staged: DataFrame) -> DataFrame:
     """For roles that state no salary, the first dollar range in the description that can be yearly pay.
 
-    Hourly rates and bonuses are passed over because their midpoints are not plausible salaries.
+    Hourly rates and bonuses are passed over because their midpoints are not plausible salaries. This takes
+    staged rows, so that each description shrinks to its ranges before anything is shuffled.
     """
-    ranges = F.transform(F.regexp_extract_all("description", F.lit(_RANGE), 0), _read_range)
+    states_none = F.isnull("salary_min") & F.isnull("salary_max")
+    written = F.when(states_none, F.regexp_extract_all("description", F.lit(_RANGE), 0))
+    ranges = F.transform("written", _read_range)
     yearly = F.filter(ranges, lambda pay: plausible_salary(midpoint(pay.text_min, pay.text_max)).isNotNull())
     return (
-        roles.where(F.isnull("salary_min") & F.isnull("salary_max"))
+        resolve_postings(posting_snapshots(staged.withColumn("written", written)))
         .select("posting_key", "source", evaluated_once(F.get(yearly, 0)).alias("pay"))
         .where(F.isnotnull("pay"))
         .select("posting_key", "source", "pay.*")

@@ -59,15 +59,22 @@ def skill_demand(skills: DataFrame, enriched: DataFrame) -> DataFrame:
 def skill_demand_trend(snapshots: DataFrame, skills: DataFrame) -> DataFrame:
     """Per week and skill: the roles on the market that ask for it, their share and the weekly change."""
     week_start = F.trunc(day_of("ingested_at"), "week").alias("week_start")
-    on_market = snapshots.select("posting_key", week_start).distinct()
-    market_sizes = on_market.groupBy("week_start").agg(F.count("*").alias("market_size"))
+    # Every role also counts under a null skill, which gives the size of the market in the same pass.
+    skill = F.explode(F.array_append(F.coalesce("skills", F.array()), F.lit(None).cast("string")))
+    weekly = materialize(
+        snapshots.select("posting_key", week_start)
+        .distinct()
+        .join(skill_lists(skills), "posting_key", "left")
+        .select("week_start", skill.alias("skill"))
+        .groupBy("week_start", "skill")
+        .agg(F.count("*").alias("postings"))
+    )
+    market_sizes = weekly.where(F.isnull("skill")).select("week_start", F.col("postings").alias("market_size"))
     by_week = Window.partitionBy("skill").orderBy("week_start")
     follows_on = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
     week_before = F.when(follows_on, F.lag("postings").over(by_week)).otherwise(0)
     return (
-        on_market.join(skills, "posting_key")
-        .groupBy("week_start", "skill")
-        .agg(F.count("*").alias("postings"))
+        weekly.where(F.isnotnull("skill"))
         .withColumn("postings_change", F.col("postings") - week_before)
         .join(F.broadcast(market_sizes), "week_start")  # one row per calendar week
         .withColumn("market_share", F.col("postings") / F.col("market_size"))

@@ -4,12 +4,11 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rolewatch.functions.times import as_utc
 from rolewatch.operators.quality import column_checks
 from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import merge_new_snapshots, rebuild_snapshots
@@ -28,6 +27,11 @@ class Table:
     key: str | None = None
     not_null: tuple[str, ...] = ()
 
+    def check(self, rows: DataFrame) -> list[Row]:
+        """Run the checks on ``rows`` and return one result for each."""
+        checks = column_checks(rows, [self.key, *self.not_null] if self.key else self.not_null, self.key)
+        return checks.select(F.lit(self.name).alias("relation"), "*").collect()
+
 
 # Each group is a sequence of steps. The tables of a step depend only on earlier steps and groups.
 GROUPS = {
@@ -64,17 +68,15 @@ class CheckFailed(RuntimeError):
         self.failures = failures
 
 
-def _build_table(warehouse: Warehouse, market: Market, incremental: bool, table: Table) -> list[Row]:
-    """Write one table and run its checks on what was written. Staging is only a view of the raw log."""
-    if table.name == "posting_snapshots":
-        (merge_new_snapshots if incremental else rebuild_snapshots)(market.job_postings, warehouse.snapshots)
-    elif table.name != "stage_postings":
-        warehouse.replace(table.name, getattr(market, table.name))
-    built = getattr(warehouse.market(market.as_of), table.name)
-    checks = column_checks(built, [table.key, *table.not_null] if table.key else table.not_null, table.key)
-    results = checks.select(F.lit(table.name).alias("relation"), "*").collect()
-    logger.info("built %s with %d rows", table.name, results[0].row_count)
-    return results
+def _write(warehouse: Warehouse, market: Market, name: str, incremental: bool) -> DataFrame:
+    """Store one relation and read it back. Staging is only a view of the raw log."""
+    if name == "stage_postings":
+        return market.stage_postings
+    if name == "posting_snapshots":
+        update = merge_new_snapshots if incremental else rebuild_snapshots
+        update(market.job_postings, warehouse.snapshots)
+        return warehouse.snapshots.read()
+    return warehouse.replace(name, getattr(market, name))
 
 
 def build_tables(
@@ -92,17 +94,25 @@ def build_tables(
     ``aliases`` replace the stored alias table. With ``incremental``, snapshots are merged, not rebuilt.
     Raises :class:`CheckFailed` at the first step with a violation.
     """
-    groups, as_of = set(groups), as_utc(as_of)
+    groups, market = set(groups), warehouse.market(as_of)
     if unknown := groups - GROUPS.keys():
         raise ValueError(f"Unknown groups {sorted(unknown)}; choose from {list(GROUPS)}")
     if aliases is not None:
-        warehouse.replace("skill_aliases", aliases)
+        warehouse.load_aliases(aliases)
+
+    steps = [step for group in GROUPS if group in groups for step in GROUPS[group]]
+    # A table of this run counts as missing until it is written, so nothing is derived from its old build.
+    fresh: dict[str, DataFrame | None] = {table.name: None for step in steps for table in step}
+
+    def build(table: Table) -> list[Row]:
+        fresh[table.name] = _write(warehouse, market.with_tables(fresh), table.name, incremental)
+        checked = table.check(fresh[table.name])
+        logger.info("%s: %d rows", table.name, checked[0].row_count)
+        return checked
 
     results: list[Row] = []
-    for step in (step for name, steps in GROUPS.items() if name in groups for step in steps):
-        market = warehouse.market(as_of, rebuilding={table.name for table in step})
-        build = partial(_build_table, warehouse, market, incremental)
-        results += [row for rows in run_concurrently(warehouse.spark, build, step) for row in rows]
+    for step in steps:
+        results += chain.from_iterable(run_concurrently(warehouse.spark, build, step))
         if not all(row.passed for row in results):
             break
 

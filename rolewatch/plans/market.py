@@ -1,6 +1,6 @@
 """How every derived relation follows from the logs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, cached_property, wraps
 
@@ -11,6 +11,17 @@ from rolewatch.functions.times import as_utc
 from rolewatch.operators import enrichment, ghosts, matches, roles, salaries, skills, staging, trends
 from rolewatch.sources.tables import read_table
 
+_LIFECYCLE_COLUMNS = (
+    "first_seen",
+    "last_seen",
+    "is_active",
+    "repost_count",
+    "days_span",
+    "days_since_first_seen",
+    "ghost_suspected",
+    "ghost_reason",
+)
+
 
 def _relation(derive: Callable[["Market"], DataFrame]) -> cached_property:
     """A relation that is read if it is stored under its name, and derived otherwise."""
@@ -44,6 +55,11 @@ class Market:
 
         return cls(stored, as_of)
 
+    def with_tables(self, tables: Mapping[str, DataFrame | None]) -> "Market":
+        """This market with other stored ``tables``. None hides a table, so that it is derived again."""
+        tables = dict(tables)
+        return Market(lambda name: tables[name] if name in tables else self.stored(name), self.as_of)
+
     @cached_property
     def job_postings(self) -> DataFrame:
         return self.stored("job_postings")
@@ -86,16 +102,25 @@ class Market:
     def role_lifecycle(self) -> DataFrame:
         return roles.role_lifecycle(self.posting_snapshots, self.as_of, last_poll=self.last_poll)
 
+    def _mart_has(self, *columns: str) -> bool:
+        mart = self.stored("posting_lifecycle")
+        return mart is not None and set(columns) <= set(mart.columns)
+
+    def current(self, *columns: str) -> DataFrame:
+        """The given ``columns`` of each role's latest snapshot."""
+        table = self.posting_lifecycle if self._mart_has(*columns) else self.resolve_postings
+        return table.select("posting_key", *columns)
+
     def roles(self, *columns: str) -> DataFrame:
-        """Each role's lifecycle and ghost flag, with the given ``columns`` of its latest snapshot."""
+        """The given ``columns`` of each role's latest snapshot, with its lifecycle and ghost flag."""
+        if self._mart_has(*columns):
+            return self.posting_lifecycle.select("posting_key", *columns, *_LIFECYCLE_COLUMNS)
         if self.stored("role_lifecycle") is None:
-            lifecycle = roles.role_lifecycle(
-                self.posting_snapshots, self.as_of, last_poll=self.last_poll, carry=columns
-            )
+            snapshots = self.posting_snapshots
+            lifecycle = roles.role_lifecycle(snapshots, self.as_of, last_poll=self.last_poll, carry=columns)
         else:
-            current = self.resolve_postings.select("posting_key", *columns)
-            lifecycle = self.role_lifecycle.join(current, "posting_key")
-        return ghosts.flag_ghosts(lifecycle)
+            lifecycle = self.role_lifecycle.join(self.current(*columns), "posting_key")
+        return ghosts.flag_ghosts(lifecycle).select("posting_key", *columns, *_LIFECYCLE_COLUMNS)
 
     def open_roles(self, *columns: str) -> DataFrame:
         """The :meth:`roles` that are still open, with their latest extraction."""
@@ -103,10 +128,8 @@ class Market:
 
     @_relation
     def posting_lifecycle(self) -> DataFrame:
-        current = ("company", "title", "location", "remote", "salary_min", "salary_max", "url", "source")
-        history = ("first_seen", "last_seen", "is_active", "repost_count", "days_span")
-        return self.roles(*current).select(
-            "posting_key", *current, *history, "days_since_first_seen", "ghost_suspected", "ghost_reason"
+        return self.roles(
+            "company", "title", "location", "remote", "salary_min", "salary_max", "url", "source"
         )
 
     @_relation
@@ -115,7 +138,7 @@ class Market:
 
     @cached_property
     def role_salary_basis(self) -> DataFrame:
-        return salaries.role_salary_basis(self.resolve_postings)
+        return salaries.role_salary_basis(self.current("title", "remote", "salary_min", "salary_max"))
 
     @_relation
     def salary_benchmarks(self) -> DataFrame:
@@ -135,7 +158,10 @@ class Market:
 
     @_relation
     def skill_demand(self) -> DataFrame:
-        return skills.skill_demand(self.posting_skills, self.enrich_postings)
+        enriched = self.stored("enrich_postings")
+        if enriched is None:
+            enriched = enrichment.enrich_roles(self.current("company", "remote"), self.job_enrichment)
+        return skills.skill_demand(self.posting_skills, enriched)
 
     @_relation
     def active_matches(self) -> DataFrame:

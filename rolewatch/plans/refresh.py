@@ -24,14 +24,15 @@ class Refresh:
     """Ingest, build, extract, build, score, build.
 
     Stages that depend on outside services are retried. A stage that still fails, or a failed check, stops
-    the run. ``model_limit`` is the most roles that each model stage may try per run.
+    the run. ``model_limit`` is the most roles that each model stage may try per run. Without ``aliases``, the
+    stored ones stay; without ``extractor`` or ``scorer``, the rules are used.
     """
 
     warehouse: Warehouse
     transport: Transport
     topic: Topic
     registry: DataFrame
-    aliases: DataFrame
+    aliases: DataFrame | None
     profiles: DataFrame
     extractor: Extractor | None = None
     scorer: Scorer | None = None
@@ -39,10 +40,10 @@ class Refresh:
     retries: int = 2
     retry_seconds: float = 30
 
-    def run(self, as_of: datetime | None = None, *, incremental: bool = False) -> DataFrame:
+    def run(self, as_of: datetime | None = None, *, incremental: bool = True) -> DataFrame:
         """Run all stages and return the ranked matches.
 
-        With ``incremental``, only new snapshots are merged, and late rows wait for the next full run.
+        Only new snapshots are merged, so rows that landed late wait for a run with ``incremental=False``.
         """
         warehouse, as_of = self.warehouse, as_utc(as_of)
         self._retrying(ingest, self.transport, self.registry, self.topic, warehouse, as_of)

@@ -1,23 +1,18 @@
 """The serving export, and the report that is computed from nothing but that export."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.operators import reports
-from rolewatch.operators.quality import column_checks, union_all
+from rolewatch.operators.quality import null_counts, union_all
 from rolewatch.plans.market import Market
 from rolewatch.session import run_concurrently
+from rolewatch.sources.tables import replace_table
 
-# The exported marts with their sort orders; a minus means highest first. None holds a description.
-MART_ORDERS = {
-    "posting_lifecycle": (),
-    "market_trends": ("snapshot_date",),
-    "salary_benchmarks": ("role_category", "remote_bucket"),
-    "skill_demand": ("-postings", "skill"),
-    "active_matches": ("-fit_score", "posting_key"),
-}
+MARTS = ("posting_lifecycle", "market_trends", "salary_benchmarks", "skill_demand", "active_matches")
 
 # Each data set of the report with the mart that it reads.
 DATASETS = {
@@ -37,33 +32,40 @@ DATASETS = {
 }
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of their previous version and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def export_marts(market: Market, serving_dir: str) -> dict[str, DataFrame]:
+    """Write the five marts, which hold no descriptions, to ``serving_dir`` and return them as written.
+
+    The lifecycle mart goes first: if the market has no built tables, three of the others start from it.
+    """
+    lifecycle = replace_table(market.posting_lifecycle, serving_dir, "posting_lifecycle")
+    market = market.with_tables({"posting_lifecycle": lifecycle})
+    others = {
+        "market_trends": market.market_trends.drop("sources").orderBy("snapshot_date"),
+        "salary_benchmarks": market.salary_benchmarks.orderBy("role_category", "remote_bucket"),
+        "skill_demand": market.skill_demand.orderBy(F.desc("postings"), "skill"),
+        "active_matches": market.active_matches.orderBy(F.desc("fit_score"), "posting_key"),
+    }
 
+    def export(mart: str) -> tuple[str, DataFrame]:
+        return mart, replace_table(others[mart], serving_dir, mart)
 
-def export_marts(spark: SparkSession, market: Market, serving_dir: str) -> DataFrame:
-    """Write the five marts to ``serving_dir``. Returns a manifest with the filled rows of every column."""
+    return dict(run_concurrently(lifecycle.sparkSession, export, others), posting_lifecycle=lifecycle)
 
-    def export(mart: str) -> DataFrame:
-        rows = getattr(market, mart).drop("sources")
-        order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in MART_ORDERS[mart]]
-        written = _write(rows.orderBy(*order) if order else rows, f"{serving_dir}/{mart}")
-        non_null = (F.col("row_count") - F.col("violations")).alias("non_null")
-        checks = column_checks(written, written.columns)
-        return checks.select(F.lit(mart).alias("mart"), "column_name", "row_count", non_null)
 
-    return union_all(run_concurrently(spark, export, MART_ORDERS))
+def manifest(exported: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per exported mart and column, with the mart's size and the rows that fill the column."""
+    non_null = (F.col("row_count") - F.col("null_count")).alias("non_null")
+    counts = union_all(null_counts(mart, rows) for mart, rows in exported.items())
+    return counts.select(F.col("table_name").alias("mart"), "column_name", "row_count", non_null)
 
 
 def build_report(spark: SparkSession, serving_dir: str, report_dir: str) -> DataFrame:
     """Write every data set of the report to ``report_dir``. Returns the number of rows of each."""
-    marts = {mart: spark.read.parquet(f"{serving_dir}/{mart}") for mart in MART_ORDERS}
+    marts = {mart: spark.read.parquet(f"{serving_dir}/{mart}") for mart in MARTS}
 
     def build(dataset: str) -> DataFrame:
         mart, query = DATASETS[dataset]
-        written = _write(query(marts[mart]), f"{report_dir}/{dataset}")
+        written = replace_table(query(marts[mart]), report_dir, dataset)
         return written.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"))
 
     return union_all(run_concurrently(spark, build, DATASETS))

@@ -1,6 +1,5 @@
 """The folder in which the jobs keep their logs and tables."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,51 +10,60 @@ from rolewatch.plans.market import Market
 from rolewatch.session import local_rows
 from rolewatch.sources import files
 from rolewatch.sources.logs import AppendLog
-from rolewatch.sources.tables import table_path
+from rolewatch.sources.tables import replace_table, table_path
 
 
 class Warehouse:
     """Append-only logs under ``root/raw`` and the tables derived from them under ``root/tables``.
 
-    ``history_dir`` is a folder with earlier ``job_postings``, ``job_enrichment`` and ``job_fit`` tables.
-    The logs continue them without copying or changing them. Only one job may write at a time.
+    ``raw`` is laid out like a folder of input tables, so the ready-made queries run on it as well.
+    ``history_dir`` is a folder with earlier ``job_postings``, ``job_enrichment`` and ``job_fit`` tables,
+    which the logs continue without copying or changing them. Only one job may write at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.raw_dir = f"{self.root}/raw"
+        self.tables_dir = f"{self.root}/tables"
 
-        def continued(name: str, schema: StructType, by_day: bool = False) -> AppendLog:
-            history = table_path(history_dir, name) if history_dir else None
-            return AppendLog(spark, f"{self.root}/raw/{name}", schema, history=history, by_day=by_day)
+        def log(name: str, schema: StructType, by_day: bool = False) -> AppendLog:
+            history = table_path(history_dir, name) if history_dir and name in schemas.INPUT_TABLES else None
+            return AppendLog(spark, table_path(self.raw_dir, name), schema, history=history, by_day=by_day)
 
-        self.raw_log = continued("job_postings", schemas.RAW_LOG, by_day=True)
-        self.enrichment_log = continued("job_enrichment", schemas.ENRICHMENT_LOG)
-        self.fit_log = continued("job_fit", schemas.FIT_LOG)
-        self.quarantine = AppendLog(spark, f"{self.root}/raw/quarantine", schemas.QUARANTINE)
-        self.model_calls = AppendLog(spark, f"{self.root}/raw/model_calls", schemas.MODEL_CALLS)
-        self.check_results = AppendLog(spark, f"{self.root}/raw/check_results", schemas.CHECK_RESULTS)
-        self.snapshots = AppendLog(spark, self.path("posting_snapshots"), schemas.SNAPSHOTS, by_day=True)
-
-    def path(self, name: str) -> str:
-        """The folder of a derived table."""
-        return f"{self.root}/tables/{name}"
+        self.raw_log = log("job_postings", schemas.RAW_LOG, by_day=True)
+        self.enrichment_log = log("job_enrichment", schemas.ENRICHMENT_LOG)
+        self.fit_log = log("job_fit", schemas.FIT_LOG)
+        self.quarantine = log("quarantine", schemas.QUARANTINE)
+        self.model_calls = log("model_calls", schemas.MODEL_CALLS)
+        self.check_results = log("check_results", schemas.CHECK_RESULTS)
+        self.snapshots = AppendLog(
+            spark, f"{self.tables_dir}/posting_snapshots", schemas.SNAPSHOTS, by_day=True
+        )
 
     def read(self, name: str) -> DataFrame | None:
-        """A log or a completely written table; None for a derived table that has not been built."""
+        """A log, the aliases or a completely written table; None for a table that has not been built."""
         logs = {"job_postings": self.raw_log, "job_enrichment": self.enrichment_log, "job_fit": self.fit_log}
         if name in logs:
             return logs[name].read()
         if name == "posting_snapshots":
             return self.snapshots.read() if self.snapshots.load_ids() else None
-        if files.is_file(self.spark, f"{self.path(name)}/_SUCCESS"):
-            return self.spark.read.parquet(self.path(name))
-        return local_rows(self.spark, [], schemas.SKILL_ALIASES) if name == "skill_aliases" else None
+        if name == "skill_aliases":
+            aliases = self._read_if_complete(table_path(self.raw_dir, name))
+            return local_rows(self.spark, [], schemas.SKILL_ALIASES) if aliases is None else aliases
+        return self._read_if_complete(f"{self.tables_dir}/{name}")
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a derived table in place of its previous build, and read it back."""
+        return replace_table(rows, self.tables_dir, name)
+
+    def load_aliases(self, aliases: DataFrame) -> None:
+        """Store the alias table that builds and rule-based extraction use from now on."""
+        replace_table(aliases, self.raw_dir, "skill_aliases.parquet")
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Write a derived table in place of its previous build."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def market(self, as_of: datetime | None = None) -> Market:
+        """The market as stored here. Tables that have not been built are derived on the way."""
+        return Market(self.read, as_of)
 
-    def market(self, as_of: datetime | None = None, rebuilding: Collection[str] = ()) -> Market:
-        """The market as stored here. Tables that are missing or in ``rebuilding`` are derived instead."""
-        return Market(lambda name: None if name in rebuilding else self.read(name), as_of)
+    def _read_if_complete(self, path: str) -> DataFrame | None:
+        return self.spark.read.parquet(path) if files.is_file(self.spark, f"{path}/_SUCCESS") else None

@@ -33,7 +33,7 @@ def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_salary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary ranges read from the descriptions of roles that state none."""
-    return salaries.salaries_from_text(Market.from_folder(spark, data_dir).resolve_postings)
+    return salaries.salaries_from_text(Market.from_folder(spark, data_dir).stage_postings)
 
 
 def payload_salary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

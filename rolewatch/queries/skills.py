@@ -30,7 +30,9 @@ def stale_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: the length of its descriptions and how much the extraction got out of them."""
     market = Market.from_folder(spark, data_dir)
-    return enrichment.extraction_coverage(market.enrich_postings, market.posting_skills, market.job_fit)
+    return enrichment.extraction_coverage(
+        market.stage_postings, market.job_enrichment, market.posting_skills, market.job_fit
+    )
 
 
 def posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,11 @@ class AppendLog:
         return self.append(rows.join(stored.select(key), key, "left_anti"), label)
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Start a derived log afresh, with ``rows`` as its only load."""
-        first_load = self._laid_out(rows).withColumn("load_id", F.lit(f"{1:0{_NUMBER_WIDTH}}-rebuild"))
-        writer = first_load.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("load_id", *self._day_column).parquet(self.path)
+        """Start a derived log afresh with ``rows``. If this stops halfway, the log is empty, never partial."""
+        if self.load_ids():
+            no_rows = self.read_loads([]).write.option("partitionOverwriteMode", "static")
+            no_rows.parquet(self.path, mode="overwrite", partitionBy="load_id")
+        self.append(rows)
 
     def read(self) -> DataFrame:
         """All rows with their ``load_id``, which is null for the history."""

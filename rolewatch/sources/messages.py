@@ -29,10 +29,13 @@ _CONVERSIONS = {
 
 def encode_postings(postings: DataFrame) -> DataFrame:
     """Turn normalized postings into ``msg_key`` and ``msg_value``, with the ``msg_order`` to send them in."""
-    fields = [F.try_parse_json(name).alias(name) if name == "raw_payload" else name for name in POSTING.names]
+    fields = F.to_json(F.struct(*(name for name in POSTING.names if name != "raw_payload")), _TIME_FORMAT)
+    # The payload is JSON already. Splicing it in keeps it as it is, and is far cheaper than converting it.
+    payload = F.when(is_json_object(F.col("raw_payload")), F.col("raw_payload")).otherwise("null")
+    value = F.concat(F.lit('{"raw_payload":'), payload, F.lit(","), F.substr(fields, F.lit(2)))
     return postings.select(
         listing_id().cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*fields), _TIME_FORMAT).cast("binary").alias("msg_value"),
+        value.cast("binary").alias("msg_value"),
         F.struct("board_id", "response_id", "record_no").alias("msg_order"),
     )
 

@@ -1,4 +1,4 @@
-"""Reading Parquet tables with their declared schemas, at once or as a stream."""
+"""Plain Parquet tables: read with their declared schemas, at once or as a stream, and rewritten whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+
+
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as the table ``name`` and read it back. Nothing else in ``folder`` is touched."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def stream_parquet(

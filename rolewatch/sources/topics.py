@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.schemas import MESSAGES
+from rolewatch.session import materialize
 from rolewatch.sources.logs import AppendLog
 
 # The low bits of monotonically_increasing_id, which count the rows of a partition.
@@ -39,7 +40,9 @@ class FolderTopic:
         if self._log.find(run_label):
             return
         row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-        placed = messages.orderBy("msg_key", "msg_order").withColumns(
+        # A sort reads its input twice, first to choose the ranges; the messages should be made only once.
+        in_order = materialize(messages).orderBy("msg_key", "msg_order")
+        placed = in_order.withColumns(
             {
                 "msg_partition": F.spark_partition_id(),
                 "msg_offset": row_in_partition + self._log.next_number("msg_offset"),
