@@ -42,7 +42,8 @@ def since_epoch(time: str) -> Column:
 
 def in_hours(interval: Column) -> Column:
     """An interval in hours. ``timestamp_diff`` is avoided because it goes through the session's zone."""
-    return interval.cast("decimal(18,6)").cast("double") / 3600
+    microseconds = (interval.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return microseconds / 3_600_000_000
 
 
 def day_of(time: Column | str) -> Column:

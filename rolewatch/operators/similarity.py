@@ -74,7 +74,7 @@ def _signatures(sets: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _long_set_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs that can be similar enough and include a long set, both ways round."""
+    """All pairs that can be similar enough and include a long set, in both directions."""
     within_reach = sets.where(F.col("size") / (SHORT_SET_SIZE + 1) >= min_similarity)
     signatures = _signatures(within_reach, min_similarity)
     others = signatures.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})

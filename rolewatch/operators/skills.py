@@ -36,6 +36,38 @@ def posting_skills(enrichment_log: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def alias_audit(enrichment_log: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The alias rows that need attention, with their most serious ``finding`` and the roles they affect.
+
+    An ``ambiguous`` alias has several names and counts for each of them. A ``chained`` one leads to a name
+    that is itself an alias of another; since aliases are followed only one step, that splits a skill.
+    """
+    rows = aliases.distinct().withColumn("spelling", F.lower("alias"))
+    spellings = rows.groupBy("spelling").agg(F.min("canonical").alias("first"), F.max("canonical").alias("last"))
+    onward = spellings.toDF("next_spelling", "next_first", "next_last")
+    usage = (
+        skill_mentions(enrichment_log)
+        .groupBy(F.lower("skill").alias("spelling"))
+        .agg(F.count_distinct("posting_key").alias("roles"))
+    )
+    canonical = F.col("canonical")
+    finding = (
+        F.when(~has_text("alias") | ~has_text(canonical), "incomplete")
+        .when(F.col("first") != F.col("last"), "ambiguous")
+        .when((F.col("next_first") != canonical) | (F.col("next_last") != canonical), "chained")
+        .when(F.col("roles") == 0, "unused")
+    )
+    return (
+        rows.join(spellings, "spelling", "left")
+        .join(usage, "spelling", "left")
+        .withColumn("next_spelling", F.lower(canonical))
+        .join(onward, "next_spelling", "left")
+        .fillna(0, ["roles"])
+        .select("alias", "canonical", finding.alias("finding"), "roles")
+        .where(F.isnotnull("finding"))
+    )
+
+
 def skill_lists(skills: DataFrame) -> DataFrame:
     """One row per role with its sorted ``skills``. A list comes from one extraction, so it fits in a row."""
     return skills.groupBy("posting_key").agg(F.sort_array(F.collect_list("skill")).alias("skills"))

@@ -30,7 +30,8 @@ def extraction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills, seniority, remote type, category and years of every described role, found by rules."""
     market = Market.from_folder(spark, data_dir)
-    return RuleExtractor(market.skill_aliases)(market.resolve_postings.where(has_text("description")))
+    extract = RuleExtractor(market.skill_aliases)
+    return extract(market.resolve_postings.where(has_text("description")))
 
 
 def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def score_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target role's fit with the main profile, scored by rules."""
     market = Market.from_folder(spark, data_dir)
     profiles = read_table(spark, data_dir, "candidate_profiles")
-    return scoring_rules.RuleScorer(market.posting_skills)(requests.target_roles(market.enrich_postings), profiles)
+    score = scoring_rules.RuleScorer(market.posting_skills)
+    return score(requests.target_roles(market.enrich_postings), profiles)
 
 
 def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Checks and audits of the landed logs."""
+"""Checks and audits of the landed logs, the topic and the hand-kept tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolewatch.functions.identity import snapshot_id
 from rolewatch.functions.times import utc_time
-from rolewatch.operators import quality
+from rolewatch.operators import quality, skills
 from rolewatch.plans.market import Market
+from rolewatch.sources import health
+from rolewatch.sources.messages import rejected_messages
 from rolewatch.sources.tables import read_table
 
 
@@ -51,3 +53,22 @@ def invalid_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily volume and lateness, which shows outages and sudden drops."""
     return quality.source_volume_monitor(read_table(spark, data_dir, "job_postings"))
+
+
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages on the topic that landing would reject, each with the reason."""
+    return rejected_messages(read_table(spark, data_dir, "posting_messages")).select(
+        "msg_partition", "msg_offset", "published_at", "reject_reason"
+    )
+
+
+def board_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every registry entry, whether its board is polled and answers."""
+    responses, registry = (read_table(spark, data_dir, name) for name in ("board_responses", "company_boards"))
+    return health.board_health(responses, registry)
+
+
+def alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alias rows that are incomplete, ambiguous, chained or unused."""
+    market = Market.from_folder(spark, data_dir)
+    return skills.alias_audit(market.job_enrichment, market.skill_aliases)

@@ -70,3 +70,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def accepted_postings(messages: DataFrame) -> DataFrame:
     """The decoded messages that are usable."""
     return decode_messages(messages).where(F.isnull("reject_reason")).drop("reject_reason")
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that are not usable, as they came and with their ``reject_reason``."""
+    return decode_messages(messages).where(F.isnotnull("reject_reason")).select(*messages.columns, "reject_reason")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc
 from rolewatch.plans.warehouse import Warehouse
-from rolewatch.sources.messages import decode_messages
+from rolewatch.sources.messages import accepted_postings, rejected_messages
 from rolewatch.streaming.runner import run_stream
 
 
@@ -40,8 +40,7 @@ def land_messages(
 
     def land(batch: DataFrame, label: str) -> None:
         numbered = _with_row_ids(batch, warehouse.raw_log.next_number("row_id"))
-        accepted = decode_messages(numbered).where(F.isnull("reject_reason"))
-        warehouse.raw_log.append(accepted.withColumn("loaded_at", F.lit(as_utc(as_of))), label)
-        warehouse.quarantine.append(decode_messages(batch).where(F.isnotnull("reject_reason")), label)
+        warehouse.raw_log.append(accepted_postings(numbered).withColumn("loaded_at", F.lit(as_utc(as_of))), label)
+        warehouse.quarantine.append(rejected_messages(batch), label)
 
     run_stream(messages, f"{warehouse.root}/checkpoints/landing", land, every)

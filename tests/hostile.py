@@ -59,7 +59,7 @@ class HostileTables:
         return at(day, hours=self.pick([0, 2.5, 12]), microseconds=self.pick([0, 0, -1]))
 
     def advert(self) -> dict:
-        phrases = self.some(PHRASES, 3)
+        phrases, salaries = self.some(PHRASES, 3), self.pick([SALARIES, SALARIES, [None]])
         return {
             **self.role(),
             "source": self.pick(["adzuna", "usajobs", "ats:lever"]),
@@ -70,8 +70,8 @@ class HostileTables:
             "url": self.pick([None, f"https://jobs.example/{self.random.random()}"]),
             "description": phrases if phrases is None else " ".join(phrases),
             "remote": self.pick([True, False, None]),
-            "salary_min": self.pick(SALARIES),
-            "salary_max": self.pick(SALARIES),
+            "salary_min": self.pick(salaries),
+            "salary_max": self.pick(salaries),
         }
 
     def posting(self) -> dict:

@@ -102,7 +102,7 @@ def resumes_of(spark, *texts: str | None):
 def test_a_resume_finds_roles_that_share_no_word_with_it(spark, open_roles):
     resumes = resumes_of(spark, "I build ETL pipelines.", "Ran a kitchen.", "Unrelated words", None)
     found = tuples(match_resumes(open_roles, resumes, topics=2), "resume_id", "posting_key")
-    assert sorted(found) == [(number, f"{field} {n}") for number, field in enumerate(("data", "food")) for n in (1, 2, 3)]
+    assert sorted(found) == [(0, "data 1"), (0, "data 2"), (0, "data 3"), (1, "food 1"), (1, "food 2"), (1, "food 3")]
 
 
 def test_no_roles_or_no_resumes_give_no_matches(spark, open_roles):
