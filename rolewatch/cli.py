@@ -111,7 +111,7 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
         model_limit=options.limit,
     )
     matches = refresh.run(options.as_of, incremental=not options.full)
-    return matches.select("fit_score", "company", "title", "url").orderBy("fit_score", ascending=False)
+    return matches.select("fit_score", "company", "title", "url")
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:

@@ -21,21 +21,27 @@ def role_clusters(snapshots: DataFrame) -> DataFrame:
     """Group roles that are one job because an edited listing moved from one key to another.
 
     Each of a listing's roles is linked to the smallest of them rather than to all, so links stay linear.
-    Listings without an id of their own link nothing.
+    They all end up in one cluster, so the listing is counted once, under that role. Adverts without an id
+    form one listing per source, which links nothing and counts in every cluster that it appears in.
     """
     sightings = snapshots.select("posting_key", "listing_id", has_text("source_posting_id").alias("has_id"))
     listings = materialize(sightings.distinct())
-    moved = (
+    homes = (
         listings.where("has_id")
         .groupBy("listing_id")
-        .agg(F.min("posting_key").alias("smallest_key"), F.count("*").alias("keys"))
-        .where(F.col("keys") > 1)
+        .agg(F.min("posting_key").alias("home"), F.count("*").alias("roles"))
     )
-    links = join_skewed(listings, moved, ["listing_id"]).select("posting_key", "smallest_key")
-    labelled = _with_component(listings, "posting_key", connected_components(links))
+    links = join_skewed(listings, homes.where(F.col("roles") > 1), ["listing_id"]).select("posting_key", "home")
+    roles = (
+        listings.select("posting_key", F.when(~F.col("has_id"), F.col("listing_id")).alias("without_id"))
+        .unionByName(homes.withColumnRenamed("home", "posting_key"), allowMissingColumns=True)
+        .groupBy("posting_key", "without_id")
+        .agg(F.count("listing_id").alias("own_listings"))
+    )
+    labelled = materialize(_with_component(roles, "posting_key", connected_components(links)))
     sizes = labelled.groupBy("component").agg(
         F.count_distinct("posting_key").alias("cluster_roles"),
-        F.count_distinct("listing_id").alias("cluster_listings"),
+        (F.sum("own_listings") + F.count_distinct("without_id")).alias("cluster_listings"),
     )
     return join_skewed(labelled.select("posting_key", "component").distinct(), sizes, ["component"]).select(
         "posting_key", F.col("component").alias("cluster_key"), "cluster_roles", "cluster_listings"

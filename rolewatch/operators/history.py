@@ -73,33 +73,55 @@ def role_spells(snapshots: DataFrame, gap_hours: int = ACTIVE_HOURS) -> DataFram
     )
 
 
-def _merge_unchanged(runs: DataFrame, *group: str) -> DataFrame:
-    """Within each group, merge consecutive runs with equal ``terms`` and number the result."""
-    in_order = Window.partitionBy(*group).orderBy("valid_from")
+def _daily_runs(snapshots: DataFrame) -> DataFrame:
+    """Per listing and day, the runs of snapshots with equal ``terms``, numbered from 1."""
+    in_day = Window.partitionBy("listing_id", "day")
+    in_order = in_day.orderBy("ingested_at")
     return (
-        runs.withColumn("changed", ~F.col("terms").eqNullSafe(F.lag("terms").over(in_order)))
-        .withColumn("version_no", F.count_if("changed").over(in_order).cast("int"))
-        .groupBy(*group, "version_no", "terms")
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_snapshots").alias("n_snapshots"))
+        snapshots.withColumns({"day": day_of("ingested_at"), "terms": F.struct(*VERSIONED_COLUMNS)})
+        .withColumn("changed", ~F.col("terms").eqNullSafe(F.lag("terms").over(in_order)))
+        .withColumn("run_no", F.count_if("changed").over(in_order))
+        .groupBy("listing_id", "day", "run_no", "terms")
+        .agg(F.min("ingested_at").alias("valid_from"), F.count("*").alias("n_snapshots"))
+        .withColumn("next_run_from", F.lead("valid_from").over(in_day.orderBy("run_no")))
     )
 
 
 def listing_change_history(snapshots: DataFrame) -> DataFrame:
     """Dated versions of each listing's title, place and pay.
 
-    Snapshots are merged within each day first, so a listing's own window holds only its days and changes.
+    Changes are found within each day, and one summary per day is enough to number them across days. So not
+    even the listing that stands for all adverts without an id has to pass through one task.
     """
-    single = snapshots.select(
-        "listing_id",
-        day_of("ingested_at").alias("day"),
-        F.struct(*VERSIONED_COLUMNS).alias("terms"),
-        F.col("ingested_at").alias("valid_from"),
-        F.lit(1).alias("n_snapshots"),
+    runs = _daily_runs(snapshots)
+    across_days = Window.partitionBy("listing_id").orderBy("day")
+    carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(across_days))
+    days = (
+        runs.groupBy("listing_id", "day")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.min("valid_from").alias("opens_at"),
+            F.min_by("terms", "run_no").alias("opening"),
+            F.max_by("terms", "run_no").alias("closing"),
+        )
+        .withColumn("new_versions", F.col("n_runs") - carries_on.cast("int"))
+        .select(
+            "listing_id",
+            "day",
+            (F.sum("new_versions").over(across_days) - F.col("n_runs")).alias("versions_before"),
+            F.lead("opens_at").over(across_days).alias("next_day_from"),
+        )
     )
-    versions = _merge_unchanged(_merge_unchanged(single, "listing_id", "day"), "listing_id")
-    valid_to = F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy("version_no"))
-    return versions.select(
-        "listing_id", "version_no", "terms.*", "valid_from", valid_to.alias("valid_to"), "n_snapshots"
+    return (
+        runs.join(days, ["listing_id", "day"])
+        .withColumn("version_no", (F.col("versions_before") + F.col("run_no")).cast("int"))
+        .groupBy("listing_id", "version_no", "terms")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("next_run_from", "next_day_from"), "valid_from").alias("valid_to"),
+            F.sum("n_snapshots").alias("n_snapshots"),
+        )
+        .select("listing_id", "version_no", "terms.*", "valid_from", "valid_to", "n_snapshots")
     )
 
 

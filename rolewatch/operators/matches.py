@@ -13,32 +13,18 @@ def with_scores(roles: DataFrame, fit_log: DataFrame) -> DataFrame:
     return roles.join(latest_scores(fit_log), "posting_key")
 
 
+def best_first(scored: DataFrame) -> DataFrame:
+    """Sort by falling score. The key breaks ties, which also spreads a frequent score over several tasks."""
+    return scored.orderBy(F.desc("fit_score"), "posting_key")
+
+
 def active_matches(open_roles: DataFrame, fit_log: DataFrame) -> DataFrame:
     """The open roles that have a score, best fit first. ``open_roles`` carry extraction and lifecycle."""
-    return (
-        with_scores(open_roles, fit_log)
-        .select(
-            "posting_key",
-            "company",
-            "title",
-            "role_category",
-            "location",
-            "remote_type",
-            "seniority",
-            "salary_min",
-            "salary_max",
-            "skills",
-            "url",
-            "fit_score",
-            "verdict",
-            "reason",
-            "is_active",
-            "first_seen",
-            "repost_count",
-            "days_span",
-        )
-        .orderBy(F.desc("fit_score"), "posting_key")
-    )
+    role = ("company", "title", "role_category", "location", "remote_type", "seniority")
+    offer = ("salary_min", "salary_max", "skills", "url")
+    history = ("is_active", "first_seen", "repost_count", "days_span")
+    scored = with_scores(open_roles, fit_log)
+    return best_first(scored.select("posting_key", *role, *offer, "fit_score", "verdict", "reason", *history))
 
 
 def daily_digest(flagged: DataFrame, fit_log: DataFrame, count: int = 10) -> DataFrame:

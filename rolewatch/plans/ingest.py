@@ -1,15 +1,18 @@
 """One ingest run: from the sources, through the topic, onto the raw log."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rolewatch.functions.text import has_text
 from rolewatch.functions.times import as_utc
 from rolewatch.plans.warehouse import Warehouse
-from rolewatch.session import materialize
+from rolewatch.schemas import BOARD_RESPONSES, SEARCH_RESPONSES
+from rolewatch.session import local_rows, materialize, run_concurrently
 from rolewatch.sources import scans
 from rolewatch.sources.messages import encode_postings
 from rolewatch.sources.topics import Topic
@@ -19,6 +22,14 @@ from rolewatch.streaming.landing import land_messages
 logger = logging.getLogger(__name__)
 
 
+def _poll_safely(spark: SparkSession, schema: StructType, poll: Callable[[], DataFrame]) -> DataFrame:
+    try:
+        return poll()
+    except Exception:
+        logger.exception("A poll failed as a whole; the other sources continue")
+        return local_rows(spark, [], schema)
+
+
 def publish_postings(
     transport: Transport, registry: DataFrame, topic: Topic, as_of: datetime | None = None
 ) -> dict[str, int]:
@@ -27,9 +38,12 @@ def publish_postings(
     A source or board that fails is logged, and the others continue. ``as_of`` identifies the run: a folder
     topic ignores a second publication with the same time, so a stopped run can simply be repeated.
     """
-    as_of = as_utc(as_of)
-    searched = materialize(scans.search_pages(transport.search_responses(as_of)))
-    boards = materialize(scans.board_pages(transport.board_responses(registry, as_of), registry))
+    spark, as_of = registry.sparkSession, as_utc(as_of)
+    searches = _poll_safely(spark, SEARCH_RESPONSES, lambda: transport.search_responses(as_of))
+    answers = _poll_safely(spark, BOARD_RESPONSES, lambda: transport.board_responses(registry, as_of))
+    searched, boards = run_concurrently(
+        spark, materialize, [scans.search_pages(searches), scans.board_pages(answers, registry)]
+    )
     topic.publish(encode_postings(scans.all_postings(searched, boards)), f"{as_of:%Y%m%dT%H%M%S.%f}")
 
     totals = scans.run_status(searched, boards).groupBy("source").sum("postings", "failed", "responses")

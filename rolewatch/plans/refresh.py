@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rolewatch.functions.times import as_utc
+from rolewatch.operators.matches import best_first
 from rolewatch.plans.build import build_tables
 from rolewatch.plans.ingest import ingest
 from rolewatch.plans.model_stages import Extractor, Scorer, run_extraction, run_scoring
@@ -52,7 +53,7 @@ class Refresh:
         build_tables(warehouse, ["skills"], as_of=as_of)
         self._retrying(run_scoring, warehouse, self.profiles, self.scorer, limit=self.model_limit, as_of=as_of)
         build_tables(warehouse, ["matches"], as_of=as_of)
-        return warehouse.read("active_matches")
+        return best_first(warehouse.read("active_matches"))
 
     def _retrying(self, stage: Callable, *args, **options) -> None:
         for retries_left in range(self.retries, -1, -1):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.operators import reports
+from rolewatch.operators.matches import best_first
 from rolewatch.operators.quality import null_counts, union_all
 from rolewatch.plans.market import Market
 from rolewatch.session import run_concurrently
@@ -43,7 +44,7 @@ def export_marts(market: Market, serving_dir: str) -> dict[str, DataFrame]:
         "market_trends": market.market_trends.drop("sources").orderBy("snapshot_date"),
         "salary_benchmarks": market.salary_benchmarks.orderBy("role_category", "remote_bucket"),
         "skill_demand": market.skill_demand.orderBy(F.desc("postings"), "skill"),
-        "active_matches": market.active_matches.orderBy(F.desc("fit_score"), "posting_key"),
+        "active_matches": best_first(market.active_matches),
     }
 
     def export(mart: str) -> tuple[str, DataFrame]:

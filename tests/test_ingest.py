@@ -122,6 +122,17 @@ def test_a_run_that_stopped_after_publishing_lands_once_on_restart(spark, tiny_d
     assert landed == {source: count for source, count in published.items() if count}
 
 
+def test_boards_are_published_although_the_searches_cannot_be_polled(spark, tiny_dir, tmp_path, caplog):
+    class NoSearches(RecordedTransport):
+        def search_responses(self, polled_at):
+            raise ConnectionError("no route")
+
+    topic, registry = FolderTopic(spark, str(tmp_path)), read_table(spark, tiny_dir, "company_boards")
+    published = publish_postings(NoSearches.from_folder(spark, tiny_dir), registry, topic)
+    assert sum(published.values()) == topic.read().count() == len(expected(tiny_dir, "board_postings"))
+    assert "no route" in caplog.text
+
+
 def test_an_ingest_run_adds_sources_and_backlog_to_the_existing_log(spark, data_dir):
     old = fetch(connect(data_dir), "FROM job_postings")
     new = expected(data_dir, "accepted_messages") + expected(data_dir, "normalized_postings")
