@@ -6,6 +6,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ from rolewatch.sources.transport import (
     Transport,
     UsajobsSearch,
 )
+from rolewatch.streaming import live
 
 Options = argparse.Namespace
 
@@ -37,6 +39,8 @@ ACCOUNT_VARIABLES = {
     UsajobsSearch: ("ROLEWATCH_USAJOBS_EMAIL", "ROLEWATCH_USAJOBS_API_KEY"),
 }
 
+LIVE_TABLES = ("snapshots", "current_roles", "ghost_flags", "market_trends", "extraction_queue")
+
 _SHOWN_ROWS = 60
 
 
@@ -114,6 +118,20 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     return matches.select("fit_score", "company", "title", "url")
 
 
+def _follow(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep one table under live/ current from the raw log or the topic."""
+    warehouse = _warehouse(spark, options)
+    raw, topic = warehouse.raw_log, _topic(spark, options)
+    source, keep = {
+        "snapshots": (raw, live.keep_snapshots),
+        "current_roles": (raw, live.keep_current_roles),
+        "ghost_flags": (raw, live.keep_ghost_flags),
+        "market_trends": (topic, live.keep_market_trends),
+        "extraction_queue": (topic, partial(live.keep_extraction_queue, extracted=warehouse.enrichment_log.read())),
+    }[options.table]
+    return keep(source.stream(), f"{warehouse.root}/live/{options.table}", options.every)
+
+
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the five marts to the serving folder."""
     market = _warehouse(spark, options).market(options.as_of)
@@ -140,6 +158,9 @@ def _storage_options(command: argparse.ArgumentParser) -> None:
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--boards", required=True, help="board registry (YAML)")
     command.add_argument("--replay", help="folder with recorded responses to use instead of the network")
+
+
+def _topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="use instead of a folder")
 
 
@@ -170,15 +191,18 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    add("ingest", _ingest, _storage_options, _source_options)
+    add("ingest", _ingest, _storage_options, _source_options, _topic_options)
     build = add("build", _build, _storage_options, _alias_options)
     build.add_argument("--groups", nargs="+", choices=list(GROUPS), default=list(GROUPS))
     build.add_argument("--incremental", action="store_true", help="merge only new snapshots")
     add("extract", _extract, _storage_options, _model_options)
     add("score", _score, _storage_options, _model_options, _profile_options)
-    everything = (_storage_options, _source_options, _alias_options, _model_options, _profile_options)
+    everything = (_storage_options, _source_options, _topic_options, _alias_options, _model_options, _profile_options)
     refresh = add("refresh", _refresh, *everything)
     refresh.add_argument("--full", action="store_true", help="rebuild the snapshots, which recovers late rows")
+    follow = add("follow", _follow, _storage_options, _topic_options)
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: drain and stop)")
     add("export", _export, _storage_options).add_argument("serving_dir")
     report = add("report", _report)
     report.add_argument("serving_dir")

@@ -56,6 +56,12 @@ def publish_postings(
     return published
 
 
+def land(messages: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, every: str | None = None) -> None:
+    """Drain a topic's stream into the warehouse's raw log and quarantine, from where the last run stopped."""
+    checkpoint = f"{warehouse.root}/checkpoints/landing"
+    land_messages(messages, warehouse.raw_log, warehouse.quarantine, checkpoint, as_of=as_of, every=every)
+
+
 def ingest(
     transport: Transport,
     registry: DataFrame,
@@ -65,7 +71,7 @@ def ingest(
 ) -> dict[str, int]:
     """Publish, then land everything unread on the topic, including what an earlier run left there."""
     published = publish_postings(transport, registry, topic, as_of)
-    land_messages(topic.stream(), warehouse, as_of=as_of)
+    land(topic.stream(), warehouse, as_of)
     return published
 
 

@@ -62,26 +62,32 @@ class Market:
 
     @cached_property
     def job_postings(self) -> DataFrame:
+        """The raw log: one row per landed message."""
         return self.stored("job_postings")
 
     @cached_property
     def job_enrichment(self) -> DataFrame:
+        """The log of extractions."""
         return self.stored("job_enrichment")
 
     @cached_property
     def job_fit(self) -> DataFrame:
+        """The log of fit scores."""
         return self.stored("job_fit")
 
     @cached_property
     def skill_aliases(self) -> DataFrame:
+        """The hand-kept spellings of skills."""
         return self.stored("skill_aliases")
 
     @cached_property
     def stage_postings(self) -> DataFrame:
+        """The usable raw rows with their keys. This is never stored."""
         return staging.stage_postings(self.job_postings)
 
     @_relation
     def posting_snapshots(self) -> DataFrame:
+        """One row per listing and poll."""
         return staging.posting_snapshots(self.stage_postings)
 
     @property
@@ -92,6 +98,7 @@ class Market:
 
     @_relation
     def resolve_postings(self) -> DataFrame:
+        """Each role's latest snapshot."""
         advert = ("company", "title", "location", "url", "source", "remote")
         pay = ("salary_min", "salary_max", "salary_currency")
         return roles.resolve_postings(self.posting_snapshots).select(
@@ -100,6 +107,7 @@ class Market:
 
     @_relation
     def role_lifecycle(self) -> DataFrame:
+        """Each role's history in figures."""
         return roles.role_lifecycle(self.posting_snapshots, self.as_of, last_poll=self.last_poll)
 
     def _mart_has(self, *columns: str) -> bool:
@@ -128,24 +136,29 @@ class Market:
 
     @_relation
     def posting_lifecycle(self) -> DataFrame:
+        """Mart: every role, open or not, with its ghost flag."""
         return self.roles(
             "company", "title", "location", "remote", "salary_min", "salary_max", "url", "source"
         )
 
     @_relation
     def market_trends(self) -> DataFrame:
+        """Mart: volume and remote share per day."""
         return trends.market_trends(self.posting_snapshots)
 
     @cached_property
     def role_salary_basis(self) -> DataFrame:
+        """Each role's salary segment and plausible midpoint."""
         return salaries.role_salary_basis(self.current("title", "remote", "salary_min", "salary_max"))
 
     @_relation
     def salary_benchmarks(self) -> DataFrame:
+        """Mart: salary statistics per segment."""
         return salaries.salary_benchmarks(self.role_salary_basis)
 
     @_relation
     def enrich_postings(self) -> DataFrame:
+        """Each role with its latest extraction."""
         current = ("company", "title", "location", "url", "source", "salary_min", "salary_max", "posted_at")
         extracted = ("remote_type", "seniority", "role_category", "min_years_experience", "skills")
         return enrichment.enrich_roles(self.resolve_postings, self.job_enrichment).select(
@@ -154,10 +167,12 @@ class Market:
 
     @_relation
     def posting_skills(self) -> DataFrame:
+        """One row per extracted role and canonical skill."""
         return skills.posting_skills(self.job_enrichment, self.skill_aliases)
 
     @_relation
     def skill_demand(self) -> DataFrame:
+        """Mart: the roles and companies that ask for each skill."""
         enriched = self.stored("enrich_postings")
         if enriched is None:
             enriched = enrichment.enrich_roles(self.current("company", "remote"), self.job_enrichment)
@@ -165,5 +180,6 @@ class Market:
 
     @_relation
     def active_matches(self) -> DataFrame:
+        """Mart: the open, scored roles."""
         open_roles = self.open_roles("company", "title", "location", "salary_min", "salary_max", "url")
         return matches.active_matches(open_roles, self.job_fit)

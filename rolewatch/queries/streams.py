@@ -34,4 +34,4 @@ def stream_extraction_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles on the topic that still need extraction, each queued once."""
     messages = stream_table(spark, data_dir, "posting_messages")
     enrichment_log = read_table(spark, data_dir, "job_enrichment")
-    return live.keep_extraction_queue(messages, enrichment_log, scratch_folder(spark))
+    return live.keep_extraction_queue(messages, scratch_folder(spark), extracted=enrichment_log)

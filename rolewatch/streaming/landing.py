@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc
-from rolewatch.plans.warehouse import Warehouse
+from rolewatch.sources.logs import AppendLog
 from rolewatch.sources.messages import accepted_postings, rejected_messages
 from rolewatch.streaming.runner import run_stream
 
@@ -29,7 +29,13 @@ def _with_row_ids(messages: DataFrame, first_id: int) -> DataFrame:
 
 
 def land_messages(
-    messages: DataFrame, warehouse: Warehouse, *, as_of: datetime | None = None, every: str | None = None
+    messages: DataFrame,
+    raw_log: AppendLog,
+    quarantine: AppendLog,
+    checkpoint: str,
+    *,
+    as_of: datetime | None = None,
+    every: str | None = None,
 ) -> None:
     """Append each unread message of a stream to the raw log, or to the quarantine with a reason.
 
@@ -39,8 +45,8 @@ def land_messages(
     """
 
     def land(batch: DataFrame, label: str) -> None:
-        numbered = _with_row_ids(batch, warehouse.raw_log.next_number("row_id"))
-        warehouse.raw_log.append(accepted_postings(numbered).withColumn("loaded_at", F.lit(as_utc(as_of))), label)
-        warehouse.quarantine.append(rejected_messages(batch), label)
+        numbered = _with_row_ids(batch, raw_log.next_number("row_id"))
+        raw_log.append(accepted_postings(numbered).withColumn("loaded_at", F.lit(as_utc(as_of))), label)
+        quarantine.append(rejected_messages(batch).hint("rebalance"), label)
 
-    run_stream(messages, f"{warehouse.root}/checkpoints/landing", land, every)
+    run_stream(messages, checkpoint, land, every)

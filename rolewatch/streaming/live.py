@@ -1,8 +1,8 @@
 """Tables that follow the raw log or the topic as it grows.
 
-Each job keeps its table and its checkpoint in ``folder``, resumes where it stopped and returns the table.
-None has a watermark: rows land weeks late, and every one of them counts. For ``every``, see
-:func:`rolewatch.streaming.runner.run_stream`.
+Each job keeps its result in ``folder/table`` and its checkpoint beside it, resumes where it stopped and returns
+the table. Without ``every`` it drains the backlog; with an interval such as ``"1 minute"`` it keeps running.
+None has a watermark: rows land weeks late, and every one of them counts.
 """
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,8 @@ from rolewatch.streaming.upserts import UpsertTable
 _ROLE_COLUMNS = ("listing_id", "company", "title", "location", "url", "remote", "salary_min", "salary_max")
 
 
-def _keep_table(updates: DataFrame, key: str, folder: str, every: str | None) -> DataFrame:
-    table = UpsertTable(updates.sparkSession, f"{folder}/table", updates.schema, key)
+def _keep_table(updates: DataFrame, folder: str, every: str | None) -> DataFrame:
+    table = UpsertTable(updates.sparkSession, f"{folder}/table", updates.schema)
     run_stream(updates, f"{folder}/checkpoint", table.upsert, every)
     return table.read()
 
@@ -51,13 +51,13 @@ def keep_current_roles(raw: DataFrame, folder: str, every: str | None = None) ->
     row = F.struct(*_ROLE_COLUMNS, F.col("ingested_at").alias("last_snapshot_at"))
     latest = F.min_by(row, F.struct(newest_first(), "row_id")).alias("latest")
     updates = stage_postings(raw).groupBy("posting_key").agg(latest).select("posting_key", "latest.*")
-    return _keep_table(updates, "posting_key", folder, every)
+    return _keep_table(updates, folder, every)
 
 
 def keep_market_trends(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Exact daily volume and remote share straight from the topic. A late message corrects its day."""
     members = first_occurrences(daily_members(stage_postings(accepted_postings(messages))))
-    return _keep_table(count_daily_members(members), "snapshot_date", folder, every)
+    return _keep_table(count_daily_members(members), folder, every)
 
 
 def _role_histories(staged: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def keep_ghost_flags(
     """The list of suspected ghost jobs.
 
     A role lapses when others are polled and it is not, so each batch judges both the roles that it brings
-    and the open ones on the list. A role that drops off is stored without a reason.
+    and the open ones on the list.
     """
     spark, histories = raw.sparkSession, _role_histories(stage_postings(raw))
     polls = AppendLog(spark, f"{folder}/polls", StructType.fromDDL("ingested_at TIMESTAMP_NTZ"))
     schema = StructType([*histories.schema, *StructType.fromDDL("is_active BOOLEAN, ghost_reason STRING")])
-    table = UpsertTable(spark, f"{folder}/table", schema, "posting_key")
+    table = UpsertTable(spark, f"{folder}/table", schema)
 
     def update(batch: DataFrame, label: str) -> None:
         seen = materialize(batch)
@@ -96,16 +96,16 @@ def keep_ghost_flags(
         lapsed = table.read().where(F.col("is_active") & ~still_open).join(seen, "posting_key", "left_anti")
         changed = seen.where(rule.is_reposted() | rule.is_old()).unionByName(lapsed.select(seen.columns))
         judged = flag_ghosts(changed.withColumn("is_active", still_open), rule)
-        table.upsert(judged.select(schema.names), label)
+        table.upsert(judged, label, remove_if=F.isnull("ghost_reason"))
 
     run_stream(histories, f"{folder}/checkpoint", update, every)
-    return table.read().where(F.isnotnull("ghost_reason"))
+    return table.read()
 
 
 def keep_extraction_queue(
-    messages: DataFrame, enrichment_log: DataFrame, folder: str, every: str | None = None
+    messages: DataFrame, folder: str, every: str | None = None, *, extracted: DataFrame
 ) -> DataFrame:
-    """Queue each described role that has no extraction, once, with the excerpt that a model is given."""
+    """Queue each described role that is not among the ``extracted``, once, with the excerpt for the model."""
     excerpt = F.substring("description", 1, EXTRACTION_CHARS).alias("excerpt")
     described = stage_postings(accepted_postings(messages)).where(has_text("description"))
     entries = described.select("posting_key", "listing_id", excerpt)
@@ -113,7 +113,7 @@ def keep_extraction_queue(
 
     def enqueue(batch: DataFrame, label: str) -> None:
         roles = first_per_key(batch, ["posting_key"], ["listing_id", "excerpt"])
-        waiting = roles.join(logged_roles(enrichment_log), "posting_key", "left_anti")
+        waiting = roles.join(logged_roles(extracted), "posting_key", "left_anti")
         queue.append_missing(waiting, "posting_key", label)
 
     run_stream(entries, f"{folder}/checkpoint", enqueue, every)

@@ -1,26 +1,27 @@
 """Running a stream in micro-batches that are safe to replay."""
 
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state unless the session chose a store: no heap holds every role."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with RocksDB state, unless the session chose a store: no heap holds every role."""
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
 def run_stream(
@@ -39,8 +40,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_labelled)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=checkpoint)
+    query = _start_with_state_on_disk(stream.sparkSession, writer.option("checkpointLocation", checkpoint))
     try:
         query.awaitTermination()
     finally:

@@ -1,8 +1,8 @@
 """A keyed table that streams update batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from rolewatch.operators.keyed import first_per_key
 from rolewatch.sources.logs import AppendLog
@@ -11,35 +11,42 @@ _COMPLETE = ".complete"
 
 
 class UpsertTable:
-    """One row per ``key``, on plain Parquet.
+    """One row per value of the first column, on plain Parquet.
 
     Parquet cannot be updated in place, and rewriting a large table for every batch costs too much. So an
     upsert stores only its own rows and a read takes the newest per key. Every ``compact_after`` upserts, one
     stores the complete table instead; loads before it are no longer read and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, compact_after: int = 16):
-        self._log = AppendLog(spark, path, schema.toNullable())
-        self._key = key
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_after: int = 16):
+        self._log = AppendLog(spark, path, schema.toNullable().add("is_removed", BooleanType()))
+        self._key = schema.names[:1]
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace ``rows``, which have one row per key. Repeating a ``label`` changes nothing."""
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """An existing table, which is safe to read while a stream updates it."""
+        return cls(spark, path, spark.read.parquet(path).drop("is_removed", "load_id").schema)
+
+    def upsert(self, rows: DataFrame, label: str, remove_if: Column | bool = False) -> None:
+        """Insert, replace or remove ``rows``, which have one row per key. Repeating a ``label`` changes nothing."""
+        changes = rows.withColumn("is_removed", F.lit(remove_if)).select(self._log.schema.names)
         if self._log.find(label) or self._log.find(label + _COMPLETE):
             # A replayed batch must still be computed, or the stream's state would not be saved.
-            rows.write.format("noop").mode("append").save()
+            changes.write.format("noop").mode("append").save()
         elif len(self._current_loads()) < self._compact_after:
-            self._log.append(rows, label)
+            self._log.append(changes, label)
         else:
-            both = rows.withColumn("age", F.lit(0)).unionByName(self.read().withColumn("age", F.lit(1)))
-            self._log.append(first_per_key(both, [self._key], ["age"]), label + _COMPLETE)
+            stored = self.read().withColumns({"is_removed": F.lit(False), "age": F.lit(1)})
+            merged = first_per_key(changes.withColumn("age", F.lit(0)).unionByName(stored), self._key, ["age"])
+            self._log.append(merged.where(~F.col("is_removed")), label + _COMPLETE)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         load_ids = self._current_loads()
         rows = self._log.read_loads(load_ids)
-        newest = first_per_key(rows, [self._key], [F.desc("load_id")]) if len(load_ids) > 1 else rows
-        return newest.drop("load_id")
+        newest = first_per_key(rows, self._key, [F.desc("load_id")]) if len(load_ids) > 1 else rows
+        return newest.where(~F.col("is_removed")).drop("is_removed", "load_id")
 
     def _current_loads(self) -> list[str]:
         load_ids = self._log.load_ids()

@@ -6,13 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from rolewatch import schemas
-from rolewatch.plans.ingest import ingest, publish_postings
+from rolewatch.plans.ingest import ingest, land, publish_postings
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries import ingest as queries
 from rolewatch.sources.tables import read_table, stream_parquet
 from rolewatch.sources.topics import FolderTopic
 from rolewatch.sources.transport import RecordedTransport
-from rolewatch.streaming.landing import land_messages
 from tests.support import START, arrow_table, assert_same_rows, at, connect, expected, fetch, records, tuples
 
 GOOD = {"source": "adzuna", "source_posting_id": "", "location_norm": "", "ingested_at": "2025-01-01T00:00:00"}
@@ -39,7 +38,7 @@ class Backlog:
         self.offset += len(values)
 
     def land(self) -> None:
-        land_messages(stream_parquet(self.spark, str(self.folder), schemas.MESSAGES, 1), self.warehouse)
+        land(stream_parquet(self.spark, str(self.folder), schemas.MESSAGES, 1), self.warehouse)
 
 
 @pytest.fixture

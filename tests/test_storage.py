@@ -71,7 +71,7 @@ def test_history_is_read_in_place(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_across_compactions_and_replays(spark, tmp_path):
     schema = StructType.fromDDL("key INT, version INT")
-    table = UpsertTable(spark, str(tmp_path), schema, "key", compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), schema, compact_after=2)
     for version in (1, 2, 3, 3, 4, 1):
         changed = [{"key": key, "version": version} for key in (0, version)]
         table.upsert(frame(spark, changed, schema), f"batch{version}")
@@ -79,6 +79,15 @@ def test_upserts_keep_the_newest_row_across_compactions_and_replays(spark, tmp_p
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_removed_key_is_gone_for_other_readers_until_it_returns(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), compact_after=2)
+    table.upsert(rows(spark, 1, 2, 3), "a")
+    table.upsert(rows(spark, 1, 2), "b", remove_if=F.col("id") == 2)
+    assert ids(UpsertTable.open(spark, str(tmp_path))) == [1, 3]
+    table.upsert(rows(spark, 2, 3), "c", remove_if=F.col("id") == 3)
+    assert ids(UpsertTable.open(spark, str(tmp_path))) == [1, 2]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark) != scratch_folder(spark)

@@ -1,16 +1,21 @@
 """The streaming tables give the batch results, whatever the order, the batches and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from rolewatch import schemas
+from rolewatch import cli, schemas
+from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries import streams
 from rolewatch.sources.logs import AppendLog
 from rolewatch.sources.tables import read_table, stream_parquet, table_path
 from rolewatch.streaming import live
-from tests.support import arrow_table, assert_same_rows, at, bag, by_key, expected, numbered, posting, tuples
+from rolewatch.streaming.upserts import UpsertTable
+from tests.support import arrow_table, assert_same_rows, at, bag, by_key, expected, numbered, posting, raw_log, tuples
 
 
 class Feed:
@@ -83,9 +88,7 @@ def test_snapshots_survive_a_stop(interrupted, data_dir):
 
 
 def test_the_queue_survives_a_stop(spark, interrupted, data_dir):
-    def keep_queue(messages, folder):
-        return live.keep_extraction_queue(messages, read_table(spark, data_dir, "job_enrichment"), folder)
-
+    keep_queue = partial(live.keep_extraction_queue, extracted=read_table(spark, data_dir, "job_enrichment"))
     assert_complete_queue(interrupted("posting_messages", keep_queue), data_dir)
 
 
@@ -115,3 +118,26 @@ def test_flags_lapse_and_return_without_rows_of_their_own(spark, tmp_path):
     assert flags_after(posting("other|x|y", "other", at(62))) == [("reposted 2 times", False)]
     assert flags_after(old[1]) == [("reposted 2 times", False)]
     assert flags_after(posting("old|x|y", "old", at(61))) == [("open 61 days", True), ("reposted 2 times", False)]
+
+
+def test_a_running_stream_picks_up_new_loads_and_keeps_its_state_on_disk(spark, tmp_path):
+    warehouse, table = Warehouse(spark, tmp_path), tmp_path / "live" / "current_roles" / "table"
+
+    def roles_after(role: str, loads: int) -> list[str]:
+        warehouse.raw_log.append(raw_log(spark, [posting(role, role)]))
+        deadline = time.monotonic() + 120
+        while len(list(table.glob("load_id=*"))) < loads and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return sorted(by_key(UpsertTable.open(spark, str(table)).read()))
+
+    options = cli.build_parser().parse_args(["follow", str(tmp_path), "current_roles", "--every", "1 second"])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(options.job, spark, options)
+        try:
+            assert roles_after("a|x|y", loads=1) == ["a|x|y"]
+            assert roles_after("b|x|y", loads=2) == ["a|x|y", "b|x|y"]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert "RocksDB" in (table.parent / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
