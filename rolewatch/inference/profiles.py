@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 PROFILES_PER_PASS = 2000
 
 
-def main_profile(profiles: DataFrame) -> DataFrame:
-    """The profile that the fit log is about: the one with the lowest id."""
-    return profiles.orderBy("profile_id").limit(1)
+def _with_pack(roles: DataFrame, pack: DataFrame) -> DataFrame:
+    return roles.withColumn("profile", F.explode(pack.agg(F.collect_list(F.struct("*"))).scalar()))
+
+
+def with_main_profile(roles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Give each role the profile with the lowest id, which the fit log is about, as the struct ``profile``."""
+    return _with_pack(roles, profiles.orderBy("profile_id").limit(1))
 
 
 def with_each_profile(roles: DataFrame, profiles: DataFrame, per_pass: int = PROFILES_PER_PASS) -> DataFrame:
-    """Repeat each role for every profile, which it gets as the struct column ``profile``.
+    """Repeat each role for every profile, which it gets as the struct ``profile``.
 
     Profiles are counted and sent to the tasks in packs of about ``per_pass``, one pass over the roles for
     each pack. The repeated rows exist only inside a task; callers reduce them before any shuffle.
     """
     passes = max(1, math.ceil(profiles.count() / per_pass))
     pass_no = F.pmod(F.xxhash64("profile_id"), F.lit(passes))
-    packs = (profiles.where(pass_no == each).agg(F.collect_list(F.struct("*"))) for each in range(passes))
-    return reduce(DataFrame.union, (roles.withColumn("profile", F.explode(pack.scalar())) for pack in packs))
+    return reduce(DataFrame.union, (_with_pack(roles, profiles.where(pass_no == each)) for each in range(passes)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions.text import first_text, has_text
-from rolewatch.inference.profiles import main_profile, with_each_profile
+from rolewatch.inference.profiles import with_main_profile
 from rolewatch.operators.enrichment import logged_roles
 from rolewatch.schemas import TARGET_CATEGORIES
 
@@ -91,7 +91,7 @@ def scoring_requests(roles: DataFrame, profiles: DataFrame, max_chars: int = SCO
     }
     prompt = F.concat_ws("\n\n", F.lit(_SCORING_TASK), _section("Job seeker", seeker), _section("Job", job))
     return (
-        with_each_profile(roles, main_profile(profiles))
+        with_main_profile(roles, profiles)
         .withColumn("excerpt", F.substring(first_text("description"), 1, max_chars))
         .select(
             "posting_key",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolewatch.functions.numbers import salary_midpoint
 from rolewatch.functions.text import has_text
-from rolewatch.inference.profiles import main_profile, with_each_profile
+from rolewatch.inference.profiles import with_each_profile, with_main_profile
 from rolewatch.operators.keyed import top_per_key
 
 # The most points for each criterion. One that either side leaves open earns half.
@@ -64,8 +64,8 @@ def _points() -> dict[str, Column]:
     return {name: F.coalesce(points, F.lit(MAX_POINTS[name] // 2)) for name, points in earned.items()}
 
 
-def _score(roles: DataFrame, skills: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``profile_id``, ``fit_score``, ``verdict`` and ``reason`` to each role, once per profile."""
+def _score(candidates: DataFrame) -> DataFrame:
+    """Add ``profile_id``, ``fit_score``, ``verdict`` and ``reason`` to rows with ``offer`` and ``profile``."""
     points = {f"{name}_points": value for name, value in _points().items()}
     total = sum(map(F.col, points))
     ruled_out = F.exists("profile.dealbreakers", lambda phrase: F.col("offer.description").contains(phrase))
@@ -74,8 +74,7 @@ def _score(roles: DataFrame, skills: DataFrame, profiles: DataFrame) -> DataFram
     breakdown = ", ".join(f"%s of {most} for {name}" for name, most in MAX_POINTS.items())
     caveat = F.when(F.col("ruled_out"), f", but a dealbreaker caps it at {DEALBREAKER_CAP}").otherwise("")
     return (
-        with_each_profile(_with_offer(roles, skills), _wishes(profiles))
-        .withColumns({**points, "ruled_out": ruled_out, "profile_id": F.col("profile.profile_id")})
+        candidates.withColumns({**points, "ruled_out": ruled_out, "profile_id": F.col("profile.profile_id")})
         .withColumn("fit_score", F.least(total, F.when(F.col("ruled_out"), DEALBREAKER_CAP)))
         .withColumn("verdict", verdict)
         .withColumn("reason", F.format_string(f"The role earns {breakdown}%s.", *points, caveat))
@@ -89,13 +88,13 @@ class RuleScorer:
     skills: DataFrame
 
     def __call__(self, roles: DataFrame, profiles: DataFrame) -> DataFrame:
-        scored = _score(roles, self.skills, main_profile(profiles))
+        scored = _score(with_main_profile(_with_offer(roles, self.skills), _wishes(profiles)))
         return scored.select("posting_key", "fit_score", "verdict", "reason")
 
 
 def match_profiles(roles: DataFrame, skills: DataFrame, profiles: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` best-fitting roles for every profile. Each task passes on only its own best."""
-    order = [F.desc("fit_score"), "posting_key"]
-    return top_per_key(_score(roles, skills, profiles), ["profile_id"], order, count).select(
+    scored = _score(with_each_profile(_with_offer(roles, skills), _wishes(profiles)))
+    return top_per_key(scored, ["profile_id"], [F.desc("fit_score"), "posting_key"], count).select(
         "profile_id", "place", "posting_key", "company", "title", "url", "fit_score", "verdict"
     )

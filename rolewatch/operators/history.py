@@ -79,6 +79,8 @@ def _daily_runs(snapshots: DataFrame) -> DataFrame:
     in_order = in_day.orderBy("ingested_at")
     return (
         snapshots.withColumns({"day": day_of("ingested_at"), "terms": F.struct(*VERSIONED_COLUMNS)})
+        # A join on the day would add this test to one side only, and the two could not share their shuffles.
+        .where(F.isnotnull("listing_id") & F.isnotnull("day"))
         .withColumn("changed", ~F.col("terms").eqNullSafe(F.lag("terms").over(in_order)))
         .withColumn("run_no", F.count_if("changed").over(in_order))
         .groupBy("listing_id", "day", "run_no", "terms")

@@ -27,8 +27,9 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 
 
 def top(rows: DataFrame, order: Columns, count: int) -> DataFrame:
-    """The first ``count`` rows overall, with ``place`` as the first column. Only those rows are numbered."""
-    place = F.row_number().over(Window.orderBy(*order))
+    """The first ``count`` rows overall, numbered from 1 in a leading column ``place``."""
+    # A limit leaves a single sorted partition, and the ids of a first partition count its rows from 0.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 

@@ -36,21 +36,20 @@ def column_checks(rows: DataFrame, not_null: Sequence[str], unique: str | None =
 
     A not-null check counts the rows that hold null; the unique check counts the values that repeat.
     """
-    nulls = {name: f"nulls_{index}" for index, name in enumerate(not_null)}
+    filled = {name: f"filled_{index}" for index, name in enumerate(not_null)}
     counts = rows.groupBy(*([unique] if unique else [])).agg(
-        F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(n) for name, n in nulls.items())
+        F.count("*").alias("n_rows"), *(F.count(name).alias(count) for name, count in filled.items())
     )
-    checks = [(name, "not_null", F.coalesce(F.sum(n), F.lit(0))) for name, n in nulls.items()]
+    row_count = F.sum("n_rows")
+    violations = [(row_count - F.sum(count)).alias(f"not_null {name}") for name, count in filled.items()]
     if unique:
-        checks.append((unique, "unique", F.count_if(F.isnotnull(unique) & (F.col("n_rows") > 1))))
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("check_name"), found.alias("violations"))
-        for name, kind, found in checks
-    ]
+        violations.append(F.count_if(F.isnotnull(unique) & (F.col("n_rows") > 1)).alias(f"unique {unique}"))
+    check = F.split("check", " ", 2)
     return (
-        counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("row_count"), F.array(findings).alias("found"))
-        .select("row_count", F.inline("found"))
-        .select("column_name", "check_name", "row_count", "violations")
+        counts.agg(row_count.alias("row_count"), *violations)
+        .unpivot("row_count", None, "check", "violations")
+        .fillna(0)
+        .select(check[1].alias("column_name"), check[0].alias("check_name"), "row_count", "violations")
         .withColumn("passed", F.col("violations") == 0)
     )
 

@@ -1,11 +1,11 @@
 """From canonical postings to keyed rows, and from the raw log to one snapshot per listing and poll."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions import identity
 from rolewatch.functions.text import has_text
-from rolewatch.functions.times import utc_time
+from rolewatch.functions.times import MICROS_PER_HOUR, utc_time
 from rolewatch.operators.keyed import first_per_key
 
 
@@ -27,10 +27,21 @@ def with_keys(normalized: DataFrame) -> DataFrame:
     )
 
 
+def is_usable() -> Column:
+    """True for raw rows of which normalization left both a company and a title."""
+    return has_text("company_norm") & has_text("title_norm")
+
+
+def last_hours(raw: DataFrame, hours: int) -> DataFrame:
+    """The raw rows from at most ``hours`` before the latest usable one. The filter reaches the file scan."""
+    cutoff = F.timestamp_micros(F.unix_micros(F.max("ingested_at")) - hours * MICROS_PER_HOUR)
+    return raw.where(F.col("ingested_at") >= raw.where(is_usable()).agg(cutoff).scalar())
+
+
 def stage_postings(raw: DataFrame) -> DataFrame:
-    """Drop rows that name no company or no title, turn times into UTC and add the keys."""
-    usable = raw.where(has_text("company_norm") & has_text("title_norm"))
-    return with_keys(usable.withColumns({name: utc_time(name) for name in ("posted_at", "ingested_at")}))
+    """Keep the usable rows, turn their times into UTC and add their keys."""
+    in_utc = {name: utc_time(name) for name in ("posted_at", "ingested_at")}
+    return with_keys(raw.where(is_usable()).withColumns(in_utc))
 
 
 def posting_snapshots(staged: DataFrame) -> DataFrame:

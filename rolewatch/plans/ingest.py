@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolewatch.functions.text import has_text
 from rolewatch.functions.times import as_utc
+from rolewatch.operators.staging import is_usable
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.schemas import BOARD_RESPONSES, SEARCH_RESPONSES
 from rolewatch.session import local_rows, materialize, run_concurrently
@@ -77,8 +77,7 @@ def ingest(
 
 def raw_log_summary(raw: DataFrame) -> DataFrame:
     """Per source: the rows of the log's history and those landed since, and what they add up to."""
-    is_usable = has_text("company_norm") & has_text("title_norm")
-    role = F.when(is_usable, F.struct("company_norm", "title_norm", "location_norm"))
+    role = F.when(is_usable(), F.struct("company_norm", "title_norm", "location_norm"))
     return raw.groupBy("source").agg(
         F.count_if(F.isnull("load_id")).alias("rows_before"),
         F.count("load_id").alias("rows_added"),

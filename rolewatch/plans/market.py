@@ -131,8 +131,20 @@ class Market:
         return ghosts.flag_ghosts(lifecycle).select("posting_key", *columns, *_LIFECYCLE_COLUMNS)
 
     def open_roles(self, *columns: str) -> DataFrame:
-        """The :meth:`roles` that are still open, with their latest extraction."""
-        return enrichment.enrich_roles(self.roles("remote", *columns).where("is_active"), self.job_enrichment)
+        """The :meth:`roles` that are still open.
+
+        Their latest snapshots all lie in the last hours of the raw log, so ``columns`` are read from only
+        those. If the lifecycle goes unused, Spark drops the outer join and with it the rest of the log.
+        """
+        if self._mart_has(*columns) or self.stored("posting_snapshots") is not None:
+            return self.roles(*columns).where("is_active")
+        recent = self.with_tables({"job_postings": staging.last_hours(self.job_postings, roles.ACTIVE_HOURS)})
+        latest = roles.resolve_postings(recent.posting_snapshots).select("posting_key", *columns)
+        return latest.join(self.roles(), "posting_key", "left")
+
+    def with_extraction(self, some_roles: DataFrame) -> DataFrame:
+        """Add the latest extraction to roles that have the column ``remote``."""
+        return enrichment.enrich_roles(some_roles, self.job_enrichment)
 
     @_relation
     def posting_lifecycle(self) -> DataFrame:
@@ -161,7 +173,7 @@ class Market:
         """Each role with its latest extraction."""
         current = ("company", "title", "location", "url", "source", "salary_min", "salary_max", "posted_at")
         extracted = ("remote_type", "seniority", "role_category", "min_years_experience", "skills")
-        return enrichment.enrich_roles(self.resolve_postings, self.job_enrichment).select(
+        return self.with_extraction(self.resolve_postings).select(
             "posting_key", *current, "description", *extracted, "is_enriched"
         )
 
@@ -175,11 +187,11 @@ class Market:
         """Mart: the roles and companies that ask for each skill."""
         enriched = self.stored("enrich_postings")
         if enriched is None:
-            enriched = enrichment.enrich_roles(self.current("company", "remote"), self.job_enrichment)
+            enriched = self.with_extraction(self.current("company", "remote"))
         return skills.skill_demand(self.posting_skills, enriched)
 
     @_relation
     def active_matches(self) -> DataFrame:
         """Mart: the open, scored roles."""
-        open_roles = self.open_roles("company", "title", "location", "salary_min", "salary_max", "url")
-        return matches.active_matches(open_roles, self.job_fit)
+        open_roles = self.open_roles("company", "title", "location", "remote", "salary_min", "salary_max", "url")
+        return matches.active_matches(self.with_extraction(open_roles), self.job_fit)

@@ -9,7 +9,7 @@ from rolewatch import schemas
 from rolewatch.plans.market import Market
 from rolewatch.session import local_rows
 from rolewatch.sources import files
-from rolewatch.sources.logs import AppendLog
+from rolewatch.sources.logs import AppendLog, snapshot_table
 from rolewatch.sources.tables import replace_table, table_path
 
 
@@ -27,19 +27,17 @@ class Warehouse:
         self.raw_dir = f"{self.root}/raw"
         self.tables_dir = f"{self.root}/tables"
 
-        def log(name: str, schema: StructType, by_day: bool = False) -> AppendLog:
+        def log(name: str, schema: StructType, **layout) -> AppendLog:
             history = table_path(history_dir, name) if history_dir and name in schemas.INPUT_TABLES else None
-            return AppendLog(spark, table_path(self.raw_dir, name), schema, history=history, by_day=by_day)
+            return AppendLog(spark, table_path(self.raw_dir, name), schema, history=history, **layout)
 
-        self.raw_log = log("job_postings", schemas.RAW_LOG, by_day=True)
+        self.raw_log = log("job_postings", schemas.RAW_LOG, by_day=True, sort_by=["source_posting_id"])
         self.enrichment_log = log("job_enrichment", schemas.ENRICHMENT_LOG)
         self.fit_log = log("job_fit", schemas.FIT_LOG)
         self.quarantine = log("quarantine", schemas.QUARANTINE)
         self.model_calls = log("model_calls", schemas.MODEL_CALLS)
         self.check_results = log("check_results", schemas.CHECK_RESULTS)
-        self.snapshots = AppendLog(
-            spark, f"{self.tables_dir}/posting_snapshots", schemas.SNAPSHOTS, by_day=True
-        )
+        self.snapshots = snapshot_table(spark, f"{self.tables_dir}/posting_snapshots")
 
     def read(self, name: str) -> DataFrame | None:
         """A log, the aliases or a completely written table; None for a table that has not been built."""

@@ -52,7 +52,8 @@ def score_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-fitting open roles of every candidate profile, scored by rules."""
     market = Market.from_folder(spark, data_dir)
-    roles = market.open_roles("company", "title", "location", "url", "salary_min", "salary_max", "description")
+    columns = ("company", "title", "location", "url", "remote", "salary_min", "salary_max", "description")
+    roles = market.with_extraction(market.open_roles(*columns))
     profiles = read_table(spark, data_dir, "candidate_profiles")
     return scoring_rules.match_profiles(requests.target_roles(roles), market.posting_skills, profiles)
 
@@ -81,15 +82,12 @@ def hosted_model_scoring(spark: SparkSession, data_dir: str, model: Model | None
 
 def overview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures over the open, scored roles."""
-    market = Market.from_folder(spark, data_dir)
-    return reports.overview_summary(matches.with_scores(market.open_roles("company"), market.job_fit))
+    return reports.overview_summary(Market.from_folder(spark, data_dir).active_matches)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 companies with the most open, scored roles, and their average fit."""
-    market = Market.from_folder(spark, data_dir)
-    open_roles = market.roles("company").where("is_active")
-    return reports.top_companies(matches.with_scores(open_roles, market.job_fit))
+    return reports.top_companies(Market.from_folder(spark, data_dir).active_matches)
 
 
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:

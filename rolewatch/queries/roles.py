@@ -64,7 +64,7 @@ def ghost_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ghost_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 open roles that look most like ghost jobs."""
-    roles = Market.from_folder(spark, data_dir).roles("company", "title", "location", "url")
+    roles = Market.from_folder(spark, data_dir).open_roles("company", "title", "location", "url")
     return reports.top_ghost_postings(roles)
 
 

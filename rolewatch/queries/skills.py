@@ -83,6 +83,5 @@ def skill_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open role, up to five other open roles that ask for much the same skills."""
     market = Market.from_folder(spark, data_dir)
-    open_roles = market.role_lifecycle.where("is_active")
-    lists = skills.skill_lists(market.posting_skills).join(open_roles, "posting_key", "left_semi")
+    lists = skills.skill_lists(market.posting_skills).join(market.open_roles(), "posting_key", "left_semi")
     return similarity.similar_roles(lists)

@@ -8,5 +8,5 @@ WITH spans AS (
     WHERE spans.days_span >= step.days_span
     GROUP BY ALL
 )
-SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY role_category ORDER BY days_span) AS still_open
+SELECT *, list_product(list(1 - closed / at_risk) OVER (PARTITION BY role_category ORDER BY days_span)) AS still_open
 FROM closings

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType, TimestampType
 
 from rolewatch.functions.times import day_of, utc_time
+from rolewatch.schemas import SNAPSHOTS
 from rolewatch.session import local_rows
 from rolewatch.sources import files
 from rolewatch.sources.tables import stream_parquet
@@ -25,6 +26,7 @@ class AppendLog:
 
     ``history`` names an existing Parquet table that holds the log's earlier rows; it is read in place.
     With ``by_day``, loads are also partitioned by ``ingest_date``, the UTC date of ``ingested_at``.
+    ``sort_by`` puts rows that repeat the same texts next to each other within a day, where they compress well.
     """
 
     def __init__(
@@ -35,12 +37,14 @@ class AppendLog:
         *,
         history: str | None = None,
         by_day: bool = False,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.history = history
         self.by_day = by_day
+        self.sort_by = sort_by
 
     def load_ids(self) -> list[str]:
         """The stored loads, oldest first. An id is a running number and the label given to the append."""
@@ -137,5 +141,12 @@ class AppendLog:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         typed = rows.to(self.schema)
+        if not self.by_day:
+            return typed
         # Rebalancing gives each day a few full files, and splits a day that is too large for one task.
-        return self._with_day(typed).hint("rebalance", "ingest_date") if self.by_day else typed
+        return self._with_day(typed).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", *self.sort_by)
+
+
+def snapshot_table(spark: SparkSession, path: str) -> AppendLog:
+    """The stored form of the snapshots, for batch builds and streams alike."""
+    return AppendLog(spark, path, SNAPSHOTS, by_day=True, sort_by=["posting_key", "listing_id"])

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rolewatch.functions.times import as_utc
+from rolewatch.session import local_rows
 from rolewatch.sources.logs import AppendLog
 from rolewatch.sources.messages import accepted_postings, rejected_messages
 from rolewatch.streaming.runner import run_stream
@@ -16,16 +18,14 @@ def _with_row_ids(messages: DataFrame, first_id: int) -> DataFrame:
 
     Unlike a sort, this moves no message, and it gives the same ids when a task is run again.
     """
-    earlier = Window.orderBy("msg_partition").rowsBetween(Window.unboundedPreceding, -1)
-    ids_before = F.coalesce(F.sum(F.col("last") - F.col("first") + 1).over(earlier), F.lit(0))
-    ranges = (
-        messages.groupBy("msg_partition")
-        .agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
-        .withColumn("first_id", ids_before + first_id)
-    )
-    numbered = messages.join(F.broadcast(ranges), "msg_partition")  # one row per partition of the topic
-    row_id = F.col("msg_offset") - F.col("first") + F.col("first_id")
-    return numbered.select(*messages.columns, row_id.alias("row_id"))
+    offsets = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
+    shifts = []
+    for partition, first, last in sorted(offsets.collect()):  # one row per partition of the topic
+        shifts.append((partition, first_id - first))
+        first_id += last - first + 1
+    lookup = local_rows(messages.sparkSession, shifts, StructType.fromDDL("msg_partition INT, shift BIGINT"))
+    numbered = messages.join(F.broadcast(lookup), "msg_partition")
+    return numbered.select(*messages.columns, (F.col("msg_offset") + F.col("shift")).alias("row_id"))
 
 
 def land_messages(

@@ -20,7 +20,7 @@ from rolewatch.operators.staging import posting_snapshots, stage_postings
 from rolewatch.operators.trends import count_daily_members, daily_members
 from rolewatch.schemas import SNAPSHOTS
 from rolewatch.session import materialize
-from rolewatch.sources.logs import AppendLog
+from rolewatch.sources.logs import AppendLog, snapshot_table
 from rolewatch.sources.messages import accepted_postings
 from rolewatch.streaming.runner import first_occurrences, run_stream
 from rolewatch.streaming.upserts import UpsertTable
@@ -36,7 +36,7 @@ def _keep_table(updates: DataFrame, folder: str, every: str | None) -> DataFrame
 
 def keep_snapshots(raw: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """One row per listing and poll. A batch is compared only with the stored days that it touches."""
-    table = AppendLog(raw.sparkSession, f"{folder}/table", SNAPSHOTS, by_day=True)
+    table = snapshot_table(raw.sparkSession, f"{folder}/table")
     staged = stage_postings(raw).select("row_id", *(name for name in SNAPSHOTS.names if name != "snapshot_id"))
 
     def merge(batch: DataFrame, label: str) -> None:

@@ -12,6 +12,8 @@ from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log
 
+RECENT_ONLY = "GreaterThanOrEqual(ingested_at"
+
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
@@ -31,20 +33,28 @@ def as_if_large(spark):
         yield
 
 
-def raw_log_scans(plan: str) -> list[set[str]]:
-    """The columns that each scan of the raw log reads."""
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in scans if "company_norm" in columns]
+def raw_log_scans(rows) -> list[str]:
+    """The plan's line for each scan of the raw log, with its columns and pushed filters."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return re.findall(r"FileScan parquet .*company_norm.*", final_plan(rows))
 
 
 @pytest.mark.parametrize(
     "name",
-    ["top_ghost_postings", "market_trends", "salary_benchmarks", "top_skills", "ghost_rate_history", "role_spells"],
+    [
+        "top_ghost_postings",
+        "market_trends",
+        "salary_benchmarks",
+        "top_skills",
+        "ghost_rate_history",
+        "role_spells",
+        "listing_change_history",
+    ],
 )
-def test_reports_deduplicate_once_and_never_read_long_texts(spark, tiny_dir, as_if_large, name):
-    scans = raw_log_scans(final_plan(QUERIES[name](spark, tiny_dir)))
-    assert sum("row_id" in columns for columns in scans) == 1
-    assert not {"description", "raw_payload"} & set().union(*scans)
+def test_reports_deduplicate_the_whole_log_once_and_never_read_long_texts(spark, tiny_dir, as_if_large, name):
+    scans = raw_log_scans(QUERIES[name](spark, tiny_dir))
+    assert sum("row_id" in scan and RECENT_ONLY not in scan for scan in scans) == 1
+    assert not re.search("description|raw_payload", "".join(scans))
 
 
 @pytest.mark.parametrize("name", ["with_posting_keys", "extract_attributes", "match_profiles"])
@@ -53,6 +63,12 @@ def test_rules_run_without_python_or_nested_loop_joins(spark, tiny_dir, as_if_la
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["overview_summary", "match_profiles"])
+def test_open_roles_are_resolved_from_the_last_hours_alone(spark, tiny_dir, as_if_large, name):
+    [deduplicated] = [scan for scan in raw_log_scans(QUERIES[name](spark, tiny_dir)) if "row_id" in scan]
+    assert RECENT_ONLY in deduplicated
+
+
 def test_copies_of_a_key_are_dropped_before_each_shuffle(spark, tiny_dir):
     plan = final_plan(QUERIES["resolve_postings"](spark, tiny_dir))
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == plan.count("Exchange") == 2
