@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
@@ -45,7 +45,7 @@ def since_epoch(time: str) -> Column:
 def in_hours(interval: Column) -> Column:
     """An interval in hours. ``timestamp_diff`` is avoided because it goes through the session's zone."""
     microseconds = (interval.cast("decimal(18,6)") * 1_000_000).cast("bigint")
-    return microseconds / MICROS_PER_HOUR
+    return microseconds / _MICROS_PER_HOUR
 
 
 def day_of(time: Column | str) -> Column:

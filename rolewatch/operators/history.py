@@ -1,10 +1,12 @@
 """What the sequence of snapshots tells beyond each role's current row."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolewatch.functions.text import first_text
-from rolewatch.functions.times import day_of, hours, in_hours, since_epoch
+from rolewatch.functions.times import day_of, hours, in_hours, since_epoch, utc_literal
 from rolewatch.operators.keyed import join_skewed
 from rolewatch.operators.roles import ACTIVE_HOURS, is_active, newest_first
 from rolewatch.operators.staging import posting_snapshots
@@ -197,7 +199,7 @@ def source_overlap(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def location_split_roles(snapshots: DataFrame, last_poll: Column) -> DataFrame:
+def location_split_roles(snapshots: DataFrame, last_poll: datetime) -> DataFrame:
     """Jobs that count as several roles only because their place is written differently, merged."""
     return (
         snapshots.groupBy("company_norm", "title_norm")
@@ -216,6 +218,6 @@ def location_split_roles(snapshots: DataFrame, last_poll: Column) -> DataFrame:
             "n_listings",
             "first_seen",
             "last_seen",
-            is_active(last_poll).alias("is_active"),
+            is_active(utc_literal(last_poll)).alias("is_active"),
         )
     )

@@ -26,6 +26,12 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def upserted(rows: DataFrame, changes: DataFrame, keys: Columns) -> DataFrame:
+    """``rows`` with ``changes`` added, each in place of any row with the same keys."""
+    both = changes.withColumn("_age", F.lit(0)).unionByName(rows.withColumn("_age", F.lit(1)))
+    return first_per_key(both, keys, ["_age"]).drop("_age")
+
+
 def top(rows: DataFrame, order: Columns, count: int) -> DataFrame:
     """The first ``count`` rows overall, numbered from 1 in a leading column ``place``."""
     # A limit leaves a single sorted partition, and the ids of a first partition count its rows from 0.

@@ -43,7 +43,7 @@ def role_lifecycle(
     snapshots: DataFrame,
     as_of: datetime | None = None,
     *,
-    last_poll: Column | None = None,
+    last_poll: datetime | None = None,
     active_hours: int = ACTIVE_HOURS,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -61,7 +61,7 @@ def role_lifecycle(
         F.count("*").alias("n_snapshots"),
         *current,
     )
-    last_poll = latest_poll(snapshots) if last_poll is None else last_poll
+    latest = latest_poll(snapshots) if last_poll is None else utc_literal(last_poll)
     return history.select(
         "posting_key",
         "first_seen",
@@ -70,7 +70,7 @@ def role_lifecycle(
         (F.col("n_listings") - 1).alias("repost_count"),
         days_between("first_seen", "last_seen").alias("days_span"),
         "n_snapshots",
-        is_active(last_poll, active_hours).alias("is_active"),
+        is_active(latest, active_hours).alias("is_active"),
         days_between("first_seen", utc_literal(as_of)).alias("days_since_first_seen"),
         *(f"current.{name}" for name in carry),
     )

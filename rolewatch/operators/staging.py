@@ -1,11 +1,13 @@
 """From canonical postings to keyed rows, and from the raw log to one snapshot per listing and poll."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions import identity
 from rolewatch.functions.text import has_text
-from rolewatch.functions.times import MICROS_PER_HOUR, utc_time
+from rolewatch.functions.times import as_utc, utc_time
 from rolewatch.operators.keyed import first_per_key
 
 
@@ -32,10 +34,12 @@ def is_usable() -> Column:
     return has_text("company_norm") & has_text("title_norm")
 
 
-def last_hours(raw: DataFrame, hours: int) -> DataFrame:
-    """The raw rows from at most ``hours`` before the latest usable one. The filter reaches the file scan."""
-    cutoff = F.timestamp_micros(F.unix_micros(F.max("ingested_at")) - hours * MICROS_PER_HOUR)
-    return raw.where(F.col("ingested_at") >= raw.where(is_usable()).agg(cutoff).scalar())
+def ingested_since(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The raw rows from ``moment`` on, by filters that skip whole partitions and row groups."""
+    moment = as_utc(moment)
+    if "ingest_date" in raw.columns:
+        raw = raw.where(F.col("ingest_date") >= moment.date())
+    return raw.where(F.col("ingested_at") >= moment)
 
 
 def stage_postings(raw: DataFrame) -> DataFrame:

@@ -3,29 +3,36 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rolewatch.functions.times import day_of
+from rolewatch.operators.keyed import upserted
 from rolewatch.operators.quality import column_checks
 from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import merge_new_snapshots, rebuild_snapshots
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.schemas import CHECK_RESULTS
-from rolewatch.session import local_rows, run_concurrently
+from rolewatch.session import local_rows, materialize, run_concurrently
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null."""
+    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null.
+
+    ``dated_by`` marks a table in which each row follows from the snapshots of one day, and names the column
+    that tells which. Such a table can catch up without reading earlier days.
+    """
 
     name: str
     key: str | None = None
     not_null: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     def check(self, rows: DataFrame) -> list[Row]:
         """Run the checks on ``rows`` and return one result for each."""
@@ -39,9 +46,9 @@ GROUPS = {
         [Table("stage_postings", not_null=("posting_key", "listing_id", "source"))],
         [Table("posting_snapshots", key="snapshot_id", not_null=("posting_key",))],
         [
-            Table("resolve_postings", key="posting_key"),
+            Table("resolve_postings", key="posting_key", dated_by="last_snapshot_at"),
             Table("role_lifecycle", key="posting_key", not_null=("first_seen", "last_seen", "repost_count")),
-            Table("market_trends", key="snapshot_date"),
+            Table("market_trends", key="snapshot_date", dated_by="snapshot_date"),
         ],
         [
             Table("posting_lifecycle", key="posting_key", not_null=("is_active", "ghost_suspected")),
@@ -68,15 +75,28 @@ class CheckFailed(RuntimeError):
         self.failures = failures
 
 
-def _write(warehouse: Warehouse, market: Market, name: str, incremental: bool) -> DataFrame:
+def _from_day(log_rows: DataFrame, day: date | None) -> DataFrame:
+    return log_rows.where(F.col("ingest_date") >= day) if day else log_rows
+
+
+def _caught_up(table: Table, previous: DataFrame, market: Market) -> DataFrame:
+    """The ``previous`` build of a dated table, with its last day and all later ones derived again."""
+    last_day = previous.agg(F.max(day_of(table.dated_by))).first()[0]
+    recent = market.with_tables({"posting_snapshots": _from_day(market.posting_snapshots, last_day)})
+    return materialize(upserted(previous, getattr(recent, table.name), [table.key]))
+
+
+def _write(table: Table, market: Market, warehouse: Warehouse, incremental: bool) -> DataFrame:
     """Store one relation and read it back. Staging is only a view of the raw log."""
-    if name == "stage_postings":
+    if table.name == "stage_postings":
         return market.stage_postings
-    if name == "posting_snapshots":
+    if table.name == "posting_snapshots":
         update = merge_new_snapshots if incremental else rebuild_snapshots
         update(market.job_postings, warehouse.snapshots)
         return warehouse.snapshots.read()
-    return warehouse.replace(name, getattr(market, name))
+    previous = warehouse.read(table.name) if incremental and table.dated_by else None
+    rows = getattr(market, table.name) if previous is None else _caught_up(table, previous, market)
+    return warehouse.replace(table.name, rows)
 
 
 def build_tables(
@@ -91,8 +111,10 @@ def build_tables(
 
     ``postings`` needs only the raw log, ``skills`` belongs after extraction and ``matches`` after scoring.
     A group can run alone: it reads the earlier tables that exist and derives the others on the way.
-    ``aliases`` replace the stored alias table. With ``incremental``, snapshots are merged, not rebuilt.
-    Raises :class:`CheckFailed` at the first step with a violation.
+    ``aliases`` replace the stored alias table. Raises :class:`CheckFailed` at the first step with a violation.
+
+    An ``incremental`` build merges only new snapshots and does not check earlier days again. From those days
+    it reads just the keys and times that the lifecycle needs. A full build also recovers rows that landed late.
     """
     groups, market = set(groups), warehouse.market(as_of)
     if unknown := groups - GROUPS.keys():
@@ -103,11 +125,12 @@ def build_tables(
     steps = [step for group in GROUPS if group in groups for step in GROUPS[group]]
     # A table of this run counts as missing until it is written, so nothing is derived from its old build.
     fresh: dict[str, DataFrame | None] = {table.name: None for step in steps for table in step}
+    since = warehouse.snapshots.last_day() if incremental else None
 
     def build(table: Table) -> list[Row]:
-        fresh[table.name] = _write(warehouse, market.with_tables(fresh), table.name, incremental)
-        checked = table.check(fresh[table.name])
-        logger.info("%s: %d rows", table.name, checked[0].row_count)
+        rows = fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since is not None)
+        checked = table.check(_from_day(rows, since) if "ingest_date" in rows.columns else rows)
+        logger.info("%s: %d rows checked", table.name, checked[0].row_count)
         return checked
 
     results: list[Row] = []

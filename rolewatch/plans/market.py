@@ -1,10 +1,11 @@
 """How every derived relation follows from the logs."""
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache, cached_property, wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rolewatch import schemas
 from rolewatch.functions.times import as_utc
@@ -90,11 +91,12 @@ class Market:
         """One row per listing and poll."""
         return staging.posting_snapshots(self.stage_postings)
 
-    @property
-    def last_poll(self) -> Column:
-        """The latest ingest time. Deduplication never changes it, so it is skipped unless already done."""
+    @cached_property
+    def last_poll(self) -> datetime:
+        """The latest ingest time, or the clock if nothing has landed. Finding it needs no deduplication."""
         snapshots = self.stored("posting_snapshots")
-        return roles.latest_poll(self.stage_postings if snapshots is None else snapshots)
+        sightings = self.stage_postings if snapshots is None else snapshots
+        return as_utc(sightings.agg(F.max("ingested_at")).first()[0] or self.as_of)
 
     @_relation
     def resolve_postings(self) -> DataFrame:
@@ -138,7 +140,8 @@ class Market:
         """
         if self._mart_has(*columns) or self.stored("posting_snapshots") is not None:
             return self.roles(*columns).where("is_active")
-        recent = self.with_tables({"job_postings": staging.last_hours(self.job_postings, roles.ACTIVE_HOURS)})
+        cutoff = self.last_poll - timedelta(hours=roles.ACTIVE_HOURS)
+        recent = self.with_tables({"job_postings": staging.ingested_since(self.job_postings, cutoff)})
         latest = roles.resolve_postings(recent.posting_snapshots).select("posting_key", *columns)
         return latest.join(self.roles(), "posting_key", "left")
 
@@ -149,9 +152,7 @@ class Market:
     @_relation
     def posting_lifecycle(self) -> DataFrame:
         """Mart: every role, open or not, with its ghost flag."""
-        return self.roles(
-            "company", "title", "location", "remote", "salary_min", "salary_max", "url", "source"
-        )
+        return self.roles("company", "title", "location", "remote", "salary_min", "salary_max", "url", "source")
 
     @_relation
     def market_trends(self) -> DataFrame:

@@ -1,12 +1,12 @@
 """Keeping the snapshot table current without reading the whole raw log again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc, day_of, utc_time
-from rolewatch.operators.staging import posting_snapshots, stage_postings
+from rolewatch.operators.staging import ingested_since, posting_snapshots, stage_postings
 from rolewatch.sources.logs import AppendLog
 
 
@@ -20,12 +20,8 @@ def high_water_mark(snapshots: AppendLog) -> datetime | None:
 
 
 def newer_than(raw: DataFrame, mark: datetime | None) -> DataFrame:
-    """The raw rows ingested strictly after ``mark``, by filters that skip partitions and row groups."""
-    if mark is None:
-        return raw
-    if "ingest_date" in raw.columns:
-        raw = raw.where(F.col("ingest_date") >= mark.date())
-    return raw.where(F.col("ingested_at") > mark)
+    """The raw rows ingested strictly after ``mark``, or all of them if there is none yet."""
+    return raw if mark is None else ingested_since(raw, mark + timedelta.resolution)
 
 
 def merge_new_snapshots(raw: DataFrame, snapshots: AppendLog, label: str | None = None) -> str:

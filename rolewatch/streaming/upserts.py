@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from rolewatch.operators.keyed import first_per_key
+from rolewatch.operators.keyed import first_per_key, upserted
 from rolewatch.sources.logs import AppendLog
 
 _COMPLETE = ".complete"
@@ -37,8 +37,7 @@ class UpsertTable:
         elif len(self._current_loads()) < self._compact_after:
             self._log.append(changes, label)
         else:
-            stored = self.read().withColumns({"is_removed": F.lit(False), "age": F.lit(1)})
-            merged = first_per_key(changes.withColumn("age", F.lit(0)).unionByName(stored), self._key, ["age"])
+            merged = upserted(self.read().withColumn("is_removed", F.lit(False)), changes, self._key)
             self._log.append(merged.where(~F.col("is_removed")), label + _COMPLETE)
 
     def read(self) -> DataFrame:

@@ -11,16 +11,18 @@ from rolewatch.plans import snapshots
 from rolewatch.plans.build import CheckFailed, build_tables
 from rolewatch.plans.refresh import Refresh
 from rolewatch.plans.warehouse import Warehouse
-from rolewatch.queries import DEFAULT_AS_OF, jobs
+from rolewatch.queries import DEFAULT_AS_OF, jobs, roles
 from rolewatch.sources.tables import read_table
 from rolewatch.sources.topics import FolderTopic
 from rolewatch.sources.transport import RecordedTransport
+from tests.hostile import HostileTables
 from tests.support import (
     assert_same_rows,
     at,
     connect,
     expected,
     fetch,
+    frame,
     numbered,
     posting,
     raw_log,
@@ -48,6 +50,21 @@ def test_merges_skip_rows_up_to_the_mark_until_a_rebuild(spark, tmp_path):
     assert listings() == ["after", "before", "first", "level"]
 
 
+def test_incremental_builds_equal_a_full_one_if_no_row_is_late(spark, tmp_path):
+    postings = HostileTables(seed=3).tables()["job_postings"]
+    whole = write_tables(tmp_path, job_postings=postings)
+    warehouse, mid_day = Warehouse(spark, tmp_path / "warehouse"), at(67, hours=6)
+    for is_later in (False, True):
+        landed = [row for row in postings if (row["ingested_at"] > mid_day) == is_later]
+        warehouse.raw_log.append(frame(spark, landed, schemas.RAW_LOG))
+        checks = build_tables(warehouse, ["postings"], as_of=DEFAULT_AS_OF, incremental=True)
+
+    for name in ("resolve_postings", "role_lifecycle", "market_trends", "salary_benchmarks"):
+        assert_same_rows(warehouse.read(name), expected(whole, name))
+    assert dict(tuples(checks, "relation", "row_count"))["posting_snapshots"] < warehouse.snapshots.read().count()
+    assert_same_rows(roles.ghost_summary(spark, warehouse.raw_dir), expected(whole, "ghost_summary"))
+
+
 def test_a_failed_check_stops_the_dependent_tables_and_is_logged(spark, tmp_path):
     history = write_tables(tmp_path, job_postings=numbered([posting(), posting(location_norm=None)]))
     warehouse = Warehouse(spark, tmp_path / "warehouse", history)

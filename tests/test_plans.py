@@ -100,4 +100,4 @@ def test_a_merge_skips_old_partitions_and_row_groups(spark, tmp_path):
     log.append(raw_log(spark, [posting(seen=at(day)) for day in range(3)]))
     plan = final_plan(newer_than(log.read(), at(1)))
     assert re.search(r"PartitionFilters: \[[^\]]*ingest_date#\d+ >= 2025-01-02", plan)
-    assert "GreaterThan(ingested_at" in plan
+    assert "GreaterThanOrEqual(ingested_at,2025-01-02 00:00:00.000001" in plan
