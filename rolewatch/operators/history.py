@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolewatch.functions.text import first_text
 from rolewatch.functions.times import day_of, hours, in_hours, since_epoch, utc_literal
-from rolewatch.operators.keyed import join_skewed
+from rolewatch.operators.keyed import frequent_keys, join_salted
 from rolewatch.operators.roles import ACTIVE_HOURS, is_active, newest_first
 from rolewatch.operators.staging import posting_snapshots
 
@@ -140,7 +140,7 @@ def stale_enrichment(staged: DataFrame, enrichment_log: DataFrame) -> DataFrame:
     version = F.struct("listing_id", "ingested_at", "digest")
     was_readable = F.col("ingested_at") <= F.col("extracted_at")
     return (
-        join_skewed(snapshots, extracted, ["posting_key"])
+        join_salted(snapshots, extracted, frequent_keys(staged, "posting_key"), ["listing_id", "ingested_at"])
         .groupBy("posting_key", "extracted_at")
         .agg(
             F.min_by(version, F.when(was_readable, newest_first())).alias("read"),

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolewatch.session import materialize
+
+SALTS = 256
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
@@ -51,6 +54,24 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return hashed_facts.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most 100 values of ``key``, among them all that hold over a hundredth of the rows."""
+    return materialize(rows.freqItems([key], support=0.01).select(F.explode(f"{key}_freqItems").alias(key)))
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, spread_by: Columns) -> DataFrame:
+    """An inner join that spreads the facts of :func:`frequent_keys` over many tasks, whatever the settings.
+
+    Only the lookup rows of those keys are copied.
+    """
+    [key] = hot_keys.columns
+    hot = F.broadcast(hot_keys.withColumn("_salts", F.lit(SALTS)))
+    facts, lookup = (side.join(hot, key, "left").fillna(1, ["_salts"]) for side in (facts, lookup))
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return join_skewed(spread, copied, [key, "_salt"]).drop("_salt", "_salts")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise leave them to be shuffled."""
     sizes = rows.select(F.octet_length(F.to_json(F.struct("*")))).take(BROADCAST_MAX_ROWS + 1)

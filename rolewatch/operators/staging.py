@@ -9,6 +9,9 @@ from rolewatch.functions import identity
 from rolewatch.functions.text import has_text
 from rolewatch.functions.times import as_utc, utc_time
 from rolewatch.operators.keyed import first_per_key
+from rolewatch.session import materialize
+
+BROADCAST_MAX_IDS = 1_000_000
 
 
 def normalize_postings(postings: DataFrame) -> DataFrame:
@@ -57,3 +60,13 @@ def posting_snapshots(staged: DataFrame) -> DataFrame:
     # Ids share long prefixes; leading with a hash lets the sort settle most comparisons on one number.
     snapshot = [F.xxhash64("listing_id", "ingested_at"), "ingested_at", "listing_id"]
     return first_per_key(staged, snapshot, ["row_id"]).withColumn("snapshot_id", identity.snapshot_id())
+
+
+def whole_rows(staged: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``staged`` whose ``row_id`` is in ``chosen``.
+
+    Choosing one snapshot per role takes two shuffles. Doing that on keys alone and fetching the rest here
+    moves long texts once instead, or not at all while the ids are few enough to broadcast.
+    """
+    ids = materialize(chosen.select("row_id"))
+    return staged.join(F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids, "row_id", "left_semi")

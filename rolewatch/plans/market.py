@@ -36,11 +36,11 @@ def _relation(derive: Callable[["Market"], DataFrame]) -> cached_property:
 
 
 class Market:
-    """The job market as lazy DataFrames.
+    """The job market as DataFrames, each set up when it is first asked for.
 
     ``stored`` returns the table of a given name, or None if there is none. With nothing but the logs behind
-    it, each relation is one plan that starts at the raw log and reads only the columns it needs. With a
-    warehouse behind it, the same definitions start from the tables that are already built.
+    it, each relation starts at the raw log and reads only the columns it needs. With a warehouse behind it,
+    the same definitions start from the tables that are already built.
     """
 
     def __init__(self, stored: Callable[[str], DataFrame | None], as_of: datetime | None = None):
@@ -101,11 +101,13 @@ class Market:
     @_relation
     def resolve_postings(self) -> DataFrame:
         """Each role's latest snapshot."""
+        latest = roles.resolve_postings(self.posting_snapshots)
+        if self.stored("posting_snapshots") is None:
+            rows = staging.whole_rows(self.stage_postings, latest)
+            latest = rows.withColumnRenamed("ingested_at", "last_snapshot_at")
         advert = ("company", "title", "location", "url", "source", "remote")
         pay = ("salary_min", "salary_max", "salary_currency")
-        return roles.resolve_postings(self.posting_snapshots).select(
-            "posting_key", *advert, *pay, "posted_at", "last_snapshot_at", "description"
-        )
+        return latest.select("posting_key", *advert, *pay, "posted_at", "last_snapshot_at", "description")
 
     @_relation
     def role_lifecycle(self) -> DataFrame:
@@ -117,8 +119,10 @@ class Market:
         return mart is not None and set(columns) <= set(mart.columns)
 
     def current(self, *columns: str) -> DataFrame:
-        """The given ``columns`` of each role's latest snapshot."""
-        table = self.posting_lifecycle if self._mart_has(*columns) else self.resolve_postings
+        """Some short ``columns`` of each role's latest snapshot, from the cheapest place that has them."""
+        table = self.posting_lifecycle if self._mart_has(*columns) else self.stored("resolve_postings")
+        if table is None:
+            table = roles.resolve_postings(self.posting_snapshots)
         return table.select("posting_key", *columns)
 
     def roles(self, *columns: str) -> DataFrame:

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolewatch.learning import predictors
 from rolewatch.operators.roles import first_sightings
+from rolewatch.operators.staging import whole_rows
 from rolewatch.plans.market import Market
 
 
+def _first_sightings(market: Market) -> DataFrame:
+    return whole_rows(market.stage_postings, first_sightings(market.posting_snapshots))
+
+
 def ghost_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For held-out roles, the probability at first sight of turning out a suspected ghost job."""
     market = Market.from_folder(spark, data_dir)
-    return predictors.predict_ghosts(first_sightings(market.posting_snapshots), market.roles())
+    return predictors.predict_ghosts(_first_sightings(market), market.roles())
 
 
 def time_to_close_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For open and held-out roles, the days that they were expected at first sight to stay open."""
     market = Market.from_folder(spark, data_dir)
-    return predictors.predict_days_open(first_sightings(market.posting_snapshots), market.role_lifecycle)
+    return predictors.predict_days_open(_first_sightings(market), market.role_lifecycle)
 
 
 def role_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +37,6 @@ def fit_score_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated yearly salary for held-out roles and those that state none."""
-    return predictors.predict_salaries(Market.from_folder(spark, data_dir).enrich_postings)
+    market = Market.from_folder(spark, data_dir)
+    roles = market.current("company", "title", "location", "remote", "salary_min", "salary_max")
+    return predictors.predict_salaries(market.with_extraction(roles))

@@ -11,14 +11,19 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market.from_folder(spark, data_dir).enrich_postings
 
 
+def _label_counts(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    market = Market.from_folder(spark, data_dir)
+    return reports.label_counts(market.with_extraction(market.current("remote")), label)
+
+
 def remote_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles per remote type after extraction."""
-    return reports.label_counts(enrich_postings(spark, data_dir), "remote_type")
+    return _label_counts(spark, data_dir, "remote_type")
 
 
 def role_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles per extracted category."""
-    return reports.label_counts(enrich_postings(spark, data_dir), "role_category")
+    return _label_counts(spark, data_dir, "role_category")
 
 
 def stale_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

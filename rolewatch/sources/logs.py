@@ -26,7 +26,8 @@ class AppendLog:
 
     ``history`` names an existing Parquet table that holds the log's earlier rows; it is read in place.
     With ``by_day``, loads are also partitioned by ``ingest_date``, the UTC date of ``ingested_at``.
-    ``sort_by`` puts rows that repeat the same texts next to each other within a day, where they compress well.
+    ``sort_by`` is for loads that span many days: it gathers each day's rows first, and sorts them so that
+    repeated texts lie next to each other and compress well.
     """
 
     def __init__(
@@ -140,11 +141,11 @@ class AppendLog:
         return rows.withColumn("ingest_date", day_of(utc_time("ingested_at") if is_instant else "ingested_at"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        typed = rows.to(self.schema)
-        if not self.by_day:
+        typed = self._with_day(rows.to(self.schema))
+        if not self.sort_by:
             return typed
         # Rebalancing gives each day a few full files, and splits a day that is too large for one task.
-        return self._with_day(typed).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", *self.sort_by)
+        return typed.hint("rebalance", *self._day_column).sortWithinPartitions(*self._day_column, *self.sort_by)
 
 
 def snapshot_table(spark: SparkSession, path: str) -> AppendLog:

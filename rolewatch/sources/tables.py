@@ -13,9 +13,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+    """Read one of the input tables, without the partition columns that it has in a warehouse."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name)).drop("load_id", "ingest_date")
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -6,11 +6,15 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from rolewatch.operators import keyed
+from rolewatch import schemas
+from rolewatch.operators import keyed, roles, staging
+from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import newer_than
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
-from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log
+from rolewatch.sources.tables import stream_parquet
+from rolewatch.streaming import live
+from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log, tuples
 
 RECENT_ONLY = "GreaterThanOrEqual(ingested_at"
 
@@ -70,7 +74,7 @@ def test_open_roles_are_resolved_from_the_last_hours_alone(spark, tiny_dir, as_i
 
 
 def test_copies_of_a_key_are_dropped_before_each_shuffle(spark, tiny_dir):
-    plan = final_plan(QUERIES["resolve_postings"](spark, tiny_dir))
+    plan = final_plan(roles.resolve_postings(Market.from_folder(spark, tiny_dir).posting_snapshots))
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == plan.count("Exchange") == 2
 
 
@@ -86,10 +90,31 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large):
         assert "skew=true" in final_plan(joined.agg(F.sum("count"), F.max("text")))
 
 
-def test_an_alias_table_beyond_the_size_check_is_shuffled_instead(spark, tiny_dir, as_if_large, monkeypatch):
+def test_salting_balances_a_hot_key_without_adaptive_execution(spark, as_if_large):
+    facts = spark.range(0, 9000, 1, 4).withColumn("key", F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = keyed.join_salted(facts, facts.groupBy("key").count(), keyed.frequent_keys(facts, "key"), ["id"])
+        task_sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(task_sizes) == 9000 and max(task_sizes) < 2000
+
+
+def test_a_streams_large_day_is_written_by_several_tasks(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    raw_log(spark, [posting(listing=str(number)) for number in range(4000)]).repartition(4).write.parquet(feed)
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, small_partitions):
+        stored = live.keep_snapshots(stream_parquet(spark, feed, schemas.JOB_POSTINGS), str(tmp_path / "job"))
+    assert len(stored.inputFiles()) > 2
+
+
+def test_sides_beyond_their_size_check_are_shuffled_instead(spark, tiny_dir, as_if_large, monkeypatch):
     assert "Broadcast" in final_plan(QUERIES["posting_skills"](spark, tiny_dir))
     monkeypatch.setattr(keyed, "BROADCAST_MAX_BYTES", 100)
-    for name in ("posting_skills", "extract_attributes"):
+    monkeypatch.setattr(staging, "BROADCAST_MAX_IDS", 10)
+    for name in ("posting_skills", "resolve_postings", "extract_attributes"):
         rows = QUERIES[name](spark, tiny_dir)
         assert "Broadcast" not in final_plan(rows)
         assert_same_rows(rows, expected(tiny_dir, name))
