@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rolewatch.inference.calls import DEFAULT_LIMITS, CallLimits
+from rolewatch.inference.chat_api import ChatModel
 from rolewatch.inference.hosted import HostedModel
 from rolewatch.plans import serving
 from rolewatch.plans.build import GROUPS, build_tables
@@ -33,11 +34,12 @@ from rolewatch.streaming import live
 
 Options = argparse.Namespace
 
-# The environment variables that hold the account of each search service.
+# The environment variables that hold the account of each search service and of the model host.
 ACCOUNT_VARIABLES = {
     AdzunaSearch: ("ROLEWATCH_ADZUNA_APP_ID", "ROLEWATCH_ADZUNA_APP_KEY"),
     UsajobsSearch: ("ROLEWATCH_USAJOBS_EMAIL", "ROLEWATCH_USAJOBS_API_KEY"),
 }
+MODEL_KEY_VARIABLE = "ROLEWATCH_MODEL_API_KEY"
 
 LIVE_TABLES = ("snapshots", "current_roles", "ghost_flags", "market_trends", "extraction_queue")
 
@@ -64,8 +66,11 @@ def _topic(spark: SparkSession, options: Options) -> Topic:
 def _hosted_model(warehouse: Warehouse, options: Options) -> HostedModel | None:
     if not options.model:
         return None
-    limits = CallLimits(options.concurrency, options.calls_per_minute)
-    return HostedModel(pkgutil.resolve_name(options.model), warehouse.model_calls, limits)
+    if options.model_url:
+        model = ChatModel(options.model_url, options.model, os.getenv(MODEL_KEY_VARIABLE))
+    else:
+        model = pkgutil.resolve_name(options.model)
+    return HostedModel(model, warehouse.model_calls, CallLimits(options.concurrency, options.calls_per_minute))
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -169,7 +174,8 @@ def _alias_options(command: argparse.ArgumentParser) -> None:
 
 
 def _model_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--model", metavar="MODULE:CALLABLE", help="hosted model to use instead of rules")
+    command.add_argument("--model", help="use instead of the rules: a name at --model-url, or MODULE:CALLABLE")
+    command.add_argument("--model-url", help="chat-completions endpoint of the model")
     command.add_argument("--limit", type=int, help="most roles to try per stage")
     command.add_argument("--concurrency", type=int, default=DEFAULT_LIMITS.concurrency)
     command.add_argument("--calls-per-minute", type=float, default=DEFAULT_LIMITS.calls_per_minute)

@@ -46,6 +46,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, texts: DataFrame) -> "Vocabulary":
+        """Learn from a column ``words``."""
         counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
         common = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
         rarity = np.log((texts.count() + 1) / common["count"].to_numpy())

@@ -19,9 +19,11 @@ class GhostRule:
     min_days_open: int = 60
 
     def is_reposted(self) -> Column:
+        """True for roles with too many reposts."""
         return F.col("repost_count") >= self.min_reposts
 
     def is_old(self) -> Column:
+        """True for roles that were on the market too long, whether or not they still are."""
         return F.col("days_span") >= self.min_days_open
 
 

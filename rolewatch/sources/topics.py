@@ -17,9 +17,11 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 class Topic(Protocol):
     """Takes encoded postings, and hands them out again with their partition and offset."""
 
-    def publish(self, messages: DataFrame, run_label: str) -> None: ...
+    def publish(self, messages: DataFrame, run_label: str) -> None:
+        """Send the messages of one run."""
 
-    def stream(self) -> DataFrame: ...
+    def stream(self) -> DataFrame:
+        """All messages as a stream, from the earliest or from where a checkpoint left off."""
 
 
 class FolderTopic:
@@ -70,14 +72,15 @@ class KafkaTopic:
     brokers: str
     name: str
     messages_per_batch: int | None = None
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, run_label: str) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-        writer.option("topic", self.name).save()
+        writer = records.write.format(self.connector).option("kafka.bootstrap.servers", self.brokers)
+        writer.option("topic", self.name).save(mode="append")
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.brokers)
+        reader = self.spark.readStream.format(self.connector).option("kafka.bootstrap.servers", self.brokers)
         if self.messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         records = reader.load(subscribe=self.name, startingOffsets="earliest")

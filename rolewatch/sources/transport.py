@@ -54,9 +54,11 @@ Reply = tuple[int | None, str | None]
 class Transport(Protocol):
     """Delivers one poll's responses, shaped like the tables of recorded ones."""
 
-    def search_responses(self, polled_at: datetime) -> DataFrame: ...
+    def search_responses(self, polled_at: datetime) -> DataFrame:
+        """One row per page that the keyword searches asked for."""
 
-    def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame: ...
+    def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame:
+        """One row per request for a whole board."""
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ class RecordedTransport:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "RecordedTransport":
+        """Replay the response tables of a folder of input tables."""
         return cls(*(read_table(spark, data_dir, name) for name in ("search_responses", "board_responses")))
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
@@ -89,6 +92,7 @@ class AdzunaSearch:
     source = ADZUNA.source
 
     def request(self, keyword: str, page: int) -> Request:
+        """The request for one page of results."""
         account = {"app_id": self.app_id, "app_key": self.app_key}
         search = {"what": keyword, "max_days_old": self.max_days_old, "results_per_page": PAGE_SIZE}
         url = ADZUNA_URL.format(country=self.country, page=page)
@@ -105,12 +109,13 @@ class UsajobsSearch:
     source = USAJOBS.source
 
     def request(self, keyword: str, page: int) -> Request:
+        """The request for one page of results."""
         search = {"Keyword": keyword, "Page": page, "ResultsPerPage": PAGE_SIZE}
         account = {"User-Agent": self.contact_email, "Authorization-Key": self.api_key}
         return Request(f"{USAJOBS_URL}?{urlencode(search)}", headers=account)
 
 
-def http_get(request: Request) -> Reply:
+def send_request(request: Request) -> Reply:
     """The status and body of a request. Both are None if no answer came; this never raises."""
     try:
         with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
@@ -143,10 +148,10 @@ class HttpTransport:
     spark: SparkSession
     searches: Sequence[AdzunaSearch | UsajobsSearch] = ()
     connections: int = 16
-    get: Callable[[Request], Reply] = http_get
+    send: Callable[[Request], Reply] = send_request
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
-        get, searches = self.get, {search.source: search for search in self.searches}
+        send, searches = self.send, {search.source: search for search in self.searches}
         paging = {each.source: (each.max_pages, each.records_at) for each in SEARCH_PROVIDERS}
         for source in sorted(paging.keys() - searches.keys()):
             logger.warning("%s has no account and is not polled", source)
@@ -154,7 +159,7 @@ class HttpTransport:
         def read_pages(request: Mapping) -> Iterator[dict]:
             max_pages, records_at = paging[request["source"]]
             for page in range(1, max_pages + 1):
-                status, body = get(searches[request["source"]].request(request["keyword"], page))
+                status, body = send(searches[request["source"]].request(request["keyword"], page))
                 yield request | {"page": page, "status": status, "body": body}
                 if not _has_records((status, body), records_at):
                     return
@@ -175,10 +180,10 @@ class HttpTransport:
         )
 
     def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame:
-        get = self.get
+        send = self.send
 
         def read_board(board: Mapping) -> Iterator[dict]:
-            status, body = get(Request(BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))))
+            status, body = send(Request(BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))))
             yield board | {"status": status, "body": body}
 
         boards = usable_boards(registry).groupBy("ats", "slug").agg(F.min("board_id").alias("response_id"))
@@ -188,13 +193,13 @@ class HttpTransport:
             .to(schemas.BOARD_RESPONSES)
         )
 
-    def _fetch(self, requests: DataFrame, send: Callable[[Mapping], Iterator[dict]], added: str) -> DataFrame:
+    def _fetch(self, requests: DataFrame, respond: Callable[[Mapping], Iterator[dict]], added: str) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(added)])
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(send(request)), arrow_schema)
+                    yield pa.RecordBatch.from_pylist(list(respond(request)), arrow_schema)
 
         return materialize(requests.repartition(self.connections).mapInArrow(fetch, schema))

@@ -9,6 +9,7 @@ import pytest
 from rolewatch import schemas
 from rolewatch.inference import dry_run, requests
 from rolewatch.inference.calls import CallLimits, run_inference
+from rolewatch.inference.chat_api import ChatModel
 from rolewatch.inference.extraction_rules import RuleExtractor
 from rolewatch.inference.hosted import HostedModel
 from rolewatch.inference.profiles import with_each_profile
@@ -181,6 +182,22 @@ def test_invalid_replies_stay_pending_and_the_limit_is_a_budget(spark, tmp_path)
     assert (tuples(scoring.rows, "posting_key", "fit_score"), scoring.failed) == ([("acme|first|", 80)], 1)
 
 
+def test_a_chat_endpoint_is_asked_with_its_key_and_its_errors_fail_only_their_row(spark, tmp_path):
+    # The endpoint, the key and the chat turns are made up for the test.
+    def endpoint(request):
+        question = json.loads(request.data)
+        text = f"{question['model']} {request.get_header('Authorization')} {question['messages'][0]['content']}"
+        return (429, None) if "busy" in text else (200, json.dumps({"choices": [{"message": {"content": text}}]}))
+
+    model = ChatModel("https://models.example/v1/chat/completions", "small", "made-up-key", send=endpoint)
+    call_log = Warehouse(spark, tmp_path).model_calls
+    outcomes = run_inference(prompts(spark, "hello", "busy"), model, call_log, dry_run.UNPACED)
+    assert tuples(outcomes.orderBy("posting_key"), "reply", "error") == [
+        ("small Bearer made-up-key hello", None),
+        (None, "ConnectionError: status 429"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("query", "pending"),
     [(matching.hosted_model_extraction, "extraction_requests"), (matching.hosted_model_scoring, "unscored_roles")],

@@ -112,7 +112,7 @@ def test_dead_boards_fail_and_unknown_ones_are_skipped(spark, ats, body, status,
 def test_http_searches_page_until_empty_and_ask_only_once(spark, tmp_path):
     calls = tmp_path / "calls"
 
-    def get(request):
+    def send(request):
         address = urlsplit(request.full_url)
         with calls.open("a") as file:
             file.write(f"{address.path}\n")
@@ -122,11 +122,12 @@ def test_http_searches_page_until_empty_and_ask_only_once(spark, tmp_path):
         ids = [] if (keyword, page) == ("rare", 2) else [f"{keyword} {page}"]
         return 200, json.dumps({"results": [{"id": each} for each in ids]})
 
+    # The accounts are made up for the test.
     searches = [
         AdzunaSearch("made-up-id", "made-up-key", keywords=["rare", "a&b"]),
         UsajobsSearch("nobody@example.com", "made-up-key", keywords=["any"]),
     ]
-    pages = scans.search_pages(HttpTransport(spark, searches, connections=2, get=get).search_responses(START))
+    pages = scans.search_pages(HttpTransport(spark, searches, connections=2, send=send).search_responses(START))
     found = tuples(scans.search_postings(pages), "source_posting_id", "ingested_at")
     assert sorted(found) == [(name, START) for name in ("a&b 1", "a&b 2", "a&b 3", "rare 1")]
     assert tuples(pages.where("failed"), "source") == [("usajobs",)]
@@ -140,13 +141,13 @@ def test_a_service_without_an_account_is_reported_and_left_out(spark, caplog):
 
 
 def test_http_boards_are_fetched_once_however_often_they_are_entered(spark):
-    def get(request):
+    def send(request):
         return (200, '[{"text": "Data Engineer"}]') if "/a%2Fb?" in request.full_url else (None, None)
 
     entries = [("One", "lever", "a/b"), ("Two", "lever", "a/b"), ("Dead", "ashby", "x"), ("Odd", "other", "y")]
     rows = [dict(zip(schemas.COMPANY_BOARDS.names, (n, *entry), strict=True)) for n, entry in enumerate(entries)]
     registry = frame(spark, rows, schemas.COMPANY_BOARDS)
-    responses = HttpTransport(spark, connections=2, get=get).board_responses(registry, START)
+    responses = HttpTransport(spark, connections=2, send=send).board_responses(registry, START)
     assert responses.count() == 2
     mapped = scans.board_postings(scans.board_pages(responses, registry))
     assert sorted(tuples(mapped, "company")) == [("One",), ("Two",)]
