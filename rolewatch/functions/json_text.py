@@ -13,14 +13,15 @@ def parse_json(text: Column | str, schema: DataType | str) -> Column:
 
 
 def _is_one_value(text: Column, opening: str) -> Column:
-    # The parser ignores whatever follows a value, so it is made to read on to a second one.
-    is_whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(text.rlike(opening) & is_whole, F.lit(False))
+    # The parser returns what it can of a broken value and ignores whatever follows one. So it is made to
+    # pass over the value to a marker, which it reaches only if all of the text is sound.
+    marked = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
+    return (text.rlike(opening) & parse_json(marked, "reached BOOLEAN")["reached"]).eqNullSafe(True)
 
 
 def is_json_object(text: Column) -> Column:
     """True if ``text`` is exactly one complete JSON object; never null."""
-    return _is_one_value(text, r'^\s*\{\s*["}]')
+    return _is_one_value(text, r"^\s*\{")
 
 
 def is_json_array(text: Column) -> Column:

@@ -98,7 +98,12 @@ TEXT_CASES = {
         '{"a": 1} more': False,
         '{"a": 1}, {"a": 2}': False,
         '{"a": 1}]': False,
+        '{"a": 1}}': False,
         "{'a': 1}": False,
+        '{"a": \'b\'}': False,
+        '{"a": "raw\nline feed"}': False,
+        '{"a": [1, oops, 2]}': False,
+        '{"a": 1, "a": 2}': True,
         "[{}]": False,
         "": False,
         None: False,
