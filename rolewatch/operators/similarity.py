@@ -6,8 +6,9 @@ hash bucket is quadratic. Instead, roles with equal skills are collapsed into on
 * Short sets, which are nearly all, list every subset that they could share with a neighbour. Among the
   sets that contain a subset, the smallest are at least as similar to any other as the rest can be through
   that subset. Keeping those few per subset therefore loses nothing, and the work is linear in the sets.
-* Long sets have too many subsets. Their neighbours are found by prefix filtering on pairs of their rarest
-  skills (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012), and verified.
+* Long sets have too many subsets. They try only some, which gives each a similarity to beat. Prefix and
+  position filters (Xiao et al., "Top-k Set Similarity Joins", 2009) then rule out whole classes of partners
+  that cannot beat it, such as a crowd of near copies, and the remaining partners are verified.
 """
 
 from itertools import combinations
@@ -25,84 +26,100 @@ MIN_SIMILARITY = 0.5
 # A set of up to this many skills is short; it has at most 4,095 subsets.
 SHORT_SET_SIZE = 12
 
-_CANDIDATE = ["set_id", "size", "other_id", "other_size", "shared"]
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
-def _subset_positions(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """For each size of a short set, the positions of every subset that is large enough to matter."""
-    rows = [
+
+def _meet_smallest(subsets: DataFrame, count: int) -> DataFrame:
+    """Join each row of ``set_id``, ``size`` and ``subset`` to the ``count`` smallest sets with that subset."""
+    smallest = top_per_key(subsets, [F.xxhash64("subset"), "subset"], ["size", "set_id"], count)
+    others = smallest.select("subset", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
+    return join_skewed(subsets, others, ["subset"])
+
+
+def _short_set_candidates(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
+    """Pairs of short sets that include, for each of them, ``count`` of its most similar short ones."""
+    large_enough = [
         (size, list(positions))
         for size in range(1, SHORT_SET_SIZE + 1)
         for shared in range(1, size + 1)
         if shared / size >= min_similarity
         for positions in combinations(range(size), shared)
     ]
-    return local_rows(sets.sparkSession, rows, StructType.fromDDL("size INT, positions ARRAY<INT>"))
-
-
-def _short_set_candidates(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """Pairs of short sets that include, for each of them, ``count`` of its most similar ones."""
-    subsets = sets.join(F.broadcast(_subset_positions(sets, min_similarity)), "size").select(
+    patterns = local_rows(sets.sparkSession, large_enough, StructType.fromDDL("size INT, positions ARRAY<INT>"))
+    subsets = sets.join(F.broadcast(patterns), "size").select(
         "set_id", "size", F.transform("positions", lambda at: F.get("skills", at)).alias("subset")
     )
-    smallest = top_per_key(subsets, [F.xxhash64("subset"), "subset"], ["size", "set_id"], count).select(
-        "subset", F.col("set_id").alias("other_id"), F.col("size").alias("other_size")
-    )
     # A set that is kept for one shared subset is also kept for the whole intersection, the largest of them.
     return (
-        join_skewed(subsets, smallest, ["subset"])
-        .withColumn("shared", F.size("subset"))
-        .where(_similarity() >= min_similarity)
-        .groupBy("set_id", "size", "other_id", "other_size")
-        .agg(F.max("shared").alias("shared"))
+        _meet_smallest(subsets, count)
+        .withColumn("similarity", _similarity(F.size("subset")))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("set_id", "other_id")
+        .agg(F.max("similarity").alias("similarity"))
     )
 
 
-def _signatures(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of each set's rarest skills, enough of them that two similar sets must have one in common."""
+def _rarest_first(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set with its ``skills`` in order of rarity, and how many of them a neighbour ``may_lack``."""
     members = sets.select("set_id", "size", F.explode("skills").alias("skill"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "skill"))).skill
-    may_differ = F.col("size") - F.floor(F.col("size") * min_similarity)
     return (
         join_skewed(members, members.groupBy("skill").count(), ["skill"])
         .groupBy("set_id", "size")
-        .agg(F.slice(rarest_first, 1, (may_differ + 2).cast("int")).alias("rare"))
-        .select("set_id", "size", "rare", F.posexplode("rare").alias("at", "first"))
-        .withColumn("second", F.explode(F.slice("rare", F.col("at") + 2, F.size("rare"))))
-        .select("first", "second", "set_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "skill"))).skill.alias("skills"))
+        .withColumn("may_lack", F.col("size") - F.floor(F.col("size") * min_similarity).cast("int"))
     )
 
 
-def _long_set_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs that can be similar enough and include a long set, in both directions."""
-    within_reach = sets.where(F.col("size") / (SHORT_SET_SIZE + 1) >= min_similarity)
-    signatures = _signatures(within_reach, min_similarity)
-    others = signatures.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
-    both_ways = F.array(
-        F.struct("set_id", "other_id"),
-        F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id")),
-    )
-    other_sets = sets.select("set_id", "size", "skills").toDF("other_id", "other_size", "other_skills")
+def _openings(ranked: DataFrame) -> DataFrame:
+    """Every pair that can be the rarest two skills shared with a neighbour, and the skills ``left`` after it."""
+    second = F.explode(F.sequence(F.lit(1), F.least(F.col("may_lack") + 1, F.col("size") - 1)))
     return (
-        signatures.where(F.col("size") > SHORT_SET_SIZE)
-        .join(others, ["first", "second"])
-        .where((F.col("other_size") / F.col("size")).between(min_similarity, 1))
-        .select(F.inline(both_ways))
-        .distinct()
-        .join(sets.select("set_id", "size", "skills"), "set_id")
-        .join(other_sets, "other_id")
-        .withColumn("shared", F.size(F.array_intersect("skills", "other_skills")))
-        .select(_CANDIDATE)
+        ranked.withColumn("second", second)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
+        .withColumn("subset", F.xxhash64(F.get("skills", "first"), F.get("skills", "second")))
+        .select("subset", "set_id", "size", (F.col("size") - F.col("second") - 1).alias("left"))
     )
 
 
-def _similarity() -> Column:
-    return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+def _cores(ranked: DataFrame) -> DataFrame:
+    """What remains of each set as more and more of its rarest skills are taken away."""
+    core = F.xxhash64(F.slice("skills", F.col("taken") + 1, "size"))
+    shortened = ranked.withColumn("taken", F.explode(F.sequence(F.lit(0), "may_lack")))
+    return shortened.select(core.alias("subset"), "set_id", "size")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    own = sets.select("set_id", "size", "skills")
+    similarity = _similarity(F.size(F.array_intersect("skills", "other_skills")))
+    return join_skewed(
+        pairs.select("set_id", "other_id").distinct().join(own, "set_id"),
+        own.toDF("other_id", "other_size", "other_skills"),
+        ["other_id"],
+    ).select("set_id", "other_id", similarity.alias("similarity"))
+
 
+def _long_set_candidates(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
+    """Pairs that include all which involve a long set and are needed for the ``count`` best of either side."""
+    within_reach = sets.where(F.col("size") / (SHORT_SET_SIZE + 1) >= min_similarity)
+    ranked = materialize(_rarest_first(within_reach, min_similarity))
+    openings = _openings(ranked)
+    guesses = materialize(_verified(_meet_smallest(openings.drop("left").unionByName(_cores(ranked)), count), sets))
+    to_beat = top_per_key(guesses, ["set_id"], [F.desc("similarity")], count).where(F.col("place") == count)
+
+    partner_class = ["subset", "other_size", "other_left"]
+    partners = openings.toDF("subset", "other_id", "other_size", "other_left")
+    larger_size = F.greatest("size", "other_size")
+    at_best = _similarity(F.least(F.col("left") + 2, F.col("other_left") + 2, larger_size - 1))
+    seeking = openings.join(to_beat.select("set_id", "similarity"), "set_id", "left").fillna(0, ["similarity"])
+    promising = join_skewed(seeking, partners.select(partner_class).distinct(), ["subset"]).where(
+        (larger_size > SHORT_SET_SIZE) & (at_best >= min_similarity) & (at_best > F.col("similarity"))
+    )
+    return guesses.unionByName(_verified(promising.join(partners, partner_class), sets))
 
-def similar_roles(
-    role_skills: DataFrame, count: int = 5, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+
+def similar_roles(role_skills: DataFrame, count: int = 5, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """For each row of ``posting_key`` and sorted, distinct ``skills``, its ``count`` most similar others."""
     if not 1 / SHORT_SET_SIZE <= min_similarity <= 1:
         raise ValueError(f"min_similarity must lie between 1/{SHORT_SET_SIZE} and 1")
@@ -116,11 +133,9 @@ def similar_roles(
     )
     candidates = _short_set_candidates(sets, keep, min_similarity)
     if not sets.where(F.col("size") > SHORT_SET_SIZE).isEmpty():
-        candidates = candidates.unionByName(_long_set_candidates(sets, min_similarity))
+        candidates = candidates.unionByName(_long_set_candidates(sets, keep, min_similarity)).distinct()
 
-    similar_sets = candidates.withColumn("similarity", _similarity()).where(
-        F.col("similarity") >= min_similarity
-    )
+    similar_sets = candidates.where(F.col("similarity") >= min_similarity)
     best_first = F.struct((-F.col("similarity")).alias("distance"), "similar_key", "similarity")
     nearest = (
         top_per_key(similar_sets, ["set_id"], [F.desc("similarity"), "other_id"], keep)
