@@ -37,9 +37,9 @@ def upserted(rows: DataFrame, changes: DataFrame, keys: Columns) -> DataFrame:
 
 def top(rows: DataFrame, order: Columns, count: int) -> DataFrame:
     """The first ``count`` rows overall, numbered from 1 in a leading column ``place``."""
-    # A limit leaves a single sorted partition, and the ids of a first partition count its rows from 0.
-    place = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1)
+    # Within their one partition, the ids count these few rows from 0.
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -78,6 +78,11 @@ def test_copies_of_a_key_are_dropped_before_each_shuffle(spark, tiny_dir):
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == plan.count("Exchange") == 2
 
 
+def test_places_count_on_even_if_spark_drops_a_needless_limit(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(keyed.top(spark.range(4), [F.desc("id")], 10)) == [(1, 3), (2, 2), (3, 1), (4, 0)]
+
+
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large):
     key = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(0, 120_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
