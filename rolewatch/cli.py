@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler. Cluster settings come from Spark's own configuration."""
 
 import argparse
+import inspect
 import logging
 import os
 import pkgutil
@@ -10,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolewatch.functions.times import as_utc
 from rolewatch.inference.calls import DEFAULT_LIMITS, CallLimits
 from rolewatch.inference.chat_api import ChatModel
 from rolewatch.inference.hosted import HostedModel
@@ -150,13 +152,19 @@ def _report(spark: SparkSession, options: Options) -> DataFrame:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:
     """Run one ready-made query on a folder of input tables."""
-    rows = QUERIES[options.name](spark, options.data_dir)
+    query = QUERIES[options.name]
+    clock = {"as_of": as_utc(options.as_of)} if "as_of" in inspect.signature(query).parameters else {}
+    rows = query(spark, options.data_dir, **clock)
     return rows.write.parquet(options.output) if options.output else rows
 
 
 def _storage_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("warehouse", help="folder of the logs and tables")
     command.add_argument("--history", help="folder with earlier logs, which are read in place")
+    _clock_options(command)
+
+
+def _clock_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--as-of", type=datetime.fromisoformat, help="the run's clock (default: now)")
 
 
@@ -213,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = add("report", _report)
     report.add_argument("serving_dir")
     report.add_argument("report_dir")
-    query = add("query", _query)
+    query = add("query", _query, _clock_options)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new Parquet folder for the whole result (default: show its start)")

@@ -16,7 +16,7 @@ from rolewatch.sources.tables import replace_table, table_path
 class Warehouse:
     """Append-only logs under ``root/raw`` and the tables derived from them under ``root/tables``.
 
-    ``raw`` is laid out like a folder of input tables, so the ready-made queries run on it as well.
+    ``raw`` is laid out like a folder of input tables, so ready-made queries over logs and aliases run on it.
     ``history_dir`` is a folder with earlier ``job_postings``, ``job_enrichment`` and ``job_fit`` tables,
     which the logs continue without copying or changing them. Only one job may write at a time.
     """

@@ -149,3 +149,9 @@ def test_the_command_line_goes_from_an_empty_folder_to_a_sorted_report(spark, ti
     assert len(scores) == Warehouse(spark, warehouse).read("active_matches").count()
     assert stored_in_order(tmp_path / "report" / "summary", "active_postings") == [len(scores)]
     assert len(list((tmp_path / "report").iterdir())) == 13
+
+
+def test_the_command_line_runs_a_query_at_a_given_clock(spark, tmp_path):
+    tables, output = write_tables(tmp_path, job_postings=numbered([posting()])), tmp_path / "result"
+    cli.main(["query", "role_lifecycle", tables, "--as-of=2025-01-11", f"--output={output}"])
+    assert stored_in_order(output, "days_since_first_seen") == [10]

@@ -8,7 +8,7 @@ import pytest
 from rolewatch import schemas
 from rolewatch.learning.resumes import match_resumes
 from rolewatch.queries import predictions
-from tests.support import by_key, expected, frame, tuples
+from tests.support import at, by_key, expected, frame, numbered, posting, tuples, write_tables
 
 
 def split(labels: dict) -> tuple[dict, dict]:
@@ -78,6 +78,24 @@ def test_salary_estimates_beat_the_median(spark, data_dir):
     assert error_against_median(pairs, labels, median) <= 0.8
 
 
+def test_later_snapshots_of_held_out_roles_do_not_change_their_scores(spark, tmp_path):
+    def scores(folder, postings) -> dict:
+        folder.mkdir()
+        tables = write_tables(folder, job_postings=numbered(postings))
+        return {key: row["ghost_score"] for key, row in by_key(predictions.ghost_predictor(spark, tables)).items()}
+
+    def reposts(roles) -> list[dict]:
+        return [posting(role, f"{role}{day}", at(day), description="new text") for role in roles for day in (1, 2)]
+
+    is_ghost = {f"firm{number}|analyst|remote": number % 3 == 0 for number in range(60)}
+    training, held_out = split(is_ghost)
+    first = [posting(role, role, description="talent pool" if ghost else "urgent") for role, ghost in is_ghost.items()]
+    known = first + reposts(role for role, ghost in training.items() if ghost)
+    before = scores(tmp_path / "before", known)
+    assert len({round(score, 3) for score in before.values()}) > 1
+    assert scores(tmp_path / "after", known + reposts(held_out)) == pytest.approx(before)
+
+
 @pytest.fixture
 def open_roles(spark):
     descriptions = {

@@ -1,12 +1,15 @@
 """Scans, mappers, the HTTP transport and the hand-kept files. All bodies and accounts are made up."""
 
 import json
+from unittest.mock import Mock
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.request import Request
 
 import pytest
 
 from rolewatch import schemas
-from rolewatch.sources import dimensions, scans
+from rolewatch.sources import dimensions, scans, transport
 from rolewatch.sources.transport import AdzunaSearch, HttpTransport, UsajobsSearch
 from tests.support import START, by_key, frame, records, tuples
 
@@ -135,6 +138,15 @@ def test_http_searches_page_until_empty_and_ask_only_once(spark, tmp_path):
     assert "made-up-key" not in repr(searches)
 
 
+@pytest.mark.parametrize(
+    ("error", "reply"),
+    [(HTTPError("", 429, "slow down", {}, None), (429, None)), (TimeoutError(), (None, None))],
+)
+def test_network_errors_become_failed_responses(monkeypatch, error, reply):
+    monkeypatch.setattr(transport, "urlopen", Mock(side_effect=error))
+    assert transport.send_request(Request("https://boards.example/")) == reply
+
+
 def test_a_service_without_an_account_is_reported_and_left_out(spark, caplog):
     assert HttpTransport(spark, connections=1).search_responses(START).isEmpty()
     assert "usajobs has no account" in caplog.text
