@@ -1,4 +1,4 @@
-"""Features as arrays of tokens. They are hashed, so no vocabulary has to be collected or shipped."""
+"""Features as arrays of tokens. A token is the hash of a name and a value, so no vocabulary is needed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def words(text: Column | str) -> Column:
 def tagged(name: str, values: Column) -> Column:
     """The distinct ``values`` as tokens that cannot be confused with those of another feature."""
     distinct = F.array_distinct(F.coalesce(F.array_compact(values), F.array()))
-    return F.transform(distinct, lambda value: F.concat(F.lit(f"{name}="), value))
+    return F.transform(distinct, lambda value: F.hash(F.lit(name), value))
 
 
 def word_tokens(column: str) -> Column:
@@ -28,12 +28,12 @@ def word_tokens(column: str) -> Column:
 
 def category_tokens(**values: Column) -> Column:
     """One token per named value. Null is a value of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    return F.array(*(F.hash(F.lit(name), value) for name, value in values.items()))
 
 
 def level_tokens(name: str, value: Column, thresholds: list[float]) -> Column:
     """One token per threshold that a number reaches, so that a linear model can learn any curve over it."""
-    return tagged(name, F.filter(F.lit(thresholds), lambda level: value >= level).cast("array<string>"))
+    return tagged(name, F.filter(F.lit(thresholds), lambda level: value >= level))
 
 
 def weighted(*groups: tuple[Column, int]) -> Column:

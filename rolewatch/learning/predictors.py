@@ -103,7 +103,7 @@ def predict_fit_scores(enriched: DataFrame, fit_log: DataFrame) -> DataFrame:
         "posting_key", "fit_score", (F.col("fit_score") / 100).alias("target"), tokens.alias("tokens")
     )
     score = _within(F.col("estimate") * 100, FIT_SCORE_RANGE)
-    return predict_number(examples, penalty=60, fallback=0.5).select(
+    return predict_number(examples, penalty=15, fallback=0.5).select(
         "posting_key", "fit_score", score.alias("predicted_score")
     )
 
@@ -114,6 +114,6 @@ def predict_salaries(enriched: DataFrame) -> DataFrame:
         "posting_key", salary_midpoint().alias("salary_mid"), _profile_tokens().alias("tokens")
     ).withColumn("target", F.log("salary_mid"))
     middle_of_range = sum(map(math.log, PLAUSIBLE_SALARY)) / 2
-    return predict_number(examples, penalty=60, fallback=middle_of_range).select(
+    return predict_number(examples, penalty=15, fallback=middle_of_range).select(
         "posting_key", "salary_mid", _within(F.exp("estimate"), PLAUSIBLE_SALARY).alias("predicted_salary")
     )

@@ -29,7 +29,7 @@ def _fit_and_predict(
 ) -> DataFrame:
     """Train on the known examples that are not held out, and add an ``estimate`` to all the others.
 
-    ``penalty`` weighs like that many examples, so it matters less the more there are.
+    The L2 ``penalty`` is divided by the number of examples, so it matters less the more there are.
     """
     examples = materialize(examples)
     is_training = F.isnotnull("target") & ~is_held_out()
