@@ -63,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for rows that are many, or whose readers need few columns."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of settings or results as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
