@@ -29,7 +29,7 @@ def _bits(key_hash: Column) -> Column:
 
 def filter_words(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The non-zero words of the filter that holds the 64-bit ``key_hash`` of every row."""
-    return rows.groupBy(_word(key_hash).alias("_word")).agg(F.bit_or(_bits(key_hash)).alias("_bits"))
+    return rows.groupBy(_word(key_hash).alias("word")).agg(F.bit_or(_bits(key_hash)).alias("bits"))
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -37,9 +37,9 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tu
 
     The keys need the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    words = F.broadcast(materialize(filter_words(wanted, key_hash)))
-    passes = (F.col("_word") == _word(key_hash)) & (F.bitwise_not("_bits").bitwiseAND(_bits(key_hash)) == 0)
+    words = F.broadcast(materialize(filter_words(wanted, F.xxhash64(*keys))))
+    key_hash = F.xxhash64(*(rows[key] for key in keys))
+    passes = (words.word == _word(key_hash)) & (F.bitwise_not(words.bits).bitwiseAND(_bits(key_hash)) == 0)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 

@@ -49,9 +49,11 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     a lookup that was just grouped by the same keys does not. Adding the keys' hash to the join gives each
     side a shuffle of its own, and makes a later grouping pre-aggregate instead of relying on this layout.
     """
-    key_hash = F.xxhash64(*keys)
-    hashed_facts, hashed_lookup = (side.withColumn("_key_hash", key_hash) for side in (facts, lookup))
-    return hashed_facts.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+    name, taken = "_key_hash", {column.lower() for column in facts.columns + lookup.columns}
+    while name in taken:
+        name += "_"
+    hashed_facts, hashed_lookup = (side.withColumn(name, F.xxhash64(*keys)) for side in (facts, lookup))
+    return hashed_facts.join(hashed_lookup, [name, *keys], how).drop(name)
 
 
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
