@@ -47,3 +47,9 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     keyed = docs.drop(*findings.columns).select("*", document_key())
     likely, rest = split_by_keys(keyed, findings, [DOC])
     return join_skewed(likely, findings, [DOC], "left").unionByName(rest, allowMissingColumns=True).drop(DOC)
+
+
+def without_places(parts: str, places: str) -> Column:
+    """The array column ``parts`` without the elements at ``places``, counted from 0, in linear time."""
+    staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places)
+    return F.transform(staying, lambda place: F.get(parts, place))

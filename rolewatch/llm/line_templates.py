@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolewatch.llm.corpus import DOC, WORD, document_key, with_findings
+from rolewatch.llm.corpus import DOC, WORD, document_key, with_findings, without_places
 from rolewatch.operators.bloom import prefiltered
 from rolewatch.operators.keyed import join_skewed
 from rolewatch.session import stored
@@ -116,8 +116,7 @@ def drop_recurring_lines(
     lines = recurring_lines(docs, rules)
     dropped = lines.where(~F.col("is_first")) if keep_first else lines
     marked = with_findings(docs, stored(dropped.groupBy(DOC).agg(F.collect_set("line_no").alias("_dropped"))))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    shortened = F.array_join(F.transform(staying, lambda line_no: F.get("_lines", line_no)), "\n")
+    shortened = F.array_join(without_places("_lines", "_dropped"), "\n")
     return (
         marked.withColumn("_lines", F.when(F.isnotnull("_dropped"), F.split("text", "\n")))
         .withColumn("text", F.when(F.isnotnull("_dropped"), shortened).otherwise(F.col("text")))

@@ -14,7 +14,7 @@ CLASHING = (
 
 def prose(seed, n_words, vocabulary=5000):
     """Random words of letters only."""
-    generator = random.Random(seed)
+    generator = random.Random(str(seed))
     numbers = (generator.randrange(vocabulary) for _ in range(n_words))
     return " ".join("".join(chr(97 + number // 26**place % 26) for place in range(3)) + "on" for number in numbers)
 
