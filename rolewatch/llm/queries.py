@@ -7,8 +7,14 @@ from rolewatch.llm.corpus import is_held_out, read_corpus, training_rows
 from rolewatch.llm.decontamination import benchmark_overlaps
 from rolewatch.llm.language import identify_languages, train_language_model
 from rolewatch.llm.line_templates import drop_recurring_lines
+from rolewatch.llm.main_text import extract_main_text
+from rolewatch.llm.passages import cut_repeated_passages
 from rolewatch.llm.pieces import PieceModel, decoded, encode_pieces, packed
+from rolewatch.llm.quality import judge_quality
 from rolewatch.llm.simhash import simhash_components
+from rolewatch.llm.token_ledger import TokenLedger, count_tokens
+from rolewatch.llm.toxicity import score_toxicity, train_toxicity_model
+from rolewatch.session import scratch_folder
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +33,24 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_recurring_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a new ledger of all documents."""
+    ledger = TokenLedger(spark, scratch_folder(spark))
+    ledger.commit("first-count", count_tokens(read_corpus(spark, data_dir), [PieceModel.load()]))
+    return ledger.totals()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text and that text's length."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the passages that nearly repeat an earlier document, and where those are from."""
+    return cut_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words and benchmark items it shares 13-word windows with, and the verdict."""
     return benchmark_overlaps(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")).select(
@@ -39,6 +63,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, by a model that has not seen the held-out labels."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    model = train_toxicity_model(docs, training_rows(read_corpus(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its basic counts, whether it is kept, and the probability that it is good."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(read_corpus(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id among its near duplicates and theirs."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
