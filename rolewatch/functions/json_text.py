@@ -1,10 +1,14 @@
 """Reading JSON that comes from outside and may be cut off or of the wrong shape."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKER = uuid.uuid4().hex
 
 
 def parse_json(text: Column | str, schema: DataType | str) -> Column:
@@ -12,11 +16,22 @@ def parse_json(text: Column | str, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def json_kinds(text: Column, names: Sequence[str]) -> dict[str, Column]:
+    """What the named fields of an object really hold, like ``STRING`` or ``ARRAY<BIGINT>``; ``VOID`` if nothing."""
+    values = parse_json(text, ", ".join(f"{name} VARIANT" for name in names))
+    return {name: F.coalesce(F.schema_of_variant(values[name]), F.lit("VOID")) for name in names}
+
+
+def json_string(text: Column) -> Column:
+    """``text`` quoted and escaped as a JSON string."""
+    return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]\z", "")
+
+
 def _is_one_value(text: Column, opening: str) -> Column:
-    # The parser returns what it can of a broken value and ignores whatever follows one. So it is made to
-    # pass over the value to a marker, which it reaches only if all of the text is sound.
-    marked = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
-    return (text.rlike(opening) & parse_json(marked, "reached BOOLEAN")["reached"]).eqNullSafe(True)
+    # The parser returns what it can of a broken value and ignores whatever follows one. So the text is put in an
+    # array before a marker that it cannot know, which comes second only if the text is exactly one sound value.
+    elements = parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "ARRAY<STRING>")
+    return (text.rlike(opening) & (F.get(elements, 1) == _MARKER)).eqNullSafe(True)
 
 
 def is_json_object(text: Column) -> Column:

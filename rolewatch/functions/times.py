@@ -1,5 +1,6 @@
 """Time expressions. Logs hold instants; every derived table holds zoneless times that mean UTC."""
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The form that nearly all sources use, and every form of ISO 8601: a calendar, week or ordinal date, a time that may
+# stop at the hour or minute and have a fraction, and an offset, each with or without separators.
+_USUAL_ISO = r"^\d{4}-\d\d-\d\d[T ](?!24)\d\d:\d\d:\d\d(\.\d+)?"
+_ANY_ISO = re.compile(
+    r"^(?P<year>\d{4})-?(?:(?P<month>\d\d)-?(?P<day>\d\d)|W(?P<week>\d\d)-?(?P<weekday>[1-7])|(?P<ordinal>\d{3}))"
+    r"(?:[Tt ](?P<hour>\d\d)(?::?(?P<minute>[0-5]\d)(?::?(?P<second>[0-5]\d))?)?(?:[.,](?P<fraction>\d+))?"
+    r"(?:[Zz]|(?P<sign>[+-])(?P<zonehour>[01]\d)(?::?(?P<zoneminute>[0-5]\d))?)?)?"
+)
 
 # The years 1 to 9999, in milliseconds since 1970.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -72,17 +77,39 @@ def microsecond_text(time: Column) -> Column:
     return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
+def _instant(groups: Column) -> Column:
+    """The instant that the groups of ``_ANY_ISO`` spell out, or null if there is no such day or hour."""
+    text = {name: groups[place - 1] for name, place in _ANY_ISO.groupindex.items()}
+    number = {name: F.concat(F.lit("0"), digits).try_cast("int") for name, digits in text.items()}
+
+    def date(month: Column, day: Column) -> Column:
+        return F.concat_ws("-", text["year"], month, day).try_cast("date")
+
+    by_week = F.date_add(F.trunc(date(F.lit(1), F.lit(4)), "week"), 7 * number["week"] + number["weekday"] - 8)
+    by_ordinal = F.date_add(date(F.lit(1), F.lit(1)), number["ordinal"] - 1)
+    day = (
+        F.when(text["month"] != "", date(text["month"], text["day"]))
+        .when(F.weekofyear(by_week) == number["week"], by_week)
+        .when(F.year(by_ordinal) == number["year"], by_ordinal)
+    )
+    last_unit = F.when(text["second"] != "", 1).when(text["minute"] != "", 60).otherwise(3600)
+    fraction = F.concat(F.lit("0."), F.rpad(text["fraction"], 12, "0")).cast("decimal(12, 12)")
+    seconds = 3600 * number["hour"] + 60 * number["minute"] + number["second"] + fraction * last_unit
+    offset = F.when(text["sign"] == "-", -60).otherwise(60) * (60 * number["zonehour"] + number["zoneminute"])
+    midnight = (F.unix_date(day).cast("bigint") * 86_400 - offset) * 1_000_000
+    return F.when(seconds <= 86_400, F.timestamp_micros(midnight + (seconds * 1_000_000).cast("bigint")))
+
+
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 date or time as an instant, UTC if it has no offset. Anything else gives null."""
-    # A cast is free of the session's zone only when both the seconds and an offset are spelled out.
-    complete = (
-        F.when(text.rlike(rf"^{_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_MINUTE}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"^{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    pattern = _ANY_ISO.pattern.replace("(?P<", "(?<") + r"\z"
+    groups = F.split(F.regexp_replace(text, pattern, "/".join(f"${{{name}}}" for name in _ANY_ISO.groupindex)), "/")
+    return (
+        # A cast is free of the session's zone only when an offset is spelled out.
+        F.when(text.rlike(rf"{_USUAL_ISO}(Z|[+-]\d\d:\d\d)\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"{_USUAL_ISO}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(pattern), F.transform(F.array(groups), _instant)[0])
     )
-    return complete.try_cast("timestamp")
 
 
 def parse_epoch_millis(text: Column) -> Column:

@@ -9,8 +9,11 @@ import pyarrow as pa
 import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rolewatch import schemas
+from rolewatch.functions.json_text import is_json_array, is_json_object
+from rolewatch.session import materialize
 
 _ENTRY_FIELDS = ("board_id", "name", "ats", "slug")
 _YAML_NULL = "tag:yaml.org,2002:null"
@@ -62,6 +65,16 @@ def read_board_registry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """Read one profile object, or an array of them, per file. ``profile_id`` is optional."""
-    profiles = spark.read.json(path, schemas.CANDIDATE_PROFILES, multiLine=True)
-    return profiles.withColumn("profile_id", _id_or_hash("profile_id", "_metadata.file_name"))
+    """Read one profile object, or an array of them, per file. Broken JSON or a value of the wrong type raises.
+
+    Profiles without ``profile_id`` get ids from their file's name that rise with their place in it.
+    """
+    text = F.regexp_replace("value", r"^\uFEFF", "")
+    complaint = F.raise_error(F.concat(F.lit("Not a JSON object or array: "), "_metadata.file_path"))
+    checked = F.when(is_json_object(text) | is_json_array(text), text).otherwise(complaint)
+    listed = F.from_json(checked, ArrayType(schemas.CANDIDATE_PROFILES), {"mode": "FAILFAST"})
+    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2).alias("first_id")
+    entries = spark.read.text(path, wholetext=True).select(first_id, F.posexplode(listed).alias("place", "profile"))
+    profile_id = F.coalesce("profile.profile_id", F.col("first_id") + F.col("place"))
+    profiles = entries.select(F.col("profile").withField("profile_id", profile_id).alias("profile"))
+    return materialize(profiles.dropna()).select("profile.*")

@@ -1,11 +1,11 @@
 """The message format of the topic: one JSON object per posting, keyed by its listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, MapType, StringType, StructField, StructType
 
 from rolewatch.functions.identity import listing_id
-from rolewatch.functions.json_text import evaluated_once, is_json_object, parse_json
+from rolewatch.functions.json_text import evaluated_once, is_json_object, json_kinds, json_string, parse_json
 from rolewatch.functions.numbers import parse_number
 from rolewatch.functions.times import parse_iso_time
 from rolewatch.schemas import POSTING
@@ -28,7 +28,10 @@ _CONVERSIONS = {
 
 
 def encode_postings(postings: DataFrame) -> DataFrame:
-    """Turn normalized postings into ``msg_key`` and ``msg_value``, with the ``msg_order`` to send them in."""
+    """Turn normalized postings into ``msg_key`` and ``msg_value``.
+
+    Of the messages of one key and ``msg_poll`` the first to land counts, so they must be sent in ``msg_order``.
+    """
     fields = F.to_json(F.struct(*(name for name in POSTING.names if name != "raw_payload")), _TIME_FORMAT)
     # The payload is JSON already. Splicing it in keeps it as it is, and is far cheaper than converting it.
     payload = F.when(is_json_object(F.col("raw_payload")), F.col("raw_payload")).otherwise("null")
@@ -36,34 +39,53 @@ def encode_postings(postings: DataFrame) -> DataFrame:
     return postings.select(
         listing_id().cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
+        F.col("ingested_at").alias("msg_poll"),
         F.struct("board_id", "response_id", "record_no").alias("msg_order"),
     )
 
 
+def _posting(wire: Column, text: Column) -> Column:
+    """The posting in a parsed message. The parser gives any value of a text field as text, so that is looked into."""
+
+    def is_string(name: str) -> Column:
+        return json_kinds(text, [name])[name] == "STRING"
+
+    def field(name: str) -> Column:
+        value = wire[name]
+        if name == "raw_payload":
+            return F.when(text.rlike(r'"raw_payload"\s*:\s*"') & is_string(name), json_string(value)).otherwise(value)
+        if POSTING[name].dataType == StringType():
+            return F.when(~(value.startswith("{") | value.startswith("[")) | is_string(name), value)
+        return _CONVERSIONS[name](value) if name in _CONVERSIONS else value
+
+    return F.struct(*(field(name).alias(name) for name in POSTING.names))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the posting columns, the ``extra_values`` of unknown fields and a ``reject_reason``.
 
-    The reason is null for a usable message. No input makes this fail, and it works on streams.
+    The reason is null for a usable message. An object or array in a text field is unreadable, and so null. No
+    input makes this fail, and it works on streams.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    fields = {name: F.col("wire")[name] for name in POSTING.names}
-    fields |= {name: convert(fields[name]) for name, convert in _CONVERSIONS.items()}
+    text = F.col("msg_text")
+    posting = F.transform(F.array(parse_json(text, _WIRE_SCHEMA)), lambda wire: _posting(wire, text))
     reason = F.coalesce(
         F.when(F.isnull("msg_value") | (F.length("msg_value") == 0), "no value"),
         F.when(text.isNull(), "not UTF-8"),
         F.when(~is_json_object(text), "not a JSON object"),
-        *(F.when(fields[name].isNull(), f"no {name}") for name in REQUIRED_FIELDS),
-        F.when(fields["ingested_at"].isNull(), "no readable ingested_at"),
+        *(F.when(F.isnull(name), f"no {name}") for name in REQUIRED_FIELDS),
+        F.when(F.isnull("ingested_at"), "no readable ingested_at"),
     )
     extra_values = F.map_filter(
         parse_json(text, MapType(StringType(), StringType())),
         lambda name, value: ~name.isin(POSTING.names) & value.isNotNull(),
     )
     return (
-        messages.withColumn("wire", evaluated_once(parse_json(text, _WIRE_SCHEMA)))
+        messages.withColumn("msg_text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+        .select("*", F.inline(posting))
         .withColumn("reject_reason", evaluated_once(reason))
-        .withColumns({**fields, "extra_values": extra_values})
-        .drop("wire")
+        .withColumn("extra_values", extra_values)
+        .drop("msg_text")
     )
 
 

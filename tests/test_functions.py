@@ -77,6 +77,21 @@ TEXT_CASES = {
         "2025-03-01 08:00+0130": utc(2025, 3, 1, 6, 30),
         "2025-03-01T08:00": utc(2025, 3, 1, 8),
         "2025-03-01": utc(2025, 3, 1),
+        "20250301T080000Z": utc(2025, 3, 1, 8),
+        "20250301T0800-0130": utc(2025, 3, 1, 9, 30),
+        "2025-03-01T08:00:00,5Z": utc(2025, 3, 1, 8, 0, 0, 500000),
+        "2025-03-01T08:00:00.1234569+01": utc(2025, 3, 1, 7, 0, 0, 123456),
+        "2025-03-01T08Z": utc(2025, 3, 1, 8),
+        "2025-03-01T08.25": utc(2025, 3, 1, 8, 15),
+        "2025-02-28T24:00:00Z": utc(2025, 3, 1),
+        "2025-W09-6T08:00": utc(2025, 3, 1, 8),
+        "2025-W01-1": utc(2024, 12, 30),
+        "2024-366": utc(2024, 12, 31),
+        "2025-366": None,
+        "2025-W53-1": None,
+        "20250230": None,
+        "2025-03-01T24:01": None,
+        "2025-03-01T08:60": None,
         "2025-02-30T00:00:00Z": None,
         "2025": None,
         "now": None,
@@ -97,6 +112,9 @@ TEXT_CASES = {
         '{"a": [1': False,
         '{"a": 1} more': False,
         '{"a": 1}, {"a": 2}': False,
+        '{"a": 1},"x":1': False,
+        '{"a": 1},"reached":true} junk': False,
+        '{"a": 1},': False,
         '{"a": 1}]': False,
         '{"a": 1}}': False,
         "{'a': 1}": False,
@@ -108,7 +126,15 @@ TEXT_CASES = {
         "": False,
         None: False,
     },
-    json_text.is_json_array: {"[]": True, "[[1], 2]": True, "[1, 2": False, "[1]]": False, "{}": False},
+    json_text.is_json_array: {
+        "[]": True,
+        "[[1], 2]": True,
+        "[1, 2": False,
+        "[1]]": False,
+        '[1],"x":1': False,
+        "[1],[2]": False,
+        "{}": False,
+    },
 }
 
 
