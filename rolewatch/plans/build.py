@@ -1,7 +1,10 @@
-"""Building the derived tables in dependency order, and checking each one as it is written."""
+"""Building the derived tables in dependency order, and checking each one before it is published."""
 
 import logging
+import re
+import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import chain
@@ -13,10 +16,11 @@ from rolewatch.functions.times import day_of
 from rolewatch.operators.keyed import upserted
 from rolewatch.operators.quality import column_checks
 from rolewatch.plans.market import Market
-from rolewatch.plans.snapshots import merge_new_snapshots, rebuild_snapshots
+from rolewatch.plans.snapshots import late_rows, merge_new_snapshots, rebuild_snapshots
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.schemas import CHECK_RESULTS
-from rolewatch.session import local_rows, materialize, run_concurrently
+from rolewatch.session import local_rows, run_concurrently
+from rolewatch.sources.tables import Check
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +71,7 @@ GROUPS = {
 
 
 class CheckFailed(RuntimeError):
-    """A table broke its checks, so the tables after it were left as they were."""
+    """A table broke its checks, so it and the tables after it were left as they were."""
 
     def __init__(self, failures: list[Row]):
         found = (f"{row.relation}.{row.column_name} {row.check_name}: {row.violations}" for row in failures)
@@ -83,20 +87,30 @@ def _caught_up(table: Table, previous: DataFrame, market: Market) -> DataFrame:
     """The ``previous`` build of a dated table, with its last day and all later ones derived again."""
     last_day = previous.agg(F.max(day_of(table.dated_by))).first()[0]
     recent = market.with_tables({"posting_snapshots": _from_day(market.posting_snapshots, last_day)})
-    return materialize(upserted(previous, getattr(recent, table.name), [table.key]))
+    return upserted(previous, getattr(recent, table.name), [table.key])
 
 
-def _write(table: Table, market: Market, warehouse: Warehouse, incremental: bool) -> DataFrame:
-    """Store one relation and read it back. Staging is only a view of the raw log."""
+def _write_snapshots(market: Market, warehouse: Warehouse, incremental: bool, check: Check) -> None:
+    """Merge or rebuild the snapshots. A load's label says how many raw loads it saw, to tell late rows by."""
+    raw_loads, snapshots = warehouse.raw_log.load_ids(), warehouse.snapshots
+    if incremental and (seen := re.search(r"-raw\.(\d+)", snapshots.load_ids()[-1])):
+        skipped = late_rows(warehouse.raw_log.read_loads(raw_loads[int(seen[1]) :]), snapshots)
+        logger.log(logging.WARNING if skipped else logging.INFO, "%d late rows wait for a full build", skipped)
+    update = merge_new_snapshots if incremental else rebuild_snapshots
+    update(market.job_postings, snapshots, f"raw.{len(raw_loads)}.{uuid.uuid4().hex}", check)
+
+
+def _write(table: Table, market: Market, warehouse: Warehouse, since: date | None, check: Check) -> DataFrame:
+    """Write, check and publish one relation, and read it back. Staging is only a view of the raw log."""
     if table.name == "stage_postings":
+        check(_from_day(market.stage_postings, since))
         return market.stage_postings
     if table.name == "posting_snapshots":
-        update = merge_new_snapshots if incremental else rebuild_snapshots
-        update(market.job_postings, warehouse.snapshots)
+        _write_snapshots(market, warehouse, since is not None, check)
         return warehouse.snapshots.read()
-    previous = warehouse.read(table.name) if incremental and table.dated_by else None
+    previous = warehouse.read(table.name) if since and table.dated_by else None
     rows = getattr(market, table.name) if previous is None else _caught_up(table, previous, market)
-    return warehouse.replace(table.name, rows)
+    return warehouse.replace(table.name, rows, check)
 
 
 def build_tables(
@@ -111,7 +125,8 @@ def build_tables(
 
     ``postings`` needs only the raw log, ``skills`` belongs after extraction and ``matches`` after scoring.
     A group can run alone: it reads the earlier tables that exist and derives the others on the way.
-    ``aliases`` replace the stored alias table. Raises :class:`CheckFailed` at the first step with a violation.
+    ``aliases`` replace the stored alias table. Raises :class:`CheckFailed` at the first step with a violation;
+    the table that has it keeps its previous version.
 
     An ``incremental`` build merges only new snapshots and does not check earlier days again. From those days
     it reads just the keys and times that the lifecycle needs. A full build also recovers rows that landed late.
@@ -128,9 +143,17 @@ def build_tables(
     since = warehouse.snapshots.last_day() if incremental else None
 
     def build(table: Table) -> list[Row]:
-        rows = fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since is not None)
-        checked = table.check(_from_day(rows, since) if "ingest_date" in rows.columns else rows)
-        logger.info("%s: %d rows checked", table.name, checked[0].row_count)
+        checked: list[Row] = []
+
+        def check(rows: DataFrame) -> None:
+            checked.extend(table.check(rows))
+            logger.info("%s: %d rows checked", table.name, checked[0].row_count)
+            if broken := [row for row in checked if not row.passed]:
+                raise CheckFailed(broken)
+
+        # The run fails further down, once the other tables of the step are done and all results are logged.
+        with suppress(CheckFailed):
+            fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since, check)
         return checked
 
     results: list[Row] = []

@@ -10,8 +10,8 @@ from rolewatch.operators import reports
 from rolewatch.operators.matches import best_first
 from rolewatch.operators.quality import null_counts, union_all
 from rolewatch.plans.market import Market
-from rolewatch.session import run_concurrently
-from rolewatch.sources.tables import replace_table
+from rolewatch.session import run_concurrently, written
+from rolewatch.sources.tables import latest_version, new_version
 
 MARTS = ("posting_lifecycle", "market_trends", "salary_benchmarks", "skill_demand", "active_matches")
 
@@ -33,24 +33,31 @@ DATASETS = {
 }
 
 
+def read_export(spark: SparkSession, serving_dir: str) -> dict[str, DataFrame]:
+    """The five marts of the latest complete export."""
+    version = latest_version(spark, serving_dir)
+    if version is None:
+        raise FileNotFoundError(f"{serving_dir} holds no export")
+    return {mart: spark.read.parquet(f"{version}/{mart}") for mart in MARTS}
+
+
 def export_marts(market: Market, serving_dir: str) -> dict[str, DataFrame]:
-    """Write the five marts, which hold no descriptions, to ``serving_dir`` and return them as written.
+    """Publish the five marts, which hold no descriptions, as one new version in ``serving_dir`` and return them.
 
     The lifecycle mart goes first: if the market has no built tables, three of the others start from it.
     """
-    lifecycle = replace_table(market.posting_lifecycle, serving_dir, "posting_lifecycle")
-    market = market.with_tables({"posting_lifecycle": lifecycle})
-    others = {
-        "market_trends": market.market_trends.drop("sources").orderBy("snapshot_date"),
-        "salary_benchmarks": market.salary_benchmarks.orderBy("role_category", "remote_bucket"),
-        "skill_demand": market.skill_demand.orderBy(F.desc("postings"), "skill"),
-        "active_matches": best_first(market.active_matches),
-    }
-
-    def export(mart: str) -> tuple[str, DataFrame]:
-        return mart, replace_table(others[mart], serving_dir, mart)
-
-    return dict(run_concurrently(lifecycle.sparkSession, export, others), posting_lifecycle=lifecycle)
+    spark = market.posting_lifecycle.sparkSession
+    with new_version(spark, serving_dir) as draft:
+        lifecycle = written(market.posting_lifecycle, f"{draft}/posting_lifecycle")
+        market = market.with_tables({"posting_lifecycle": lifecycle})
+        others = {
+            "market_trends": market.market_trends.drop("sources").orderBy("snapshot_date"),
+            "salary_benchmarks": market.salary_benchmarks.orderBy("role_category", "remote_bucket"),
+            "skill_demand": market.skill_demand.orderBy(F.desc("postings"), "skill"),
+            "active_matches": best_first(market.active_matches),
+        }
+        run_concurrently(spark, lambda mart: others[mart].write.parquet(f"{draft}/{mart}"), others)
+    return read_export(spark, serving_dir)
 
 
 def manifest(exported: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,12 +68,15 @@ def manifest(exported: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_report(spark: SparkSession, serving_dir: str, report_dir: str) -> DataFrame:
-    """Write every data set of the report to ``report_dir``. Returns the number of rows of each."""
-    marts = {mart: spark.read.parquet(f"{serving_dir}/{mart}") for mart in MARTS}
-
-    def build(dataset: str) -> DataFrame:
-        mart, query = DATASETS[dataset]
-        written = replace_table(query(marts[mart]), report_dir, dataset)
-        return written.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"))
-
-    return union_all(run_concurrently(spark, build, DATASETS))
+    """Publish every data set of the report as one new version in ``report_dir``. Returns the rows of each."""
+    marts = read_export(spark, serving_dir)
+    datasets = {name: query(marts[mart]) for name, (mart, query) in DATASETS.items()}
+    with new_version(spark, report_dir) as draft:
+        run_concurrently(spark, lambda name: datasets[name].write.parquet(f"{draft}/{name}"), datasets)
+    version = latest_version(spark, report_dir)
+    return union_all(
+        spark.read.schema(rows.schema)
+        .parquet(f"{version}/{name}")
+        .agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        for name, rows in datasets.items()
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc, day_of, utc_time
-from rolewatch.operators.staging import ingested_since, posting_snapshots, stage_postings
+from rolewatch.operators.staging import ingested_since, is_usable, posting_snapshots, stage_postings
 from rolewatch.sources.logs import AppendLog
+from rolewatch.sources.tables import Check
 
 
 def high_water_mark(snapshots: AppendLog) -> datetime | None:
@@ -24,7 +25,14 @@ def newer_than(raw: DataFrame, mark: datetime | None) -> DataFrame:
     return raw if mark is None else ingested_since(raw, mark + timedelta.resolution)
 
 
-def merge_new_snapshots(raw: DataFrame, snapshots: AppendLog, label: str | None = None) -> str:
+def late_rows(landed: DataFrame, snapshots: AppendLog) -> int:
+    """How many usable rows among the newly ``landed`` a merge skips, as they are not after the high-water mark."""
+    return landed.where(is_usable() & (F.col("ingested_at") <= F.lit(high_water_mark(snapshots)))).count()
+
+
+def merge_new_snapshots(
+    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check | None = None
+) -> str:
     """Add the snapshots newer than the table's high-water mark, and return the id of their load.
 
     A ``snapshot_id`` includes its time, so none of them can be stored already and the merge is one append.
@@ -32,12 +40,14 @@ def merge_new_snapshots(raw: DataFrame, snapshots: AppendLog, label: str | None
     before the mark, wait for :func:`rebuild_snapshots`.
     """
     fresh = newer_than(raw, high_water_mark(snapshots))
-    return snapshots.append(posting_snapshots(stage_postings(fresh)), label)
+    return snapshots.append(posting_snapshots(stage_postings(fresh)), label, check)
 
 
-def rebuild_snapshots(raw: DataFrame, snapshots: AppendLog) -> None:
+def rebuild_snapshots(
+    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check | None = None
+) -> str:
     """Build the table afresh from the whole raw log, which recovers the late rows that merges skipped."""
-    snapshots.rebuild(posting_snapshots(stage_postings(raw)))
+    return snapshots.rebuild(posting_snapshots(stage_postings(raw)), label, check)
 
 
 def _month_after(month: date) -> datetime:

@@ -8,9 +8,8 @@ from pyspark.sql.types import StructType
 from rolewatch import schemas
 from rolewatch.plans.market import Market
 from rolewatch.session import local_rows
-from rolewatch.sources import files
 from rolewatch.sources.logs import AppendLog, snapshot_table
-from rolewatch.sources.tables import replace_table, table_path
+from rolewatch.sources.tables import Check, latest_version, replace_table, table_path
 
 
 class Warehouse:
@@ -36,32 +35,35 @@ class Warehouse:
         self.fit_log = log("job_fit", schemas.FIT_LOG)
         self.quarantine = log("quarantine", schemas.QUARANTINE)
         self.model_calls = log("model_calls", schemas.MODEL_CALLS)
+        self.extraction_failures = log("extraction_failures", schemas.FAILED_ROLES)
+        self.scoring_failures = log("scoring_failures", schemas.FAILED_ROLES)
         self.check_results = log("check_results", schemas.CHECK_RESULTS)
         self.snapshots = snapshot_table(spark, f"{self.tables_dir}/posting_snapshots")
 
     def read(self, name: str) -> DataFrame | None:
-        """A log, the aliases or a completely written table; None for a table that has not been built."""
+        """A log, the aliases or a table's latest version; None for a table that has not been built."""
         logs = {"job_postings": self.raw_log, "job_enrichment": self.enrichment_log, "job_fit": self.fit_log}
         if name in logs:
             return logs[name].read()
         if name == "posting_snapshots":
             return self.snapshots.read() if self.snapshots.load_ids() else None
         if name == "skill_aliases":
-            aliases = self._read_if_complete(table_path(self.raw_dir, name))
+            aliases = self._read_latest(table_path(self.raw_dir, name))
             return local_rows(self.spark, [], schemas.SKILL_ALIASES) if aliases is None else aliases
-        return self._read_if_complete(f"{self.tables_dir}/{name}")
+        return self._read_latest(f"{self.tables_dir}/{name}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a derived table in place of its previous build, and read it back."""
-        return replace_table(rows, self.tables_dir, name)
+    def replace(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Write a new version of a derived table and read it back. If that or ``check`` fails, the old one stays."""
+        return replace_table(rows, f"{self.tables_dir}/{name}", check)
 
     def load_aliases(self, aliases: DataFrame) -> None:
         """Store the alias table that builds and rule-based extraction use from now on."""
-        replace_table(aliases, self.raw_dir, "skill_aliases.parquet")
+        replace_table(aliases, table_path(self.raw_dir, "skill_aliases"))
 
     def market(self, as_of: datetime | None = None) -> Market:
         """The market as stored here. Tables that have not been built are derived on the way."""
         return Market(self.read, as_of)
 
-    def _read_if_complete(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if files.is_file(self.spark, f"{path}/_SUCCESS") else None
+    def _read_latest(self, path: str) -> DataFrame | None:
+        version = latest_version(self.spark, path)
+        return self.spark.read.parquet(version) if version else None

@@ -112,6 +112,8 @@ FIT_LOG = _table(_table(posting_key=_TEXT), FIT, scored_at=_UTC_TIME)
 
 MODEL_CALLS = _table(posting_key=_TEXT, prompt_digest=_TEXT, attempts=_INT, reply=_TEXT, error=_TEXT)
 
+FAILED_ROLES = _table(posting_key=_TEXT)
+
 CHECK_RESULTS = _table(
     relation=_TEXT,
     column_name=_TEXT,

@@ -17,7 +17,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The sorted values of the ``column=value`` folders directly under ``path``, if it exists."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))

@@ -13,9 +13,10 @@ from rolewatch.functions.times import day_of, utc_time
 from rolewatch.schemas import SNAPSHOTS
 from rolewatch.session import local_rows
 from rolewatch.sources import files
-from rolewatch.sources.tables import stream_parquet
+from rolewatch.sources.tables import FILES_PER_BATCH, Check, stream_parquet
 
 _NUMBER_WIDTH = 8
+_COMPLETE = ".complete"
 
 
 class AppendLog:
@@ -48,15 +49,21 @@ class AppendLog:
         self.sort_by = sort_by
 
     def load_ids(self) -> list[str]:
-        """The stored loads, oldest first. An id is a running number and the label given to the append."""
-        return files.partition_values(self.spark, self.path, "load_id")
+        """The loads since the last :meth:`rebuild`, oldest first. An id is a running number and a label."""
+        load_ids = self._all_load_ids()
+        last_complete = max((load for load in load_ids if load.endswith(_COMPLETE)), default="")
+        return [load for load in load_ids if load >= last_complete]
 
     def find(self, label: str) -> str | None:
-        """The load that was appended under ``label``, if any."""
-        return next((load for load in self.load_ids() if load[_NUMBER_WIDTH + 1 :] == label), None)
+        """The load that was stored under ``label``, if any."""
+        labels = (label, label + _COMPLETE)
+        return next((load for load in self._all_load_ids() if load[_NUMBER_WIDTH + 1 :] in labels), None)
+
+    def append(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
+        """Store ``rows`` as a new load, if they pass ``check``, and return its id.
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Store ``rows`` as a new load and return its id. A ``label`` that is already stored adds nothing."""
+        A ``label`` that is already stored adds nothing.
+        """
         if label and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"A load label takes letters, digits, '_', '.' and '-' only: {label!r}")
         if label and (stored := self.find(label)):
@@ -64,8 +71,10 @@ class AppendLog:
         token = uuid.uuid4().hex
         last_number = max((int(load[:_NUMBER_WIDTH]) for load in self.load_ids()), default=0)
         load_id = f"{last_number + 1:0{_NUMBER_WIDTH}}-{label or token}"
-        hidden = f"{self.path}/_incoming-{token}"
-        self._laid_out(rows).write.partitionBy(*self._day_column).parquet(hidden)
+        hidden, laid_out = f"{self.path}/_incoming-{token}", self._laid_out(rows)
+        laid_out.write.partitionBy(*self._day_column).parquet(hidden)
+        if check:
+            check(self.spark.read.schema(laid_out.schema).parquet(hidden))
         files.rename(self.spark, hidden, self._folder(load_id))
         return load_id
 
@@ -77,12 +86,9 @@ class AppendLog:
             stored = stored.where(F.col("ingest_date").isin(days))
         return self.append(rows.join(stored.select(key), key, "left_anti"), label)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Start a derived log afresh with ``rows``. If this stops halfway, the log is empty, never partial."""
-        if self.load_ids():
-            no_rows = self.read_loads([]).write.option("partitionOverwriteMode", "static")
-            no_rows.parquet(self.path, mode="overwrite", partitionBy="load_id")
-        self.append(rows)
+    def rebuild(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
+        """Like :meth:`append`, but the load stands for the whole log. Earlier ones are no longer read."""
+        return self.append(rows, (label or uuid.uuid4().hex) + _COMPLETE, check)
 
     def read(self) -> DataFrame:
         """All rows with their ``load_id``, which is null for the history."""
@@ -101,7 +107,7 @@ class AppendLog:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, load_ids))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The history and all present and future loads as a stream."""
         paths = filter(None, [self.history, self._folder("*")])
         streams = [stream_parquet(self.spark, path, self.schema, files_per_batch) for path in paths]
@@ -128,6 +134,9 @@ class AppendLog:
     def _day_column(self) -> list[str]:
         return ["ingest_date"] if self.by_day else []
 
+    def _all_load_ids(self) -> list[str]:
+        return files.partition_values(self.spark, self.path, "load_id")
+
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={load_id}"
 

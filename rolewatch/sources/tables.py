@@ -1,11 +1,21 @@
-"""Plain Parquet tables: read with their declared schemas, at once or as a stream, and rewritten whole."""
+"""Plain Parquet tables: read with their declared schemas, at once or as a stream, and replaced by new versions."""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rolewatch.schemas import INPUT_TABLES
+from rolewatch.session import written
 from rolewatch.sources import files
 
+FILES_PER_BATCH = 1000
+
+# Looks at rows that are written but not yet visible, and raises to keep them from being published.
+Check = Callable[[DataFrame], object]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies in ``data_dir``. It may be one file or a folder of files."""
@@ -14,19 +24,43 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables, without the partition columns that it has in a warehouse."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name)).drop("load_id", "ingest_date")
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(latest_version(spark, path) or path)
+    return rows.drop("load_id", "ingest_date")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest ``version=...`` in ``folder``, if it has one."""
+    versions = files.partition_values(spark, folder, "version")
+    return f"{folder}/version={versions[-1]}" if versions else None
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A hidden path to write to. If the block ends without error, one rename makes it the latest version.
+
+    Earlier versions are left as they are, for the readers that still use them.
+    """
+    draft = f"{folder}/_incoming-{uuid.uuid4().hex}"
+    yield draft
+    number = max(map(int, files.partition_values(spark, folder, "version")), default=0) + 1
+    files.rename(spark, draft, f"{folder}/version={number:08}")
 
 
-def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the table ``name`` and read it back. Nothing else in ``folder`` is touched."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+def replace_table(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
+    """Make ``rows`` the latest version of the table at ``path``, once they are written and pass ``check``."""
+    spark = rows.sparkSession
+    with new_version(spark, path) as draft:
+        unpublished = written(rows, draft)
+        if check:
+            check(unpublished)
+    return spark.read.schema(rows.schema).parquet(latest_version(spark, path))
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the files at ``path``, which is a folder, a pattern or a single file."""
+    """Stream the files at ``path``, which is a folder, a pattern or a single file, in batches of bounded size."""
     if files.is_file(spark, path):
         # The file source takes no single file, but it takes a pattern that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -37,7 +71,7 @@ def stream_parquet(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream one of the input tables."""
     return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], files_per_batch)

@@ -7,8 +7,6 @@ from pyspark.sql.types import BooleanType, StructType
 from rolewatch.operators.keyed import first_per_key, upserted
 from rolewatch.sources.logs import AppendLog
 
-_COMPLETE = ".complete"
-
 
 class UpsertTable:
     """One row per value of the first column, on plain Parquet.
@@ -31,23 +29,18 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, label: str, remove_if: Column | bool = False) -> None:
         """Insert, replace or remove ``rows``, which have one row per key. Repeating a ``label`` changes nothing."""
         changes = rows.withColumn("is_removed", F.lit(remove_if)).select(self._log.schema.names)
-        if self._log.find(label) or self._log.find(label + _COMPLETE):
+        if self._log.find(label):
             # A replayed batch must still be computed, or the stream's state would not be saved.
             changes.write.format("noop").mode("append").save()
-        elif len(self._current_loads()) < self._compact_after:
+        elif len(self._log.load_ids()) < self._compact_after:
             self._log.append(changes, label)
         else:
             merged = upserted(self.read().withColumn("is_removed", F.lit(False)), changes, self._key)
-            self._log.append(merged.where(~F.col("is_removed")), label + _COMPLETE)
+            self._log.rebuild(merged.where(~F.col("is_removed")), label)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        load_ids = self._current_loads()
+        load_ids = self._log.load_ids()
         rows = self._log.read_loads(load_ids)
         newest = first_per_key(rows, self._key, [F.desc("load_id")]) if len(load_ids) > 1 else rows
         return newest.where(~F.col("is_removed")).drop("is_removed", "load_id")
-
-    def _current_loads(self) -> list[str]:
-        load_ids = self._log.load_ids()
-        last_complete = max((load for load in load_ids if load.endswith(_COMPLETE)), default="")
-        return [load for load in load_ids if load >= last_complete]

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rolewatch import cli, schemas
-from rolewatch.plans import snapshots
+from rolewatch.plans import serving, snapshots
 from rolewatch.plans.build import CheckFailed, build_tables
 from rolewatch.plans.refresh import Refresh
 from rolewatch.plans.warehouse import Warehouse
@@ -28,6 +29,7 @@ from tests.support import (
     raw_log,
     tuples,
     write_tables,
+    zoneless,
 )
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -81,7 +83,45 @@ def test_a_repeated_key_fails_the_unique_check(spark, tmp_path):
     warehouse.replace("resolve_postings", resolved.union(resolved))
     with pytest.raises(CheckFailed, match=r"enrich_postings\.posting_key unique: 1"):
         build_tables(warehouse, ["skills"])
-    assert warehouse.read("skill_demand") is None
+    assert warehouse.read("skill_demand") is None and warehouse.read("enrich_postings") is None
+
+
+def test_a_failed_check_write_or_export_leaves_the_previous_tables(spark, tmp_path):
+    def score(value: int | None, day: int) -> dict:
+        return {"posting_key": "acme|analyst|remote", "fit_score": value, "scored_at": zoneless(day)}
+
+    def failing(rows):
+        return rows.where(F.raise_error(F.lit("disk full")).cast("boolean"))
+
+    history = write_tables(tmp_path, job_postings=numbered([posting()]), job_fit=[score(80, 0)])
+    warehouse, exported = Warehouse(spark, tmp_path / "warehouse", history), str(tmp_path / "serving")
+    build_tables(warehouse, ["matches"])
+    serving.export_marts(warehouse.market(), exported)
+    snapshots.rebuild_snapshots(warehouse.raw_log.read(), warehouse.snapshots)
+
+    warehouse.fit_log.append(frame(spark, [score(None, 1)], schemas.FIT_LOG))
+    with pytest.raises(CheckFailed, match="fit_score not_null"):
+        build_tables(warehouse, ["matches"])
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace("active_matches", failing(warehouse.read("active_matches")))
+    with pytest.raises(Exception, match="disk full"):
+        snapshots.rebuild_snapshots(failing(warehouse.raw_log.read()), warehouse.snapshots)
+    assert tuples(warehouse.read("active_matches"), "fit_score") == [(80,)] and warehouse.snapshots.read().count() == 1
+
+    market = warehouse.market()
+    changed = {"posting_lifecycle": market.posting_lifecycle.limit(0), "active_matches": failing(market.active_matches)}
+    with pytest.raises(Exception, match="disk full"):
+        serving.export_marts(market.with_tables(changed), exported)
+    assert [mart.count() for mart in serving.read_export(spark, exported).values()] == [1, 1, 1, 0, 1]
+
+
+def test_an_incremental_build_reports_the_late_rows_that_it_skips(spark, tmp_path, caplog):
+    warehouse = Warehouse(spark, tmp_path)
+    for days in ([4, 5], [3, 5, 6]):
+        landed = numbered(posting(listing=str(days), seen=at(day)) for day in days)
+        warehouse.raw_log.append(frame(spark, landed, schemas.RAW_LOG))
+        build_tables(warehouse, ["postings"], incremental=True)
+    assert "2 late rows" in caplog.text and warehouse.snapshots.read().count() == 3
 
 
 def test_an_unknown_group_is_refused(spark, tmp_path):
@@ -136,19 +176,19 @@ def stored_in_order(folder: Path, column: str) -> list:
 
 
 def test_the_command_line_goes_from_an_empty_folder_to_a_sorted_report(spark, tiny_dir, tmp_path):
-    warehouse, serving, report = (str(tmp_path / name) for name in ("warehouse", "serving", "report"))
+    warehouse, exported, report = (str(tmp_path / name) for name in ("warehouse", "serving", "report"))
     files = {"boards": "boards.yml", "aliases": "skill_aliases.csv", "profiles": "profile.json"}
     inputs = [f"--{option}={EXAMPLES / name}" for option, name in files.items()]
     cli.main(["refresh", warehouse, f"--replay={tiny_dir}", *inputs])
     for _ in range(2):
-        cli.main(["export", warehouse, serving])
-        cli.main(["report", serving, report])
+        cli.main(["export", warehouse, exported])
+        cli.main(["report", exported, report])
 
-    scores = stored_in_order(tmp_path / "serving" / "active_matches", "fit_score")
+    scores = stored_in_order(tmp_path / "serving" / "version=00000002" / "active_matches", "fit_score")
     assert scores and scores == sorted(scores, reverse=True)
     assert len(scores) == Warehouse(spark, warehouse).read("active_matches").count()
-    assert stored_in_order(tmp_path / "report" / "summary", "active_postings") == [len(scores)]
-    assert len(list((tmp_path / "report").iterdir())) == 13
+    assert stored_in_order(tmp_path / "report" / "version=00000002" / "summary", "active_postings") == [len(scores)]
+    assert len(list((tmp_path / "report" / "version=00000002").iterdir())) == 13
 
 
 def test_the_command_line_runs_a_query_at_a_given_clock(spark, tmp_path):
