@@ -1,12 +1,14 @@
 """One ingest run: from the sources, through the topic, onto the raw log."""
 
 import logging
-from collections.abc import Callable
+import re
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rolewatch.functions.times import as_utc
 from rolewatch.operators.staging import is_usable
@@ -16,34 +18,54 @@ from rolewatch.session import local_rows, materialize, run_concurrently
 from rolewatch.sources import scans
 from rolewatch.sources.messages import encode_postings
 from rolewatch.sources.topics import Topic
-from rolewatch.sources.transport import Transport
+from rolewatch.sources.transport import Transport, search_providers
 from rolewatch.streaming.landing import land_messages
 
 logger = logging.getLogger(__name__)
 
+# The conditions with which Spark reports a missing or damaged file.
+_UNREADABLE = re.compile(r"\[(?:FAILED_READ_FILE|PATH_NOT_FOUND)\b.*")
 
-def _poll_safely(spark: SparkSession, schema: StructType, poll: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return poll()
-    except Exception:
-        logger.exception("A poll failed as a whole; the other sources continue")
-        return local_rows(spark, [], schema)
+
+@dataclass(frozen=True)
+class Publication:
+    """The postings published per source, and why ``searches`` or ``boards`` could not be read at all, if so."""
+
+    postings: dict[str, int]
+    failures: dict[str, str]
 
 
 def publish_postings(
     transport: Transport, registry: DataFrame, topic: Topic, as_of: datetime | None = None
-) -> dict[str, int]:
-    """Poll every source, publish its postings and return their number per source.
+) -> Publication:
+    """Poll every source and publish its postings.
 
-    A source or board that fails is logged, and the others continue. ``as_of`` identifies the run: a folder
-    topic ignores a second publication with the same time, so a stopped run can simply be repeated.
+    A source or board that cannot be reached or read is reported, and the others continue; any other error stops
+    the run. ``as_of`` identifies the run: a folder topic ignores a second publication with the same time, so a
+    stopped run can simply be repeated.
     """
-    spark, as_of = registry.sparkSession, as_utc(as_of)
-    searches = _poll_safely(spark, SEARCH_RESPONSES, lambda: transport.search_responses(as_of))
-    answers = _poll_safely(spark, BOARD_RESPONSES, lambda: transport.board_responses(registry, as_of))
-    searched, boards = run_concurrently(
-        spark, materialize, [scans.search_pages(searches), scans.board_pages(answers, registry)]
-    )
+    spark, as_of, failures = registry.sparkSession, as_utc(as_of), {}
+
+    def pages(kind: str, responses: DataFrame) -> DataFrame:
+        if kind == "boards":
+            return scans.board_pages(responses, registry)
+        return scans.search_pages(responses, search_providers(transport.max_pages))
+
+    def poll(kind: str) -> DataFrame:
+        is_board = kind == "boards"
+        try:
+            responses = transport.board_responses(registry, as_of) if is_board else transport.search_responses(as_of)
+            return materialize(pages(kind, responses))
+        except OSError as error:
+            failures[kind] = str(error)
+        except (Py4JJavaError, PySparkException) as error:
+            if not (reason := _UNREADABLE.search(str(error))):
+                raise
+            failures[kind] = reason[0]
+        logger.error("The %s cannot be read, and the other sources continue: %s", kind, failures[kind])
+        return pages(kind, local_rows(spark, [], BOARD_RESPONSES if is_board else SEARCH_RESPONSES))
+
+    searched, boards = run_concurrently(spark, poll, ["searches", "boards"])
     topic.publish(encode_postings(scans.all_postings(searched, boards)), f"{as_of:%Y%m%dT%H%M%S.%f}")
 
     totals = scans.run_status(searched, boards).groupBy("source").sum("postings", "failed", "responses")
@@ -53,7 +75,7 @@ def publish_postings(
         if failed:
             logger.warning("%s: %d of %d responses failed", source, failed, responses)
         published[source] = postings
-    return published
+    return Publication(published, failures)
 
 
 def land(messages: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, every: str | None = None) -> None:
@@ -68,7 +90,7 @@ def ingest(
     topic: Topic,
     warehouse: Warehouse,
     as_of: datetime | None = None,
-) -> dict[str, int]:
+) -> Publication:
     """Publish, then land everything unread on the topic, including what an earlier run left there."""
     published = publish_postings(transport, registry, topic, as_of)
     land(topic.stream(), warehouse, as_of)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.schemas import MESSAGES
-from rolewatch.session import materialize
 from rolewatch.sources.logs import AppendLog
+from rolewatch.sources.tables import FILES_PER_BATCH
+
+MESSAGES_PER_BATCH = 10_000_000
 
 # The low bits of monotonically_increasing_id, which count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -28,7 +30,7 @@ class FolderTopic:
     """A topic kept as Parquet files. ``backlog`` names a table of earlier messages, read in place."""
 
     def __init__(
-        self, spark: SparkSession, path: str, backlog: str | None = None, files_per_batch: int | None = None
+        self, spark: SparkSession, path: str, backlog: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
     ):
         self._log = AppendLog(spark, path, MESSAGES, history=backlog)
         self._files_per_batch = files_per_batch
@@ -36,14 +38,13 @@ class FolderTopic:
     def publish(self, messages: DataFrame, run_label: str) -> None:
         """Add all of ``messages`` or none, and only once per ``run_label``.
 
-        Partition and offset rise with each key's ``msg_order``. Partitions are ranges rather than hashes, so
-        a key with very many messages spans several instead of overloading one.
+        The messages of one key and poll lie in one file in ``msg_order``, so they land in that order whatever the
+        size of a batch. A key with very many polls spans several partitions instead of overloading one.
         """
         if self._log.find(run_label):
             return
         row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-        # A sort reads its input twice, first to choose the ranges; the messages should be made only once.
-        in_order = materialize(messages).orderBy("msg_key", "msg_order")
+        in_order = messages.repartition("msg_key", "msg_poll").sortWithinPartitions("msg_key", "msg_order")
         placed = in_order.withColumns(
             {
                 "msg_partition": F.spark_partition_id(),
@@ -71,11 +72,13 @@ class KafkaTopic:
     spark: SparkSession
     brokers: str
     name: str
-    messages_per_batch: int | None = None
+    messages_per_batch: int | None = MESSAGES_PER_BATCH
     connector: str = "kafka"
 
     def publish(self, messages: DataFrame, run_label: str) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        """Send each key's messages from one task in ``msg_order``, which the key's partition then keeps."""
+        in_order = messages.repartition("msg_key").sortWithinPartitions("msg_key", "msg_order")
+        records = in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         writer = records.write.format(self.connector).option("kafka.bootstrap.servers", self.brokers)
         writer.option("topic", self.name).save(mode="append")
 

@@ -2,11 +2,14 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from email.utils import parsedate_to_datetime
+from http import HTTPStatus
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -21,13 +24,15 @@ from rolewatch import schemas
 from rolewatch.functions.times import as_utc
 from rolewatch.session import local_rows, materialize
 from rolewatch.sources.providers import ADZUNA, SEARCH_PROVIDERS, USAJOBS
-from rolewatch.sources.scans import FIRST_ERROR_STATUS, usable_boards
+from rolewatch.sources.scans import FIRST_ERROR_STATUS, Providers, usable_boards
 from rolewatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 30
 PAGE_SIZE = 50
+BUSY_STATUSES = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+MAX_WAIT_SECONDS = 300
 
 # The default search terms of each service.
 ADZUNA_KEYWORDS = (
@@ -48,11 +53,24 @@ BOARD_URLS = {
     "ashby": "https://api.ashbyhq.com/posting-api/job-board/{slug}?includeCompensation=true",
 }
 
-Reply = tuple[int | None, str | None]
+
+class Reply(NamedTuple):
+    """An answer's status and body, and the seconds that it asks to wait before the next request."""
+
+    status: int | None
+    body: str | None
+    retry_after: float | None = None
+
+
+def search_providers(max_pages: int | None) -> Providers:
+    """The search services, reading ``max_pages`` per keyword, or else each its usual number."""
+    return [replace(provider, max_pages=max_pages or provider.max_pages) for provider in SEARCH_PROVIDERS]
 
 
 class Transport(Protocol):
-    """Delivers one poll's responses, shaped like the tables of recorded ones."""
+    """Delivers one poll's responses, shaped like the tables of recorded ones. ``max_pages`` is its search depth."""
+
+    max_pages: int | None
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
         """One row per page that the keyword searches asked for."""
@@ -65,19 +83,19 @@ class Transport(Protocol):
 class RecordedTransport:
     """Replays recorded responses, which keep the times at which they were polled."""
 
-    searches: DataFrame
-    boards: DataFrame
+    read: Callable[[str], DataFrame]
+    max_pages: int | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "RecordedTransport":
-        """Replay the response tables of a folder of input tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("search_responses", "board_responses")))
+    def from_folder(cls, spark: SparkSession, data_dir: str, max_pages: int | None = None) -> "RecordedTransport":
+        """Replay the response tables of a folder of input tables. Each is opened only when it is polled."""
+        return cls(lambda name: read_table(spark, data_dir, name), max_pages)
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
-        return self.searches
+        return self.read("search_responses")
 
     def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame:
-        return self.boards
+        return self.read("board_responses")
 
 
 @dataclass(frozen=True)
@@ -115,19 +133,36 @@ class UsajobsSearch:
         return Request(f"{USAJOBS_URL}?{urlencode(search)}", headers=account)
 
 
+def _seconds_to_wait(header: str) -> float | None:
+    """A ``Retry-After`` header, which is a number of seconds or a date, as at most ``MAX_WAIT_SECONDS``."""
+    try:
+        seconds = int(header) if header.isdigit() else parsedate_to_datetime(header).timestamp() - time.time()
+    except ValueError:
+        return None
+    return min(max(seconds, 0), MAX_WAIT_SECONDS)
+
+
 def send_request(request: Request) -> Reply:
-    """The status and body of a request. Both are None if no answer came; this never raises."""
+    """The answer to a request. Status and body are None if none came; this never raises."""
     try:
         with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
-            return response.status, response.read().decode("utf-8", "replace")
+            return Reply(response.status, response.read().decode("utf-8", "replace"))
     except HTTPError as error:
-        return error.code, None
+        return Reply(error.code, None, _seconds_to_wait((error.headers or {}).get("Retry-After", "").strip()))
     except (OSError, HTTPException):
-        return None, None
+        return Reply(None, None)
+
+
+def _patiently(send: Callable[[Request], Reply], request: Request) -> tuple[int | None, str | None]:
+    """The status and body of a request, which is sent once more if the service says when."""
+    reply = Reply(*send(request))
+    if reply.status in BUSY_STATUSES and reply.retry_after is not None:
+        time.sleep(reply.retry_after)
+        reply = Reply(*send(request))
+    return reply.status, reply.body
 
 
-def _has_records(reply: Reply, records_at: Sequence[str]) -> bool:
-    status, body = reply
+def _has_records(status: int | None, body: str | None, records_at: Sequence[str]) -> bool:
     try:
         found = json.loads(body)
         for name in records_at:
@@ -149,19 +184,20 @@ class HttpTransport:
     searches: Sequence[AdzunaSearch | UsajobsSearch] = ()
     connections: int = 16
     send: Callable[[Request], Reply] = send_request
+    max_pages: int | None = None
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
         send, searches = self.send, {search.source: search for search in self.searches}
-        paging = {each.source: (each.max_pages, each.records_at) for each in SEARCH_PROVIDERS}
+        paging = {each.source: (each.max_pages, each.records_at) for each in search_providers(self.max_pages)}
         for source in sorted(paging.keys() - searches.keys()):
             logger.warning("%s has no account and is not polled", source)
 
         def read_pages(request: Mapping) -> Iterator[dict]:
             max_pages, records_at = paging[request["source"]]
             for page in range(1, max_pages + 1):
-                status, body = send(searches[request["source"]].request(request["keyword"], page))
+                status, body = _patiently(send, searches[request["source"]].request(request["keyword"], page))
                 yield request | {"page": page, "status": status, "body": body}
-                if not _has_records((status, body), records_at):
+                if not _has_records(status, body, records_at):
                     return
 
         wanted = [(source, keyword) for source, search in searches.items() for keyword in search.keywords]
@@ -183,7 +219,8 @@ class HttpTransport:
         send = self.send
 
         def read_board(board: Mapping) -> Iterator[dict]:
-            status, body = send(Request(BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))))
+            url = BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))
+            status, body = _patiently(send, Request(url))
             yield board | {"status": status, "body": body}
 
         boards = usable_boards(registry).groupBy("ats", "slug").agg(F.min("board_id").alias("response_id"))

@@ -1,6 +1,7 @@
 """Publishing and landing. The broken messages are made up for the tests."""
 
 import json
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +54,8 @@ def test_bad_messages_are_quarantined_with_their_bytes_and_a_reason(backlog):
         b'{"source": "\xff"}': "not UTF-8",
         encoded()[:-1]: "not a JSON object",
         encoded() + b" and more": "not a JSON object",
+        encoded() + b',"x":1': "not a JSON object",
+        encoded() + b',"reached":true} junk': "not a JSON object",
         b"[" + encoded() + b"]": "not a JSON object",
         encoded(source=None): "no source",
         encoded(source_posting_id=None): "no source_posting_id",
@@ -77,6 +80,18 @@ def test_new_fields_are_kept_and_unreadable_ones_are_null(backlog):
     }
 
 
+def test_rare_time_forms_land_and_text_fields_take_no_structures(backlog):
+    stamps = ["20250101T080000Z", "2025-01-01T08:00:00,5Z", "2025-01-01T08Z"]
+    payloads = ['a "b"', "{not an object", [1]]
+    fields = {"company": {"a": 1}, "url": ["x"], "title": "[Remote] Analyst", "description": '{"a":1}'}
+    backlog.add(*(encoded(**fields, ingested_at=s, raw_payload=p) for s, p in zip(stamps, payloads, strict=True)))
+    backlog.land()
+    rows = records(backlog.warehouse.raw_log.read().orderBy("msg_offset"))
+    assert [row["ingested_at"] for row in rows] == [at(hours=8), at(hours=8, seconds=0.5), at(hours=8)]
+    assert [json.loads(row["raw_payload"]) for row in rows] == payloads
+    assert [rows[0][name] for name in fields] == [None, None, "[Remote] Analyst", '{"a":1}']
+
+
 def test_a_stop_between_log_and_quarantine_loses_and_doubles_nothing(backlog, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -118,7 +133,7 @@ def test_a_run_that_stopped_after_publishing_lands_once_on_restart(spark, tiny_d
     published = publish_postings(*sources, topic, at(120))
     assert ingest(*sources, topic, warehouse, at(120)) == published
     landed = dict(tuples(warehouse.raw_log.read().groupBy("source").count()))
-    assert landed == {source: count for source, count in published.items() if count}
+    assert landed == {source: count for source, count in published.postings.items() if count}
 
 
 def test_boards_are_published_although_the_searches_cannot_be_polled(spark, tiny_dir, tmp_path, caplog):
@@ -128,10 +143,27 @@ def test_boards_are_published_although_the_searches_cannot_be_polled(spark, tiny
 
     topic, registry = FolderTopic(spark, str(tmp_path)), read_table(spark, tiny_dir, "company_boards")
     published = publish_postings(NoSearches.from_folder(spark, tiny_dir), registry, topic)
-    assert sum(published.values()) == topic.read().count() == len(expected(tiny_dir, "board_postings"))
+    assert sum(published.postings.values()) == topic.read().count() == len(expected(tiny_dir, "board_postings"))
     assert "no route" in caplog.text
 
 
+@pytest.mark.parametrize(("content", "condition"), [(b"made-up garbage", "FAILED_READ_FILE"), (None, "PATH_NOT_FOUND")])
+def test_an_unreadable_recording_is_reported_while_boards_publish(spark, tiny_dir, tmp_path, content, condition):
+    shutil.copy(f"{tiny_dir}/board_responses.parquet", tmp_path)
+    if content:
+        (tmp_path / "search_responses.parquet").write_bytes(content)
+    topic, registry = FolderTopic(spark, str(tmp_path / "topic")), read_table(spark, tiny_dir, "company_boards")
+    published = publish_postings(RecordedTransport.from_folder(spark, str(tmp_path)), registry, topic)
+    assert sum(published.postings.values()) == topic.read().count() == len(expected(tiny_dir, "board_postings"))
+    assert published.failures.keys() == {"searches"} and condition in published.failures["searches"]
+
+
+def test_a_programming_error_is_not_taken_for_a_failed_source(spark, tiny_dir, tmp_path):
+    without_columns = RecordedTransport(lambda _: spark.range(1))
+    with pytest.raises(Exception, match="UNRESOLVED"):
+        publish_postings(without_columns, spark.range(1), FolderTopic(spark, str(tmp_path)))
+
+
 def test_an_ingest_run_adds_sources_and_backlog_to_the_existing_log(spark, data_dir):
     old = fetch(connect(data_dir), "FROM job_postings")
     new = expected(data_dir, "accepted_messages") + expected(data_dir, "normalized_postings")

@@ -73,4 +73,14 @@ def test_postings_travel_through_the_kafka_adapter(spark, tiny_dir, tmp_path):
     registry = read_table(spark, tiny_dir, "company_boards")
     published = ingest(RecordedTransport.from_folder(spark, tiny_dir), registry, topic, warehouse)
     landed = dict(tuples(warehouse.raw_log.read().groupBy("source").count()))
-    assert landed == {source: count for source, count in published.items() if count}
+    assert landed == {source: count for source, count in published.postings.items() if count}
+
+
+def test_the_messages_of_a_key_are_sent_in_their_order(spark, tmp_path):
+    spark.dataSource.register(stand_in_connector())
+    (tmp_path / "postings").mkdir()
+    columns = ["binary('key') AS msg_key", "binary(string(9 - id)) AS msg_value", "9 - id AS msg_order"]
+    messages = spark.range(0, 10, 1, 3).selectExpr(columns)
+    KafkaTopic(spark, str(tmp_path), "postings", connector="stand_in").publish(messages, "run")
+    [sent] = (tmp_path / "postings").iterdir()
+    assert [int(value) for _, value in pickle.loads(sent.read_bytes())] == list(range(10))

@@ -140,7 +140,12 @@ def test_http_searches_page_until_empty_and_ask_only_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("error", "reply"),
-    [(HTTPError("", 429, "slow down", {}, None), (429, None)), (TimeoutError(), (None, None))],
+    [
+        (HTTPError("", 429, "slow down", {}, None), (429, None, None)),
+        (HTTPError("", 429, "slow down", {"Retry-After": "7"}, None), (429, None, 7)),
+        (HTTPError("", 503, "later", {"Retry-After": "Fri, 31 Dec 2100 23:59:59 GMT"}, None), (503, None, 300)),
+        (TimeoutError(), (None, None, None)),
+    ],
 )
 def test_network_errors_become_failed_responses(monkeypatch, error, reply):
     monkeypatch.setattr(transport, "urlopen", Mock(side_effect=error))
@@ -195,3 +200,37 @@ def test_profile_files_ignore_comments_and_need_no_id(spark, tmp_path):
     [loaded] = records(dimensions.read_profiles(spark, str(tmp_path)))
     assert (loaded["core_stack"], loaded["salary_floor_usd"]) == (["SQL", None, "SQL"], 90_000)
     assert loaded["profile_id"] is not None
+
+
+def test_a_body_with_a_tail_fails_and_a_basic_time_is_read(spark):
+    searched = scans.search_pages(search_responses(spark, (1, "a", 1, 200, results(1) + ',"count":3')))
+    assert tuples(searched, "failed", "records") == [(True, None)]
+    assert tuples(board_pages(spark, "lever", '[{"id": 1}],"x":1'), "failed", "records") == [(True, None)]
+    body = json.dumps({"jobs": [{"title": "Data Analyst", "updated_at": "20250101T010000+0100"}]})
+    assert tuples(scans.board_postings(board_pages(spark, "greenhouse", body)), "posted_at") == [(START,)]
+
+
+def test_searches_go_as_deep_as_asked_and_wait_when_told(spark, tmp_path):
+    def send(request):
+        page = urlsplit(request.full_url).path.rpartition("/")[2]
+        if not (tmp_path / page).exists():
+            (tmp_path / page).touch()
+            return 429, None, 0.01
+        return 200, results(page)
+
+    live = HttpTransport(spark, [AdzunaSearch("id", "made-up-key", ["a"])], connections=1, send=send, max_pages=5)
+    pages = scans.search_pages(live.search_responses(START), transport.search_providers(live.max_pages))
+    assert sorted(by_key(scans.search_records(pages), "source_posting_id")) == list("12345")
+
+
+@pytest.mark.parametrize("text", ['{"core_stack": ["SQL"],}', '{"salary_floor_usd": "a lot"}', "{} {}"])
+def test_a_broken_profile_file_raises(spark, tmp_path, text):
+    (tmp_path / "profile.json").write_text(text)
+    with pytest.raises(Exception, match="Not a JSON object|MALFORMED_RECORD"):
+        dimensions.read_profiles(spark, str(tmp_path))
+
+
+def test_profiles_without_ids_are_numbered_in_file_order(spark, tmp_path):
+    (tmp_path / "team.json").write_text(json.dumps([{"experience_years": years} for years in (3, 1, 2)]))
+    profiles = by_key(dimensions.read_profiles(spark, str(tmp_path)), "profile_id")
+    assert [profiles[key]["experience_years"] for key in sorted(profiles)] == [3, 1, 2]
