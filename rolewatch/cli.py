@@ -6,6 +6,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -24,7 +25,8 @@ from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from rolewatch.session import build_session
 from rolewatch.sources.dimensions import read_board_registry, read_profiles, read_skill_aliases
-from rolewatch.sources.topics import FolderTopic, KafkaTopic, Topic
+from rolewatch.sources.tables import FILES_PER_BATCH
+from rolewatch.sources.topics import MESSAGES_PER_BATCH, FolderTopic, KafkaTopic, Topic
 from rolewatch.sources.transport import (
     AdzunaSearch,
     HttpTransport,
@@ -54,15 +56,20 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _transport(spark: SparkSession, options: Options) -> Transport:
     if options.replay:
-        return RecordedTransport.from_folder(spark, options.replay)
-    accounts = {service: list(map(os.getenv, names)) for service, names in ACCOUNT_VARIABLES.items()}
-    return HttpTransport(spark, [service(*account) for service, account in accounts.items() if all(account)])
+        return RecordedTransport.from_folder(spark, options.replay, options.max_pages)
+    searches = []
+    for service, variables in ACCOUNT_VARIABLES.items():
+        account = list(map(os.getenv, variables))
+        chosen = {name: getattr(options, name) for name in ("keywords", "country") if hasattr(service, name)}
+        if all(account):
+            searches.append(service(*account, **{name: value for name, value in chosen.items() if value}))
+    return HttpTransport(spark, searches, max_pages=options.max_pages)
 
 
 def _topic(spark: SparkSession, options: Options) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, *options.kafka)
-    return FolderTopic(spark, f"{options.warehouse}/topic")
+        return KafkaTopic(spark, *options.kafka, messages_per_batch=options.messages_per_batch)
+    return FolderTopic(spark, f"{options.warehouse}/topic", files_per_batch=options.files_per_batch)
 
 
 def _hosted_model(warehouse: Warehouse, options: Options) -> HostedModel | None:
@@ -72,7 +79,8 @@ def _hosted_model(warehouse: Warehouse, options: Options) -> HostedModel | None:
         model = ChatModel(options.model_url, options.model, os.getenv(MODEL_KEY_VARIABLE))
     else:
         model = pkgutil.resolve_name(options.model)
-    return HostedModel(model, warehouse.model_calls, CallLimits(options.concurrency, options.calls_per_minute))
+    hosted = HostedModel(model, warehouse.model_calls, CallLimits(options.concurrency, options.calls_per_minute))
+    return replace(hosted, extraction_chars=None, scoring_chars=None) if options.whole_texts else hosted
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -128,15 +136,15 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
 def _follow(spark: SparkSession, options: Options) -> DataFrame:
     """Keep one table under live/ current from the raw log or the topic."""
     warehouse = _warehouse(spark, options)
-    raw, topic = warehouse.raw_log, _topic(spark, options)
-    source, keep = {
+    raw, topic = partial(warehouse.raw_log.stream, options.files_per_batch), _topic(spark, options).stream
+    stream, keep = {
         "snapshots": (raw, live.keep_snapshots),
         "current_roles": (raw, live.keep_current_roles),
         "ghost_flags": (raw, live.keep_ghost_flags),
         "market_trends": (topic, live.keep_market_trends),
         "extraction_queue": (topic, partial(live.keep_extraction_queue, extracted=warehouse.enrichment_log.read())),
     }[options.table]
-    return keep(source.stream(), f"{warehouse.root}/live/{options.table}", options.every)
+    return keep(stream(), f"{warehouse.root}/live/{options.table}", options.every)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
@@ -171,10 +179,15 @@ def _clock_options(command: argparse.ArgumentParser) -> None:
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--boards", required=True, help="board registry (YAML)")
     command.add_argument("--replay", help="folder with recorded responses to use instead of the network")
+    command.add_argument("--keywords", nargs="+", help="search terms (default: each service's usual ones)")
+    command.add_argument("--country", help="two-letter country to search in, where a service has several")
+    command.add_argument("--max-pages", type=int, help="pages to read per keyword (default: 2 or 3, by service)")
 
 
 def _topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="use instead of a folder")
+    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="batch size for folders")
+    command.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, help="batch size for Kafka")
 
 
 def _alias_options(command: argparse.ArgumentParser) -> None:
@@ -185,6 +198,7 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model", help="use instead of the rules: a name at --model-url, or MODULE:CALLABLE")
     command.add_argument("--model-url", help="chat-completions endpoint of the model")
     command.add_argument("--limit", type=int, help="most roles to try per stage")
+    command.add_argument("--whole-texts", action="store_true", help="give the model whole descriptions")
     command.add_argument("--concurrency", type=int, default=DEFAULT_LIMITS.concurrency)
     command.add_argument("--calls-per-minute", type=float, default=DEFAULT_LIMITS.calls_per_minute)
 

@@ -24,18 +24,32 @@ Model = Callable[[str], str]
 _REQUEST = ["posting_key", "prompt_digest"]
 
 
+class ServiceBusy(ConnectionError):
+    """For a model to raise when it is rate-limited or overloaded, with the ``seconds`` to wait if it was told."""
+
+    def __init__(self, message: str, seconds: float | None = None):
+        super().__init__(message)
+        self.seconds = seconds
+
+
+class RequestRefused(ConnectionError):
+    """For a model to raise when asking again cannot help, as with a wrong key."""
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """What the model service allows, and how much paid work a crash may cost.
 
     ``calls_per_minute`` holds for the whole cluster and counts retries; None turns pacing off. Replies are
-    stored after about every ``rows_per_commit`` requests, or only at the end if that is None.
+    stored after about every ``rows_per_commit`` requests, or only at the end if that is None. A task that finds
+    the service busy waits as long as it is told, or else ``backoff_seconds``, doubled with each attempt.
     """
 
     concurrency: int = 4
     calls_per_minute: float | None = 45
     retries: int = 2
     rows_per_commit: int | None = 1000
+    backoff_seconds: float = 5
 
     @property
     def seconds_between_calls(self) -> float:
@@ -59,28 +73,31 @@ def _paced(model: Model, seconds: float) -> Model:
     return call if seconds else model
 
 
-def _ask(model: Model, prompt: str, retries: int) -> dict:
-    for attempt in range(1, retries + 2):
+def _ask(model: Model, prompt: str, limits: CallLimits) -> dict:
+    for attempt in range(1, limits.retries + 2):
         try:
             reply = model(prompt)
         except Exception as error:  # whatever the service raises must cost only this row
             failure = f"{type(error).__name__}: {error}"
+            if isinstance(error, RequestRefused):
+                break
+            if isinstance(error, ServiceBusy):
+                time.sleep(limits.backoff_seconds * 2 ** (attempt - 1) if error.seconds is None else error.seconds)
             continue
         if isinstance(reply, str):
             return {"attempts": attempt, "reply": reply}
         failure = "the reply is not text"
-    return {"attempts": retries + 1, "error": failure}
+    return {"attempts": attempt, "error": failure}
 
 
 def call_model(requests: DataFrame, model: Model, limits: CallLimits) -> DataFrame:
     """Send each request's ``prompt`` to ``model``. Every action on the result sends them all again."""
     arrow_schema = to_arrow_schema(MODEL_CALLS)
-    seconds, retries = limits.seconds_between_calls, limits.retries
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paced = _paced(model, seconds)
+        paced = _paced(model, limits.seconds_between_calls)
         for batch in batches:
-            calls = [request | _ask(paced, request["prompt"], retries) for request in batch.to_pylist()]
+            calls = [request | _ask(paced, request["prompt"], limits) for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(calls, arrow_schema)
 
     return requests.repartition(limits.concurrency, "posting_key").mapInArrow(send, MODEL_CALLS)

@@ -1,11 +1,13 @@
 """A model behind a chat-completions endpoint, the HTTP interface that most hosts and gateways offer."""
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from http import HTTPStatus
 from urllib.request import Request
 
-from rolewatch.sources.transport import Reply, send_request
+from rolewatch.inference.calls import RequestRefused, ServiceBusy
+from rolewatch.sources.transport import BUSY_STATUSES, Reply, send_request
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,11 @@ class ChatModel:
     api_key: str | None = field(default=None, repr=False)
     max_reply_tokens: int = 1024
     send: Callable[[Request], Reply] = send_request
+    reply_schema: Mapping | None = None
+
+    def bound_to(self, reply_schema: Mapping) -> "ChatModel":
+        """This model with the service holding its replies to a JSON schema."""
+        return replace(self, reply_schema=reply_schema)
 
     def __call__(self, prompt: str) -> str:
         question = {
@@ -24,10 +31,17 @@ class ChatModel:
             "max_tokens": self.max_reply_tokens,
             "messages": [{"role": "user", "content": prompt}],
         }
+        if self.reply_schema:
+            form = {"name": "reply", "strict": True, "schema": self.reply_schema}
+            question["response_format"] = {"type": "json_schema", "json_schema": form}
         request = Request(self.url, json.dumps(question).encode(), {"Content-Type": "application/json"})
         if self.api_key:
             request.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        status, body = self.send(request)
+        status, body, retry_after = Reply(*self.send(request))
+        if status in BUSY_STATUSES:
+            raise ServiceBusy(f"status {status}", retry_after)
+        if status in range(400, 500) and status != HTTPStatus.REQUEST_TIMEOUT:
+            raise RequestRefused(f"status {status}")
         if body is None:
             raise ConnectionError(f"status {status}" if status else "no answer")
         return json.loads(body)["choices"][0]["message"]["content"]

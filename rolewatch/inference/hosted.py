@@ -1,68 +1,52 @@
 """Extraction and scoring by a hosted language model, whose replies are checked before they count."""
 
-from collections.abc import Mapping
+import json
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rolewatch import schemas
-from rolewatch.functions.json_text import parse_json
 from rolewatch.inference.calls import DEFAULT_LIMITS, CallLimits, Model, run_inference
-from rolewatch.inference.requests import extraction_requests, scoring_requests
-from rolewatch.operators.quality import EXTRACTION_RULES, SCORE_RULES, Rules, meets_all
+from rolewatch.inference.replies import EXTRACTION_REPLY, FIT_REPLY, ReplyForm
+from rolewatch.inference.requests import EXTRACTION_CHARS, SCORING_CHARS, extraction_requests, scoring_requests
+from rolewatch.session import stored
 from rolewatch.sources.logs import AppendLog
 
-# What the model is asked to put in each field of its reply.
-EXTRACTION_REPLY = {
-    "skills": "array with the usual short name of every tool or technology named; no soft skills",
-    "seniority": " | ".join(schemas.SENIORITIES),
-    "remote_type": " | ".join(schemas.REMOTE_TYPES),
-    "role_category": " | ".join(schemas.ROLE_CATEGORIES),
-    "min_years_experience": "the fewest years asked for as a whole number, or null",
-}
-FIT_REPLY = {
-    "fit_score": "whole number from 0 to 100",
-    "verdict": " | ".join(schemas.VERDICTS),
-    "reason": "one sentence that explains the score",
-}
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class HostedModel:
     """A language model with the log of its calls. Its two methods serve as extractor and as scorer.
 
-    Roles whose call failed or whose reply breaks the label rules are left out, so they stay pending.
+    Roles whose call failed or whose reply is not in the form asked for are left out, so they stay pending. A
+    ``model`` with a method ``bound_to(json_schema)`` is bound to that form. Calls are paid for by length, so the
+    model reads ``extraction_chars`` or ``scoring_chars`` of a description, or all of it if that is None. Results
+    for longer descriptions are marked ``truncated``, and their number is logged.
     """
 
     model: Model
     call_log: AppendLog
     limits: CallLimits = DEFAULT_LIMITS
+    extraction_chars: int | None = EXTRACTION_CHARS
+    scoring_chars: int | None = SCORING_CHARS
 
     def extract(self, roles: DataFrame) -> DataFrame:
         """Skills, seniority, remote type, category and years of each role."""
-        return self._ask(extraction_requests(roles), EXTRACTION_REPLY, schemas.EXTRACTION, EXTRACTION_RULES)
+        return self._ask(extraction_requests(roles, self.extraction_chars), EXTRACTION_REPLY)
 
     def score(self, roles: DataFrame, profiles: DataFrame) -> DataFrame:
         """Score, verdict and reason of each enriched role against the main profile."""
-        return self._ask(scoring_requests(roles, profiles), FIT_REPLY, schemas.FIT, SCORE_RULES)
-
-    def _ask(
-        self, requests: DataFrame, wanted: Mapping[str, str], schema: StructType, rules: Rules
-    ) -> DataFrame:
-        def parsed(reply: Column) -> Column:
-            # Models like to wrap their JSON in a code fence or a sentence.
-            return parse_json(F.regexp_extract(reply, r"(?s)\{.*\}", 0), schema)
-
-        form = "".join(f"\n{name}: {meaning}" for name, meaning in wanted.items())
-        prompt = F.concat("prompt", F.lit(f"\n\nReply with one JSON object that has these fields:{form}"))
-        outcomes = run_inference(
-            requests.withColumn("prompt", prompt),
-            self.model,
-            self.call_log,
-            self.limits,
-            is_usable=lambda reply: meets_all(rules, parsed(reply)),
-        )
-        answers = outcomes.where("succeeded").withColumn("answer", parsed(F.col("reply")))
-        return answers.select("posting_key", "answer.*")
+        return self._ask(scoring_requests(roles, profiles, self.scoring_chars), FIT_REPLY)
+
+    def _ask(self, requests: DataFrame, form: ReplyForm) -> DataFrame:
+        schema = form.json_schema()
+        prompt = F.concat("prompt", F.lit(f"\n\nReply with one JSON object of this schema:\n{json.dumps(schema)}"))
+        requests = stored(requests.select("posting_key", prompt.alias("prompt"), "truncated"))
+        if shortened := requests.where("truncated").count():
+            logger.warning("%d descriptions are longer than the model is given", shortened)
+        model = self.model.bound_to(schema) if hasattr(self.model, "bound_to") else self.model
+        outcomes = run_inference(requests, model, self.call_log, self.limits, is_usable=form.accepts)
+        answers = outcomes.where("succeeded").withColumn("answer", form.parsed(F.col("reply")))
+        return answers.join(requests, "posting_key").select("posting_key", "answer.*", "truncated")

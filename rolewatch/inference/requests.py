@@ -36,13 +36,19 @@ def pending_extraction(roles: DataFrame, enrichment_log: DataFrame) -> DataFrame
     )
 
 
-def extraction_requests(roles: DataFrame, max_chars: int = EXTRACTION_CHARS) -> DataFrame:
-    """Each role's extraction ``prompt``, and whether its description had to be ``truncated``."""
+def _excerpt(max_chars: int | None) -> Column:
+    return F.col("description") if max_chars is None else F.substring("description", 1, max_chars)
+
+
+def _truncated(max_chars: int | None) -> Column:
+    return (F.length("description") > F.lit(max_chars)).eqNullSafe(True).alias("truncated")
+
+
+def extraction_requests(roles: DataFrame, max_chars: int | None = EXTRACTION_CHARS) -> DataFrame:
+    """Each role's extraction ``prompt``, and whether its description was ``truncated``. None cuts nothing."""
     heading = (first_text(name) for name in ("title", "company", "location"))
-    prompt = F.format_string(EXTRACTION_PROMPT, *heading, F.substring("description", 1, max_chars))
-    return roles.select(
-        "posting_key", prompt.alias("prompt"), (F.length("description") > max_chars).alias("truncated")
-    )
+    prompt = F.format_string(EXTRACTION_PROMPT, *heading, _excerpt(max_chars))
+    return roles.select("posting_key", prompt.alias("prompt"), _truncated(max_chars))
 
 
 def target_roles(enriched: DataFrame) -> DataFrame:
@@ -66,8 +72,8 @@ def _section(heading: str, facts: dict[str, Column | str]) -> Column:
     return F.concat_ws("\n", F.lit(f"## {heading}"), *lines)
 
 
-def scoring_requests(roles: DataFrame, profiles: DataFrame, max_chars: int = SCORING_CHARS) -> DataFrame:
-    """Each enriched role with the ``prompt`` that asks how well it fits the main profile."""
+def scoring_requests(roles: DataFrame, profiles: DataFrame, max_chars: int | None = SCORING_CHARS) -> DataFrame:
+    """Each enriched role with the ``prompt`` that asks how well it fits the main profile, and ``truncated``."""
     seeker = {
         "Wanted titles": F.array_join("profile.target_titles", "; "),
         "Known tools": F.array_join("profile.core_stack", "; "),
@@ -92,7 +98,7 @@ def scoring_requests(roles: DataFrame, profiles: DataFrame, max_chars: int = SCO
     prompt = F.concat_ws("\n\n", F.lit(_SCORING_TASK), _section("Job seeker", seeker), _section("Job", job))
     return (
         with_main_profile(roles, profiles)
-        .withColumn("excerpt", F.substring(first_text("description"), 1, max_chars))
+        .withColumn("excerpt", first_text(_excerpt(max_chars)))
         .select(
             "posting_key",
             "title",
@@ -106,5 +112,6 @@ def scoring_requests(roles: DataFrame, profiles: DataFrame, max_chars: int = SCO
             "excerpt",
             "profile.profile_id",
             prompt.alias("prompt"),
+            _truncated(max_chars),
         )
     )

@@ -33,18 +33,26 @@ class StageResult:
     failed: int
 
 
+def _least_tried(pending: DataFrame, failures: AppendLog, limit: int) -> DataFrame:
+    tries = failures.read().groupBy("posting_key").agg(F.count("*").alias("tries"))
+    return pending.join(tries, "posting_key", "left").orderBy("tries", "posting_key").limit(limit).drop("tries")
+
+
 def _run_stage(
     pending: DataFrame,
     limit: int | None,
     process: Callable[[DataFrame], DataFrame],
     rules: Rules,
     log: AppendLog,
+    failures: AppendLog,
 ) -> StageResult:
-    pending = materialize(pending if limit is None else pending.orderBy("posting_key").limit(limit))
+    pending = materialize(pending if limit is None else _least_tried(pending, failures, limit))
     wanted = pending.count()
     load_ids = [log.append(process(pending).where(meets_all(rules, F.struct(*rules))))] if wanted else []
     added = log.read_loads(load_ids).drop("load_id")
     stored = added.count()
+    if stored < wanted:
+        failures.append(pending.join(added, "posting_key", "left_anti"))
     logger.info("%s: %d roles stored, %d failed and stay pending", log.path, stored, wanted - stored)
     return StageResult(added, stored, wanted - stored)
 
@@ -58,7 +66,7 @@ def run_extraction(
 ) -> StageResult:
     """Extract the roles that have no extraction yet, by default with the rules and the stored aliases.
 
-    ``limit`` is a budget: only so many roles are tried in this run, in key order.
+    ``limit`` is a budget: only so many roles are tried in this run, those that have failed least often first.
     """
     market = warehouse.market(as_of)
     extractor = extractor or RuleExtractor(market.skill_aliases)
@@ -68,6 +76,7 @@ def run_extraction(
         lambda roles: extractor(roles).withColumn("extracted_at", utc_literal(market.as_of)),
         EXTRACTION_RULES,
         warehouse.enrichment_log,
+        warehouse.extraction_failures,
     )
 
 
@@ -81,7 +90,7 @@ def run_scoring(
 ) -> StageResult:
     """Score the target roles that have no score yet against the main profile, by default with the rules.
 
-    ``limit`` is a budget: only so many roles are tried in this run, in key order.
+    ``limit`` is a budget: only so many roles are tried in this run, those that have failed least often first.
     """
     market = warehouse.market(as_of)
     scorer = scorer or RuleScorer(market.posting_skills)
@@ -91,4 +100,5 @@ def run_scoring(
         lambda roles: scorer(roles, profiles).withColumn("scored_at", utc_literal(market.as_of)),
         SCORE_RULES,
         warehouse.fit_log,
+        warehouse.scoring_failures,
     )

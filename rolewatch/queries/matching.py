@@ -38,7 +38,7 @@ def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of every target role that has no score against the main profile yet."""
     market = Market.from_folder(spark, data_dir)
     pending = requests.pending_scoring(market.enrich_postings, market.job_fit)
-    return requests.scoring_requests(pending, read_table(spark, data_dir, "candidate_profiles"))
+    return requests.scoring_requests(pending, read_table(spark, data_dir, "candidate_profiles")).drop("truncated")
 
 
 def score_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from rolewatch import schemas
-from rolewatch.inference import dry_run, requests
+from rolewatch.inference import dry_run, replies, requests
 from rolewatch.inference.calls import CallLimits, run_inference
 from rolewatch.inference.chat_api import ChatModel
 from rolewatch.inference.extraction_rules import RuleExtractor
@@ -17,7 +17,7 @@ from rolewatch.inference.scoring_rules import RuleScorer
 from rolewatch.plans.model_stages import run_extraction, run_scoring
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries import matching
-from tests.support import by_key, expected, frame, numbered, posting, records, tuples, write_tables
+from tests.support import assert_same_rows, by_key, expected, frame, numbered, posting, records, tuples, write_tables
 
 ROLE = """
     posting_key STRING, title STRING, company STRING, location STRING, description STRING, seniority STRING,
@@ -182,20 +182,91 @@ def test_invalid_replies_stay_pending_and_the_limit_is_a_budget(spark, tmp_path)
     assert (tuples(scoring.rows, "posting_key", "fit_score"), scoring.failed) == ([("acme|first|", 80)], 1)
 
 
-def test_a_chat_endpoint_is_asked_with_its_key_and_its_errors_fail_only_their_row(spark, tmp_path):
+def test_a_role_that_always_fails_does_not_use_up_the_budget(spark, tmp_path):
+    def all_but_the_first(roles):
+        return RuleExtractor(frame(spark, [], schemas.SKILL_ALIASES))(roles.where("title != 'a'"))
+
+    postings = [posting(f"acme|{title}|", title, description="Some text.") for title in "abc"]
+    warehouse = Warehouse(spark, tmp_path / "warehouse", write_tables(tmp_path, job_postings=numbered(postings)))
+    assert [run_extraction(warehouse, all_but_the_first, limit=1).stored for _ in range(3)] == [0, 1, 1]
+
+
+def canned(answers: dict[str, dict]):
+    """A model that gives the answer listed for the role's title, amid chatter."""
+
+    def model(prompt: str) -> str:
+        title = prompt.partition("Title: ")[2].partition("\n")[0]
+        return f"Sure {{as asked}}: {json.dumps(answers[title])} Hope {{that}} helps."
+
+    return model
+
+
+def test_only_well_formed_extractions_count(spark, tmp_path, monkeypatch):
+    labels = {"seniority": "mid", "remote_type": "hybrid", "role_category": "BI"}
+    full = labels | {"skills": ["SQL", "C#"], "min_years_experience": 5}
+    good = {"full": full, "bare": labels | {"skills": [], "min_years_experience": None}}
+    flaws = [{"skills": wrong} for wrong in ("SQL, Python", None, [1], ["SQL", None], [{"name": "SQL"}])]
+    flaws += [{"min_years_experience": wrong} for wrong in ("5", 2.5, -1, [5])]
+    answers = good | {f"flawed{number}": full | flaw for number, flaw in enumerate(flaws)}
+    postings = numbered(posting(f"acme|{title}|", title, description="Text.") for title in answers)
+    monkeypatch.setattr(matching, "DEFAULT_LIMITS", dry_run.UNPACED)
+    found = matching.hosted_model_extraction(spark, write_tables(tmp_path, job_postings=postings), canned(answers))
+    assert_same_rows(found, [{"posting_key": f"acme|{key}|", **row, "truncated": False} for key, row in good.items()])
+
+
+def test_only_scores_with_a_reason_count(spark, tmp_path, monkeypatch):
+    good = {"fit_score": 0, "verdict": "weak", "reason": "No {shared} tools."}
+    flaws = [{"reason": " "}, {"reason": None}, {"reason": 5}, {"fit_score": "80"}, {"fit_score": 80.5}]
+    answers = {"good": good} | {f"flawed{number}": good | flaw for number, flaw in enumerate(flaws)}
+    tables = write_tables(
+        tmp_path,
+        job_postings=numbered(posting(f"acme|{title}|", title, description="x" * 3001) for title in answers),
+        job_enrichment=[{"posting_key": f"acme|{title}|", "role_category": "BI"} for title in answers],
+        candidate_profiles=[PROFILE],
+    )
+    monkeypatch.setattr(matching, "DEFAULT_LIMITS", dry_run.UNPACED)
+    found = matching.hosted_model_scoring(spark, tables, canned(answers))
+    assert records(found) == [{"posting_key": "acme|good|", **good, "truncated": True}]
+
+
+@pytest.mark.parametrize(("max_chars", "outcome"), [(8000, ([], True)), (None, (["SQL"], False))])
+def test_a_model_can_read_whole_texts_and_cuts_are_reported(spark, tmp_path, caplog, max_chars, outcome):
+    call_log = Warehouse(spark, tmp_path).model_calls
+    hosted = HostedModel(dry_run.keyword_extraction, call_log, dry_run.UNPACED, extraction_chars=max_chars)
+    roles = frame(spark, [{"posting_key": "k", "description": "x" * 8000 + " SQL"}], ROLE)
+    assert tuples(hosted.extract(roles), "skills", "truncated") == [outcome]
+    assert ("1 descriptions are longer" in caplog.text) == outcome[1]
+
+
+def test_a_chat_endpoint_gets_key_and_schema_and_is_left_alone_when_busy(spark, tmp_path):
     # The endpoint, the key and the chat turns are made up for the test.
     def endpoint(request):
         question = json.loads(request.data)
-        text = f"{question['model']} {request.get_header('Authorization')} {question['messages'][0]['content']}"
-        return (429, None) if "busy" in text else (200, json.dumps({"choices": [{"message": {"content": text}}]}))
+        prompt = question["messages"][0]["content"]
+        with (tmp_path / prompt).open("a") as times:
+            times.write(f"{time.time()} ")
+        wanted = question["response_format"]["json_schema"]["schema"]["required"]
+        text = f"{question['model']} {request.get_header('Authorization')} {prompt} {wanted[0]}"
+        errors = {"busy": (429, None), "told": (429, None, 0.5), "forbidden": (401, None)}
+        return errors.get(prompt, (200, json.dumps({"choices": [{"message": {"content": text}}]})))
+
+    def waits(prompt: str) -> list[float]:
+        return [later - earlier for earlier, later in pairwise(map(float, (tmp_path / prompt).read_text().split()))]
 
     model = ChatModel("https://models.example/v1/chat/completions", "small", "made-up-key", send=endpoint)
-    call_log = Warehouse(spark, tmp_path).model_calls
-    outcomes = run_inference(prompts(spark, "hello", "busy"), model, call_log, dry_run.UNPACED)
-    assert tuples(outcomes.orderBy("posting_key"), "reply", "error") == [
-        ("small Bearer made-up-key hello", None),
-        (None, "ConnectionError: status 429"),
+    outcomes = run_inference(
+        prompts(spark, "hello", "busy", "told", "forbidden"),
+        model.bound_to(replies.FIT_REPLY.json_schema()),
+        Warehouse(spark, tmp_path).model_calls,
+        CallLimits(calls_per_minute=None, backoff_seconds=0.1),
+    )
+    assert tuples(outcomes.orderBy("posting_key"), "attempts", "reply", "error") == [
+        (1, "small Bearer made-up-key hello fit_score", None),
+        (3, None, "ServiceBusy: status 429"),
+        (3, None, "ServiceBusy: status 429"),
+        (1, None, "RequestRefused: status 401"),
     ]
+    assert waits("busy")[0] >= 0.1 and waits("busy")[1] >= 0.2 and min(waits("told")) >= 0.5
 
 
 @pytest.mark.parametrize(
