@@ -1,4 +1,7 @@
-"""Five predictions about roles. Each returns the held-out roles, to judge it by, and the unlabelled ones."""
+"""Five predictions about roles. Each returns the held-out roles, to judge it by, and the unlabelled ones.
+
+``num_features`` is the number of slots that words and names are hashed into. Raise it if they far outnumber it.
+"""
 
 import math
 
@@ -9,7 +12,7 @@ from rolewatch.functions.identity import normalize_company, normalize_location,
 from rolewatch.functions.numbers import PLAUSIBLE_SALARY, salary_midpoint
 from rolewatch.functions.times import day_of
 from rolewatch.learning.features import category_tokens, level_tokens, tagged, weighted, word_tokens
-from rolewatch.learning.training import predict_class, predict_number, predict_probability
+from rolewatch.learning.training import NUM_FEATURES, predict_class, predict_number, predict_probability
 from rolewatch.operators.enrichment import latest_scores
 from rolewatch.schemas import FIT_SCORE_RANGE, ROLE_CATEGORIES
 
@@ -49,18 +52,18 @@ def _profile_tokens() -> Column:
     )
 
 
-def predict_ghosts(first_sightings: DataFrame, flagged: DataFrame) -> DataFrame:
+def predict_ghosts(first_sightings: DataFrame, flagged: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """From a role's first snapshot alone, the probability that it ends up a suspected ghost job."""
     examples = first_sightings.select("posting_key", _first_sighting_tokens().alias("tokens")).join(
         flagged.select("posting_key", "ghost_suspected"), "posting_key"
     )
     labelled = examples.withColumn("target", F.col("ghost_suspected").cast("double"))
-    return predict_probability(labelled, penalty=60).select(
+    return predict_probability(labelled, penalty=60, num_features=num_features).select(
         "posting_key", "ghost_suspected", F.col("estimate").alias("ghost_score")
     )
 
 
-def predict_days_open(first_sightings: DataFrame, lifecycle: DataFrame) -> DataFrame:
+def predict_days_open(first_sightings: DataFrame, lifecycle: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """From a role's first snapshot alone, how many days it stays open. Only closed roles are learned from.
 
     The model works on logarithms, so it aims at the typical span and a few endless roles do not pull it up.
@@ -70,12 +73,13 @@ def predict_days_open(first_sightings: DataFrame, lifecycle: DataFrame) -> DataF
     examples = first_sightings.select("posting_key", _first_sighting_tokens().alias("tokens")).join(
         lifecycle.select("posting_key", actual_days), "posting_key"
     )
-    predicted = predict_number(examples.withColumn("target", F.log1p("actual_days")), penalty=300, fallback=0)
+    labelled = examples.withColumn("target", F.log1p("actual_days"))
+    predicted = predict_number(labelled, penalty=300, fallback=0, num_features=num_features)
     whole_days = F.greatest(F.round(F.expm1("estimate")), F.lit(0.0))
     return predicted.select("posting_key", "actual_days", whole_days.alias("predicted_days"))
 
 
-def predict_categories(enriched: DataFrame) -> DataFrame:
+def predict_categories(enriched: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """A role's category from its title and description, learned from earlier extractions."""
     categories = F.lit(list(ROLE_CATEGORIES))
     label = F.when(F.col("role_category").isin(*ROLE_CATEGORIES), F.col("role_category"))
@@ -86,12 +90,12 @@ def predict_categories(enriched: DataFrame) -> DataFrame:
         (F.array_position(categories, label) - 1).alias("target"),
         weighted((word_tokens("title"), 4), (whole_title, 2), (word_tokens("description"), 1)).alias("tokens"),
     )
-    predicted = predict_class(examples, penalty=10, fallback=ROLE_CATEGORIES.index("Other"))
+    predicted = predict_class(examples, penalty=10, fallback=ROLE_CATEGORIES.index("Other"), num_features=num_features)
     category = F.get(categories, F.col("estimate").cast("int"))
     return predicted.select("posting_key", "label", category.alias("predicted"))
 
 
-def predict_fit_scores(enriched: DataFrame, fit_log: DataFrame) -> DataFrame:
+def predict_fit_scores(enriched: DataFrame, fit_log: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """The score that the paid model would give a role, to decide which roles are worth scoring first."""
     scores = latest_scores(fit_log).where(F.col("fit_score").between(*FIT_SCORE_RANGE))
     pay = F.concat(
@@ -103,17 +107,17 @@ def predict_fit_scores(enriched: DataFrame, fit_log: DataFrame) -> DataFrame:
         "posting_key", "fit_score", (F.col("fit_score") / 100).alias("target"), tokens.alias("tokens")
     )
     score = _within(F.col("estimate") * 100, FIT_SCORE_RANGE)
-    return predict_number(examples, penalty=15, fallback=0.5).select(
+    return predict_number(examples, penalty=15, fallback=0.5, num_features=num_features).select(
         "posting_key", "fit_score", score.alias("predicted_score")
     )
 
 
-def predict_salaries(enriched: DataFrame) -> DataFrame:
+def predict_salaries(enriched: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """A role's yearly pay from its title, employer, place and extracted values, never from its own text."""
     examples = enriched.select(
         "posting_key", salary_midpoint().alias("salary_mid"), _profile_tokens().alias("tokens")
     ).withColumn("target", F.log("salary_mid"))
     middle_of_range = sum(map(math.log, PLAUSIBLE_SALARY)) / 2
-    return predict_number(examples, penalty=15, fallback=middle_of_range).select(
+    return predict_number(examples, penalty=15, fallback=middle_of_range, num_features=num_features).select(
         "posting_key", "salary_mid", _within(F.exp("estimate"), PLAUSIBLE_SALARY).alias("predicted_salary")
     )

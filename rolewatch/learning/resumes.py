@@ -1,135 +1,114 @@
-"""Ranking roles against free-text resumes by latent semantic analysis (Deerwester et al., 1990).
+"""Ranking roles against free-text resumes, by TF-IDF vectors and relevance feedback (Rocchio, 1971).
 
-Topics are learned from the roles themselves. Words that occur in the same kind of role share topics, so a
-resume can match a role that says the same thing in other words. Resumes are only ever held in memory.
+Every word counts, and rare ones count most. A first search finds the roles that share a resume's words. Their
+wording then joins the resume's for a second search, which so also finds roles that say the same thing in other
+words. Resumes stay on the executors and are written to no table.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.learning.features import weighted, words
-from rolewatch.operators.keyed import top_per_key
+from rolewatch.operators.keyed import join_skewed, top_per_key
 from rolewatch.session import materialize
 
-# These two fix the size of everything that is collected or sent to the tasks: at most 16 MB.
-VOCABULARY_SIZE = 2048
-TOPICS = 128
-RESUMES_PER_PASS = 2000
+FEEDBACK_ROLES = 5
+ROLES_PER_BLOCK = 4096
+RESUMES_PER_BLOCK = 1024
 
-_ROWS_PER_BLOCK = 2048
 _SHOWN = ("posting_key", "company", "title", "url")
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(at, _ROWS_PER_BLOCK) for at in range(0, len(batch), _ROWS_PER_BLOCK))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most common words of the roles, each with its inverse document frequency."""
-
-    terms: list[str]
-    rarity: np.ndarray
-
-    @classmethod
-    def fit(cls, texts: DataFrame) -> "Vocabulary":
-        """Learn from a column ``words``."""
-        counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        common = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
-        rarity = np.log((texts.count() + 1) / common["count"].to_numpy())
-        return cls(common["word"].to_pylist(), rarity.astype(np.float32))
-
-    def weigh(self, texts: pa.ListArray) -> np.ndarray:
-        """One unit-length row of TF-IDF weights per list of words."""
-        columns = pc.index_in(texts.flatten(), pa.array(self.terms, pa.string())).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-        counts = np.zeros((len(texts), len(self.terms)), np.float32)
-        np.add.at(counts, (rows[columns >= 0], columns[columns >= 0]), 1)
-        return _unit_rows(np.sqrt(counts) * self.rarity)
-
-
-@dataclass(frozen=True)
-class TopicSpace:
-    """A vocabulary and the main directions in which its words vary together."""
-
-    vocabulary: Vocabulary
-    directions: np.ndarray
-
-    @classmethod
-    def fit(cls, texts: DataFrame, topics: int = TOPICS) -> "TopicSpace":
-        """Learn from a column ``words``. Tasks sum up the word-by-word matrix; only that is collected."""
-        vocabulary = Vocabulary.fit(texts)
-        size = len(vocabulary.terms)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            together = np.zeros((size, size), np.float32)
-            for block in _blocks(batches):
-                weights = vocabulary.weigh(block["words"])
-                together += weights.T @ weights
-            rows = [pa.array(range(size), pa.int32()), pa.array(list(together), pa.list_(pa.float32()))]
-            yield pa.record_batch(rows, ["term", "sums"])
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            total = np.sum(rows["sums"].to_numpy(), axis=0)
-            return pa.table({"term": rows["term"][:1], "sums": pa.array([total])})
-
-        schema = "term INT, sums ARRAY<FLOAT>"
-        sums = texts.select("words").mapInArrow(partial_sums, schema).groupBy("term").applyInArrow(add_up, schema)
-        matrix = pc.list_flatten(sums.toArrow().sort_by("term")["sums"]).to_numpy().reshape(size, size)
-        strengths, directions = np.linalg.eigh(matrix)
-        return cls(vocabulary, directions[:, strengths > 1e-4][:, -topics:].astype(np.float64))
-
-    def embed(self, texts: pa.ListArray) -> np.ndarray:
-        """One unit-length row of topic weights per list of words."""
-        return _unit_rows(self.vocabulary.weigh(texts) @ self.directions)
-
-
-def _closest(roles: DataFrame, space: TopicSpace, resumes: Sequence[Row], count: int) -> DataFrame:
-    """For each resume, the ``count`` closest roles of every block of roles."""
-    resume_ids = np.array([resume.resume_id for resume in resumes], np.int64)
-    wanted = space.embed(pa.array([resume.words for resume in resumes], pa.list_(pa.string())))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unsorted in _blocks(batches):
-            block = unsorted.sort_by("posting_key")
-            similarity = (wanted @ space.embed(block["words"]).T).round(4)
-            best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
-            yield (
-                block.select(_SHOWN)
-                .take(best.ravel())
-                .append_column("resume_id", pa.array(resume_ids.repeat(best.shape[1])))
-                .append_column("similarity", pa.array(np.take_along_axis(similarity, best, 1).ravel()))
-            )
-
-    shown = ", ".join(f"{name} STRING" for name in _SHOWN)
-    return roles.mapInArrow(compare, f"{shown}, resume_id BIGINT, similarity DOUBLE")
-
-
-def match_resumes(enriched: DataFrame, resumes: DataFrame, count: int = 20, topics: int = TOPICS) -> DataFrame:
+def _word_counts(texts: DataFrame, key: str) -> DataFrame:
+    listed = texts.select(key, F.explode("words").alias("word"))
+    return listed.groupBy(key, F.xxhash64("word").alias("term")).agg(F.count("*").alias("uses"))
+
+
+def _unit_vectors(weights: DataFrame, key: str) -> DataFrame:
+    """Rows of ``term`` and ``weight`` as one sparse ``vector`` of length 1 per key."""
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries")
+    scaled = F.transform("entries", lambda entry: entry.withField("weight", entry.weight / F.col("length")))
+    gathered = weights.groupBy(key).agg(entries, F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return gathered.select(key, scaled.alias("vector"))
+
+
+def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every entry of a block's vectors."""
+    vectors = block["vector"].combine_chunks()
+    terms, weights = vectors.flatten().flatten()
+    return pc.list_parent_indices(vectors).to_numpy(), terms.to_numpy(), weights.to_numpy()
+
+
+def _closest(roles: DataFrame, resumes: DataFrame, blocks: tuple[int, int], count: int) -> DataFrame:
+    """The exact ``count`` nearest roles of each resume. A task holds one block of each and passes on only its best."""
+
+    def compare(role_block: pa.Table, resume_block: pa.Table) -> pa.Table:
+        role_block = role_block.sort_by("posting_key")
+        rows, terms, weights = _entries(role_block)
+        owners, wanted_terms, wanted_weights = _entries(resume_block)
+        known, slots = np.unique(np.append(terms, wanted_terms), return_inverse=True)
+        slots, wanted_slots = np.split(slots, [len(terms)])
+        seekers, found, similarities = [], [], []
+        for seeker, (start, end) in enumerate(pairwise(np.searchsorted(owners, range(len(resume_block) + 1)))):
+            wanted = np.bincount(wanted_slots[start:end], wanted_weights[start:end], len(known))
+            cosines = np.bincount(rows, weights * wanted[slots]).round(6)
+            best = np.argsort(-cosines, kind="stable")[:count]
+            seekers += [seeker] * len(best)
+            found += best.tolist()
+            similarities += cosines[best].tolist()
+        return pa.table(
+            {
+                "resume_id": resume_block["resume_id"].take(pa.array(seekers, pa.int64())),
+                "posting_key": role_block["posting_key"].take(pa.array(found, pa.int64())),
+                "similarity": pa.array(similarities, pa.float64()),
+            }
+        )
+
+    def in_cells(vectors: DataFrame, side: int):
+        own = F.array(F.pmod(F.hash(vectors.columns[0]), F.lit(blocks[side])))
+        for axis, name in enumerate(("role_block", "resume_block")):
+            every = F.sequence(F.lit(0), F.lit(blocks[axis] - 1))
+            vectors = vectors.withColumn(name, F.explode(own if axis == side else every))
+        return vectors.groupBy("role_block", "resume_block")
+
+    cells = in_cells(roles, 0).cogroup(in_cells(resumes, 1))
+    close = cells.applyInArrow(compare, "resume_id BIGINT, posting_key STRING, similarity DOUBLE")
+    return top_per_key(close.where("similarity > 0"), ["resume_id"], [F.desc("similarity"), "posting_key"], count)
+
+
+def match_resumes(enriched: DataFrame, resumes: DataFrame, count: int = 20, feedback: float = 0.5) -> DataFrame:
     """For each ``resume_id`` and ``resume`` text, the ``count`` enriched roles closest to it in meaning.
 
-    A resume that shares no topic with any role gets no rows.
+    ``feedback`` is the weight of the first search's roles beside the resume's own words, which weigh 1. A resume
+    that shares no word with any role gets no rows.
     """
     headline = F.concat_ws(" ", "title", "role_category", "seniority", "location", "remote_type", "skills")
     role_words = weighted((words(headline), 4), (words("description"), 1))
     roles = materialize(enriched.select(*_SHOWN, role_words.alias("words")))
-    space = TopicSpace.fit(roles, topics)
-    read = resumes.select("resume_id", words("resume").alias("words")).toLocalIterator()
-    passes = [_closest(roles, space, pack, count) for pack in batched(read, RESUMES_PER_PASS)]
-    close = reduce(DataFrame.union, passes or [_closest(roles, space, [], count)]).where("similarity > 0")
-    return top_per_key(close, ["resume_id"], [F.desc("similarity"), "posting_key"], count).select(
-        "resume_id", "place", *_SHOWN, "similarity"
+    n_roles, role_counts = roles.count(), materialize(_word_counts(roles, "posting_key"))
+    rarity = role_counts.groupBy("term").agg(F.log((n_roles + 1) / F.count("*")).alias("rarity"))
+    blocks = math.ceil((n_roles or 1) / ROLES_PER_BLOCK), math.ceil((resumes.count() or 1) / RESUMES_PER_BLOCK)
+
+    def vectors(counts: DataFrame, key: str) -> DataFrame:
+        weights = join_skewed(counts, rarity, ["term"]).withColumn("weight", F.sqrt("uses") * F.col("rarity"))
+        return _unit_vectors(weights, key)
+
+    role_vectors = materialize(vectors(role_counts, "posting_key"))
+    read = resumes.select(F.col("resume_id").cast("bigint"), words("resume").alias("words"))
+    as_written = vectors(_word_counts(read, "resume_id"), "resume_id")
+    examples = join_skewed(_closest(role_vectors, as_written, blocks, FEEDBACK_ROLES), role_vectors, ["posting_key"])
+    widened = (
+        examples.select("resume_id", "vector", F.lit(feedback / FEEDBACK_ROLES).alias("share"))
+        .union(as_written.withColumn("share", F.lit(1.0)))
+        .select("resume_id", "share", F.inline("vector"))
+        .groupBy("resume_id", "term")
+        .agg(F.sum(F.col("share") * F.col("weight")).alias("weight"))
     )
+    nearest = _closest(role_vectors, _unit_vectors(widened, "resume_id"), blocks, count)
+    return join_skewed(nearest, roles, ["posting_key"]).select("resume_id", "place", *_SHOWN, "similarity")

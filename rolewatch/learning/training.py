@@ -15,8 +15,8 @@ from rolewatch.session import materialize
 
 _SOLVER = {"labelCol": "target", "standardization": False, "maxIter": 20, "tol": 1e-4}
 
-# The hash space grows with the training set between these powers of two.
-_FEATURE_BITS = (13, 18)
+# The slots that tokens are hashed into. The model has one weight per slot and class.
+NUM_FEATURES = 1 << 18
 
 
 def is_held_out() -> Column:
@@ -25,7 +25,7 @@ def is_held_out() -> Column:
 
 
 def _fit_and_predict(
-    examples: DataFrame, estimator: Estimator, penalty: float, output: Column, fallback: float
+    examples: DataFrame, estimator: Estimator, penalty: float, output: Column, fallback: float, num_features: int
 ) -> DataFrame:
     """Train on the known examples that are not held out, and add an ``estimate`` to all the others.
 
@@ -37,25 +37,24 @@ def _fit_and_predict(
     size = training.count()
     if not size:
         return others.withColumn("estimate", F.lit(float(fallback)))
-    bits = min(max(size.bit_length() + 2, _FEATURE_BITS[0]), _FEATURE_BITS[1])
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << bits)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     model = estimator.setRegParam(penalty / size).fit(hasher.transform(training))
     return model.transform(hasher.transform(others)).select(*examples.columns, output.alias("estimate"))
 
 
-def predict_probability(examples: DataFrame, penalty: float) -> DataFrame:
+def predict_probability(examples: DataFrame, penalty: float, num_features: int) -> DataFrame:
     """Estimate the probability that a target of 0 or 1 is 1."""
     estimator = LogisticRegression(family="binomial", **_SOLVER)
-    return _fit_and_predict(examples, estimator, penalty, vector_to_array("probability")[1], fallback=0.5)
+    return _fit_and_predict(examples, estimator, penalty, vector_to_array("probability")[1], 0.5, num_features)
 
 
-def predict_class(examples: DataFrame, penalty: float, fallback: int) -> DataFrame:
+def predict_class(examples: DataFrame, penalty: float, fallback: int, num_features: int) -> DataFrame:
     """Estimate a target that numbers classes from 0."""
     estimator = LogisticRegression(family="multinomial", **_SOLVER)
-    return _fit_and_predict(examples, estimator, penalty, F.col("prediction"), fallback)
+    return _fit_and_predict(examples, estimator, penalty, F.col("prediction"), fallback, num_features)
 
 
-def predict_number(examples: DataFrame, penalty: float, fallback: float) -> DataFrame:
+def predict_number(examples: DataFrame, penalty: float, fallback: float, num_features: int) -> DataFrame:
     """Estimate a continuous target."""
     estimator = LinearRegression(solver="l-bfgs", **_SOLVER)
-    return _fit_and_predict(examples, estimator, penalty, F.col("prediction"), fallback)
+    return _fit_and_predict(examples, estimator, penalty, F.col("prediction"), fallback, num_features)

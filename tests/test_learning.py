@@ -96,6 +96,12 @@ def test_later_snapshots_of_held_out_roles_do_not_change_their_scores(spark, tmp
     assert scores(tmp_path / "after", known + reposts(held_out)) == pytest.approx(before)
 
 
+def roles_of(spark, descriptions: dict[str, str | None]):
+    texts = ("posting_key", "company", "title", "url", "role_category", "seniority", "location", "remote_type")
+    schema = ", ".join(f"{name} STRING" for name in (*texts, "description")) + ", skills ARRAY<STRING>"
+    return frame(spark, [{"posting_key": key, "description": text} for key, text in descriptions.items()], schema)
+
+
 @pytest.fixture
 def open_roles(spark):
     descriptions = {
@@ -107,9 +113,7 @@ def open_roles(spark):
         "food 3": "pastry baking",
         "blank": None,
     }
-    texts = ("posting_key", "company", "title", "url", "role_category", "seniority", "location", "remote_type")
-    schema = ", ".join(f"{name} STRING" for name in (*texts, "description")) + ", skills ARRAY<STRING>"
-    return frame(spark, [{"posting_key": key, "description": text} for key, text in descriptions.items()], schema)
+    return roles_of(spark, descriptions)
 
 
 def resumes_of(spark, *texts: str | None):
@@ -119,10 +123,21 @@ def resumes_of(spark, *texts: str | None):
 
 def test_a_resume_finds_roles_that_share_no_word_with_it(spark, open_roles):
     resumes = resumes_of(spark, "I build ETL pipelines.", "Ran a kitchen.", "Unrelated words", None)
-    found = tuples(match_resumes(open_roles, resumes, topics=2), "resume_id", "posting_key")
+    found = tuples(match_resumes(open_roles, resumes), "resume_id", "posting_key")
     assert sorted(found) == [(0, "data 1"), (0, "data 2"), (0, "data 3"), (1, "food 1"), (1, "food 2"), (1, "food 3")]
 
 
+def test_one_rare_skill_finds_its_role_among_many_words_in_any_blocks(spark, monkeypatch):
+    common = {f"role {n}": " ".join(f"team w{(100 * n + at) % 20_000}" for at in range(200)) for n in range(200)}
+    roles = roles_of(spark, common | {"legacy": "team cobol mainframe"})
+    resumes = resumes_of(spark, "A team player who knows COBOL", "w150 w250", "team")
+    found = sorted(tuples(match_resumes(roles, resumes), "resume_id", "place", "posting_key"))
+    assert {(0, 1, "legacy"), (1, 1, "role 1")} <= set(found)
+    monkeypatch.setattr("rolewatch.learning.resumes.ROLES_PER_BLOCK", 30)
+    monkeypatch.setattr("rolewatch.learning.resumes.RESUMES_PER_BLOCK", 1)
+    assert sorted(tuples(match_resumes(roles, resumes), "resume_id", "place", "posting_key")) == found
+
+
 def test_no_roles_or_no_resumes_give_no_matches(spark, open_roles):
     assert match_resumes(open_roles.limit(0), resumes_of(spark, "etl")).isEmpty()
     assert match_resumes(open_roles, resumes_of(spark)).isEmpty()
