@@ -1,145 +1,75 @@
-"""Exact nearest neighbours of roles by the Jaccard similarity of their skills.
+"""Nearest neighbours of roles by the Jaccard similarity of their skills.
 
-A few skills appear in a third of all roles, so any method that pairs up the roles of a shared skill or
-hash bucket is quadratic. Instead, roles with equal skills are collapsed into one *set*, and then:
-
-* Short sets, which are nearly all, list every subset that they could share with a neighbour. Among the
-  sets that contain a subset, the smallest are at least as similar to any other as the rest can be through
-  that subset. Keeping those few per subset therefore loses nothing, and the work is linear in the sets.
-* Long sets have too many subsets. They try only some, which gives each a similarity to beat. Prefix and
-  position filters (Xiao et al., "Top-k Set Similarity Joins", 2009) then rule out whole classes of partners
-  that cannot beat it, such as a crowd of near copies, and the remaining partners are verified.
+A few skills appear in a third of all roles, so any method that pairs up the roles of a shared skill or hash
+bucket is quadratic. Instead, roles with equal skills are collapsed into one *set*. Under each of several hash
+functions, sets are sorted by their smallest skill hashes, which puts similar ones near each other (Bawa et al.,
+"LSH Forest", 2005), and each is compared exactly with the next few. The work per set is thus fixed, whatever the
+number of roles and the length of their lists. A neighbour can be missed, but every similarity is the true one.
 """
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rolewatch.operators.keyed import join_skewed, top_per_key
-from rolewatch.session import local_rows, materialize
+from rolewatch.operators.keyed import broadcast_if_small, join_skewed, top_per_key
+from rolewatch.session import materialize
 
 MIN_SKILLS = 3
 MIN_SIMILARITY = 0.5
+HASH_FUNCTIONS = 64
 
-# A set of up to this many skills is short; it has at most 4,095 subsets.
-SHORT_SET_SIZE = 12
-
-
-def _similarity(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+# A bucket holds the sets with the same two smallest hashes. One with more sets than this is sorted in parts.
+SETS_PER_SORT = 1_000_000
 
 
-def _meet_smallest(subsets: DataFrame, count: int) -> DataFrame:
-    """Join each row of ``set_id``, ``size`` and ``subset`` to the ``count`` smallest sets with that subset."""
-    smallest = top_per_key(subsets, [F.xxhash64("subset"), "subset"], ["size", "set_id"], count)
-    others = smallest.select("subset", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
-    return join_skewed(subsets, others, ["subset"])
-
-
-def _short_set_candidates(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """Pairs of short sets that include, for each of them, ``count`` of its most similar short ones."""
-    large_enough = [
-        (size, list(positions))
-        for size in range(1, SHORT_SET_SIZE + 1)
-        for shared in range(1, size + 1)
-        if shared / size >= min_similarity
-        for positions in combinations(range(size), shared)
-    ]
-    patterns = local_rows(sets.sparkSession, large_enough, StructType.fromDDL("size INT, positions ARRAY<INT>"))
-    subsets = sets.join(F.broadcast(patterns), "size").select(
-        "set_id", "size", F.transform("positions", lambda at: F.get("skills", at)).alias("subset")
+def _compared(sets: DataFrame, hash_functions: int, reach: int) -> DataFrame:
+    """Each set with its similarity to the ``reach`` sets that follow it under each hash function."""
+    hashes = F.sort_array(F.transform("skills", lambda skill: F.xxhash64("function", skill)))
+    keyed = (
+        sets.withColumn("function", F.explode(F.sequence(F.lit(1), F.lit(hash_functions))))
+        .select("set_id", hashes.alias("hashes"))
+        .withColumn("bucket", F.xxhash64(F.slice("hashes", 1, 2)))
     )
-    # A set that is kept for one shared subset is also kept for the whole intersection, the largest of them.
+    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / SETS_PER_SORT).alias("parts"))
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("parts") > 1)))
+    following = Window.partitionBy("bucket", F.pmod(F.hash("set_id"), "parts")).orderBy("hashes").rowsBetween(1, reach)
+    other = F.struct(F.col("set_id").alias("other_id"), F.col("hashes").alias("other_hashes"))
+    shared = F.size(F.array_intersect("hashes", "other_hashes"))
     return (
-        _meet_smallest(subsets, count)
-        .withColumn("similarity", _similarity(F.size("subset")))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("set_id", "other_id")
-        .agg(F.max("similarity").alias("similarity"))
+        keyed.join(crowded, "bucket", "left")
+        .withColumn("others", F.collect_list(other).over(following))
+        .select("set_id", "hashes", F.inline("others"))
+        .withColumn("similarity", shared / (F.size("hashes") + F.size("other_hashes") - shared))
     )
 
 
-def _rarest_first(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set with its ``skills`` in order of rarity, and how many of them a neighbour ``may_lack``."""
-    members = sets.select("set_id", "size", F.explode("skills").alias("skill"))
-    return (
-        join_skewed(members, members.groupBy("skill").count(), ["skill"])
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "skill"))).skill.alias("skills"))
-        .withColumn("may_lack", F.col("size") - F.floor(F.col("size") * min_similarity).cast("int"))
-    )
-
-
-def _openings(ranked: DataFrame) -> DataFrame:
-    """Every pair that can be the rarest two skills shared with a neighbour, and the skills ``left`` after it."""
-    second = F.explode(F.sequence(F.lit(1), F.least(F.col("may_lack") + 1, F.col("size") - 1)))
-    return (
-        ranked.withColumn("second", second)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
-        .withColumn("subset", F.xxhash64(F.get("skills", "first"), F.get("skills", "second")))
-        .select("subset", "set_id", "size", (F.col("size") - F.col("second") - 1).alias("left"))
-    )
+def similar_roles(
+    role_skills: DataFrame,
+    count: int = 5,
+    min_similarity: float = MIN_SIMILARITY,
+    hash_functions: int = HASH_FUNCTIONS,
+) -> DataFrame:
+    """For each row of ``posting_key`` and sorted, distinct ``skills``, its ``count`` most similar others.
 
-
-def _cores(ranked: DataFrame) -> DataFrame:
-    """What remains of each set as more and more of its rarest skills are taken away."""
-    core = F.xxhash64(F.slice("skills", F.col("taken") + 1, "size"))
-    shortened = ranked.withColumn("taken", F.explode(F.sequence(F.lit(0), "may_lack")))
-    return shortened.select(core.alias("subset"), "set_id", "size")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    own = sets.select("set_id", "size", "skills")
-    similarity = _similarity(F.size(F.array_intersect("skills", "other_skills")))
-    return join_skewed(
-        pairs.select("set_id", "other_id").distinct().join(own, "set_id"),
-        own.toDF("other_id", "other_size", "other_skills"),
-        ["other_id"],
-    ).select("set_id", "other_id", similarity.alias("similarity"))
-
-
-def _long_set_candidates(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """Pairs that include all which involve a long set and are needed for the ``count`` best of either side."""
-    within_reach = sets.where(F.col("size") / (SHORT_SET_SIZE + 1) >= min_similarity)
-    ranked = materialize(_rarest_first(within_reach, min_similarity))
-    openings = _openings(ranked)
-    guesses = materialize(_verified(_meet_smallest(openings.drop("left").unionByName(_cores(ranked)), count), sets))
-    to_beat = top_per_key(guesses, ["set_id"], [F.desc("similarity")], count).where(F.col("place") == count)
-
-    partner_class = ["subset", "other_size", "other_left"]
-    partners = openings.toDF("subset", "other_id", "other_size", "other_left")
-    larger_size = F.greatest("size", "other_size")
-    at_best = _similarity(F.least(F.col("left") + 2, F.col("other_left") + 2, larger_size - 1))
-    seeking = openings.join(to_beat.select("set_id", "similarity"), "set_id", "left").fillna(0, ["similarity"])
-    promising = join_skewed(seeking, partners.select(partner_class).distinct(), ["subset"]).where(
-        (larger_size > SHORT_SET_SIZE) & (at_best >= min_similarity) & (at_best > F.col("similarity"))
-    )
-    return guesses.unionByName(_verified(promising.join(partners, partner_class), sets))
-
-
-def similar_roles(role_skills: DataFrame, count: int = 5, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """For each row of ``posting_key`` and sorted, distinct ``skills``, its ``count`` most similar others."""
-    if not 1 / SHORT_SET_SIZE <= min_similarity <= 1:
-        raise ValueError(f"min_similarity must lie between 1/{SHORT_SET_SIZE} and 1")
+    More ``hash_functions`` miss fewer neighbours, at a cost in proportion.
+    """
     keep = count + 1  # a role finds itself, too
     roles = materialize(role_skills.where(F.size("skills") >= MIN_SKILLS).select("posting_key", "skills"))
     sets = materialize(
         top_per_key(roles, ["skills"], ["posting_key"], keep)
         .groupBy("skills")
         .agg(F.min("posting_key").alias("set_id"), F.collect_list("posting_key").alias("examples"))
-        .withColumn("size", F.size("skills"))
     )
-    candidates = _short_set_candidates(sets, keep, min_similarity)
-    if not sets.where(F.col("size") > SHORT_SET_SIZE).isEmpty():
-        candidates = candidates.unionByName(_long_set_candidates(sets, keep, min_similarity)).distinct()
-
-    similar_sets = candidates.where(F.col("similarity") >= min_similarity)
+    similar_sets = (
+        _compared(sets, hash_functions, count)
+        .where(F.col("similarity") >= min_similarity)
+        .select(F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("set_id", "other_id"), "similarity")
+        .distinct()
+        .union(sets.select("set_id", "set_id", F.lit(1.0)))
+    )
+    best_sets = top_per_key(similar_sets, ["set_id"], [F.desc("similarity"), "other_id"], keep)
     best_first = F.struct((-F.col("similarity")).alias("distance"), "similar_key", "similarity")
     nearest = (
-        top_per_key(similar_sets, ["set_id"], [F.desc("similarity"), "other_id"], keep)
-        .join(sets.select(F.col("set_id").alias("other_id"), "examples"), "other_id")
+        join_skewed(best_sets, sets.select(F.col("set_id").alias("other_id"), "examples"), ["other_id"])
         .withColumn("similar_key", F.explode("examples"))
         .groupBy("set_id")
         .agg(F.slice(F.sort_array(F.collect_list(best_first)), 1, keep).alias("nearest"))
