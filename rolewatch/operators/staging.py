@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rolewatch.functions import identity
 from rolewatch.functions.text import has_text
 from rolewatch.functions.times import as_utc, utc_time
+from rolewatch.operators.bloom import prefiltered
 from rolewatch.operators.keyed import first_per_key
 from rolewatch.session import materialize
 
@@ -66,7 +67,10 @@ def whole_rows(staged: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``staged`` whose ``row_id`` is in ``chosen``.
 
     Choosing one snapshot per role takes two shuffles. Doing that on keys alone and fetching the rest here
-    moves long texts once instead, or not at all while the ids are few enough to broadcast.
+    moves no long text while the ids are few enough to broadcast. Beyond that, a Bloom filter of the ids keeps
+    most other rows out of the one shuffle that remains, until some tens of millions of ids saturate it.
     """
     ids = materialize(chosen.select("row_id"))
-    return staged.join(F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids, "row_id", "left_semi")
+    if ids.count() <= BROADCAST_MAX_IDS:
+        return staged.join(F.broadcast(ids), "row_id", "left_semi")
+    return prefiltered(staged, ids, ["row_id"]).join(ids, "row_id", "left_semi")

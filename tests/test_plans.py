@@ -119,12 +119,22 @@ def test_sides_beyond_their_size_check_are_shuffled_instead(spark, tiny_dir, as_
     assert "Broadcast" in final_plan(QUERIES["posting_skills"](spark, tiny_dir))
     monkeypatch.setattr(keyed, "BROADCAST_MAX_BYTES", 100)
     monkeypatch.setattr(staging, "BROADCAST_MAX_IDS", 10)
-    for name in ("posting_skills", "resolve_postings", "extract_attributes"):
+    for name, bloom_filters in {"posting_skills": 0, "resolve_postings": 1, "extract_attributes": 1}.items():
         rows = QUERIES[name](spark, tiny_dir)
-        assert "Broadcast" not in final_plan(rows)
+        broadcast_joins = re.findall(r"Broadcast\w+Join.*", final_plan(rows))
+        assert len(broadcast_joins) == bloom_filters and all(", [word#" in join for join in broadcast_joins)
         assert_same_rows(rows, expected(tiny_dir, name))
 
 
+def test_unchosen_rows_are_dropped_before_long_texts_are_shuffled(spark, data_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_MAX_IDS", 0)
+    resolved = QUERIES["resolve_postings"](spark, data_dir)
+    chosen = len(resolved.collect())
+    plan = spark._jvm.PythonSQLUtils.explainString(resolved._jdf.queryExecution(), "formatted")
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)]
+    assert len(shuffled) == 2 and max(shuffled) < 1.05 * chosen < 0.2 * len(expected(data_dir, "stage_postings"))
+
+
 def test_a_merge_skips_old_partitions_and_row_groups(spark, tmp_path):
     log = Warehouse(spark, tmp_path).raw_log
     log.append(raw_log(spark, [posting(seen=at(day)) for day in range(3)]))
