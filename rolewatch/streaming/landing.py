@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from rolewatch.functions.times import as_utc
 from rolewatch.session import local_rows
 from rolewatch.sources.logs import AppendLog
-from rolewatch.sources.messages import accepted_postings, rejected_messages
+from rolewatch.sources.messages import decode_messages
 from rolewatch.streaming.runner import run_stream
 
 
@@ -45,8 +45,13 @@ def land_messages(
     """
 
     def land(batch: DataFrame, label: str) -> None:
-        numbered = _with_row_ids(batch, raw_log.next_number("row_id"))
-        raw_log.append(accepted_postings(numbered).withColumn("loaded_at", F.lit(as_utc(as_of))), label)
-        quarantine.append(rejected_messages(batch).hint("rebalance"), label)
+        is_rejected = F.isnotnull("reject_reason")
+        decoded = decode_messages(batch).withColumn("msg_value", F.when(is_rejected, F.col("msg_value"))).persist()
+        try:
+            numbered = _with_row_ids(decoded.where(~is_rejected), raw_log.next_number("row_id"))
+            raw_log.append(numbered.withColumn("loaded_at", F.lit(as_utc(as_of))), label)
+            quarantine.append(decoded.where(is_rejected).hint("rebalance"), label)
+        finally:
+            decoded.unpersist()
 
     run_stream(messages, checkpoint, land, every)

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 from rolewatch.functions.text import has_text
 from rolewatch.functions.times import days_between
 from rolewatch.inference.requests import EXTRACTION_CHARS
+from rolewatch.operators.bloom import prefiltered
 from rolewatch.operators.enrichment import logged_roles
 from rolewatch.operators.ghosts import DEFAULT_RULE, GhostRule, flag_ghosts
-from rolewatch.operators.keyed import first_per_key
 from rolewatch.operators.roles import is_active, latest_poll, newest_first
 from rolewatch.operators.staging import posting_snapshots, stage_postings
 from rolewatch.operators.trends import count_daily_members, daily_members
 from rolewatch.schemas import SNAPSHOTS
-from rolewatch.session import materialize
+from rolewatch.session import materialize, stored
 from rolewatch.sources.logs import AppendLog, snapshot_table
 from rolewatch.sources.messages import accepted_postings
 from rolewatch.streaming.runner import first_occurrences, run_stream
@@ -82,21 +82,23 @@ def keep_ghost_flags(
     """The list of suspected ghost jobs.
 
     A role lapses when others are polled and it is not, so each batch judges both the roles that it brings
-    and the open ones on the list.
+    and the open ones on the list. Those are also kept apart, so no batch reads the closed ones again.
     """
     spark, histories = raw.sparkSession, _role_histories(stage_postings(raw))
     polls = AppendLog(spark, f"{folder}/polls", StructType.fromDDL("ingested_at TIMESTAMP_NTZ"))
     schema = StructType([*histories.schema, *StructType.fromDDL("is_active BOOLEAN, ghost_reason STRING")])
-    table = UpsertTable(spark, f"{folder}/table", schema)
+    table, open_roles = (UpsertTable(spark, f"{folder}/{name}", schema) for name in ("table", "open"))
 
     def update(batch: DataFrame, label: str) -> None:
         seen = materialize(batch)
-        polls.append(seen.agg(F.max("last_seen").alias("ingested_at")), label)
-        still_open = is_active(latest_poll(polls.read()))
-        lapsed = table.read().where(F.col("is_active") & ~still_open).join(seen, "posting_key", "left_anti")
+        latest = polls.read_loads(polls.load_ids()[-1:]).select("ingested_at").union(seen.select("last_seen"))
+        running_maximum = polls.append(latest.agg(F.max("ingested_at").alias("ingested_at")), label)
+        still_open = is_active(latest_poll(polls.read_loads([running_maximum])))
+        lapsed = open_roles.read().where(~still_open).join(seen, "posting_key", "left_anti")
         changed = seen.where(rule.is_reposted() | rule.is_old()).unionByName(lapsed.select(seen.columns))
-        judged = flag_ghosts(changed.withColumn("is_active", still_open), rule)
+        judged = materialize(flag_ghosts(changed.withColumn("is_active", still_open), rule))
         table.upsert(judged, label, remove_if=F.isnull("ghost_reason"))
+        open_roles.upsert(judged, label, remove_if=~F.col("is_active"))
 
     run_stream(histories, f"{folder}/checkpoint", update, every)
     return table.read()
@@ -105,16 +107,21 @@ def keep_ghost_flags(
 def keep_extraction_queue(
     messages: DataFrame, folder: str, every: str | None = None, *, extracted: DataFrame
 ) -> DataFrame:
-    """Queue each described role that is not among the ``extracted``, once, with the excerpt for the model."""
+    """Queue each described role that is not among the ``extracted``, once, with the excerpt for the model.
+
+    The stream's state knows the roles that it has seen, so a batch holds only new ones and never reads the queue.
+    """
     excerpt = F.substring("description", 1, EXTRACTION_CHARS).alias("excerpt")
     described = stage_postings(accepted_postings(messages)).where(has_text("description"))
-    entries = described.select("posting_key", "listing_id", excerpt)
+    entries = first_occurrences(described.select("posting_key", "listing_id", excerpt), ["posting_key"])
     queue = AppendLog(messages.sparkSession, f"{folder}/table", entries.schema.toNullable())
+    done = stored(logged_roles(extracted))
 
     def enqueue(batch: DataFrame, label: str) -> None:
-        roles = first_per_key(batch, ["posting_key"], ["listing_id", "excerpt"])
-        waiting = roles.join(logged_roles(extracted), "posting_key", "left_anti")
-        queue.append_missing(waiting, "posting_key", label)
+        new_roles = materialize(batch)
+        if not new_roles.isEmpty():
+            likely_done = prefiltered(done, new_roles, ["posting_key"])
+            queue.append(new_roles.join(likely_done, "posting_key", "left_anti"), label)
 
     run_stream(entries, f"{folder}/checkpoint", enqueue, every)
     return queue.read().select(entries.columns)

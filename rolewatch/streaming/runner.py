@@ -1,12 +1,16 @@
 """Running a stream in micro-batches that are safe to replay."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rolewatch.session import default_setting
+
+SALTS = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -14,14 +18,8 @@ _STARTING = threading.Lock()
 
 def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with RocksDB state, unless the session chose a store: no heap holds every role."""
-    with _STARTING:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+    with _STARTING, default_setting(spark, _STATE_STORE, _ROCKSDB):
+        return writer.start()
 
 
 def run_stream(
@@ -47,15 +45,12 @@ def run_stream(
         query.stop()
 
 
-def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of ``stream`` once, however late it is repeated.
+def first_occurrences(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row of ``stream`` per value of ``keys``, by default of all columns, however late it is repeated.
 
     Streaming deduplication does not combine rows before its shuffle, so all copies of a frequent row would
-    meet in one task. Removing the copies within each Arrow batch first prevents that.
+    meet in one task. A first, salted step spreads them and lets at most ``SALTS`` through. Only keys are state.
     """
-    return stream.mapInArrow(_distinct_batches, stream.schema).dropDuplicates()
+    keys = list(keys or stream.columns)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS).dropDuplicates([*keys, "_salt"])
+    return salted.drop("_salt").dropDuplicates(keys)

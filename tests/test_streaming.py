@@ -120,6 +120,25 @@ def test_flags_lapse_and_return_without_rows_of_their_own(spark, tmp_path):
     assert flags_after(posting("old|x|y", "old", at(61))) == [("open 61 days", True), ("reposted 2 times", False)]
 
 
+@pytest.mark.parametrize("name", ["job_postings", "posting_messages"])
+def test_a_batch_does_not_read_what_earlier_batches_stored(spark, tiny_dir, tmp_path, monkeypatch, name):
+    read_loads, reads = AppendLog.read_loads, []
+
+    def noting(log, load_ids):
+        reads.append((log.path.rpartition("/")[2], len(load_ids)))
+        return read_loads(log, load_ids)
+
+    feed, rows = Feed(spark, tmp_path, name), pq.read_table(table_path(tiny_dir, name)).to_pylist()
+    for part in range(3):
+        feed.add(rows[part::3])
+    monkeypatch.setattr(AppendLog, "read_loads", noting)
+    keep_queue = partial(live.keep_extraction_queue, extracted=read_table(spark, tiny_dir, "job_enrichment"))
+    (live.keep_ghost_flags if name == "job_postings" else keep_queue)(feed.stream(), str(tmp_path / "job"))
+    *during_batches, at_the_end = reads
+    assert at_the_end == ("table", 3)
+    assert all(log == "open" or (log == "polls" and loads <= 1) for log, loads in during_batches)
+
+
 def test_a_running_stream_picks_up_new_loads_and_keeps_its_state_on_disk(spark, tmp_path):
     warehouse, table = Warehouse(spark, tmp_path), tmp_path / "live" / "current_roles" / "table"
 
