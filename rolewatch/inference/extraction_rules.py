@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,14 +60,25 @@ def _skill_terms(aliases: DataFrame) -> DataFrame:
     )
 
 
+def _opening_pattern(openings: list[str]) -> str:
+    """A pattern for text that starts with one of the sorted ``openings``, branching once per character."""
+    if "" in openings:
+        return ""
+    by_first = groupby(openings, key=lambda opening: opening[0])
+    return "|".join(f"{first}(?:{_opening_pattern([each[1:] for each in group])})" for first, group in by_first)
+
+
 def _with_skills(texts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace the column ``text`` by the sorted ``skills`` that it names.
 
-    Wherever a term could start, the text that follows is looked up by its first token. The cost thus grows
-    with the length of the text but not with the number of terms, and overlapping terms are all found.
+    Wherever a word opens like some term, the text that follows is looked up by its first token. The cost thus
+    grows with the length of the text but not with the number of terms, and overlapping terms are all found.
     """
-    longest = _skill_terms(aliases).agg(F.max(F.length("term"))).first()[0] or 0
-    passages = F.regexp_extract_all("text", F.lit(f"(?s){_TERM_START}(?=(.{{1,{longest + 1}}}))"), 1)
+    # Three characters that are each a letter, a digit or "any" make at most some 50,000 openings.
+    opening = F.regexp_replace(F.left("term", F.lit(3)), "[^a-z0-9]", ".")
+    longest, openings = _skill_terms(aliases).agg(F.max(F.length("term")), F.collect_set(opening)).first()
+    start = f"(?s){_TERM_START}(?={_opening_pattern(sorted(openings))})"
+    passages = F.regexp_extract_all("text", F.lit(f"{start}(?=(.{{1,{(longest or 0) + 1}}}))"), 1)
     next_character = F.substr("passage", F.length("term") + 1, F.lit(1))
     is_named = F.col("passage").startswith(F.col("term")) & ~next_character.rlike("[a-z0-9]")
     others = [name for name in texts.columns if name != "text"]

@@ -53,18 +53,21 @@ def one_edit_links(names: DataFrame) -> DataFrame:
 
     Each name is written once per place with a hole there, which covers one character or none. Two names are
     one edit apart exactly if they share such a pattern, and a pattern fits at most one name per letter of
-    the alphabet. So names are never compared with each other, and no group is large.
+    the alphabet. So names are never compared with each other, and no group is large. Only digests of names
+    and patterns are shuffled, so a long name costs its length and not the square of it.
     """
     name, at, width = F.col("name"), F.col("at"), F.col("width")
     rest = F.concat(F.left(name, at), F.substr(name, at + width + 1))
-    return (
-        names.toDF("name")
-        .withColumn("width", F.explode(F.lit([0, 1])))
+    digested = names.toDF("name").withColumn("digest", F.unhex(F.md5(name)))
+    links = (
+        digested.withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(name) - width)))
-        .select(name, at, rest.alias("rest"))
-        .select(name, F.min(name).over(Window.partitionBy("rest", "at")).alias("smallest"))
-        .where(name != F.col("smallest"))
+        .select("digest", at, F.unhex(F.md5(rest)).alias("rest"))
+        .select("digest", F.min("digest").over(Window.partitionBy("rest", "at")).alias("hub_digest"))
+        .where(F.col("digest") != F.col("hub_digest"))
+        .distinct()
     )
+    return links.join(digested, "digest").join(digested.toDF("hub", "hub_digest"), "hub_digest").select("name", "hub")
 
 
 def company_clusters(staged: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:

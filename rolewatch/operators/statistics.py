@@ -14,54 +14,44 @@ def _band(value: Column) -> Column:
     return F.coalesce(band, F.lit(0.0))
 
 
-def _medians(histogram: DataFrame) -> DataFrame:
-    """Find the one or two bands that hold each group's middle, then rank the values of only those."""
-    lower_rank, upper_rank = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
-    banded = histogram.withColumn("band", _band(F.col("value")))
-    in_group = Window.partitionBy("group")
-    middle_bands = (
-        banded.groupBy("group", "band")
-        .agg(F.sum("n_values").alias("in_band"))
-        .withColumn("total", F.sum("in_band").over(in_group))
-        .withColumn("below", F.sum("in_band").over(in_group.orderBy("band")) - F.col("in_band"))
-        .where((F.col("below") < upper_rank) & (F.col("below") + F.col("in_band") >= lower_rank))
-    )
-    rank = F.col("below") + F.sum("n_values").over(Window.partitionBy("group", "band").orderBy("value"))
-    lower, upper = (F.min(F.when(F.col("rank") >= at, F.col("value"))) for at in (lower_rank, upper_rank))
-    return (
-        banded.join(middle_bands, ["group", "band"])
-        .withColumn("rank", rank)
-        .groupBy("group")
-        .agg(((lower + upper) / 2).alias("median"))
-    )
-
-
 def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per key: ``n_rows``, ``n_values`` and the exact ``mean``, ``median``, ``smallest`` and ``largest``.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. Here no task sees more
-    than a group's band totals or the distinct values of one band. ``rows`` are read once, because all
-    branches share the shuffle of the histogram.
+    than a group's band totals, which give all else and the one or two bands that hold the middle, or the distinct
+    values of such a band. ``rows`` are read once, because both branches share the shuffle of the histogram.
     """
+    value, in_group = F.col("value"), Window.partitionBy("group")
     histogram = (
         rows.groupBy(*keys, column)
-        .agg(F.count("*").alias("n_rows"))
-        .select(
-            F.struct(*keys).alias("group"),
-            F.col(column).alias("value"),
-            "n_rows",
-            F.when(F.isnull(column), 0).otherwise(F.col("n_rows")).alias("n_values"),
-        )
+        .agg(F.count("*").alias("uses"))
+        .select(F.struct(*keys).alias("group"), F.col(column).alias("value"), "uses")
+        .withColumns({"band": _band(value), "counted": F.when(value.isNull(), 0).otherwise(F.col("uses"))})
     )
-    # A decimal sum does not depend on the order in which tasks finish.
-    total = F.sum(F.col("value").cast("decimal(20,6)") * F.col("n_values").cast("decimal(15,0)"))
-    summary = histogram.groupBy("group").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_values").alias("n_values"),
-        F.try_divide(total.cast("double"), F.sum("n_values")).alias("mean"),
-        F.min("value").alias("smallest"),
-        F.max("value").alias("largest"),
+    # Each figure with the function that combines it. A decimal sum does not depend on the order of tasks.
+    figures = {
+        "n_rows": (F.sum, "uses"),
+        "n_values": (F.sum, "counted"),
+        "total": (F.sum, value.cast("decimal(20,6)") * F.col("counted").cast("decimal(15,0)")),
+        "smallest": (F.min, value),
+        "largest": (F.max, value),
+    }
+    lower_rank, upper_rank = F.expr("(n_values + 1) div 2"), F.expr("n_values div 2 + 1")
+    reached = F.sum("band_n_values").over(in_group.orderBy("band"))
+    middle_bands = (
+        histogram.groupBy("group", "band")
+        .agg(*(combine(part).alias(f"band_{name}") for name, (combine, part) in figures.items()))
+        .withColumns({name: combine(f"band_{name}").over(in_group) for name, (combine, _) in figures.items()})
+        .withColumn("below", reached - F.col("band_n_values"))
+        .where((F.col("below") < upper_rank) & (F.col("below") + F.col("band_n_values") >= lower_rank))
     )
-    return summary.join(_medians(histogram), "group", "left").select(
-        "group.*", "n_rows", "n_values", "mean", "median", "smallest", "largest"
+    rank = F.col("below") + F.sum("counted").over(Window.partitionBy("group", "band").orderBy(value))
+    lower, upper = (F.min(F.when(F.col("rank") >= at, value)) for at in (lower_rank, upper_rank))
+    return (
+        histogram.join(middle_bands, ["group", "band"])
+        .withColumn("rank", rank)
+        .groupBy("group", *figures)
+        .agg(((lower + upper) / 2).alias("median"))
+        .withColumn("mean", F.try_divide(F.col("total").cast("double"), "n_values"))
+        .select("group.*", "n_rows", "n_values", "mean", "median", "smallest", "largest")
     )
