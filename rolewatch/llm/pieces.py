@@ -7,7 +7,7 @@ sentencepiece library only cuts the normalized text into pieces and joins pieces
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -77,22 +77,36 @@ class PieceModel:
             ids, offsets = np.append(ids, np.int32(segmenter.eos_id())), np.append(offsets, np.int32(len(text)))
         return ids, offsets
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the ids stand for."""
+        return self.processor.decode(ids.tolist()) if len(ids) else ""
 
-def encode_pieces(docs: DataFrame, model: PieceModel, *, begin_and_end: bool = True) -> DataFrame:
-    """Replace ``text`` by ``ids`` and ``offsets``; other columns pass through unless they have those names.
+
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, *, begin_and_end: bool = True, pack: bool = False, round_trip: bool = False
+) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``ids`` and ``offsets``; other columns pass through unless so named.
 
     Piece ``i`` stands for the UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]`` of the original text.
     Where one character becomes several pieces, the last has its span and the others are empty. The begin and
     end ids cover whatever normalization trimmed. Null is encoded as the empty text, bytes that are not UTF-8
     as U+FFFD, and each repeated row on its own.
+
+    With ``pack``, ids and offsets are not arrays but bytes, as little-endian unsigned 32-bit integers, which is
+    how training shards hold them. ``round_trip`` adds the text that the ids are ``decoded`` to.
     """
 
+    def numbers(rows: Sequence[np.ndarray]) -> list[bytes] | pa.ListArray:
+        return [row.astype("<u4").tobytes() for row in rows] if pack else list_column(rows)
+
     def compute(texts: list[bytes]) -> Columns:
         ids, offsets = zip(*(model.encode(text, begin_and_end) for text in texts), strict=True)
-        return list_column(ids), list_column(offsets)
+        columns = [list(map(len, ids)), numbers(ids), numbers(offsets)]
+        return [*columns, list(map(model.decode, ids))] if round_trip else columns
 
-    valid = docs.withColumn("text", F.make_valid_utf8("text"))
-    return map_texts(valid, compute, "ids array<int>, offsets array<int>")
+    kind = "binary" if pack else "array<int>"
+    results = f"n_tokens long, ids {kind}, offsets {kind}" + ", decoded string" * round_trip
+    return map_texts(docs.withColumn("text", F.make_valid_utf8("text")), compute, results)
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -101,17 +115,6 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([model.processor.decode(row.tolist()) or "" for row in list_rows(batch)], pa.string())
+            yield pa.array(map(model.decode, list_rows(batch)), pa.string())
 
     return decode(ids)
-
-
-def packed(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that training shards hold."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array((row.astype("<u4").tobytes() for row in list_rows(batch)), pa.binary())
-
-    return pack(ids)

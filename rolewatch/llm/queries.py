@@ -9,7 +9,7 @@ from rolewatch.llm.language import identify_languages, train_language_model
 from rolewatch.llm.line_templates import drop_recurring_lines
 from rolewatch.llm.main_text import extract_main_text
 from rolewatch.llm.passages import cut_repeated_passages
-from rolewatch.llm.pieces import PieceModel, decoded, encode_pieces, packed
+from rolewatch.llm.pieces import PieceModel, encode_pieces
 from rolewatch.llm.quality import judge_quality
 from rolewatch.llm.simhash import simhash_components
 from rolewatch.llm.token_ledger import TokenLedger, count_tokens
@@ -19,12 +19,9 @@ from rolewatch.session import scratch_folder
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its SentencePiece ids, their digest, and the digest of the text they decode to."""
-    model = PieceModel.load()
-    return encode_pieces(read_corpus(spark, data_dir).select("doc_id", "text"), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return encode_pieces(docs, PieceModel.load(), pack=True, round_trip=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 

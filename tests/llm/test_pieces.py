@@ -5,10 +5,10 @@ import pytest
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
 
-from rolewatch.llm.pieces import PieceModel, decoded, encode_pieces, packed
+from rolewatch.llm.pieces import PieceModel, decoded, encode_pieces
 from tests.llm.support import documents, odd_rows, same_rows
 
-FRAGMENTS = [*"ab Z\t\n\x00\x01 　​▁ﬁ㍿Ａ½¨é😀𠜎�", "  ", "é", "ｶﾞ", "한", "the ", "<ﬁx>"]
+FRAGMENTS = [*"ab Z\t\n\x00\x01\xa0\u3000\u200b\ufffd▁ﬁ㍿Ａ½¨é😀𠜎", "  ", "e\u0301", "ｶﾞ", "\u1112\u1161\u11ab", "<ﬁx>"]
 
 
 def variant(rule=None, squeeze=False, dummy=True, suffix=False, byte_fallback=True, symbol=None):
@@ -58,14 +58,16 @@ def test_spans_point_at_the_text_before_normalization():
 
 
 def test_odd_rows_are_encoded_packed_and_decoded_like_the_library_does(spark):
-    model, expected = PieceModel.load(), []
+    model, docs = PieceModel.load(), documents(spark, odd_rows(), clashing=True)
+    expected, expected_packed = [], []
     for doc_id, text in odd_rows():
         ids = model.processor.encode(text or "", add_bos=True, add_eos=True)
-        size = len((text or "").encode())
-        expected.append((doc_id, ids, struct.pack(f"<{len(ids)}I", *ids), model.processor.decode(ids), size, "theirs"))
-    encoded = encode_pieces(documents(spark, odd_rows(), clashing=True), model)
-    result = encoded.selectExpr("*", "element_at(offsets, -1) AS size")
-    same_rows(result.select("doc_id", "ids", packed("ids"), decoded("ids", model), "size", "score"), expected)
+        expected.append((doc_id, ids, model.processor.decode(ids), len((text or "").encode()), "theirs"))
+        expected_packed.append((doc_id, len(ids), struct.pack(f"<{len(ids)}I", *ids), model.processor.decode(ids)))
+    encoded = encode_pieces(docs, model).selectExpr("*", "offsets[n_tokens] AS size")
+    same_rows(encoded.select("doc_id", "ids", decoded("ids", model), "size", "score"), expected)
+    packed = encode_pieces(docs, model, pack=True, round_trip=True)
+    same_rows(packed.select("doc_id", "n_tokens", "ids", "decoded"), expected_packed)
 
 
 def test_invalid_utf8_null_ids_and_empty_tables(spark):
@@ -73,5 +75,5 @@ def test_invalid_utf8_null_ids_and_empty_tables(spark):
     broken = spark.sql("SELECT 1L AS doc_id, cast(X'61FF62' AS string) AS text")
     same_rows(encode_pieces(broken, model).select(decoded("ids", model)), [("a�b",)])
     no_ids = spark.createDataFrame([(None,), ([],)], "ids array<int>")
-    same_rows(no_ids.select(decoded("ids", model), packed("ids")), [("", b"")] * 2)
+    same_rows(no_ids.select(decoded("ids", model)), [("",)] * 2)
     assert encode_pieces(documents(spark, []), model).collect() == []
