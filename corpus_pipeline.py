@@ -46,8 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, their byte ``offsets`` and ``n_tokens``."""
-    return encode_pieces(docs.select(COLUMNS), PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its SentencePiece ``ids``, their byte ``offsets``, and the text they are ``decoded`` to."""
+    return encode_pieces(docs.select(COLUMNS), PieceModel.load(), round_trip=True)
 
 
 STAGES = [
