@@ -35,8 +35,8 @@ class TemplateRules:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(document_key(), "text").select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("wording", F.xxhash64("line"))
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    return docs.select(document_key(), "text").select(DOC, lines).withColumn("wording", F.xxhash64("line"))
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def _in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         DOC, "line_no", "wording", leaf.alias("leaf"), F.xxhash64("tokens").alias("variant")
     )
     routed = stored(parsed).where(F.col("leaf").isNotNull())
-    busy = routed.groupBy("leaf").count().where(F.col("count") >= rules.min_docs)
-    return stored(join_skewed(routed, busy, ["leaf"], "left_semi"))
+    busy = stored(routed.groupBy("leaf").count().where(F.col("count") >= rules.min_docs))
+    return stored(join_skewed(prefiltered(routed, busy, ["leaf"]), busy, ["leaf"], "left_semi"))
 
 
 def _templates(docs: DataFrame, routed: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -74,9 +74,9 @@ def _templates(docs: DataFrame, routed: DataFrame, rules: TemplateRules) -> Data
     supports = cells.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("support"))
     common = supports.where(F.col("support") >= rules.min_docs)
     rank = F.ceil(F.round(F.size("cells") * rules.similarity, 9)).cast("int")
+    support = F.col("support")
     template = F.transform(
-        "cells",
-        lambda cell: F.when(F.isnull("support") | (2 * cell.support > F.col("support")), cell.token).otherwise(WILDCARD),
+        "cells", lambda cell: F.when(support.isNull() | (2 * cell.support > support), cell.token).otherwise(WILDCARD)
     )
     return (
         join_skewed(cells, common, ["leaf", "place", "token"], "left")
