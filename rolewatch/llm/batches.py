@@ -74,14 +74,16 @@ def map_texts(
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], results: str) -> DataFrame:
-    """Replace each batch by the sets of columns that ``compute`` yields for it."""
+    """Replace batches of about ``BATCH_BYTES`` by the sets of columns that ``compute`` yields for each."""
     schema = StructType.fromDDL(results)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for columns in compute(batch):
-                yield pa.record_batch(_typed(columns, arrow_schema), schema.names)
+            step = max(len(batch) * BATCH_BYTES // batch.nbytes, 1)
+            for start in range(0, len(batch), step):
+                for columns in compute(batch.slice(start, step)):
+                    yield pa.record_batch(_typed(columns, arrow_schema), schema.names)
 
     return rows.mapInArrow(run, schema)
 

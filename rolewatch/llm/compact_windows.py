@@ -50,10 +50,10 @@ def coverage(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(firsts, minlength=size + 1) - np.bincount(lasts + 1, minlength=size + 1))[:size]
 
 
-def runs(flags: np.ndarray) -> list[tuple[int, int]]:
-    """The first and last place of each run of true flags."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
-    return [(first, end - 1) for first, end in zip(edges[::2], edges[1::2], strict=True)]
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first places and the last places of the runs of true flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2] - 1
 
 
 def places_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -67,12 +67,21 @@ def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(matrix)), axis=1)
 
 
-def jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, their_starts: np.ndarray, span: int) -> np.ndarray:
+def jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, aligned: np.ndarray, span: int) -> np.ndarray:
     """The exact Jaccard similarity of the shingle sets of pairs of subsequences."""
     similarities = np.empty(len(starts))
     for offset in range(0, len(starts), COMPARISONS_AT_ONCE):
         part = slice(offset, offset + COMPARISONS_AT_ONCE)
-        one, other = sliding_window_view(ours, span)[starts[part]], sliding_window_view(theirs, span)[their_starts[part]]
+        one, other = sliding_window_view(ours, span)[starts[part]], sliding_window_view(theirs, span)[aligned[part]]
         union = _distinct_per_row(np.hstack([one, other]))
         similarities[part] = (_distinct_per_row(one) + _distinct_per_row(other) - union) / union
     return similarities
+
+
+def first_shared(
+    ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, aligned: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of subsequences read in the order of ``steps``, both places of the first shingle that they share."""
+    equal = ours[starts[:, None] + steps][:, :, None] == theirs[aligned[:, None] + steps][:, None, :]
+    own_step, their_step = np.divmod(equal.reshape(len(starts), len(steps) ** 2).argmax(axis=1), len(steps))
+    return starts + steps[own_step], aligned + steps[their_step]

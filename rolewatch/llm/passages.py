@@ -17,17 +17,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rolewatch.llm import batches
 from rolewatch.llm.batches import Columns, list_column, list_rows
-from rolewatch.llm.compact_windows import compact_windows, coverage, jaccard, places_in, runs, subsequence_digests
+from rolewatch.llm.compact_windows import (
+    compact_windows,
+    coverage,
+    first_shared,
+    jaccard,
+    places_in,
+    runs,
+    subsequence_digests,
+)
 from rolewatch.llm.corpus import DOC, document_key, with_findings, without_places
 from rolewatch.operators.bloom import prefiltered
 from rolewatch.operators.keyed import join_skewed, top_per_key
 from rolewatch.session import stored
 
+_KEY = "struct<doc_id: long, digest: long>"
 _WORD_WITH_SPACE = r"(?:^\s++)?\S++\s*+"
 
 
@@ -74,28 +84,34 @@ def _words_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return batches.map_texts(prefiltered(texts, wanted, [DOC]), compute, "words array<int>").dropDuplicates([DOC])
 
 
-def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Compact windows: the min-hash as ``signature``, the ``node`` that has it, and the starts that share it."""
+def _windows_of(texts: list[bytes], rules: PassageRules) -> np.ndarray:
+    """The rows of :func:`compact_windows` under all hash functions, then the min-hash and the function's bit."""
+    each = [rules.shingles(_word_ids(text)) for text in texts]
+    shingles, lengths = np.concatenate(each), np.array([len(part) for part in each])
+    origins, parts = np.cumsum(lengths) - lengths, []
+    for hash_no in range(rules.hashes):
+        shingles = batches.scrambled(shingles)
+        windows = compact_windows(shingles, lengths, rules.span)
+        signatures = shingles[origins[windows[0]] + windows[1]].view(np.int64)
+        parts.append(np.vstack([windows, signatures, np.full_like(signatures, 1 << hash_no)]))
+    return np.hstack(parts)
 
-    def compute(found: list[bytes]) -> tuple[np.ndarray, Columns]:
-        each = [rules.shingles(_word_ids(text)) for text in found]
-        shingles, lengths = np.concatenate(each), np.array([len(part) for part in each])
-        origins, parts = np.cumsum(lengths) - lengths, []
-        for hash_no in range(rules.hashes):
-            shingles = batches.scrambled(shingles)
-            windows = compact_windows(shingles, lengths, rules.span)
-            signatures = shingles[origins[windows[0]] + windows[1]].view(np.int64)
-            parts.append(np.vstack([windows, signatures, np.full_like(signatures, 1 << hash_no)]))
-        owners, *columns = np.hstack(parts)
-        return owners, columns
 
-    return batches.expand_texts(texts, compute, "node int, first int, last int, signature long, hash_bit int")
+def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """At least the windows whose ``signature`` two documents have. Only bare signatures are shuffled to find them."""
 
+    def signatures(found: list[bytes]) -> tuple[np.ndarray, Columns]:
+        owners, _, _, _, values, _ = _windows_of(found, rules)
+        _, once_per_text = np.unique(values + owners, return_index=True)
+        return owners[once_per_text], [values[once_per_text]]
 
-def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """At least the windows whose signature occurs twice. Counting bare signatures keeps the rest out of shuffles."""
-    shared = _windows(texts.drop(DOC), rules).groupBy("signature").count().where(F.col("count") > 1)
-    return prefiltered(_windows(texts, rules), shared, ["signature"])
+    def windows(found: list[bytes]) -> tuple[np.ndarray, Columns]:
+        owners, *columns = _windows_of(found, rules)
+        return owners, columns
+
+    counts = batches.expand_texts(texts.drop(DOC), signatures, "signature long").groupBy("signature").count()
+    every = batches.expand_texts(texts, windows, "node int, first int, last int, signature long, hash_bit int")
+    return prefiltered(every, counts.where(F.col("count") > 1), ["signature"])
 
 
 def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame:
@@ -107,6 +123,7 @@ def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame
         .where(F.col("holder") < place)
         .select(
             *windows.columns,
+            F.col("place").alias("holder_no"),
             F.col("holder")[DOC].alias("source"),
             F.col("holder.first").alias("source_first"),
             F.col("holder.last").alias("source_last"),
@@ -115,30 +132,32 @@ def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame
     )
 
 
-def _with_touches(rows: DataFrame, first: str, last: str, intervals: DataFrame) -> DataFrame:
-    """Add whether a row's places ``first`` to ``last`` meet one of its document's ``intervals``, in one sorted sweep."""
-    events = rows.withColumn("at", F.col(last)).unionByName(intervals.toDF(DOC, "at", "reach"), allowMissingColumns=True)
-    sweep = Window.partitionBy(DOC).orderBy("at")
-    touches = (F.max("reach").over(sweep) >= F.col(first)).eqNullSafe(True)
-    return events.withColumn("touches", touches).where(F.isnull("reach")).drop("at", "reach")
-
-
 def _left_over(windows: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The windows whose node lies in no passage, and those that share a subsequence with them."""
-    covered = passages.select(DOC, "first", F.col("last") - rules.shingle_words + 1)
-    outside = _with_touches(windows, "node", "node", covered).where(~F.col("touches")).select(DOC, "first", "last")
-    return _with_touches(windows, "first", "last", outside).where("touches").drop("touches")
+    """The windows whose node lies ``outside`` all passages, and those that share a subsequence with them."""
+    by_node, forwards, backwards = (Window.partitionBy(DOC).orderBy(by) for by in ("node", "first", F.desc("first")))
+    covered = passages.select(DOC, "first", F.col("last") - rules.shingle_words + 1).toDF(DOC, "node", "reach")
+    from_before = F.max(F.when(F.col("outside"), F.col("last"))).over(forwards) >= F.col("first")
+    from_after = F.min(F.when(F.col("outside"), F.col("first"))).over(backwards) <= F.col("last")
+    return (
+        windows.unionByName(covered, allowMissingColumns=True)
+        .withColumn("outside", F.coalesce(F.max("reach").over(by_node), F.lit(-1)) < F.col("node"))
+        .where(F.isnull("reach"))
+        .withColumn("is_near", from_before | from_after)
+        .where("is_near")
+        .select(*windows.columns, "outside")
+        .distinct()
+    )
 
 
 def _overlapping(intervals: DataFrame) -> GroupedData:
-    """Group the distinct intervals ``first`` to ``last`` of a document and source that a chain of overlaps joins."""
+    """Group the intervals ``first`` to ``last`` of a document and source that a chain of overlaps joins."""
     ordered = Window.partitionBy(DOC, "source").orderBy("first", "last")
     reach = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opened = intervals.distinct().withColumn("opens", F.col("first") > reach)
+    opened = intervals.withColumn("opens", F.col("first") > reach)
     return opened.withColumn("chain", F.count_if("opens").over(ordered)).groupBy(DOC, "source", "chain")
 
 
-def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
+def _candidates(collisions: DataFrame, rules: PassageRules, having: Column) -> DataFrame:
     """Chains of collisions under enough hash functions, with the starts that they reach in both documents."""
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     chains = _overlapping(collisions.where(F.col(DOC) != F.col("source"))).agg(
@@ -146,49 +165,59 @@ def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
         F.max(last).alias("last"),
         F.greatest(F.min(F.least("source_first", first + shift)), F.lit(0)).alias("source_first"),
         F.max(F.greatest("source_last", last + shift)).alias("source_last"),
-        F.collect_list(F.struct(first, last, shift)).alias("votes"),
-        F.bit_count(F.bit_or("hash_bit")).alias("hashes"),
+        F.collect_set(F.struct(first, last, shift, "hash_bit")).alias("votes"),
+        ((F.bit_count(F.bit_or("hash_bit")) >= rules.min_votes) & having).alias("is_candidate"),
     )
-    return chains.where(F.col("hashes") >= rules.min_votes)
-
-
-def _compare(
-    rules: PassageRules,
-    words: np.ndarray,
-    source_words: np.ndarray,
-    firsts: np.ndarray,
-    lasts: np.ndarray,
-    shifts: np.ndarray,
-) -> tuple[list[tuple], list[tuple]]:
-    """The repeated passages of one candidate, trimmed to shared shingles, and its runs of verbatim starts."""
-    ours, theirs, span = rules.shingles(words), rules.shingles(source_words), rules.span
+    return chains.where("is_candidate").drop("is_candidate", "chain")
+
+
+def _laid_end_to_end(excerpts: pa.ListArray, separator: int, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all excerpts, and where each starts. Words are marked with their row, so rows never match."""
+    lengths = excerpts.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumulative_sum(lengths + 1, include_initial=True)
+    words = np.full(starts[-1], separator, np.int64)
+    rows = np.arange(1, len(lengths) + 1).repeat(lengths)
+    words[batches.ragged_range(starts[:-1], lengths)] = excerpts.flatten().to_numpy() + (rows << 32)
+    return rules.shingles(batches.scrambled(words.view(np.uint64))), starts
+
+
+def _compare(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
+    """For a batch of candidates at once: their passages, trimmed to shared shingles, and their verbatim starts."""
+    (ours, origins), span = _laid_end_to_end(batch["excerpt"], 1, rules), rules.span
+    theirs, their_origins = _laid_end_to_end(batch["source_excerpt"], 2, rules)
+    offsets = origins[:-1] - batch["first"].to_numpy()
+    their_offsets = their_origins[:-1] - batch["source_first"].to_numpy()
     matches = places_in(subsequence_digests(ours, span), subsequence_digests(theirs, span))
     verbatim = matches >= 0
-    undecided = (coverage(firsts, lasts, len(matches)) >= rules.min_votes) & ~verbatim
 
-    starts = batches.ragged_range(firsts, lasts - firsts + 1)
-    aligned = (starts + shifts.repeat(lasts - firsts + 1)).clip(0, len(theirs) - span)
-    starts, aligned = np.divmod(np.unique((starts * len(theirs) + aligned)[undecided[starts]]), len(theirs))
+    voters = pc.list_parent_indices(batch["votes"]).to_numpy()
+    firsts, lasts, shifts, _ = (field.to_numpy() for field in batch["votes"].flatten().flatten())
+    lengths = (lasts - firsts + 1).astype(np.int64)
+    starts = batches.ragged_range(firsts + offsets[voters], lengths)
+    undecided = ((np.bincount(starts, minlength=len(matches)) >= rules.min_votes) & ~verbatim)[starts]
+    starts, rows, shifts = starts[undecided], voters.repeat(lengths)[undecided], shifts.repeat(lengths)[undecided]
+    aligned = starts - offsets[rows] + shifts + their_offsets[rows]
+    aligned = aligned.clip(their_origins[rows], their_origins[rows + 1] - 1 - rules.min_words)
+    starts, aligned = np.divmod(np.unique_counts(starts * len(theirs) + aligned).values, len(theirs))
     similarities, best = jaccard(ours, theirs, starts, aligned, span), verbatim.astype(float)
     np.maximum.at(best, starts, similarities)
     matches[starts[similarities == best[starts]]] = aligned[similarities == best[starts]]
 
-    def shared_places(start: int) -> np.ndarray:
-        return np.argwhere(ours[start : start + span, None] == theirs[matches[start] :][:span]) + (start, matches[start])
+    def located(firsts: np.ndarray, lasts: np.ndarray, their_firsts: np.ndarray) -> Columns:
+        rows = np.searchsorted(origins, firsts, "right") - 1
+        places = firsts - offsets[rows], lasts - offsets[rows], their_firsts - their_offsets[rows]
+        return batch[DOC].take(rows), batch["source"].take(rows), *places
 
-    passages = []
-    for first, last in runs(best >= rules.similarity):
-        (begin, source_begin), (end, _) = shared_places(first)[0], shared_places(last)[-1]
-        passages.append((begin, end + rules.shingle_words - 1, source_begin, best[first : last + 1].max()))
-    return passages, runs(verbatim)
+    firsts, lasts = runs(best >= rules.similarity)
+    begins, their_begins = first_shared(ours, theirs, firsts, matches[firsts], np.arange(span))
+    ends, _ = first_shared(ours, theirs, lasts, matches[lasts], np.arange(span)[::-1])
+    yield *located(begins, ends + rules.shingle_words - 1, their_begins), np.maximum.reduceat(best, firsts)
+    firsts, lasts = runs(verbatim)
+    yield *located(firsts, lasts, matches[firsts]), [None] * len(firsts)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per candidate, the results of :func:`_compare`, with places counted from ``base`` and ``source_base``."""
-
-    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        results = [_compare(rules, *row) for row in zip(*map(list_rows, batch.columns[4:]), strict=True)]
-        yield [*batch.columns[:4], *zip(*results, strict=True)]
+    """The words ``first`` to ``last`` of each passage, and with a null ``similarity`` the runs of verbatim starts."""
 
     def with_excerpt(joined: DataFrame, side: str) -> DataFrame:
         first, last = F.col(f"{side}first"), F.col(f"{side}last")
@@ -197,22 +226,9 @@ def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> D
 
     sources = _words_of(texts, candidates.select(F.col("source").alias(DOC))).withColumnRenamed(DOC, "source")
     halves = with_excerpt(join_skewed(candidates, sources, ["source"]), "source_")
-    pairs = with_excerpt(halves.join(_words_of(texts, candidates), DOC), "").select(
-        DOC,
-        "source",
-        "first",
-        "source_first",
-        "excerpt",
-        "source_excerpt",
-        F.transform("votes", lambda vote: vote.first - F.col("first")).alias("firsts"),
-        F.transform("votes", lambda vote: vote.last - F.col("first")).alias("lasts"),
-        F.transform("votes", lambda vote: vote.shift + F.col("first") - F.col("source_first")).alias("shifts"),
-    )
-    key = texts.schema[DOC].dataType.simpleString()
-    results = f"""{DOC} {key}, source {key}, base int, source_base int,
-        passages array<struct<first: int, last: int, source_first: int, similarity: double>>,
-        verbatim array<struct<first: int, last: int>>"""
-    return batches.map_batches(pairs, compute, results)
+    pairs = with_excerpt(halves.join(_words_of(texts, candidates), DOC), "")
+    results = f"{DOC} {_KEY}, source {_KEY}, first int, last int, source_first int, similarity double"
+    return batches.map_batches(pairs, lambda batch: _compare(batch, rules), results)
 
 
 def _hidden_repeats(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
@@ -232,49 +248,41 @@ def _hidden_repeats(texts: DataFrame, collisions: DataFrame, verified: DataFrame
     # The intervals that are settled already are those of no hash function.
     suspects = stored(
         collisions.select(DOC, "first", "last", "hash_bit")
-        .union(_unnested(verified, "verbatim").select(DOC, "first", "last", F.lit(0)))
+        .union(verified.where(F.isnull("similarity")).select(DOC, "first", "last", F.lit(0)))
         .groupBy(DOC)
         .agg(F.collect_set(F.struct("first", "last", "hash_bit")).alias("each"))
         .where(F.size("each") >= enough)
     )
-    given = suspects.join(_words_of(texts, suspects), DOC).select(DOC, "words", "each.first", "each.last", "each.hash_bit")
-    key = texts.schema[DOC].dataType.simpleString()
-    places = stored(batches.map_batches(given, compute, f"{DOC} {key}, digest long, first int"))
-    earliest = (
-        places.groupBy("digest")
-        .agg(F.min(F.struct(DOC, "first")).alias("earliest"), F.max(DOC).alias("latest"))
-        .where(F.col("earliest")[DOC] != F.col("latest"))
-        .select("digest", F.col("earliest")[DOC].alias("source"), F.col("earliest.first").alias("source_first"))
-    )
-    earliest = stored(earliest)
-    repeats = join_skewed(prefiltered(places, earliest, ["digest"]), earliest, ["digest"])
+    given = suspects.join(_words_of(texts, suspects), DOC)
+    given = given.select(DOC, "words", "each.first", "each.last", "each.hash_bit")
+    places = stored(batches.map_batches(given, compute, f"{DOC} {_KEY}, digest long, first int"))
+    shared = places.groupBy("digest").count().where(F.col("count") > 1)
+    places = prefiltered(places, shared, ["digest"])
+    earliest = places.groupBy("digest").agg(F.min(F.struct(DOC, "first")).alias("earliest"))
+    sources = earliest.select("digest", "earliest.*").toDF("digest", "source", "source_first")
+    repeats = join_skewed(places, sources, ["digest"])
     return repeats.where(F.col(DOC) != F.col("source")).withColumns(
         {"last": F.col("first") + rules.min_words - 1, "similarity": F.lit(1.0)}
     )
 
 
-def _unnested(verified: DataFrame, column: str) -> DataFrame:
-    rows = verified.select(DOC, "source", "base", "source_base", F.inline(column))
-    return rows.withColumns({end: F.col(end) + F.col("base") for end in ("first", "last")})
-
-
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts = docs.select(document_key(), "text")
+    texts, is_passage = docs.select(document_key(), "text"), F.isnotnull("similarity")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return stored(_verified(texts, stored(_candidates(pairs, rules)), rules))
+    def verify(pairs: DataFrame, having: Column) -> DataFrame:
+        return stored(_verified(texts, stored(_candidates(pairs, rules, having)), rules))
 
     windows = stored(_shared_windows(texts, rules))
     collisions = stored(_collisions(windows, windows, 1))
-    verified = verify(collisions)
-    across = collisions.where(F.col(DOC) != F.col("source")).select(windows.columns).distinct()
-    left_over = stored(_left_over(across, _unnested(verified, "passages"), rules))
-    holders = prefiltered(windows, left_over, ["signature"]).distinct()
-    verified = verified.union(verify(_collisions(left_over, holders, rules.holders)))
-
-    near = _unnested(verified, "passages").withColumn("source_first", F.col("source_first") + F.col("source_base"))
-    columns = [DOC, "source", "first", "last", "source_first", "similarity"]
-    found = near.select(columns).union(_hidden_repeats(texts, collisions, verified, rules).select(columns))
+    verified = verify(collisions, F.lit(True))
+
+    across = collisions.where(F.col(DOC) != F.col("source")).select(windows.columns)
+    left_over = stored(_left_over(across, verified.where(is_passage), rules))
+    further = _collisions(left_over, prefiltered(windows, left_over, ["signature"]), rules.holders)
+    verified = verified.union(verify(further, F.bool_or("outside") & (F.max("holder_no") > 1)))
+
+    hidden = _hidden_repeats(texts, collisions, verified, rules)
+    found = verified.where(is_passage).union(hidden.select(verified.columns))
     return _overlapping(found).agg(
         F.min("first").alias("first_word"),
         F.max("last").alias("last_word"),
@@ -291,9 +299,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     ASCII white space, and compared with A-Z in lower case. Repeats within a document, and repeated rows, are
     not passages. A null id sorts first, and two texts under one id are two documents.
     """
-    return _passages(docs, rules).select(
-        f"{DOC}.doc_id", "first_word", "last_word", F.col("source.doc_id").alias("source_id"), "source_word", "similarity"
-    )
+    passages = _passages(docs, rules).withColumn("source_id", F.col("source.doc_id"))
+    return passages.select(f"{DOC}.doc_id", "first_word", "last_word", "source_id", "source_word", "similarity")
 
 
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -303,19 +310,20 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     goes with the white space after it. Null, empty and short texts stay as they are, as do other columns.
     """
     passages = stored(_passages(docs, rules))
-    spans = passages.select(DOC, F.col("source.doc_id").alias("source_id"), F.array("first_word", "last_word").alias("span"))
+    spans = passages.select(DOC, "source.doc_id", F.array("first_word", "last_word")).toDF(DOC, "source_id", "span")
     findings = (
         spans.unionByName(passages.select(F.col("source").alias(DOC)).distinct(), allowMissingColumns=True)
         .groupBy(DOC)
         .agg(F.collect_set("span").alias("_spans"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     )
-    has_cuts = F.col("n_cut_words") > 0
+    places = F.flatten(F.transform("_spans", lambda span: F.sequence(span[0], span[1])))
+    has_cuts, shortened = F.col("n_cut_words") > 0, F.array_join(without_places("_words", "_cut"), "")
     return (
         with_findings(docs, stored(findings))
-        .withColumn("_cut", F.array_distinct(F.flatten(F.transform("_spans", lambda span: F.sequence(span[0], span[1])))))
+        .withColumn("_cut", F.array_distinct(places))
         .withColumn("n_cut_words", F.coalesce(F.array_size("_cut"), F.lit(0)).cast("long"))
         .withColumn("_words", F.when(has_cuts, F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACE), 0)))
-        .withColumn("text", F.when(has_cuts, F.array_join(without_places("_words", "_cut"), "")).otherwise(F.col("text")))
+        .withColumn("text", F.when(has_cuts, shortened).otherwise(F.col("text")))
         .withColumns({"source_ids": F.coalesce("source_ids", F.array()), "shares_passage": F.isnotnull("_spans")})
         .drop("_spans", "_cut", "_words")
     )
