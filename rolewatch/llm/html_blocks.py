@@ -12,7 +12,9 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ENDS_ITS_LIKE = frozenset("dd dt li option td th tr".split())
 
@@ -56,15 +58,17 @@ class _Element(NamedTuple):
     is_article_header: bool = False
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The parts of an element's class, role and id. The id of a heading or paragraph only echoes its words."""
+    naming = ("class", "role", "itemprop", *([] if tag in PROSE else ["id"]))
+    given = " ".join(attributes.get(name) or "" for name in naming).split()
     names = " ".join(name for name in given if not name.startswith(_STATE_PREFIXES))
     return {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
 
 
 def _opened(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     """An element with the place that its own names and its parent give it."""
-    names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+    names = _names(tag, attributes) if attributes and tag not in ("html", "body") else set()
     furniture = FURNITURE_NAMES & {tag, *names}
     if tag == "main" or attributes.get("role") == "main" or (tag == "h1" and parent.is_article_header):
         return _Element(tag, Place.MAIN)
@@ -148,7 +152,7 @@ class _BlockParser(HTMLParser):
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single spaces.
 
-    If the markup points out an article, what lies outside it is ``BESIDE_MAIN``, unless that has nine tenths of the words.
+    If the markup points out an article, what lies outside it is ``BESIDE_MAIN``, unless that is nearly all the text.
     """
     parser = _BlockParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))

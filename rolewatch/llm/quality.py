@@ -106,7 +106,7 @@ def fit_quality_model(patterns: Mapping[tuple[int, ...], int], n_rules: int, max
                     cast[rule][kind] += expected * (vote != ABSTAIN)
                     right[rule][kind] += expected * (vote == kind)
         good = math.fsum(count * beliefs[votes] for votes, count in patterns.items())
-        accuracies = [{kind: hits[kind] / votes[kind] for kind in votes} for hits, votes in zip(right, cast, strict=True)]
+        accuracies = [{kind: right[rule][kind] / cast[rule][kind] for kind in (GOOD, BAD)} for rule in range(n_rules)]
         model, previous = QualityModel((good + 1) / (sum(patterns.values()) + 2), accuracies), beliefs
     return model
 

@@ -76,8 +76,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id among its near duplicates and theirs."""
-    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return simhash_components(read_corpus(spark, data_dir)).select("doc_id", digits.alias("fingerprint"), "component_id")
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return simhash_components(read_corpus(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

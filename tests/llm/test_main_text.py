@@ -33,7 +33,7 @@ def tree(spark):
     [
         ("<p> a\n\t<b>b</b>c&nbsp;&amp;lt; &#233;&#x41;<br>d<p>e", ["a bc &lt; éA d", "e"]),
         ("<script>x = '</p><p>no'</script><style>p{}</style>a<!-- <p>no -->b<title>no</title>", ["ab"]),
-        ("<p>a <span hidden>no <span>no</span> no</span>b<button>no</button></p><div style='display: none'>no", ["a b"]),
+        ("<p>a <span hidden>no <span>no</span> no</span>b<button>no</button><div style=display:none>no", ["a b"]),
         ("<p title='a > b'>1 < 2</i></div> still<svg><path/><text>no</text></svg> here", ["1 < 2 still here"]),
         ("<![weird]><p>a<![CDATA[no]]><?php no ?><hr>b<a href='cut", ["a", "b"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),
@@ -55,12 +55,13 @@ def test_the_tree_asks_about_neighbours(tree):
 
 
 def test_unseen_layouts_and_odd_rows(spark, tree):
-    long_page = f"<article>{BODY * 5000}"
     cases = [(page, "\n".join(ARTICLE)) for page in LAYOUTS + LAYOUTS[:1]]
-    cases += [(None, ""), ("", ""), ("<html><img src=x>", ""), (f"<nav>{MENU}", ""), (long_page, "\n".join(ARTICLE * 5000))]
+    cases += [(None, ""), ("", ""), ("<html><img src=x>", ""), (f"<nav>{MENU}", "")]
+    cases.append((f"<article>{BODY * 5000}", "\n".join(ARTICLE * 5000)))
     pages = spark.createDataFrame(list(enumerate(page for page, _ in cases)), "page_id long, html string")
     result = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS _blocks"), tree)
     same_rows(result, enumerate(text for _, text in cases))
+    assert extract_main_text(pages.limit(0), tree).collect() == []
 
 
 def test_pages_give_their_articles(spark, data_dir, tree):

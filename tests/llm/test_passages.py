@@ -15,8 +15,8 @@ def test_windows_give_every_subsequence_its_minimum_once(values):
     hashes = np.random.default_rng(0).integers(values, size=lengths.sum(), dtype=np.uint64)
     texts, windows = np.split(hashes, np.cumsum(lengths)), compact_windows(hashes, lengths, span).T
     found = [(text, at, texts[text][node]) for text, node, first, last in windows for at in range(first, last + 1)]
-    expected = [(n, at, min(text[at : at + span])) for n, text in enumerate(texts) for at in range(len(text) - span + 1)]
-    assert sorted(found) == expected
+    starts = [(text, at) for text, length in enumerate(lengths) for at in range(length - span + 1)]
+    assert sorted(found) == [(text, at, min(texts[text][at : at + span])) for text, at in starts]
     assert len(windows) < 2.2 * len(hashes) / span
 
 
@@ -66,9 +66,11 @@ def test_passages_against_brute_force(spark):
 def test_cutting_keeps_the_first_and_handles_odd_rows(spark):
     shared, chant = prose("shared", 60), "la " * 5000
     rows = [(1, shared), (2, f" Own start.\n{shared.upper()}\n\nOwn end. "), (3, chant), (4, chant)]
-    rows += [(5, f"{prose(5, 60)} " * 3), *[(6, shared)] * 2, *((doc_id, f"{doc_id} {shared}") for doc_id in range(10, 300))]
+    rows += [(5, f"{prose(5, 60)} " * 3), *[(6, shared)] * 2]
+    rows += [(doc_id, f"{doc_id} {shared}") for doc_id in range(10, 300)]
     expected = [(1, shared, [], 0, True), (2, " Own start.\nOwn end. ", [1], 60, True)]
-    expected += [(3, chant, [], 0, True), (4, "", [3], 5000, True), (*rows[4], [], 0, False), *[(6, "", [1], 60, True)] * 2]
+    expected += [(3, chant, [], 0, True), (4, "", [3], 5000, True), (*rows[4], [], 0, False)]
+    expected += [(6, "", [1], 60, True)] * 2
     expected += [(doc_id, f"{doc_id} ", [1], 60, True) for doc_id in range(10, 300)]
     result = cut_repeated_passages(documents(spark, rows + odd_rows(), clashing=True))
     columns = ["doc_id", "text", "source_ids", "n_cut_words", "shares_passage"]

@@ -65,8 +65,8 @@ def test_held_out_labels_are_predicted_but_not_learned(spark, data_dir, tmp_path
     flipped = labels.withColumn("toxic", F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     flipped.union(flipped).union(labels.withColumn("toxic", F.lit(None))).write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus(spark, data_dir).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    again = queries.toxicity_scores(spark, str(tmp_path))
-    assert dict(again.select("doc_id", "score").collect()) == pytest.approx(dict(scores.select("doc_id", "score").collect()))
+    again = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(again.collect()) == pytest.approx(dict(scores.select("doc_id", "score").collect()))
 
 
 def test_empty_table(spark):
