@@ -14,10 +14,14 @@ WITH texts AS (
     SELECT item_id, least(len(words), 13) AS size,
         unnest([words[place : place + 12] FOR place IN range(1, greatest(len(words) - 11, 2))]) AS passage
     FROM worded WHERE is_item AND len(words) > 0
+), places AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM worded WHERE NOT is_item
+), onward AS (
+    SELECT row_no, start, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        AS next_words
+    FROM places
 ), passages AS (
-    SELECT row_no, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([words[place : place + size - 1] FOR place IN range(1, len(words) - size + 2)]) AS passage
-    FROM worded, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+    SELECT row_no, start, size, next_words[: size] AS passage FROM onward, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT row_no, len(list_distinct(flatten(list(range(start, start + size))))) AS n_hit,
         list_sort(list_distinct(list(item_id))) AS item_ids

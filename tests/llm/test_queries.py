@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline on whole tables."""
 
+import random
 import struct
 from hashlib import sha256
 
@@ -55,8 +56,11 @@ def test_near_duplicate_groups_equal_brute_force(spark, data_dir, database):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, tmp_path):
+    given = pq.read_table(f"{tiny_dir}/documents.parquet")
+    words = [word for row in given.to_pylist() if row["lang"] == "en" for word in row["text"].split() if word.isalpha()]
+
     def english(seed):
-        return " of the and in that with ".join(prose(seed, 150).split())
+        return " ".join(random.Random(seed).choices(words, k=500))
 
     item = prose("item", 60)
     planted = {
@@ -68,7 +72,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, tmp_path):
         1004: f"{english(1004)} {item}",
         1005: "Page 7 of 9",
     }
-    given = pq.read_table(f"{tiny_dir}/documents.parquet")
     added = [{"doc_id": doc_id, "text": text} for doc_id, text in [*planted.items(), (-2, planted[-2])]]
     pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(added, given.schema)]), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
