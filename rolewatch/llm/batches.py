@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 BATCH_BYTES = 1 << 20
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -27,6 +28,14 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]
         yield batch[start:end], texts[start:end].to_pylist()
 
 
+def _in_arrow(rows: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """``mapInArrow``. Unless the session chose a size, it gets small batches, as each is held several times."""
+    settings = rows.sparkSession.conf
+    if not settings.get(_TRANSFER_BYTES, None):
+        settings.set(_TRANSFER_BYTES, 4 * BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def _typed(columns: Columns, schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
 
@@ -58,7 +67,7 @@ def expand_texts(
                 passed = [kept if owners is None else kept.take(owners) for kept in part.columns[:-1]]
                 yield pa.record_batch(passed + _typed(columns, arrow_added), schema.names)
 
-    return given.mapInArrow(run, schema)
+    return _in_arrow(given, run, schema)
 
 
 def map_texts(
@@ -85,7 +94,7 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Co
                 for columns in compute(batch.slice(start, step)):
                     yield pa.record_batch(_typed(columns, arrow_schema), schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return _in_arrow(rows, run, schema)
 
 
 def list_column(parts: Sequence[np.ndarray]) -> pa.ListArray:

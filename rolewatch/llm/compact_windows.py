@@ -8,15 +8,35 @@ about ``2n / span`` windows for ``n`` shingles (Peng, Wang and Deng, "Near-Dupli
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rolewatch.llm.batches import ragged_range
+from rolewatch.llm.batches import ragged_range, scrambled, word_hashes
 
 COMPARISONS_AT_ONCE = 8192
 _SHUFFLE = np.uint32(0x9E3779B1)
 _UNSHUFFLE = np.uint32(pow(0x9E3779B1, -1, 1 << 32))
 
 
+def word_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's words begin and the last end, and a 32-bit hash of every word, with A-Z in lower case.
+
+    A word of up to 16 bytes is known by its length and its first and last eight, which are read as two numbers.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    sizes = (ends - starts).astype(np.uint64)
+    hashes = scrambled(eights[starts] << 8 * (8 - sizes.clip(max=8))) + sizes
+    hashes = scrambled(hashes) + eights[ends - 8] * (sizes > 8)
+    long = sizes > 16
+    hashes[long] = word_hashes([joined[start:end] for start, end in zip(starts[long], ends[long], strict=True)])
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return bounds, (scrambled(hashes) >> 32).astype(np.int32)
+
+
 def compact_windows(hashes: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray:
     """The windows of texts whose ``hashes`` lie one after the other.
 
@@ -57,10 +77,30 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def places_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each value its first place among the ``others``, which are not empty, or -1."""
-    known, places = np.unique(others, return_index=True)
-    slots = np.searchsorted(known, values).clip(max=len(known) - 1)
-    return np.where(known[slots] == values, places[slots], -1)
+    """For each value its first place among the ``others``, or -1."""
+    return pc.index_in(values, pa.array(others)).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def alignments(
+    ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray, span: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` starts that can reach ``similarity``, each with up to three starts in ``theirs`` to try.
+
+    A subsequence cannot if ``theirs`` lacks too many of its shingles. Otherwise its first, middle and last
+    shared shingle each say where its counterpart lies.
+    """
+    places = places_in(ours, theirs)
+    shared, lacking = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    is_new_lack = np.zeros(len(ours), bool)
+    is_new_lack[lacking[np.unique(ours[lacking], return_index=True)[1]]] = True
+    lacks, shares = (np.cumulative_sum(flags, include_initial=True) for flags in (is_new_lack, places >= 0))
+    possible = (lacks[span:] - lacks[:-span] <= (1 - similarity) * span + 1e-9) & (shares[span:] > shares[:-span])
+    starts = np.flatnonzero(wanted & possible)
+    first, last = shares[starts], shares[starts + span] - 1
+    anchors = shared[np.stack([first, (first + last) // 2, last])]
+    aligned = starts + places[anchors] - anchors
+    differs = np.diff(aligned, axis=0, prepend=aligned[:1] - 1) != 0
+    return np.broadcast_to(starts, aligned.shape)[differs], aligned[differs]
 
 
 def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 1. Under each of several hash functions, every text becomes :mod:`compact windows <.compact_windows>`.
 2. A window *collides* with the first window in the corpus that has its min-hash. A passage that a third of all
    documents share thus costs one comparison per document, not one per pair.
-3. Collisions with the same source document are joined where their intervals overlap. A subsequence that enough
-   hash functions vote for is a candidate.
+3. Collisions with the same source document are joined where their intervals overlap. Such a chain is a candidate
+   if enough hash functions vote for it.
 4. Only the candidates' words are fetched, and their exact Jaccard similarity decides.
 5. The first holder of a min-hash may have a mere fragment or a distant variant, and so hide a closer source.
    Windows that lie in no passage so far go through steps 3 and 4 again, with the next holders.
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rolewatch.llm import batches
-from rolewatch.llm.batches import Columns, list_column, list_rows
+from rolewatch.llm.batches import Columns, list_rows
 from rolewatch.llm.compact_windows import (
+    alignments,
     compact_windows,
     coverage,
     first_shared,
@@ -31,9 +31,10 @@ from rolewatch.llm.compact_windows import (
     places_in,
     runs,
     subsequence_digests,
+    word_ids,
 )
 from rolewatch.llm.corpus import DOC, document_key, with_findings, without_places
-from rolewatch.operators.bloom import prefiltered
+from rolewatch.operators.bloom import prefiltered, split_by_keys
 from rolewatch.operators.keyed import join_skewed, top_per_key
 from rolewatch.session import stored
 
@@ -58,8 +59,8 @@ class PassageRules:
     holders: int = 16
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_votes <= self.hashes < 32):
-            raise ValueError("Shingles must fit in a passage, and votes must be from 1 to at most 31 hashes")
+        if not (1 <= self.shingle_words <= self.min_words < 4096 and 1 <= self.min_votes <= self.hashes < 32):
+            raise ValueError("Shingles must fit in under 4,096 words, and votes must be from 1 to at most 31 hashes")
 
     @property
     def span(self) -> int:
@@ -71,47 +72,68 @@ class PassageRules:
         return batches.shingle_hashes(word_ids, self.shingle_words)
 
 
-def _word_ids(text: bytes) -> np.ndarray:
-    return batches.word_hashes(text.lower().split()).astype(np.int32)
-
-
 def _words_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The hashed ``words`` of at least the ``wanted`` documents, once each."""
 
     def compute(found: list[bytes]) -> Columns:
-        return [list_column([_word_ids(text) for text in found])]
+        return [pa.ListArray.from_arrays(*word_ids(found))]
 
     return batches.map_texts(prefiltered(texts, wanted, [DOC]), compute, "words array<int>").dropDuplicates([DOC])
 
 
-def _windows_of(texts: list[bytes], rules: PassageRules) -> np.ndarray:
-    """The rows of :func:`compact_windows` under all hash functions, then the min-hash and the function's bit."""
-    each = [rules.shingles(_word_ids(text)) for text in texts]
-    shingles, lengths = np.concatenate(each), np.array([len(part) for part in each])
-    origins, parts = np.cumsum(lengths) - lengths, []
-    for hash_no in range(rules.hashes):
-        shingles = batches.scrambled(shingles)
-        windows = compact_windows(shingles, lengths, rules.span)
-        signatures = shingles[origins[windows[0]] + windows[1]].view(np.int64)
-        parts.append(np.vstack([windows, signatures, np.full_like(signatures, 1 << hash_no)]))
-    return np.hstack(parts)
+def _indexed(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each text's number of ``starts``, and its compact windows as their ``signatures`` and packed ``extents``."""
+
+    def compute(found: list[bytes]) -> Columns:
+        bounds, words = word_ids(found)
+        lengths = (np.diff(bounds) - rules.shingle_words + 1).clip(min=0)
+        shingles = rules.shingles(words)[batches.ragged_range(bounds[:-1], lengths)]
+        origins, parts = np.cumsum(lengths) - lengths, []
+        for hash_no in range(rules.hashes):
+            shingles = batches.scrambled(shingles)
+            owners, nodes, firsts, lasts = compact_windows(shingles, lengths, rules.span)
+            extents = nodes << 32 | (nodes - firsts) << 20 | (nodes - lasts) << 8 | hash_no
+            parts.append(np.stack([owners, shingles[origins[owners] + nodes].view(np.int64), extents]))
+        windows = np.hstack(parts)
+        owners, *fields = windows.take(windows[0].argsort(kind="stable"), axis=1)
+        offsets = np.searchsorted(owners, range(len(found) + 1))
+        return [lengths - rules.span + 1, *(pa.ListArray.from_arrays(offsets, field) for field in fields)]
+
+    return batches.map_texts(texts, compute, "starts int, signatures array<long>, extents array<long>")
+
+
+def _whole_copies(indexed: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each exact copy of an earlier text as one passage, which spares it the search."""
+    texts = indexed.where(F.col("starts") > 0).select(
+        DOC,
+        F.struct(f"{DOC}.digest", F.get("signatures", 0).alias("signature")).alias("content"),
+        (F.col("starts") + rules.min_words - 2).alias("last"),
+    )
+    originals = texts.groupBy("content").agg(F.min(DOC).alias("source"))
+    copies = join_skewed(texts, originals, ["content"]).where(F.col(DOC) != F.col("source"))
+    return copies.drop("content").withColumns({"first": F.lit(0), "source_first": F.lit(0), "similarity": F.lit(1.0)})
 
 
-def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """At least the windows whose ``signature`` two documents have. Only bare signatures are shuffled to find them."""
+def _shared_windows(indexed: DataFrame, copies: DataFrame) -> DataFrame:
+    """At least the windows whose signature is in two documents that are not ``copies``.
 
-    def signatures(found: list[bytes]) -> tuple[np.ndarray, Columns]:
-        owners, _, _, _, values, _ = _windows_of(found, rules)
-        _, once_per_text = np.unique(values + owners, return_index=True)
-        return owners[once_per_text], [values[once_per_text]]
+    Most signatures occur once. Counting them bare keeps their windows out of all shuffles.
+    """
+    likely, rest = split_by_keys(indexed, copies, [DOC])
+    originals = rest.unionByName(join_skewed(likely, copies, [DOC], "left_anti"))
+    signatures = originals.select(F.explode(F.array_distinct("signatures")).alias("signature"))
+    shared = signatures.groupBy("signature").count().where(F.col("count") > 1)
+    every = originals.select(DOC, "extents", F.posexplode("signatures").alias("at", "signature"))
 
-    def windows(found: list[bytes]) -> tuple[np.ndarray, Columns]:
-        owners, *columns = _windows_of(found, rules)
-        return owners, columns
+    def bits(lowest: int, count: int) -> Column:
+        return F.shiftright("extent", lowest).bitwiseAND((1 << count) - 1).cast("int")
 
-    counts = batches.expand_texts(texts.drop(DOC), signatures, "signature long").groupBy("signature").count()
-    every = batches.expand_texts(texts, windows, "node int, first int, last int, signature long, hash_bit int")
-    return prefiltered(every, counts.where(F.col("count") > 1), ["signature"])
+    node, hash_bit = bits(32, 31), F.call_function("shiftleft", F.lit(1), bits(0, 8))
+    return (
+        prefiltered(every.withColumn("extent", F.get("extents", "at")), shared, ["signature"])
+        .select(DOC, node, node - bits(20, 12), node - bits(8, 12), "signature", hash_bit)
+        .toDF(DOC, "node", "first", "last", "signature", "hash_bit")
+    )
 
 
 def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame:
@@ -133,17 +155,23 @@ def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame
 
 
 def _left_over(windows: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The windows whose node lies ``outside`` all passages, and those that share a subsequence with them."""
-    by_node, forwards, backwards = (Window.partitionBy(DOC).orderBy(by) for by in ("node", "first", F.desc("first")))
-    covered = passages.select(DOC, "first", F.col("last") - rules.shingle_words + 1).toDF(DOC, "node", "reach")
-    from_before = F.max(F.when(F.col("outside"), F.col("last"))).over(forwards) >= F.col("first")
-    from_after = F.min(F.when(F.col("outside"), F.col("first"))).over(backwards) <= F.col("last")
+    """The windows whose node has no word in a passage, marked ``outside``, and those that could vote with them."""
+    in_document = Window.partitionBy(f"{DOC}.digest", f"{DOC}.doc_id")
+    by_node, forwards, backwards = map(in_document.orderBy, ("node", "first", F.desc("first")))
+    covered = passages.select(DOC, F.col("first") - rules.shingle_words + 1, "last").toDF(DOC, "node", "reach")
+    first, last, outside = F.col("first"), F.col("last"), F.col("outside")
+    meets_outside = (F.max(F.when(outside, last)).over(forwards) >= first) | (
+        F.min(F.when(outside, first)).over(backwards) <= last
+    )
+    meets_any = (F.max(last).over(forwards.rowsBetween(Window.unboundedPreceding, -1)) >= first) | (
+        F.lead(first).over(forwards) <= last
+    )
     return (
         windows.unionByName(covered, allowMissingColumns=True)
         .withColumn("outside", F.coalesce(F.max("reach").over(by_node), F.lit(-1)) < F.col("node"))
         .where(F.isnull("reach"))
-        .withColumn("is_near", from_before | from_after)
-        .where("is_near")
+        .withColumn("is_needed", meets_outside & (meets_any | (rules.min_votes == 1)))
+        .where("is_needed")
         .select(*windows.columns, "outside")
         .distinct()
     )
@@ -151,10 +179,11 @@ def _left_over(windows: DataFrame, passages: DataFrame, rules: PassageRules) ->
 
 def _overlapping(intervals: DataFrame) -> GroupedData:
     """Group the intervals ``first`` to ``last`` of a document and source that a chain of overlaps joins."""
-    ordered = Window.partitionBy(DOC, "source").orderBy("first", "last")
+    # Sorting on one number is several times faster than on two structs.
+    ordered = Window.partitionBy("pair").orderBy("first", "last")
     reach = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opened = intervals.withColumn("opens", F.col("first") > reach)
-    return opened.withColumn("chain", F.count_if("opens").over(ordered)).groupBy(DOC, "source", "chain")
+    opened = intervals.withColumn("pair", F.xxhash64(DOC, "source")).withColumn("opens", F.col("first") > reach)
+    return opened.withColumn("chain", F.count_if("opens").over(ordered)).groupBy("pair", "chain", DOC, "source")
 
 
 def _candidates(collisions: DataFrame, rules: PassageRules, having: Column) -> DataFrame:
@@ -165,10 +194,9 @@ def _candidates(collisions: DataFrame, rules: PassageRules, having: Column) -> D
         F.max(last).alias("last"),
         F.greatest(F.min(F.least("source_first", first + shift)), F.lit(0)).alias("source_first"),
         F.max(F.greatest("source_last", last + shift)).alias("source_last"),
-        F.collect_set(F.struct(first, last, shift, "hash_bit")).alias("votes"),
         ((F.bit_count(F.bit_or("hash_bit")) >= rules.min_votes) & having).alias("is_candidate"),
     )
-    return chains.where("is_candidate").drop("is_candidate", "chain")
+    return chains.where("is_candidate").drop("is_candidate", "pair", "chain")
 
 
 def _laid_end_to_end(excerpts: pa.ListArray, separator: int, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
@@ -190,15 +218,11 @@ def _compare(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
     matches = places_in(subsequence_digests(ours, span), subsequence_digests(theirs, span))
     verbatim = matches >= 0
 
-    voters = pc.list_parent_indices(batch["votes"]).to_numpy()
-    firsts, lasts, shifts, _ = (field.to_numpy() for field in batch["votes"].flatten().flatten())
-    lengths = (lasts - firsts + 1).astype(np.int64)
-    starts = batches.ragged_range(firsts + offsets[voters], lengths)
-    undecided = ((np.bincount(starts, minlength=len(matches)) >= rules.min_votes) & ~verbatim)[starts]
-    starts, rows, shifts = starts[undecided], voters.repeat(lengths)[undecided], shifts.repeat(lengths)[undecided]
-    aligned = starts - offsets[rows] + shifts + their_offsets[rows]
+    starts, aligned = alignments(ours, theirs, ~verbatim, span, rules.similarity)
+    rows = np.searchsorted(origins, starts, "right") - 1
     aligned = aligned.clip(their_origins[rows], their_origins[rows + 1] - 1 - rules.min_words)
-    starts, aligned = np.divmod(np.unique_counts(starts * len(theirs) + aligned).values, len(theirs))
+    in_one_excerpt = starts + rules.min_words < origins[rows + 1]
+    starts, aligned = starts[in_one_excerpt], aligned[in_one_excerpt]
     similarities, best = jaccard(ours, theirs, starts, aligned, span), verbatim.astype(float)
     np.maximum.at(best, starts, similarities)
     matches[starts[similarities == best[starts]]] = aligned[similarities == best[starts]]
@@ -272,7 +296,9 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     def verify(pairs: DataFrame, having: Column) -> DataFrame:
         return stored(_verified(texts, stored(_candidates(pairs, rules, having)), rules))
 
-    windows = stored(_shared_windows(texts, rules))
+    indexed = stored(_indexed(texts, rules))
+    copies = stored(_whole_copies(indexed, rules))
+    windows = stored(_shared_windows(indexed, copies))
     collisions = stored(_collisions(windows, windows, 1))
     verified = verify(collisions, F.lit(True))
 
@@ -282,7 +308,7 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     verified = verified.union(verify(further, F.bool_or("outside") & (F.max("holder_no") > 1)))
 
     hidden = _hidden_repeats(texts, collisions, verified, rules)
-    found = verified.where(is_passage).union(hidden.select(verified.columns))
+    found = verified.where(is_passage).union(hidden.select(verified.columns)).unionByName(copies)
     return _overlapping(found).agg(
         F.min("first").alias("first_word"),
         F.max("last").alias("last_word"),
@@ -310,20 +336,27 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     goes with the white space after it. Null, empty and short texts stay as they are, as do other columns.
     """
     passages = stored(_passages(docs, rules))
-    spans = passages.select(DOC, "source.doc_id", F.array("first_word", "last_word")).toDF(DOC, "source_id", "span")
+    spans = passages.select(DOC, F.lit(None), "first_word", "last_word").toDF(DOC, "source", "first", "last")
+    gap = F.struct(F.min("first").alias("start"), (F.max("last") + 1).alias("end"))
     findings = (
-        spans.unionByName(passages.select(F.col("source").alias(DOC)).distinct(), allowMissingColumns=True)
+        _overlapping(spans)
+        .agg(gap.alias("gap"))
+        .select(DOC, "gap")
+        .unionByName(passages.select(DOC, "source.doc_id"), allowMissingColumns=True)
+        .unionByName(passages.select(F.col("source").alias(DOC)), allowMissingColumns=True)
         .groupBy(DOC)
-        .agg(F.collect_set("span").alias("_spans"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
+        .agg(F.sort_array(F.collect_list("gap")), F.sort_array(F.collect_set("doc_id")))
+        .toDF(DOC, "_gaps", "source_ids")
     )
-    places = F.flatten(F.transform("_spans", lambda span: F.sequence(span[0], span[1])))
-    has_cuts, shortened = F.col("n_cut_words") > 0, F.array_join(without_places("_words", "_cut"), "")
+    n_cut = F.aggregate("_gaps", F.lit(0), lambda total, gap: total + gap.end - gap.start)
+    starts, ends = F.array_prepend("_gaps.end", 0), F.array_append("_gaps.start", F.size("_words"))
+    staying = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("_words", start + 1, end - start)))
+    has_cuts = F.size("_gaps") > 0
     return (
         with_findings(docs, stored(findings))
-        .withColumn("_cut", F.array_distinct(places))
-        .withColumn("n_cut_words", F.coalesce(F.array_size("_cut"), F.lit(0)).cast("long"))
         .withColumn("_words", F.when(has_cuts, F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACE), 0)))
-        .withColumn("text", F.when(has_cuts, shortened).otherwise(F.col("text")))
-        .withColumns({"source_ids": F.coalesce("source_ids", F.array()), "shares_passage": F.isnotnull("_spans")})
-        .drop("_spans", "_cut", "_words")
+        .withColumn("text", F.when(has_cuts, F.concat_ws("", staying)).otherwise(F.col("text")))
+        .withColumn("n_cut_words", F.coalesce(n_cut, F.lit(0)).cast("long"))
+        .withColumns({"source_ids": F.coalesce("source_ids", F.array()), "shares_passage": F.isnotnull("_gaps")})
+        .drop("_gaps", "_words")
     )

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from rolewatch.llm.compact_windows import compact_windows
+from rolewatch.llm.compact_windows import compact_windows, word_ids
 from rolewatch.llm.passages import cut_repeated_passages, repeated_passages
 from tests.llm.support import documents, odd_rows, prose, same_rows
 
@@ -20,6 +20,15 @@ def test_windows_give_every_subsequence_its_minimum_once(values):
     assert len(windows) < 2.2 * len(hashes) / span
 
 
+def test_words_get_equal_ids_exactly_if_they_are_equal():
+    generator = random.Random(0)
+    texts = [b"", *(bytes(generator.choices(b"aaaAAAaaab\x00\xc3 \r", k=size)) for size in range(300))]
+    bounds, ids = word_ids(texts)
+    words = b" ".join(texts).lower().split()
+    assert np.diff(bounds).tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, ids, strict=True))) == len(set(words)) == len(set(ids))
+
+
 def repeated_words(rows, similarity):
     """Exhaustively, the words in any 50 that are similar enough to any 50 of an earlier document."""
     earlier, repeated = defaultdict(set), set()
