@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rolewatch.llm import gru
 from rolewatch.llm.batches import Columns, map_texts
-from rolewatch.operators.keyed import top_per_key
+from rolewatch.operators.keyed import broadcast_if_small
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 96
@@ -52,13 +52,20 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int, max_rows: int) -> list[tuple[str, bytes]]:
-    """Excerpts chosen by the hash of their text, so that neither ids nor partitioning affect the model."""
+    """Excerpts chosen by the hash of their text, so that neither ids nor partitioning affect the model.
+
+    The hash, scaled by the size of the language, is a document's expected place in it. So no language is sorted.
+    """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        "lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt")
+    excerpts = (
+        labelled.select("lang", "text")
+        .join(broadcast_if_small(labelled.select("lang").groupBy("lang").count()), "lang")
+        .withColumn("place", (draw / 2.0**64 + 0.5) * F.col("count"))
+        .where(_has_letter() & (F.col("place") <= per_language))
+        .select("place", "lang", F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt"))
     )
-    chosen = top_per_key(excerpts, ["lang"], ["draw"], per_language).orderBy("place", "draw", "lang").limit(max_rows)
+    chosen = excerpts.distinct().orderBy(excerpts.columns).limit(max_rows)
     return [(row.lang, bytes(row.excerpt)) for row in chosen.collect()]
 
 
@@ -74,7 +81,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null language or without a letter.
 
-    The network is fitted on one excerpt each of at most ``per_language`` documents of a language and
+    The network is fitted on one excerpt each of about ``per_language`` documents of a language, and at most
     ``max_rows`` in all. Without any usable row, the model knows only ``und``.
     """
     sample = _sample(labelled, per_language, max_rows)
