@@ -68,8 +68,9 @@ def _templates(docs: DataFrame, routed: DataFrame, rules: TemplateRules) -> Data
         routed.groupBy("leaf", "variant").agg(F.count_distinct(DOC).alias("n_docs"), F.min("wording").alias("wording"))
     )
     samples = prefiltered(_lines(docs).select("wording", "line"), variants, ["wording"]).distinct()
+    # An inner explode would make Spark tokenize every line of the corpus again, just to test for an empty array.
     cells = _tokenized(variants.join(samples, "wording")).select(
-        "leaf", "variant", "n_docs", F.posexplode("tokens").alias("place", "token")
+        "leaf", "variant", "n_docs", F.posexplode_outer("tokens").alias("place", "token")
     )
     supports = cells.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("support"))
     common = supports.where(F.col("support") >= rules.min_docs)
