@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolewatch.functions.identity import key_without_location
 from rolewatch.functions.times import as_utc
 from rolewatch.inference.calls import DEFAULT_LIMITS, CallLimits
 from rolewatch.inference.chat_api import ChatModel
@@ -19,8 +20,10 @@ from rolewatch.inference.hosted import HostedModel
 from rolewatch.plans import serving
 from rolewatch.plans.build import GROUPS, build_tables
 from rolewatch.plans.ingest import ingest
+from rolewatch.plans.migration import migrate_role_keys
 from rolewatch.plans.model_stages import run_extraction, run_scoring
 from rolewatch.plans.refresh import Refresh
+from rolewatch.plans.repair import repair_snapshots
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from rolewatch.session import build_session
@@ -133,6 +136,21 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     return matches.select("fit_score", "company", "title", "url")
 
 
+def _repair(spark: SparkSession, options: Options) -> DataFrame:
+    """Add the snapshots that landed too late for their merge, and derive the other tables again."""
+    warehouse = _warehouse(spark, options)
+    repair = repair_snapshots(warehouse.raw_log.read(), warehouse.snapshots)
+    build_tables(warehouse, as_of=options.as_of, keep_snapshots=True)
+    return repair.corrections
+
+
+def _migrate(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy the extractions and scores to a folder, under new role keys."""
+    warehouse = _warehouse(spark, options)
+    logs = (log.read().drop("load_id") for log in (warehouse.raw_log, warehouse.enrichment_log, warehouse.fit_log))
+    return migrate_role_keys(*logs, options.output_dir, options.key_rule or key_without_location)
+
+
 def _follow(spark: SparkSession, options: Options) -> DataFrame:
     """Keep one table under live/ current from the raw log or the topic."""
     warehouse = _warehouse(spark, options)
@@ -228,6 +246,10 @@ def build_parser() -> argparse.ArgumentParser:
     everything = (_storage_options, _source_options, _topic_options, _alias_options, _model_options, _profile_options)
     refresh = add("refresh", _refresh, *everything)
     refresh.add_argument("--full", action="store_true", help="rebuild the snapshots, which recovers late rows")
+    add("repair", _repair, _storage_options)
+    migrate = add("migrate", _migrate, _storage_options)
+    migrate.add_argument("output_dir")
+    migrate.add_argument("--key-rule", type=pkgutil.resolve_name, help="MODULE:CALLABLE (default: drop the location)")
     follow = add("follow", _follow, _storage_options, _topic_options)
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: drain and stop)")

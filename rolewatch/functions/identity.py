@@ -50,6 +50,11 @@ def posting_key() -> Column:
     return F.concat("company_norm", F.lit("|"), "title_norm", F.lit("|"), "location_norm")
 
 
+def key_without_location() -> Column:
+    """A coarser key than :func:`posting_key`, under which a job that is offered in several places is one role."""
+    return F.concat("company_norm", F.lit("|"), "title_norm")
+
+
 def listing_id() -> Column:
     """The listing of a row. Sources reuse each other's ids, so the source is part of it."""
     return F.concat("source", F.lit(":"), "source_posting_id")

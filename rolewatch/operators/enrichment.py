@@ -1,25 +1,33 @@
 """Attaching the latest model results to roles. Both logs are append-only and may repeat a role."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.operators.keyed import first_per_key
 from rolewatch.operators.roles import resolve_postings
 from rolewatch.operators.staging import posting_snapshots
 
+_EXTRACTED = ("seniority", "remote_type", "role_category", "min_years_experience", "skills")
+
+
+def extraction_order() -> list[Column | str]:
+    """Latest extraction first. Its values break ties, so the choice is repeatable."""
+    return [F.desc("extracted_at"), *_EXTRACTED]
+
+
+def score_order() -> list[Column | str]:
+    """Latest score first, ties going to the highest."""
+    return [F.desc("scored_at"), F.desc("fit_score"), "verdict", "reason"]
+
 
 def latest_extractions(enrichment_log: DataFrame) -> DataFrame:
-    """Each role's latest extraction. Its values break ties, so the choice is repeatable."""
-    ties = ["seniority", "remote_type", "role_category", "min_years_experience", "skills"]
-    return first_per_key(enrichment_log, ["posting_key"], [F.desc("extracted_at"), *ties]).select(
-        "posting_key", *ties
-    )
+    """Each role's latest extraction."""
+    return first_per_key(enrichment_log, ["posting_key"], extraction_order()).select("posting_key", *_EXTRACTED)
 
 
 def latest_scores(fit_log: DataFrame) -> DataFrame:
-    """Each role's latest score, ties going to the highest."""
-    order = [F.desc("scored_at"), F.desc("fit_score"), "verdict", "reason"]
-    return first_per_key(fit_log, ["posting_key"], order).select(
+    """Each role's latest score."""
+    return first_per_key(fit_log, ["posting_key"], score_order()).select(
         "posting_key", "fit_score", "verdict", "reason"
     )
 

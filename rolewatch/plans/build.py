@@ -43,12 +43,19 @@ class Table:
         checks = column_checks(rows, [self.key, *self.not_null] if self.key else self.not_null, self.key)
         return checks.select(F.lit(self.name).alias("relation"), "*").collect()
 
+    def require(self, rows: DataFrame) -> None:
+        """Raise :class:`CheckFailed` unless ``rows`` pass every check."""
+        if broken := [row for row in self.check(rows) if not row.passed]:
+            raise CheckFailed(broken)
+
+
+SNAPSHOT_TABLE = Table("posting_snapshots", key="snapshot_id", not_null=("posting_key",))
 
 # Each group is a sequence of steps. The tables of a step depend only on earlier steps and groups.
 GROUPS = {
     "postings": (
         [Table("stage_postings", not_null=("posting_key", "listing_id", "source"))],
-        [Table("posting_snapshots", key="snapshot_id", not_null=("posting_key",))],
+        [SNAPSHOT_TABLE],
         [
             Table("resolve_postings", key="posting_key", dated_by="last_snapshot_at"),
             Table("role_lifecycle", key="posting_key", not_null=("first_seen", "last_seen", "repost_count")),
@@ -93,8 +100,8 @@ def _caught_up(table: Table, previous: DataFrame, market: Market) -> DataFrame:
 def _write_snapshots(market: Market, warehouse: Warehouse, incremental: bool, check: Check) -> None:
     """Merge or rebuild the snapshots. A load's label says how many raw loads it saw, to tell late rows by."""
     raw_loads, snapshots = warehouse.raw_log.load_ids(), warehouse.snapshots
-    if incremental and (seen := re.search(r"-raw\.(\d+)", snapshots.load_ids()[-1])):
-        skipped = late_rows(warehouse.raw_log.read_loads(raw_loads[int(seen[1]) :]), snapshots)
+    if incremental and (seen := re.findall(r"-raw\.(\d+)", " ".join(snapshots.load_ids()))):
+        skipped = late_rows(warehouse.raw_log.read_loads(raw_loads[int(seen[-1]) :]), snapshots)
         logger.log(logging.WARNING if skipped else logging.INFO, "%d late rows wait for a full build", skipped)
     update = merge_new_snapshots if incremental else rebuild_snapshots
     update(market.job_postings, snapshots, f"raw.{len(raw_loads)}.{uuid.uuid4().hex}", check)
@@ -120,6 +127,7 @@ def build_tables(
     as_of: datetime | None = None,
     aliases: DataFrame | None = None,
     incremental: bool = False,
+    keep_snapshots: bool = False,
 ) -> DataFrame:
     """Rebuild the tables of ``groups`` and return the results of their checks, which are also logged.
 
@@ -130,6 +138,7 @@ def build_tables(
 
     An ``incremental`` build merges only new snapshots and does not check earlier days again. From those days
     it reads just the keys and times that the lifecycle needs. A full build also recovers rows that landed late.
+    With ``keep_snapshots``, as after a repair, the snapshot table stays as it is and the others are derived from it.
     """
     groups, market = set(groups), warehouse.market(as_of)
     if unknown := groups - GROUPS.keys():
@@ -138,6 +147,8 @@ def build_tables(
         warehouse.load_aliases(aliases)
 
     steps = [step for group in GROUPS if group in groups for step in GROUPS[group]]
+    if keep_snapshots:
+        steps = [step for step in steps if SNAPSHOT_TABLE not in step]
     # A table of this run counts as missing until it is written, so nothing is derived from its old build.
     fresh: dict[str, DataFrame | None] = {table.name: None for step in steps for table in step}
     since = warehouse.snapshots.last_day() if incremental else None
