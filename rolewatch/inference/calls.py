@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 # Takes a prompt and returns the reply, or raises. It is pickled, and each task works with its own copy.
 Model = Callable[[str], str]
 
+# What can become of a request: a usable reply, an unusable one, a refusal, or a failure on every attempt.
+STORED, INVALID, REFUSED, EXHAUSTED = "stored", "invalid", "refused", "exhausted"
+
 _REQUEST = ["posting_key", "prompt_digest"]
 
 
@@ -41,8 +44,9 @@ class CallLimits:
     """What the model service allows, and how much paid work a crash may cost.
 
     ``calls_per_minute`` holds for the whole cluster and counts retries; None turns pacing off. Replies are
-    stored after about every ``rows_per_commit`` requests, or only at the end if that is None. A task that finds
-    the service busy waits as long as it is told, or else ``backoff_seconds``, doubled with each attempt.
+    stored after about every ``rows_per_commit`` requests, or only at the end if that is None. Before a retry a
+    task waits ``backoff_seconds``, doubled with each attempt, or longer if the service asks for that. It does so by
+    calling ``sleep``, which a rehearsal can replace.
     """
 
     concurrency: int = 4
@@ -50,6 +54,7 @@ class CallLimits:
     retries: int = 2
     rows_per_commit: int | None = 1000
     backoff_seconds: float = 5
+    sleep: Callable[[float], object] = time.sleep
 
     @property
     def seconds_between_calls(self) -> float:
@@ -74,20 +79,27 @@ def _paced(model: Model, seconds: float) -> Model:
 
 
 def _ask(model: Model, prompt: str, limits: CallLimits) -> dict:
+    waited = 0.0
+
+    def result(outcome: str, **fields: str) -> dict:
+        return {"attempts": attempt, "outcome": outcome, "waited_ms": math.ceil(1000 * waited), **fields}
+
     for attempt in range(1, limits.retries + 2):
+        pause = limits.backoff_seconds * 2 ** (attempt - 1) if attempt <= limits.retries else 0
         try:
-            reply = model(prompt)
+            if isinstance(reply := model(prompt), str):
+                return result(STORED, reply=reply)
+            failure = "the reply is not text"
         except Exception as error:  # whatever the service raises must cost only this row
             failure = f"{type(error).__name__}: {error}"
             if isinstance(error, RequestRefused):
-                break
+                return result(REFUSED, error=failure)
             if isinstance(error, ServiceBusy):
-                time.sleep(limits.backoff_seconds * 2 ** (attempt - 1) if error.seconds is None else error.seconds)
-            continue
-        if isinstance(reply, str):
-            return {"attempts": attempt, "reply": reply}
-        failure = "the reply is not text"
-    return {"attempts": attempt, "error": failure}
+                # This holds after the last attempt too, as the next request goes to the same service.
+                pause = max(pause, error.seconds or 0)
+        limits.sleep(pause)
+        waited += pause
+    return result(EXHAUSTED, error=failure)
 
 
 def call_model(requests: DataFrame, model: Model, limits: CallLimits) -> DataFrame:
@@ -126,21 +138,24 @@ def run_inference(
 ) -> DataFrame:
     """Get a reply for every ``posting_key`` and ``prompt`` that has none in ``call_log`` yet.
 
-    Returns one row per request, read from the log: ``attempts``, ``succeeded``, ``reply`` and ``error``.
-    Failed rows are logged too and are sent again by the next run. So are replies that fail ``is_usable``.
+    Returns one row per request, read from the log: ``attempts``, ``succeeded``, ``reply``, ``error``, ``outcome``
+    and the back-off in ``waited_ms``. Failed rows are logged too and are sent again by the next run. So are replies
+    that fail ``is_usable``.
     """
     keyed = materialize(requests.select("posting_key", "prompt", F.sha2("prompt", 256).alias("prompt_digest")))
     answered = call_log.read().where(F.isnull("error")).select(_REQUEST)
     for portion in _portions(keyed.join(answered, _REQUEST, "left_anti"), limits.rows_per_commit):
         calls = call_model(portion, model, limits)
         if is_usable:
-            unusable = F.when(~is_usable(F.col("reply")), "the reply is not in the form asked for")
-            calls = calls.withColumn("error", F.coalesce("error", unusable))
+            unusable = F.isnull("error") & ~is_usable(F.col("reply"))
+            calls = calls.withColumn("outcome", F.when(unusable, INVALID).otherwise(F.col("outcome")))
+            complaint = F.when(F.col("outcome") == INVALID, "the reply is not in the form asked for")
+            calls = calls.withColumn("error", F.coalesce("error", complaint))
         stored = call_log.read_loads([call_log.append(calls)])
         sent, failed = stored.agg(F.count("*"), F.count("error")).first()
         logger.log(logging.WARNING if failed else logging.INFO, "%d requests sent, %d failed", sent, failed)
 
     outcomes = call_log.read().join(keyed, _REQUEST, "left_semi")
     return first_per_key(outcomes, _REQUEST, [F.desc("load_id")]).select(
-        "posting_key", "attempts", F.isnull("error").alias("succeeded"), "reply", "error"
+        "posting_key", "attempts", F.isnull("error").alias("succeeded"), "reply", "error", "outcome", "waited_ms"
     )

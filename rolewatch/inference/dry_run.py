@@ -10,7 +10,7 @@ import re
 from rolewatch import schemas
 from rolewatch.inference.calls import CallLimits
 
-UNPACED = CallLimits(calls_per_minute=None, rows_per_commit=None)
+UNPACED = CallLimits(calls_per_minute=None, rows_per_commit=None, sleep=lambda seconds: None)
 
 
 class FlakyDigestModel:

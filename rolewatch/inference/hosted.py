@@ -34,19 +34,23 @@ class HostedModel:
 
     def extract(self, roles: DataFrame) -> DataFrame:
         """Skills, seniority, remote type, category and years of each role."""
-        return self._ask(extraction_requests(roles, self.extraction_chars), EXTRACTION_REPLY)
+        return self._answers(extraction_requests(roles, self.extraction_chars), EXTRACTION_REPLY)
 
     def score(self, roles: DataFrame, profiles: DataFrame) -> DataFrame:
         """Score, verdict and reason of each enriched role against the main profile."""
-        return self._ask(scoring_requests(roles, profiles, self.scoring_chars), FIT_REPLY)
+        return self._answers(scoring_requests(roles, profiles, self.scoring_chars), FIT_REPLY)
 
-    def _ask(self, requests: DataFrame, form: ReplyForm) -> DataFrame:
+    def ask(self, requests: DataFrame, form: ReplyForm) -> DataFrame:
+        """Send each ``prompt`` with the schema of ``form``. Returns all calls, with an ``answer`` if one fits it."""
         schema = form.json_schema()
         prompt = F.concat("prompt", F.lit(f"\n\nReply with one JSON object of this schema:\n{json.dumps(schema)}"))
-        requests = stored(requests.select("posting_key", prompt.alias("prompt"), "truncated"))
+        model = self.model.bound_to(schema) if hasattr(self.model, "bound_to") else self.model
+        calls = run_inference(requests.withColumn("prompt", prompt), model, self.call_log, self.limits, form.accepts)
+        return calls.withColumn("answer", F.when(F.col("succeeded"), form.parsed(F.col("reply"))))
+
+    def _answers(self, requests: DataFrame, form: ReplyForm) -> DataFrame:
+        requests = stored(requests.select("posting_key", "prompt", "truncated"))
         if shortened := requests.where("truncated").count():
             logger.warning("%d descriptions are longer than the model is given", shortened)
-        model = self.model.bound_to(schema) if hasattr(self.model, "bound_to") else self.model
-        outcomes = run_inference(requests, model, self.call_log, self.limits, is_usable=form.accepts)
-        answers = outcomes.where("succeeded").withColumn("answer", form.parsed(F.col("reply")))
+        answers = self.ask(requests, form).where("succeeded")
         return answers.join(requests, "posting_key").select("posting_key", "answer.*", "truncated")

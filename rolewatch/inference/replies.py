@@ -13,6 +13,7 @@ from rolewatch import schemas
 from rolewatch.functions.json_text import json_kinds, parse_json
 
 YEARS_RANGE = (0, 99)
+_INTEGER_RANGE = (-(2**31), 2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,17 @@ def _whole_number(meaning: str, bounds: tuple[int, int], optional: bool = False)
     )
 
 
+def _years(bounds: tuple[int, int]) -> Field:
+    return _whole_number("the fewest years asked for, or null", bounds, optional=True)
+
+
+def _reason(has_content: Callable[[Column], Column]) -> Field:
+    return Field(
+        {"type": "string", "description": "one sentence that explains the score"},
+        lambda kind, value: (kind == "STRING") & has_content(value),
+    )
+
+
 @dataclass(frozen=True)
 class ReplyForm:
     """The fields of a reply, and the ``columns`` that they are read into."""
@@ -42,6 +54,10 @@ class ReplyForm:
     columns: StructType
     fields: Mapping[str, Field]
 
+    def with_fields(self, **fields: Field) -> "ReplyForm":
+        """This form with other rules for some of its fields."""
+        return ReplyForm(self.columns, {**self.fields, **fields})
+
     def json_schema(self) -> dict:
         """The form as a JSON schema."""
         properties = {name: dict(field.schema) for name, field in self.fields.items()}
@@ -77,7 +93,7 @@ EXTRACTION_REPLY = ReplyForm(
         "seniority": _label(schemas.SENIORITIES),
         "remote_type": _label(schemas.REMOTE_TYPES),
         "role_category": _label(schemas.ROLE_CATEGORIES),
-        "min_years_experience": _whole_number("the fewest years asked for, or null", YEARS_RANGE, optional=True),
+        "min_years_experience": _years(YEARS_RANGE),
     },
 )
 
@@ -86,9 +102,10 @@ FIT_REPLY = ReplyForm(
     {
         "fit_score": _whole_number("how well the job fits", schemas.FIT_SCORE_RANGE),
         "verdict": _label(schemas.VERDICTS),
-        "reason": Field(
-            {"type": "string", "description": "one sentence that explains the score"},
-            lambda kind, value: (kind == "STRING") & value.rlike(r"\S"),
-        ),
+        "reason": _reason(lambda text: text.rlike(r"\S")),
     },
 )
+
+# The same forms without a view on what is plausible: any whole number of years, and any reason that is not empty.
+TYPED_EXTRACTION_REPLY = EXTRACTION_REPLY.with_fields(min_years_experience=_years(_INTEGER_RANGE))
+TYPED_FIT_REPLY = FIT_REPLY.with_fields(reason=_reason(lambda text: text != ""))

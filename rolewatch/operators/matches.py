@@ -1,11 +1,12 @@
 """Lists of roles ranked by their stored fit scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import day_of
 from rolewatch.operators.enrichment import latest_scores
 from rolewatch.operators.keyed import top_per_key
+from rolewatch.schemas import FIT_SCORE_RANGE
 
 
 def with_scores(roles: DataFrame, fit_log: DataFrame) -> DataFrame:
@@ -41,3 +42,27 @@ def daily_digest(flagged: DataFrame, fit_log: DataFrame, count: int = 10) -> Dat
         "verdict",
         "ghost_suspected",
     )
+
+
+def score_ceilings(enriched: DataFrame, fit_log: DataFrame) -> DataFrame:
+    """Where the latest scores pile up (``modal_fit``) and top out (``max_fit``), per source and remote type.
+
+    Many roles ``at_modal`` with few ``above_modal`` point to descriptions too thin to earn more. Of equally frequent
+    scores the highest is modal. A role whose latest score is out of range is left out.
+    """
+    segment, score, roles = ["source", "remote_type"], F.col("fit_score"), F.col("count")
+    scores = latest_scores(fit_log).where(score.between(*FIT_SCORE_RANGE))
+    histogram = enriched.join(scores, "posting_key").groupBy(*segment, "fit_score").count()
+    modal = F.max_by(score, F.struct(roles, score)).over(Window.partitionBy(*segment))  # one row per score
+    return (
+        histogram.withColumn("modal", modal)
+        .groupBy(*segment)
+        .agg(
+            F.sum(roles).alias("roles"),
+            (F.sum(score * roles) / F.sum(roles)).alias("avg_fit"),
+            F.max(score).alias("max_fit"),
+            F.max("modal").alias("modal_fit"),
+            F.max(roles).alias("at_modal"),
+            F.sum(F.when(score > F.col("modal"), roles).otherwise(0)).alias("above_modal"),
+        )
+    )

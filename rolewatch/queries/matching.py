@@ -62,7 +62,8 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Model | None = No
     """Send every extraction request to ``model``, by default a flaky offline stand-in, and log the replies."""
     hosted = _hosted(spark, model, dry_run.FlakyDigestModel())
     pending = extraction_requests(spark, data_dir)
-    return run_inference(pending, hosted.model, hosted.call_log, hosted.limits).drop("error")
+    calls = run_inference(pending, hosted.model, hosted.call_log, hosted.limits)
+    return calls.select("posting_key", "attempts", "succeeded", "reply")
 
 
 def hosted_model_extraction(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
@@ -90,6 +91,12 @@ def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_companies(Market.from_folder(spark, data_dir).active_matches)
 
 
+def fit_score_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and remote type: the mean, highest and most frequent fit score of its roles, open or not."""
+    market = Market.from_folder(spark, data_dir)
+    return matches.score_ceilings(market.with_extraction(market.current("source", "remote")), market.job_fit)
+
+
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the ten best-fitting roles that were new on it."""
     market = Market.from_folder(spark, data_dir)

@@ -110,7 +110,9 @@ ENRICHMENT_LOG = _table(_table(posting_key=_TEXT), EXTRACTION, extracted_at=_UTC
 FIT = _table(fit_score=_INT, verdict=_TEXT, reason=_TEXT)
 FIT_LOG = _table(_table(posting_key=_TEXT), FIT, scored_at=_UTC_TIME)
 
-MODEL_CALLS = _table(posting_key=_TEXT, prompt_digest=_TEXT, attempts=_INT, reply=_TEXT, error=_TEXT)
+MODEL_CALLS = _table(
+    posting_key=_TEXT, prompt_digest=_TEXT, attempts=_INT, reply=_TEXT, error=_TEXT, outcome=_TEXT, waited_ms=_LONG
+)
 
 FAILED_ROLES = _table(posting_key=_TEXT)
 
