@@ -6,7 +6,7 @@ from rolewatch.functions.identity import snapshot_id
 from rolewatch.functions.times import utc_time
 from rolewatch.operators import quality, skills
 from rolewatch.plans.market import Market
-from rolewatch.sources import health
+from rolewatch.sources import drift, health
 from rolewatch.sources.messages import rejected_messages
 from rolewatch.sources.tables import read_table
 
@@ -55,6 +55,11 @@ def source_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_volume_monitor(read_table(spark, data_dir, "job_postings"))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type in each source's stored payloads, how common it is, and when it was seen."""
+    return drift.payload_fields(read_table(spark, data_dir, "job_postings"))
+
+
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the topic that landing would reject, each with the reason."""
     return rejected_messages(read_table(spark, data_dir, "posting_messages")).select(

@@ -1,13 +1,7 @@
-WITH parsed AS (
-    SELECT *, try(body::JSON) AS document,
-           (status < 400 AND json_type(document) = 'OBJECT') IS NOT TRUE AS failed,
-           if(failed, [], if(source = 'adzuna', document -> '$.results[*]',
-                             document -> '$.SearchResult.SearchResultItems[*]')) AS records
-    FROM search_responses
-    WHERE (source = 'adzuna' AND page <= 3) OR (source = 'usajobs' AND page <= 2)
-), before_empty_page AS (
+WITH before_empty_page AS (
     SELECT *
-    FROM parsed
+    FROM parsed_searches
+    WHERE page <= if(source = 'adzuna', 3, 2)
     QUALIFY count(*) FILTER (NOT failed AND len(records) = 0) OVER (
         PARTITION BY run_id, source, keyword ORDER BY response_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
