@@ -7,13 +7,14 @@
    if enough hash functions vote for it.
 4. Only the candidates' words are fetched, and their exact Jaccard similarity decides.
 5. The first holder of a min-hash may have a mere fragment or a distant variant, and so hide a closer source.
-   Windows that lie in no passage so far go through steps 3 and 4 again, with the next holders.
-6. Subsequences whose source can still be hidden are grouped by their whole content, so no verbatim repeat is
-   ever missed.
+   Subsequences that are still unmatched look up their rarest shingles, :mod:`which loses no source
+   <.prefix_filter>`, and go through step 4 with ever more holders of those, until one matches or none is left.
+6. They are also grouped by their whole content, so that a near match never cuts a verbatim repeat short.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +35,39 @@ from rolewatch.llm.compact_windows import (
     word_ids,
 )
 from rolewatch.llm.corpus import DOC, document_key, with_findings
+from rolewatch.llm.prefix_filter import PrefixFilter
 from rolewatch.operators.bloom import prefiltered, split_by_keys
-from rolewatch.operators.keyed import join_skewed, top_per_key
+from rolewatch.operators.keyed import first_per_key, join_skewed, top_per_key
 from rolewatch.session import stored
 
+# How many holders of a shingle are tried at each stage. The last stage takes them all.
+HOLDERS_BY_STAGE = (4, 32, 512, None)
+
 _KEY = "struct<doc_id: long, digest: long>"
 _WORD_WITH_SPACE = r"(?:^\s++)?\S++\s*+"
 
 
+class _Kind(IntEnum):
+    """What an interval of a document is. A passage is one of words, and the others are of starts."""
+
+    PASSAGE = 0
+    MATCHED = 1
+    VERBATIM = 2
+    FIRST_HOLDER = 3
+    COLLIDES_WITHIN = 4
+    COLLIDES_ACROSS = 5
+
+    def rows(self) -> Column:
+        return F.col("kind") == self.value
+
+
 @dataclass(frozen=True)
 class PassageRules:
     """Two runs of ``min_words`` words are near duplicates if their shingle sets reach ``similarity``.
 
     They are compared if ``min_votes`` of ``hashes`` min-hashes agree. With the defaults, that is so for 99.3%
-    of the pairs that just reach the similarity, and for all verbatim ones. A source that is not verbatim gets a
-    vote only where it is among the first ``holders`` of the min-hash, as trying all holders would be quadratic.
+    of the pairs that just reach the similarity, and for all verbatim ones. It does not matter how many other
+    documents hold those min-hashes.
     """
 
     min_words: int = 50
@@ -56,7 +75,6 @@ class PassageRules:
     similarity: float = 0.8
     hashes: int = 5
     min_votes: int = 2
-    holders: int = 16
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.min_words < 4096 and 1 <= self.min_votes <= self.hashes < 32):
@@ -136,16 +154,17 @@ def _shared_windows(indexed: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame:
-    """Pair ``windows`` with those of the first ``count`` holders of their signature that come before them."""
+def _collisions(windows: DataFrame, holders: DataFrame, count: int | None) -> DataFrame:
+    """Pair ``windows`` with the holders of their signature that come before them, or with the first ``count``."""
     place = F.struct(DOC, "node", "first", "last")
-    first_holders = top_per_key(holders.select("signature", place.alias("holder")), ["signature"], ["holder"], count)
+    holders = holders.select("signature", place.alias("holder"))
+    tried = top_per_key(holders, ["signature"], ["holder"], count) if count else holders
     return (
-        join_skewed(windows, first_holders, ["signature"])
+        join_skewed(windows, tried, ["signature"])
         .where(F.col("holder") < place)
         .select(
             *windows.columns,
-            F.col("place").alias("holder_no"),
+            (F.col("place") == count if count else F.lit(False)).alias("may_have_more"),
             F.col("holder")[DOC].alias("source"),
             F.col("holder.first").alias("source_first"),
             F.col("holder.last").alias("source_last"),
@@ -154,29 +173,6 @@ def _collisions(windows: DataFrame, holders: DataFrame, count: int) -> DataFrame
     )
 
 
-def _left_over(windows: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The windows whose node has no word in a passage, marked ``outside``, and those that could vote with them."""
-    in_document = Window.partitionBy(f"{DOC}.digest", f"{DOC}.doc_id")
-    by_node, forwards, backwards = map(in_document.orderBy, ("node", "first", F.desc("first")))
-    covered = passages.select(DOC, F.col("first") - rules.shingle_words + 1, "last").toDF(DOC, "node", "reach")
-    first, last, outside = F.col("first"), F.col("last"), F.col("outside")
-    meets_outside = (F.max(F.when(outside, last)).over(forwards) >= first) | (
-        F.min(F.when(outside, first)).over(backwards) <= last
-    )
-    meets_any = (F.max(last).over(forwards.rowsBetween(Window.unboundedPreceding, -1)) >= first) | (
-        F.lead(first).over(forwards) <= last
-    )
-    return (
-        windows.unionByName(covered, allowMissingColumns=True)
-        .withColumn("outside", F.coalesce(F.max("reach").over(by_node), F.lit(-1)) < F.col("node"))
-        .where(F.isnull("reach"))
-        .withColumn("is_needed", meets_outside & (meets_any | (rules.min_votes == 1)))
-        .where("is_needed")
-        .select(*windows.columns, "outside")
-        .distinct()
-    )
-
-
 def _overlapping(intervals: DataFrame) -> GroupedData:
     """Group the intervals ``first`` to ``last`` of a document and source that a chain of overlaps joins."""
     # Sorting on one number is several times faster than on two structs.
@@ -186,7 +182,7 @@ def _overlapping(intervals: DataFrame) -> GroupedData:
     return opened.withColumn("chain", F.count_if("opens").over(ordered)).groupBy("pair", "chain", DOC, "source")
 
 
-def _candidates(collisions: DataFrame, rules: PassageRules, having: Column) -> DataFrame:
+def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
     """Chains of collisions under enough hash functions, with the starts that they reach in both documents."""
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     chains = _overlapping(collisions.where(F.col(DOC) != F.col("source"))).agg(
@@ -194,7 +190,7 @@ def _candidates(collisions: DataFrame, rules: PassageRules, having: Column) -> D
         F.max(last).alias("last"),
         F.greatest(F.min(F.least("source_first", first + shift)), F.lit(0)).alias("source_first"),
         F.max(F.greatest("source_last", last + shift)).alias("source_last"),
-        ((F.bit_count(F.bit_or("hash_bit")) >= rules.min_votes) & having).alias("is_candidate"),
+        (F.bit_count(F.bit_or("hash_bit")) >= rules.min_votes).alias("is_candidate"),
     )
     return chains.where("is_candidate").drop("is_candidate", "pair", "chain")
 
@@ -210,7 +206,7 @@ def _laid_end_to_end(excerpts: pa.ListArray, separator: int, rules: PassageRules
 
 
 def _compare(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
-    """For a batch of candidates at once: their passages, trimmed to shared shingles, and their verbatim starts."""
+    """For a batch of candidates at once: their passages, trimmed to shared shingles, and their matching starts."""
     (ours, origins), span = _laid_end_to_end(batch["excerpt"], 1, rules), rules.span
     theirs, their_origins = _laid_end_to_end(batch["source_excerpt"], 2, rules)
     offsets = origins[:-1] - batch["first"].to_numpy()
@@ -227,21 +223,23 @@ def _compare(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
     np.maximum.at(best, starts, similarities)
     matches[starts[similarities == best[starts]]] = aligned[similarities == best[starts]]
 
-    def located(firsts: np.ndarray, lasts: np.ndarray, their_firsts: np.ndarray) -> Columns:
+    def located(kind: _Kind, firsts: np.ndarray, lasts: np.ndarray, their_firsts: np.ndarray) -> Columns:
         rows = np.searchsorted(origins, firsts, "right") - 1
         places = firsts - offsets[rows], lasts - offsets[rows], their_firsts - their_offsets[rows]
-        return batch[DOC].take(rows), batch["source"].take(rows), *places
+        return batch[DOC].take(rows), batch["source"].take(rows), np.full(len(rows), kind.value), *places
 
     firsts, lasts = runs(best >= rules.similarity)
     begins, their_begins = first_shared(ours, theirs, firsts, matches[firsts], np.arange(span))
     ends, _ = first_shared(ours, theirs, lasts, matches[lasts], np.arange(span)[::-1])
-    yield *located(begins, ends + rules.shingle_words - 1, their_begins), np.maximum.reduceat(best, firsts)
+    closest = np.maximum.reduceat(best, firsts)
+    yield *located(_Kind.PASSAGE, begins, ends + rules.shingle_words - 1, their_begins), closest
+    yield *located(_Kind.MATCHED, firsts, lasts, matches[firsts]), closest
     firsts, lasts = runs(verbatim)
-    yield *located(firsts, lasts, matches[firsts]), [None] * len(firsts)
+    yield *located(_Kind.VERBATIM, firsts, lasts, matches[firsts]), np.ones(len(firsts))
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """The words ``first`` to ``last`` of each passage, and with a null ``similarity`` the runs of verbatim starts."""
+    """The passages, the runs of matched starts and those of verbatim ones, told apart by their ``kind``."""
 
     def with_excerpt(joined: DataFrame, side: str) -> DataFrame:
         first, last = F.col(f"{side}first"), F.col(f"{side}last")
@@ -251,64 +249,161 @@ def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> D
     sources = _words_of(texts, candidates.select(F.col("source").alias(DOC))).withColumnRenamed(DOC, "source")
     halves = with_excerpt(join_skewed(candidates, sources, ["source"]), "source_")
     pairs = with_excerpt(halves.join(_words_of(texts, candidates), DOC), "")
-    results = f"{DOC} {_KEY}, source {_KEY}, first int, last int, source_first int, similarity double"
+    results = f"{DOC} {_KEY}, source {_KEY}, kind int, first int, last int, source_first int, similarity double"
     return batches.map_batches(pairs, lambda batch: _compare(batch, rules), results)
 
 
-def _hidden_repeats(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
-    """Verbatim repeats whose first holder was not the first for ``min_votes`` of their min-hashes."""
-    enough = rules.hashes - rules.min_votes + 1
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an array column end to end, and the row that each belongs to."""
+    rows = np.arange(len(column)).repeat(column.value_lengths().fill_null(0).to_numpy())
+    return column.flatten().to_numpy(zero_copy_only=False), rows
+
+
+def _unsettled(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches of ``shingles``, from ``origin`` on, whose subsequences can have or be a hidden source.
+
+    Those share enough min-hashes, are not the first holder of them all, and repeat nothing verbatim so far. Per place,
+    flags say whether one starts there (``unsettled``), still lacks a source (``open``), or ``may_repeat`` verbatim.
+    """
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        owners, digests, starts = [], [], []
-        for owner, (words, firsts, lasts, bits) in enumerate(zip(*map(list_rows, batch.columns[1:]), strict=True)):
-            own = subsequence_digests(rules.shingles(words), rules.span).view(np.int64)
-            collided, settled = (coverage(firsts[kind], lasts[kind], len(own)) for kind in (bits > 0, bits == 0))
-            starts.append(np.flatnonzero((collided >= enough) & (settled == 0)))
-            digests.append(own[starts[-1]])
-            owners.append(np.full(len(starts[-1]), owner))
-        yield batch[DOC].take(np.concatenate(owners)), np.concatenate(digests), np.concatenate(starts)
-
-    # The intervals that are settled already are those of no hash function.
+        (words, owners), (kinds, rows) = _flat(batch["words"]), _flat(batch["kind"])
+        origins = np.searchsorted(owners, range(len(batch)))
+        firsts, lasts = (_flat(batch[name])[0] + origins[rows] for name in ("first", "last"))
+        depth = {kind: coverage(firsts[kinds == kind], lasts[kinds == kind], len(words)) for kind in _Kind}
+        collided = depth[_Kind.COLLIDES_WITHIN] + depth[_Kind.COLLIDES_ACROSS]
+        shared = collided + depth[_Kind.FIRST_HOLDER]
+        unsettled = (collided > 0) & (shared >= rules.min_votes) & (depth[_Kind.VERBATIM] == 0)
+        uncut = subsequence_digests(np.pad(depth[_Kind.PASSAGE] == 0, (0, rules.min_words - 1)), rules.min_words)
+        is_open = (depth[_Kind.COLLIDES_ACROSS] >= rules.min_votes) & (depth[_Kind.MATCHED] == 0) & (uncut > 0)
+        may_repeat = unsettled & (shared >= rules.hashes) & (collided > rules.hashes - rules.min_votes)
+
+        starts = np.flatnonzero(unsettled)
+        opens = (np.diff(owners[starts], prepend=-1) > 0) | (np.diff(starts, prepend=0) >= rules.span)
+        begins = starts[opens]
+        lengths = starts[np.roll(opens, -1)] + rules.span - begins
+        places, offsets = batches.ragged_range(begins, lengths), np.cumulative_sum(lengths, include_initial=True)
+        fields = rules.shingles(words).view(np.int64), unsettled, is_open, may_repeat
+        lists = (pa.ListArray.from_arrays(offsets, field[places]) for field in fields)
+        yield batch[DOC].take(owners[begins]), begins - origins[owners[begins]], *lists
+
+    kind = F.when(F.col(DOC) == F.col("source"), _Kind.COLLIDES_WITHIN.value).otherwise(_Kind.COLLIDES_ACROSS.value)
+    first_holders = collisions.select("source", "source_first", "source_last", "hash_bit").distinct()
     suspects = stored(
-        collisions.select(DOC, "first", "last", "hash_bit")
-        .union(verified.where(F.isnull("similarity")).select(DOC, "first", "last", F.lit(0)))
+        verified.select(DOC, "first", "last", "kind")
+        .union(collisions.select(DOC, "first", "last", kind))
+        .union(first_holders.withColumn("hash_bit", F.lit(_Kind.FIRST_HOLDER.value)))
         .groupBy(DOC)
-        .agg(F.collect_set(F.struct("first", "last", "hash_bit")).alias("each"))
-        .where(F.size("each") >= enough)
+        .agg(F.collect_list(F.struct("first", "last", "kind")).alias("each"))
+        .where((F.size("each") >= rules.min_votes) & (F.array_max("each.kind") > _Kind.FIRST_HOLDER.value))
     )
-    given = suspects.join(_words_of(texts, suspects), DOC)
-    given = given.select(DOC, "words", "each.first", "each.last", "each.hash_bit")
-    places = stored(batches.map_batches(given, compute, f"{DOC} {_KEY}, digest long, first int"))
-    shared = places.groupBy("digest").count().where(F.col("count") > 1)
-    places = prefiltered(places, shared, ["digest"])
-    earliest = places.groupBy("digest").agg(F.min(F.struct(DOC, "first")).alias("earliest"))
-    sources = earliest.select("digest", "earliest.*").toDF("digest", "source", "source_first")
-    repeats = join_skewed(places, sources, ["digest"])
-    return repeats.where(F.col(DOC) != F.col("source")).withColumns(
-        {"last": F.col("first") + rules.min_words - 1, "similarity": F.lit(1.0)}
+    given = suspects.select(DOC, "each.first", "each.last", "each.kind").join(_words_of(texts, suspects), DOC)
+    flags = "unsettled array<boolean>, open array<boolean>, may_repeat array<boolean>"
+    stretches = batches.map_batches(given, compute, f"{DOC} {_KEY}, origin int, shingles array<long>, {flags}")
+    return stretches.withColumn("stretch", F.xxhash64(DOC, "origin"))
+
+
+def _laid_out(stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of ``stretches`` end to end, with the row of each and its place in the document."""
+    shingles, rows = _flat(stretches["shingles"])
+    places = batches.ragged_range(stretches["origin"].to_numpy(), stretches["shingles"].value_lengths().to_numpy())
+    return shingles.view(np.uint64), rows, places
+
+
+def _with_counts(stretches: DataFrame) -> DataFrame:
+    """The stretches that have shingles in common with others: ``at`` which places, and the ``count`` of holders."""
+    shingles = stretches.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+    shared = stored(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    places = stretches.select("stretch", F.posexplode("shingles").alias("at", "shingle"))
+    counts = (
+        join_skewed(prefiltered(places, shared, ["shingle"]), shared, ["shingle"])
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("at", "count")).alias("each"))
     )
+    return stretches.join(counts.select("stretch", "each.at", "each.count"), "stretch")
 
 
-def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts, is_passage = docs.select(document_key(), "text"), F.isnotnull("similarity")
+def _lookups(stretches: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the search for hidden sources joins, all shaped like windows: probes, their holders, and whole contents."""
+    roles = probe, holder, content = range(3)
+
+    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+        (shingles, rows, places), (at, counted) = _laid_out(batch), _flat(batch["at"])
+        counts, bounds = np.ones(len(shingles), np.int64), np.searchsorted(rows, range(len(batch) + 1))
+        counts[bounds[counted] + at] = _flat(batch["count"])[0]
+        prefixes = PrefixFilter(shingles, counts, rules.span, rules.similarity)
+        unsettled, is_open, may_repeat = (_flat(batch[name])[0] for name in ("unsettled", "open", "may_repeat"))
+
+        def windows(role: int, keys: np.ndarray, extents: Columns, size: np.ndarray, context: np.ndarray) -> Columns:
+            nodes = extents[0]
+            docs, signatures = batch[DOC].take(rows[nodes]), keys[nodes].view(np.int64)
+            return np.full(len(nodes), role), docs, *(places[each] for each in extents), signatures, size, context
+
+        *extents, largest = prefixes.probes(is_open)
+        yield windows(probe, shingles, extents, largest, np.zeros_like(largest))
+        nodes, smallest, contexts = prefixes.holders(unsettled)
+        firsts = np.maximum(nodes - rules.span + 1, bounds[rows[nodes]])
+        lasts = np.minimum(nodes, bounds[rows[nodes] + 1] - rules.span)
+        yield windows(holder, shingles, (nodes, firsts, lasts), smallest, contexts)
+        is_all_shared = subsequence_digests(counts == 1, rules.span) == 0
+        starts = np.flatnonzero(may_repeat[: len(is_all_shared)] & is_all_shared)
+        unused = np.zeros_like(starts)
+        yield windows(content, subsequence_digests(shingles, rules.span), (starts,) * 3, unused, unused)
+
+    columns = f"role int, {DOC} {_KEY}, node int, first int, last int, signature long, size int, context long"
+    found = stored(batches.map_batches(_with_counts(stretches), compute, columns))
+    return tuple(found.where(F.col("role") == role).drop("role") for role in roles)
+
+
+def _unmatched(probes: DataFrame, verified: DataFrame) -> DataFrame:
+    """The ``probes`` that have a start without a match."""
+    # A run is taken one start further, so that those which touch are joined as well.
+    matched = verified.where(_Kind.MATCHED.rows()).withColumns({"source": F.lit(None), "last": F.col("last") + 1})
+    joined = _overlapping(matched).agg(F.min("first").alias("start"), F.max("last").alias("end"))
+    covers = (F.col(DOC) == F.col("owner")) & (F.col("start") <= F.col("first")) & (F.col("last") < F.col("end"))
+    return probes.join(joined.withColumnRenamed(DOC, "owner"), covers, "left_anti")
+
+
+def _hidden_matches(
+    texts: DataFrame, probes: DataFrame, holders: DataFrame, rules: PassageRules
+) -> Iterator[DataFrame]:
+    """Verify ``probes`` against their ``holders`` in stages. Most match at once, however many holders they have."""
+    asked = stored(probes.select("signature", F.col("size").alias("largest")).distinct())
+    fitting = join_skewed(prefiltered(holders, asked, ["signature"]), asked, ["signature"]).where("size <= largest")
+    fitting = fitting.withColumn("signature", F.xxhash64("signature", "largest"))
+    holders = stored(first_per_key(fitting, ["signature", "context"], [DOC, "node"]))
+    # An open start has its votes already.
+    voted = {"signature": F.xxhash64("signature", "size"), "hash_bit": F.lit((1 << rules.hashes) - 1)}
+    probes = probes.withColumns(voted).drop("size", "context")
+    for count in HOLDERS_BY_STAGE:
+        if probes.isEmpty():
+            return
+        collisions = stored(_collisions(probes, prefiltered(holders, probes, ["signature"]), count))
+        verified = stored(_verified(texts, stored(_candidates(collisions, rules)), rules))
+        yield verified
+        probes = stored(_unmatched(collisions.where("may_have_more").select(probes.columns), verified))
+
+
+def _hidden_repeats(contents: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each subsequence whose whole content an earlier document has, as a passage."""
+    earliest = first_per_key(contents, ["signature"], [DOC, "first"])
+    sources = earliest.select("signature", F.col(DOC).alias("source"), F.col("first").alias("source_first"))
+    repeats = join_skewed(contents, sources, ["signature"]).where(F.col(DOC) != F.col("source"))
+    return repeats.withColumns({"last": F.col("first") + rules.min_words - 1, "similarity": F.lit(1.0)})
 
-    def verify(pairs: DataFrame, having: Column) -> DataFrame:
-        return stored(_verified(texts, stored(_candidates(pairs, rules, having)), rules))
 
+def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    texts = docs.select(document_key(), "text")
     indexed = stored(_indexed(texts, rules))
     copies = stored(_whole_copies(indexed, rules))
     windows = stored(_shared_windows(indexed, copies))
     collisions = stored(_collisions(windows, windows, 1))
-    verified = verify(collisions, F.lit(True))
-
-    across = collisions.where(F.col(DOC) != F.col("source")).select(windows.columns)
-    left_over = stored(_left_over(across, verified.where(is_passage), rules))
-    further = _collisions(left_over, prefiltered(windows, left_over, ["signature"]), rules.holders)
-    verified = verified.union(verify(further, F.bool_or("outside") & (F.max("holder_no") > 1)))
+    verified = stored(_verified(texts, stored(_candidates(collisions, rules)), rules))
 
-    hidden = _hidden_repeats(texts, collisions, verified, rules)
-    found = verified.where(is_passage).union(hidden.select(verified.columns)).unionByName(copies)
+    probes, holders, contents = _lookups(stored(_unsettled(texts, collisions, verified, rules)), rules)
+    found = copies.union(_hidden_repeats(contents, rules).select(copies.columns))
+    for stage in (verified, *_hidden_matches(texts, probes, holders, rules)):
+        found = found.union(stage.where(_Kind.PASSAGE.rows()).select(copies.columns))
     return _overlapping(found).agg(
         F.min("first").alias("first_word"),
         F.max("last").alias("last_word"),

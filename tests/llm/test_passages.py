@@ -4,8 +4,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from rolewatch.llm import passages as passages_module
 from rolewatch.llm.compact_windows import compact_windows, word_ids
 from rolewatch.llm.passages import cut_repeated_passages, repeated_passages
+from rolewatch.llm.prefix_filter import PrefixFilter
 from tests.llm.support import documents, odd_rows, prose, same_rows
 
 
@@ -72,6 +74,35 @@ def test_passages_against_brute_force(spark):
         assert texts[row.doc_id][row.first_word :][:5] == texts[row.source_id][row.source_word :][:5]
 
 
+@pytest.mark.parametrize("stages", [passages_module.HOLDERS_BY_STAGE, (1, None)])
+def test_a_near_copy_is_found_behind_any_number_of_earlier_holders(spark, monkeypatch, stages):
+    monkeypatch.setattr(passages_module, "HOLDERS_BY_STAGE", stages)
+    source = prose("hidden", 50).split()
+    copy = [*source[:49], "edited"]
+    rows = [(at, f"{prose(at, 30)} {' '.join(source[at % 21 :][:30])} {prose(-at, 30)}") for at in range(1, 421)]
+    rows += [(1000, " ".join(source)), (1001, " ".join(copy))]
+    same_rows(repeated_passages(documents(spark, rows)), [(1001, 0, 48, 1000, 0, 45 / 47)])
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1.0])
+def test_the_probes_of_a_subsequence_reach_every_similar_one(similarity):
+    generator, span = np.random.default_rng(0), 10
+    shingles = np.tile(generator.integers(25, size=30), 12)
+    shingles[generator.integers(len(shingles), size=50)] = generator.integers(100, 160, size=50)
+    shingles = np.append(shingles, shingles[:40])
+    is_start = np.arange(len(shingles)) <= len(shingles) - span
+    prefixes = PrefixFilter(shingles.astype(np.uint64), np.bincount(shingles)[shingles], span, similarity)
+    probes, (places, smallest, _) = prefixes.probes(is_start).T, prefixes.holders(is_start)
+    sets = [set(shingles[at : at + span]) for at in np.flatnonzero(is_start)]
+    pairs = [(one, other) for one in range(len(sets)) for other in range(one - span)]
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= similarity]
+    assert len(similar) > 30
+    for one, other in similar:
+        asked = {shingles[node]: largest for node, first, last, largest in probes if first <= one <= last}
+        inside = (other <= places) & (places < other + span)
+        assert (smallest[inside] <= [asked.get(shingle, 0) for shingle in shingles[places[inside]]]).any()
+
+
 def test_cutting_keeps_the_first_and_handles_odd_rows(spark):
     shared, chant = prose("shared", 60), "la " * 5000
     rows = [(1, shared), (2, f" Own start.\n{shared.upper()}\n\nOwn end. "), (3, chant), (4, chant)]
