@@ -74,7 +74,7 @@ def test_passages_against_brute_force(spark):
         assert texts[row.doc_id][row.first_word :][:5] == texts[row.source_id][row.source_word :][:5]
 
 
-@pytest.mark.parametrize("stages", [passages_module.HOLDERS_BY_STAGE, (1, None)])
+@pytest.mark.parametrize("stages", [passages_module.HOLDERS_BY_STAGE, (1, None), (None,)])
 def test_a_near_copy_is_found_behind_any_number_of_earlier_holders(spark, monkeypatch, stages):
     monkeypatch.setattr(passages_module, "HOLDERS_BY_STAGE", stages)
     source = prose("hidden", 50).split()
