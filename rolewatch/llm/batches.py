@@ -28,7 +28,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]
         yield batch[start:end], texts[start:end].to_pylist()
 
 
-def _in_arrow(rows: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+def in_arrow(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow``. Unless the session chose a size, it gets small batches, as each is held several times."""
     settings = rows.sparkSession.conf
     if not settings.get(_TRANSFER_BYTES, None):
@@ -67,7 +67,7 @@ def expand_texts(
                 passed = [kept if owners is None else kept.take(owners) for kept in part.columns[:-1]]
                 yield pa.record_batch(passed + _typed(columns, arrow_added), schema.names)
 
-    return _in_arrow(given, run, schema)
+    return in_arrow(given, run, schema)
 
 
 def map_texts(
@@ -94,7 +94,7 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Co
                 for columns in compute(batch.slice(start, step)):
                     yield pa.record_batch(_typed(columns, arrow_schema), schema.names)
 
-    return _in_arrow(rows, run, schema)
+    return in_arrow(rows, run, schema)
 
 
 def list_column(parts: Sequence[np.ndarray]) -> pa.ListArray:

@@ -1,21 +1,31 @@
 """Ready-made queries over a folder with the tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
+from datetime import datetime, timezone
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolewatch.llm.capture_index import capture_histories
 from rolewatch.llm.corpus import is_held_out, read_corpus, training_rows
 from rolewatch.llm.decontamination import benchmark_overlaps
+from rolewatch.llm.filter_audit import audit_filters
 from rolewatch.llm.language import identify_languages, train_language_model
 from rolewatch.llm.line_templates import drop_recurring_lines
 from rolewatch.llm.main_text import extract_main_text
+from rolewatch.llm.manifest import LEAF_FIELDS, build_manifest, folded, leaf_digest, proof_digest
 from rolewatch.llm.passages import cut_repeated_passages
 from rolewatch.llm.pieces import PieceModel, encode_pieces
 from rolewatch.llm.quality import judge_quality
 from rolewatch.llm.simhash import simhash_components
 from rolewatch.llm.token_ledger import TokenLedger, count_tokens
 from rolewatch.llm.toxicity import score_toxicity, train_toxicity_model
+from rolewatch.llm.warc import read_archives, resolve_revisits, write_archives
 from rolewatch.session import scratch_folder
 
+# The pages carry no time. This one is pinned so that the same table always gives the same records.
+CAPTURED_AT = datetime(2025, 5, 1, tzinfo=timezone.utc)
+
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its SentencePiece ids, their digest, and the digest of the text they decode to."""
@@ -85,3 +95,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     predicted = identify_languages(docs.select("doc_id", "text"), train_language_model(training_rows(docs)))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of the five basic filters and step: what is kept, removed, removed anyway and lost."""
+    return audit_filters(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files and index those. Per page, its record as read back and its place in the index."""
+    folder = scratch_folder(spark)
+    write_archives(read_corpus(spark, data_dir, "pages"), folder, CAPTURED_AT)
+    index = resolve_revisits(capture_histories(read_archives(spark, folder, payloads=False)))
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*record, "url_key", "position", "capture_no")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in the Merkle manifest and whether its proof holds.
+
+    To show that proofs catch tampering, a fifth of the texts are checked with their capitals lowered.
+    """
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(is_held_out(), leaf_digest([lowered if name == "text" else name for name in LEAF_FIELDS]))
+    proofs = build_manifest(read_corpus(spark, data_dir), carry=tampered).proofs()
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest("proof").alias("proof_sha256"),
+        folded(F.coalesce("carried", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -38,3 +38,57 @@ SELECT source, lang, count(*) AS n_docs,
     sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')))::BIGINT AS n_tokens
 FROM documents GROUP BY source, lang
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter
+    FROM orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5
+), worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM worded
+), combinations AS (
+    SELECT part, failed, count(*) AS n,
+        count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE quality = 1)) AS good,
+        count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1)) AS bad
+    FROM judged GROUP BY part, failed
+), fates AS (
+    SELECT *, length(regexp_extract(filter_order, '^[^.' || failed || ']*')) + 1 AS removed_at FROM combinations, steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        sum(if(removed_at > step, n, 0))::BIGINT AS kept,
+        sum(if(removed_at = step, n, 0))::BIGINT AS removed,
+        sum(if(removed_at < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+        sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+        sum(if(removed_at = step, good, 0))::BIGINT AS good_lost,
+        sum(if(removed_at = step, bad, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+ARCHIVED_PAGES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place : place + 4])::INT + 1]
+        FOR place IN range(1, 160, 5)], '') AS payload_digest,
+    if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to
+FROM payloads
+"""

@@ -2,7 +2,9 @@
 
 import random
 import struct
+from functools import reduce
 from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pyarrow as pa
@@ -14,13 +16,14 @@ from rolewatch.llm import queries, sql
 from rolewatch.llm.pieces import PieceModel
 from rolewatch.llm.token_ledger import WHITE_SPACE
 from tests.llm.support import prose, same_rows
+from tests.llm.test_manifest import digest, plain_leaf, plain_manifest
 from tests.llm.test_simhash import close_pairs, plain_fingerprint, smallest_reachable
 
 
 @pytest.fixture(scope="module")
 def database(data_dir):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "labels", "pages"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
@@ -55,6 +58,28 @@ def test_near_duplicate_groups_equal_brute_force(spark, data_dir, database):
     same_rows(queries.near_duplicate_groups(spark, data_dir), expected)
 
 
+def test_filter_interactions_equal_their_sql(spark, data_dir, database):
+    same_rows(queries.filter_interactions(spark, data_dir), database.sql(sql.FILTER_INTERACTIONS).fetchall())
+
+
+def test_archived_pages_equal_their_sql(spark, data_dir, database):
+    expected = database.sql(sql.ARCHIVED_PAGES)
+    same_rows(queries.archived_pages(spark, data_dir).select(expected.columns), expected.fetchall())
+
+
+def test_only_proofs_of_tampered_texts_fail(spark, data_dir, database):
+    rows = {row[0]: row for row in database.sql("SELECT doc_id, text, lang, source, n_chars FROM documents").fetchall()}
+    expected = []
+    for doc_id, leaf, subroot, root, proof in plain_manifest(rows.values()):
+        _, text, *others = rows[doc_id]
+        if text and crc32(str(doc_id).encode()) % 5 == 0:
+            text = text.encode().lower().decode()
+        reached = reduce(lambda node, step: digest(step[0], node, step[1]), proof, plain_leaf(doc_id, text, *others))
+        expected.append((doc_id, leaf, subroot, root, digest(*map("".join, proof)), reached, text == rows[doc_id][1]))
+    assert {row[-1] for row in expected} == {True, False}
+    same_rows(queries.manifest_proofs(spark, data_dir), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, tmp_path):
     given = pq.read_table(f"{tiny_dir}/documents.parquet")
     words = [word for row in given.to_pylist() if row["lang"] == "en" for word in row["text"].split() if word.isalpha()]
