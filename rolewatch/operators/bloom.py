@@ -3,20 +3,26 @@
 A key sets three bits of one 64-bit word. The filter is the table of its non-zero words, so it has at most
 ``WORDS`` rows of two numbers however many keys it holds. It never rejects a key that it holds. Of other
 keys it lets through about 1% when it holds 5 million and 25% when it holds 20 million, so an exact join
-has to follow.
+has to follow. :func:`prefiltered_in_shards` uses as many such filters as the keys need, so it never fills up.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rolewatch.session import materialize
+from rolewatch.session import materialize, run_concurrently, scratch_folder, stored
 
 WORDS = 1 << 20
 BIT_SHIFTS = (40, 46, 52)
 
+# At this load a shard lets through less than 1% of other keys.
+KEYS_PER_WORD = 4
+SHARDS_PER_SCAN = 8
+
 
 def _word(key_hash: Column) -> Column:
     return key_hash.bitwiseAND(WORDS - 1)
@@ -46,3 +52,37 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tu
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others."""
     return split_by_keys(rows, wanted, keys)[0]
+
+
+def _within(place: Sequence[Column], low: Row, high: Row) -> Column:
+    """True from one pair of a value and a hash to another. The test of the value alone reaches the files."""
+    value, key_hash = place
+    is_beyond = ((value == low[0]) & (key_hash < low[1])) | ((value == high[0]) & (key_hash > high[1]))
+    return value.between(low[0], high[0]) & ~is_beyond
+
+
+def prefiltered_in_shards(rows: DataFrame, wanted: DataFrame, key: str, stored_by: str) -> DataFrame:
+    """Like :func:`prefiltered`, but the share of other rows stays the same however many keys are ``wanted``.
+
+    The keys are counted and cut into ranges of ``stored_by``, each with a filter of its own. That column is a number
+    or date that both sides have, never null and the same for the same key. If the files of ``rows`` follow it, each
+    shard reads only its own part of them. No more than ``SHARDS_PER_SCAN`` filters are broadcast at once; where there
+    are more, what passes each group of them is stored. ``wanted`` is read several times.
+    """
+    spark, n_shards = rows.sparkSession, math.ceil(wanted.count() / (KEYS_PER_WORD * WORDS))
+    if n_shards <= 1:
+        return prefiltered(rows, wanted, [key])
+
+    # The hash lets a cut fall within one value, such as a day with very many keys.
+    place, folder = [F.col(stored_by), F.xxhash64(key)], scratch_folder(spark)
+    sharded = wanted.repartitionByRange(n_shards, *place).withColumn("shard", F.spark_partition_id())
+    sharded.write.partitionBy("shard").parquet(folder)
+    sharded = spark.read.schema(sharded.schema).parquet(folder)
+    ranges = sharded.groupBy("shard").agg(F.min(F.struct(*place)), F.max(F.struct(*place))).collect()
+
+    def passing(shard: Row) -> DataFrame:
+        number, low, high = shard
+        return prefiltered(rows.where(_within(place, low, high)), sharded.where(F.col("shard") == number), [key])
+
+    scans = (reduce(DataFrame.union, run_concurrently(spark, passing, few)) for few in batched(ranges, SHARDS_PER_SCAN))
+    return reduce(DataFrame.union, map(stored, scans) if len(ranges) > SHARDS_PER_SCAN else scans)

@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rolewatch import schemas
 from rolewatch.functions.times import day_of, hours, utc_time
@@ -13,6 +14,22 @@ from rolewatch.functions.times import day_of, hours, utc_time
 POLL_HOURS = 4
 BASELINE_DAYS = 7
 
+# The posting columns that a broken mapping would leave empty.
+WATCHED_COLUMNS = (
+    "company",
+    "title",
+    "location",
+    "url",
+    "description",
+    "remote",
+    "salary_min",
+    "salary_max",
+    "posted_at",
+    "company_norm",
+    "title_norm",
+    "location_norm",
+)
+
 # Per checked field of a model result, the condition that its value must meet.
 Rules = Mapping[str, Callable[[Column], Column]]
 EXTRACTION_RULES: Rules = {
@@ -54,6 +71,22 @@ def column_checks(rows: DataFrame, not_null: Sequence[str], unique: str | None =
     )
 
 
+class NullWatch:
+    """Counts rows and nulls on their way through one write, so that not-null checks need no pass of their own."""
+
+    def __init__(self, columns: Sequence[str]):
+        self._columns, self._observation = columns, Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        nulls = (F.count_if(F.isnull(name)).alias(f"nulls {name}") for name in self._columns)
+        return rows.observe(self._observation, F.count("*").alias("rows"), *nulls)
+
+    def result(self) -> tuple[int, dict[str, int]]:
+        """The number of rows written, and of nulls per column. This waits for the write."""
+        seen = self._observation.get
+        return seen["rows"], {name: seen[f"nulls {name}"] for name in self._columns}
+
+
 def null_counts(table_name: str, rows: DataFrame) -> DataFrame:
     """The not-null check on every column of a table."""
     return column_checks(rows, rows.columns).select(
@@ -139,3 +172,42 @@ def source_volume_monitor(raw: DataFrame) -> DataFrame:
     return daily.withColumn("baseline", baseline).withColumn(
         "volume_drop", F.coalesce(F.col("n_rows") * 2 < F.col("baseline"), F.lit(False))
     )
+
+
+def column_anomalies(
+    raw: DataFrame,
+    columns: Sequence[str] = WATCHED_COLUMNS,
+    *,
+    baseline_days: int = 14,
+    min_days: int = 7,
+    deviations: float = 3,
+) -> DataFrame:
+    """Per source, day with rows and column: the share of null or empty values, and whether it is an ``anomaly``.
+
+    It is one if it lies more than so many standard ``deviations`` from the mean share of the ``baseline_days``
+    before, of which ``min_days`` must have rows. The log is read once, and only a row per source and day is shuffled.
+    """
+
+    def is_missing(name: str) -> Column:
+        return F.isnull(name) | (F.col(name) == "") if raw.schema[name].dataType == StringType() else F.isnull(name)
+
+    share = F.col("missing_share")
+    series = Window.partitionBy("source", "column_name").orderBy(F.unix_date("ingest_date"))
+    before = series.rangeBetween(-baseline_days, -1)
+    lowest = F.min(share).over(before)
+
+    def baseline(statistic: Column, if_steady: Column | float) -> Column:
+        # The mean of equal shares can be off in its last bit, which would make the same share an anomaly.
+        exact = F.when(lowest == F.max(share).over(before), if_steady).otherwise(statistic.over(before))
+        return F.when(F.count("*").over(before) >= min_days, exact)
+
+    is_far = F.abs(share - F.col("baseline_mean")) > deviations * F.col("baseline_sd")
+    return (
+        raw.groupBy("source", day_of(utc_time("ingested_at")).alias("ingest_date"))
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(is_missing(name)).alias(name) for name in columns))
+        .unpivot(["source", "ingest_date", "n_rows"], list(columns), "column_name", "missing")
+        .select("source", "ingest_date", "column_name", "n_rows", "missing")
+        .withColumn("missing_share", F.col("missing") / F.col("n_rows"))
+        .withColumns({"baseline_mean": baseline(F.avg(share), lowest), "baseline_sd": baseline(F.stddev(share), 0.0)})
+        .withColumn("anomaly", is_far.eqNullSafe(True))
+    )

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolewatch.functions.times import days_between, hours, since_epoch, utc_literal
+from rolewatch.functions.identity import snapshot_id
+from rolewatch.functions.times import day_of, days_between, hours, since_epoch, utc_literal
 from rolewatch.operators.keyed import first_per_key
 
 # A role is open for this long after its last sighting, which bridges missed polls.
@@ -62,6 +63,10 @@ def role_lifecycle(
         *current,
     )
     latest = latest_poll(snapshots) if last_poll is None else utc_literal(last_poll)
+    return _lifecycle(history, as_of, is_active(latest, active_hours), [f"current.{name}" for name in carry])
+
+
+def _lifecycle(history: DataFrame, as_of: datetime | None, active: Column, others: Sequence[str] = ()) -> DataFrame:
     return history.select(
         "posting_key",
         "first_seen",
@@ -70,7 +75,45 @@ def role_lifecycle(
         (F.col("n_listings") - 1).alias("repost_count"),
         days_between("first_seen", "last_seen").alias("days_span"),
         "n_snapshots",
-        is_active(latest, active_hours).alias("is_active"),
+        active.alias("is_active"),
         days_between("first_seen", utc_literal(as_of)).alias("days_since_first_seen"),
-        *(f"current.{name}" for name in carry),
+        *others,
+    )
+
+
+def role_listings(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per role and listing: ``first_seen``, ``last_seen`` and ``n_snapshots``.
+
+    These figures merge, where a role's count of distinct listings does not. So the ``earlier`` summary of other
+    snapshots can stand in for them, whether those are older or newer.
+    """
+    times = (F.col("ingested_at").alias(name) for name in ("first_seen", "last_seen"))
+    parts = snapshots.select("posting_key", "listing_id", *times, F.lit(1).alias("n_snapshots"))
+    return (
+        (parts if earlier is None else parts.unionByName(earlier))
+        .groupBy("posting_key", "listing_id")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_snapshots").alias("n_snapshots"),
+        )
+    )
+
+
+def lifecycle_of_listings(listings: DataFrame, as_of: datetime | None, last_poll: datetime) -> DataFrame:
+    """:func:`role_lifecycle`, from :func:`role_listings` instead of the snapshots."""
+    history = listings.groupBy("posting_key").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("listing_id").alias("n_listings"),
+        F.sum("n_snapshots").alias("n_snapshots"),
+    )
+    return _lifecycle(history, as_of, is_active(utc_literal(last_poll)))
+
+
+def latest_snapshot_ids(listings: DataFrame) -> DataFrame:
+    """The ``snapshot_id`` and ``ingest_date`` that :func:`resolve_postings` would keep, from :func:`role_listings`."""
+    latest = first_per_key(listings, ["posting_key"], [F.desc("last_seen"), "listing_id"])
+    return latest.withColumnRenamed("last_seen", "ingested_at").select(
+        snapshot_id().alias("snapshot_id"), day_of("ingested_at").alias("ingest_date")
     )

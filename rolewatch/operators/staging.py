@@ -1,5 +1,6 @@
 """From canonical postings to keyed rows, and from the raw log to one snapshot per listing and poll."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from rolewatch.functions import identity
 from rolewatch.functions.text import has_text
-from rolewatch.functions.times import as_utc, utc_time
-from rolewatch.operators.bloom import prefiltered
+from rolewatch.functions.times import as_utc, day_of, utc_time
+from rolewatch.operators.bloom import prefiltered_in_shards
 from rolewatch.operators.keyed import first_per_key
 from rolewatch.session import materialize
 
 BROADCAST_MAX_IDS = 1_000_000
+ROWS_PER_SLICE = 250_000
+MAX_CROWDS = 10_000
 
 
 def normalize_postings(postings: DataFrame) -> DataFrame:
@@ -63,14 +66,40 @@ def posting_snapshots(staged: DataFrame) -> DataFrame:
     return first_per_key(staged, snapshot, ["row_id"]).withColumn("snapshot_id", identity.snapshot_id())
 
 
-def whole_rows(staged: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``staged`` whose ``row_id`` is in ``chosen``.
+def _without_crowds(staged: DataFrame) -> DataFrame:
+    """Thin the most repeated snapshots down to their first rows, so that none overloads the task that it goes to."""
+    crowds = (
+        staged.groupBy("listing_id", "ingested_at")
+        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_row"))
+        .orderBy(F.desc("n_rows"), "first_row")
+        .limit(MAX_CROWDS)
+        .select(identity.snapshot_id().alias("crowd"), "first_row")
+    )
+    is_repeat = (F.col("snapshot_id") == F.col("crowd")) & (F.col("row_id") > F.col("first_row"))
+    return staged.join(F.broadcast(crowds), is_repeat, "left_anti")
+
+
+def snapshots_by_day(staged: DataFrame) -> DataFrame:
+    """The rows of :func:`posting_snapshots`, with each day in as few tasks as its size allows.
+
+    This is for writing them whole: one shuffle both brings repeats together and gathers the days, where two would
+    move every description twice. Days are cut into slices by the hash of the snapshot.
+    """
+    keyed = staged.withColumns({"snapshot_id": identity.snapshot_id(), "day": day_of("ingested_at")})
+    n_slices = math.ceil((keyed.groupBy("day").count().agg(F.max("count")).first()[0] or 1) / ROWS_PER_SLICE)
+    thinned = _without_crowds(keyed) if n_slices > 1 else keyed
+    sliced = thinned.withColumn("slice", F.pmod(F.xxhash64("snapshot_id"), F.lit(n_slices))).repartition("day", "slice")
+    return first_per_key(sliced, ["snapshot_id", "day", "slice"], ["row_id"]).drop("day", "slice")
+
+
+def whole_rows(rows: DataFrame, chosen: DataFrame, key: str = "row_id", stored_by: str = "row_id") -> DataFrame:
+    """The ``rows`` whose unique, short ``key`` is in ``chosen``.
 
     Choosing one snapshot per role takes two shuffles. Doing that on keys alone and fetching the rest here
-    moves no long text while the ids are few enough to broadcast. Beyond that, a Bloom filter of the ids keeps
-    most other rows out of the one shuffle that remains, until some tens of millions of ids saturate it.
+    moves no long text while the keys are few enough to broadcast. Beyond that, Bloom filters over ranges of
+    ``stored_by`` keep nearly all other rows out of the one shuffle that remains.
     """
-    ids = materialize(chosen.select("row_id"))
+    ids = materialize(chosen.select(sorted({key, stored_by})))
     if ids.count() <= BROADCAST_MAX_IDS:
-        return staged.join(F.broadcast(ids), "row_id", "left_semi")
-    return prefiltered(staged, ids, ["row_id"]).join(ids, "row_id", "left_semi")
+        return rows.join(F.broadcast(ids.select(key)), key, "left_semi")
+    return prefiltered_in_shards(rows, ids, key, stored_by).join(ids.select(key), key, "left_semi")

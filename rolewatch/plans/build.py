@@ -6,15 +6,15 @@ import uuid
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rolewatch.functions.times import day_of
-from rolewatch.operators.keyed import upserted
-from rolewatch.operators.quality import column_checks
+from rolewatch.operators.quality import NullWatch, column_checks, repeated_values
+from rolewatch.operators.staging import ingested_since, stage_postings
+from rolewatch.plans.catch_up import FOLDED_TABLES, caught_up
 from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import late_rows, merge_new_snapshots, rebuild_snapshots
 from rolewatch.plans.warehouse import Warehouse
@@ -24,42 +24,75 @@ from rolewatch.sources.tables import Check
 
 logger = logging.getLogger(__name__)
 
+_Result = Row(*CHECK_RESULTS.names)
+
+
+class CheckFailed(RuntimeError):
+    """A table broke its checks, so it and the tables after it were left as they were."""
+
+    def __init__(self, failures: list[Row]):
+        found = (f"{row.relation}.{row.column_name} {row.check_name}: {row.violations}" for row in failures)
+        super().__init__(f"Checks with violations: {'; '.join(found)}")
+        self.failures = failures
+
+
+def _require(results: Iterable[Row]) -> None:
+    if broken := [row for row in results if not row.passed]:
+        raise CheckFailed(broken)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null.
-
-    ``dated_by`` marks a table in which each row follows from the snapshots of one day, and names the column
-    that tells which. Such a table can catch up without reading earlier days.
-    """
+    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null."""
 
     name: str
     key: str | None = None
     not_null: tuple[str, ...] = ()
-    dated_by: str | None = None
+
+    @property
+    def _filled(self) -> list[str]:
+        return [self.key, *self.not_null] if self.key else list(self.not_null)
 
     def check(self, rows: DataFrame) -> list[Row]:
-        """Run the checks on ``rows`` and return one result for each."""
-        checks = column_checks(rows, [self.key, *self.not_null] if self.key else self.not_null, self.key)
+        """Run the checks in a pass over ``rows``, and return one result for each."""
+        checks = column_checks(rows, self._filled, self.key)
         return checks.select(F.lit(self.name).alias("relation"), "*").collect()
 
     def require(self, rows: DataFrame) -> None:
         """Raise :class:`CheckFailed` unless ``rows`` pass every check."""
-        if broken := [row for row in self.check(rows) if not row.passed]:
-            raise CheckFailed(broken)
+        _require(self.check(rows))
+
+    def guard(self, results: list[Row]) -> Check:
+        """The checks for one write, which add to ``results`` and keep a table with violations from being published.
+
+        Rows and nulls are counted as they are written. Only the key is read again, and in a bucketed table it is
+        not shuffled.
+        """
+        watch = NullWatch(self._filled)
+
+        def verify(written: DataFrame) -> None:
+            n_rows, nulls = watch.result()
+            found = {(name, "not_null"): count for name, count in nulls.items()}
+            if self.key:
+                found[self.key, "unique"] = repeated_values(self.name, written, self.key).count()
+            results.extend(_Result(self.name, *check, n_rows, count, not count) for check, count in found.items())
+            _require(results)
+
+        return Check(verify, watch)
 
 
 SNAPSHOT_TABLE = Table("posting_snapshots", key="snapshot_id", not_null=("posting_key",))
+LISTING_TABLE = Table("role_listings", not_null=("posting_key", "listing_id"))
 
 # Each group is a sequence of steps. The tables of a step depend only on earlier steps and groups.
 GROUPS = {
     "postings": (
         [Table("stage_postings", not_null=("posting_key", "listing_id", "source"))],
         [SNAPSHOT_TABLE],
+        [LISTING_TABLE, Table("market_trends", key="snapshot_date")],
         [
-            Table("resolve_postings", key="posting_key", dated_by="last_snapshot_at"),
+            Table("resolve_postings", key="posting_key"),
             Table("role_lifecycle", key="posting_key", not_null=("first_seen", "last_seen", "repost_count")),
-            Table("market_trends", key="snapshot_date", dated_by="snapshot_date"),
         ],
         [
             Table("posting_lifecycle", key="posting_key", not_null=("is_active", "ghost_suspected")),
@@ -77,26 +110,6 @@ GROUPS = {
 }
 
 
-class CheckFailed(RuntimeError):
-    """A table broke its checks, so it and the tables after it were left as they were."""
-
-    def __init__(self, failures: list[Row]):
-        found = (f"{row.relation}.{row.column_name} {row.check_name}: {row.violations}" for row in failures)
-        super().__init__(f"Checks with violations: {'; '.join(found)}")
-        self.failures = failures
-
-
-def _from_day(log_rows: DataFrame, day: date | None) -> DataFrame:
-    return log_rows.where(F.col("ingest_date") >= day) if day else log_rows
-
-
-def _caught_up(table: Table, previous: DataFrame, market: Market) -> DataFrame:
-    """The ``previous`` build of a dated table, with its last day and all later ones derived again."""
-    last_day = previous.agg(F.max(day_of(table.dated_by))).first()[0]
-    recent = market.with_tables({"posting_snapshots": _from_day(market.posting_snapshots, last_day)})
-    return upserted(previous, getattr(recent, table.name), [table.key])
-
-
 def _write_snapshots(market: Market, warehouse: Warehouse, incremental: bool, check: Check) -> None:
     """Merge or rebuild the snapshots. A load's label says how many raw loads it saw, to tell late rows by."""
     raw_loads, snapshots = warehouse.raw_log.load_ids(), warehouse.snapshots
@@ -107,17 +120,19 @@ def _write_snapshots(market: Market, warehouse: Warehouse, incremental: bool, ch
     update(market.job_postings, snapshots, f"raw.{len(raw_loads)}.{uuid.uuid4().hex}", check)
 
 
-def _write(table: Table, market: Market, warehouse: Warehouse, since: date | None, check: Check) -> DataFrame:
+def _write(table: Table, market: Market, warehouse: Warehouse, since: date | None, results: list[Row]) -> DataFrame:
     """Write, check and publish one relation, and read it back. Staging is only a view of the raw log."""
     if table.name == "stage_postings":
-        check(_from_day(market.stage_postings, since))
+        raw = ingested_since(market.job_postings, datetime.combine(since, time.min)) if since else market.job_postings
+        results += table.check(stage_postings(raw))
         return market.stage_postings
-    if table.name == "posting_snapshots":
-        _write_snapshots(market, warehouse, since is not None, check)
+    if table == SNAPSHOT_TABLE:
+        _write_snapshots(market, warehouse, since is not None, table.guard(results))
         return warehouse.snapshots.read()
-    previous = warehouse.read(table.name) if since and table.dated_by else None
-    rows = getattr(market, table.name) if previous is None else _caught_up(table, previous, market)
-    return warehouse.replace(table.name, rows, check)
+    if table.name in FOLDED_TABLES:
+        rows, mark = caught_up(table.name, market, warehouse)
+        return warehouse.replace(table.name, rows, table.guard(results), mark)
+    return warehouse.replace(table.name, getattr(market, table.name), table.guard(results))
 
 
 def build_tables(
@@ -126,6 +141,7 @@ def build_tables(
     *,
     as_of: datetime | None = None,
     aliases: DataFrame | None = None,
+    raw: DataFrame | None = None,
     incremental: bool = False,
     keep_snapshots: bool = False,
 ) -> DataFrame:
@@ -133,18 +149,20 @@ def build_tables(
 
     ``postings`` needs only the raw log, ``skills`` belongs after extraction and ``matches`` after scoring.
     A group can run alone: it reads the earlier tables that exist and derives the others on the way.
-    ``aliases`` replace the stored alias table. Raises :class:`CheckFailed` at the first step with a violation;
-    the table that has it keeps its previous version.
+    ``aliases`` replace the stored alias table, and ``raw`` is read instead of the warehouse's raw log. Raises
+    :class:`CheckFailed` at the first step with a violation; the table that has it keeps its previous version.
 
-    An ``incremental`` build merges only new snapshots and does not check earlier days again. From those days
-    it reads just the keys and times that the lifecycle needs. A full build also recovers rows that landed late.
-    With ``keep_snapshots``, as after a repair, the snapshot table stays as it is and the others are derived from it.
+    An ``incremental`` build merges only new snapshots, and reads none from before the day of the high-water mark. A
+    full build also recovers rows that landed late. With ``keep_snapshots``, as after a repair, the snapshot table
+    stays as it is and the others catch up with it.
     """
     groups, market = set(groups), warehouse.market(as_of)
     if unknown := groups - GROUPS.keys():
         raise ValueError(f"Unknown groups {sorted(unknown)}; choose from {list(GROUPS)}")
     if aliases is not None:
         warehouse.load_aliases(aliases)
+    if raw is not None:
+        market = market.with_tables({"job_postings": raw})
 
     steps = [step for group in GROUPS if group in groups for step in GROUPS[group]]
     if keep_snapshots:
@@ -155,16 +173,10 @@ def build_tables(
 
     def build(table: Table) -> list[Row]:
         checked: list[Row] = []
-
-        def check(rows: DataFrame) -> None:
-            checked.extend(table.check(rows))
-            logger.info("%s: %d rows checked", table.name, checked[0].row_count)
-            if broken := [row for row in checked if not row.passed]:
-                raise CheckFailed(broken)
-
         # The run fails further down, once the other tables of the step are done and all results are logged.
         with suppress(CheckFailed):
-            fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since, check)
+            fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since, checked)
+        logger.info("%s: %d rows checked", table.name, checked[0].row_count)
         return checked
 
     results: list[Row] = []
@@ -174,6 +186,5 @@ def build_tables(
             break
 
     load_id = warehouse.check_results.append(local_rows(warehouse.spark, results, CHECK_RESULTS).coalesce(1))
-    if failures := [row for row in results if not row.passed]:
-        raise CheckFailed(failures)
+    _require(results)
     return warehouse.check_results.read_loads([load_id]).drop("load_id")

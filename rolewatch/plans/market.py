@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rolewatch import schemas
 from rolewatch.functions.times import as_utc
 from rolewatch.operators import enrichment, ghosts, matches, roles, salaries, skills, staging, trends
+from rolewatch.operators.keyed import Columns, first_per_key
+from rolewatch.sources.buckets import Buckets
 from rolewatch.sources.tables import read_table
 
 _LIFECYCLE_COLUMNS = (
@@ -40,12 +42,15 @@ class Market:
 
     ``stored`` returns the table of a given name, or None if there is none. With nothing but the logs behind
     it, each relation starts at the raw log and reads only the columns it needs. With a warehouse behind it,
-    the same definitions start from the tables that are already built.
+    the same definitions start from the tables that are already built, whose ``buckets`` joins then keep to.
     """
 
-    def __init__(self, stored: Callable[[str], DataFrame | None], as_of: datetime | None = None):
+    def __init__(
+        self, stored: Callable[[str], DataFrame | None], as_of: datetime | None = None, buckets: Buckets | None = None
+    ):
         self.stored = cache(stored)
         self.as_of = as_utc(as_of)
+        self._buckets = buckets
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> "Market":
@@ -59,7 +64,7 @@ class Market:
     def with_tables(self, tables: Mapping[str, DataFrame | None]) -> "Market":
         """This market with other stored ``tables``. None hides a table, so that it is derived again."""
         tables = dict(tables)
-        return Market(lambda name: tables[name] if name in tables else self.stored(name), self.as_of)
+        return Market(lambda name: tables[name] if name in tables else self.stored(name), self.as_of, self._buckets)
 
     @cached_property
     def job_postings(self) -> DataFrame:
@@ -91,20 +96,29 @@ class Market:
         """One row per listing and poll."""
         return staging.posting_snapshots(self.stage_postings)
 
+    @_relation
+    def role_listings(self) -> DataFrame:
+        """When and how often each listing of each role was seen. Once stored, it stands in for the snapshots."""
+        return roles.role_listings(self.posting_snapshots)
+
     @cached_property
     def last_poll(self) -> datetime:
         """The latest ingest time, or the clock if nothing has landed. Finding it needs no deduplication."""
-        snapshots = self.stored("posting_snapshots")
-        sightings = self.stage_postings if snapshots is None else snapshots
+        if self._has("role_listings"):
+            sightings = self.role_listings.withColumnRenamed("last_seen", "ingested_at")
+        else:
+            sightings = self.posting_snapshots if self._has("posting_snapshots") else self.stage_postings
         return as_utc(sightings.agg(F.max("ingested_at")).first()[0] or self.as_of)
 
     @_relation
     def resolve_postings(self) -> DataFrame:
-        """Each role's latest snapshot."""
-        latest = roles.resolve_postings(self.posting_snapshots)
-        if self.stored("posting_snapshots") is None:
-            rows = staging.whole_rows(self.stage_postings, latest)
-            latest = rows.withColumnRenamed("ingested_at", "last_snapshot_at")
+        """Each role's latest snapshot. It is chosen on keys alone, and its texts are fetched afterwards."""
+        if self._has("posting_snapshots"):
+            chosen = roles.latest_snapshot_ids(self.role_listings)
+            rows = staging.whole_rows(self.posting_snapshots, chosen, "snapshot_id", "ingest_date")
+        else:
+            rows = staging.whole_rows(self.stage_postings, roles.resolve_postings(self.posting_snapshots))
+        latest = rows.withColumnRenamed("ingested_at", "last_snapshot_at")
         advert = ("company", "title", "location", "url", "source", "remote")
         pay = ("salary_min", "salary_max", "salary_currency")
         return latest.select("posting_key", *advert, *pay, "posted_at", "last_snapshot_at", "description")
@@ -112,8 +126,13 @@ class Market:
     @_relation
     def role_lifecycle(self) -> DataFrame:
         """Each role's history in figures."""
+        if self._has("role_listings"):
+            return roles.lifecycle_of_listings(self.role_listings, self.as_of, self.last_poll)
         return roles.role_lifecycle(self.posting_snapshots, self.as_of, last_poll=self.last_poll)
 
+    def _has(self, *names: str) -> bool:
+        return all(self.stored(name) is not None for name in names)
+
     def _mart_has(self, *columns: str) -> bool:
         mart = self.stored("posting_lifecycle")
         return mart is not None and set(columns) <= set(mart.columns)
@@ -149,9 +168,16 @@ class Market:
         latest = roles.resolve_postings(recent.posting_snapshots).select("posting_key", *columns)
         return latest.join(self.roles(), "posting_key", "left")
 
+    def _in_buckets(self, log: DataFrame, latest_first: Columns) -> DataFrame:
+        """A model log cut to its latest rows and brought to the stored roles, which otherwise would go to it."""
+        if self._buckets and self._has("resolve_postings"):
+            return self._buckets.gather(first_per_key(log, ["posting_key"], latest_first))
+        return log
+
     def with_extraction(self, some_roles: DataFrame) -> DataFrame:
         """Add the latest extraction to roles that have the column ``remote``."""
-        return enrichment.enrich_roles(some_roles, self.job_enrichment)
+        extractions = self._in_buckets(self.job_enrichment, enrichment.extraction_order())
+        return enrichment.enrich_roles(some_roles, extractions)
 
     @_relation
     def posting_lifecycle(self) -> DataFrame:
@@ -198,5 +224,8 @@ class Market:
     @_relation
     def active_matches(self) -> DataFrame:
         """Mart: the open, scored roles."""
+        if self._has("enrich_postings", "role_lifecycle"):
+            open_roles = self.enrich_postings.join(self.role_lifecycle.where("is_active"), "posting_key")
+            return matches.active_matches(open_roles, self._in_buckets(self.job_fit, enrichment.score_order()))
         open_roles = self.open_roles("company", "title", "location", "remote", "salary_min", "salary_max", "url")
         return matches.active_matches(self.with_extraction(open_roles), self.job_fit)

@@ -13,6 +13,7 @@ from rolewatch.operators.matches import best_first
 from rolewatch.plans.build import build_tables
 from rolewatch.plans.ingest import ingest
 from rolewatch.plans.model_stages import Extractor, Scorer, run_extraction, run_scoring
+from rolewatch.plans.role_refresh import track_changes
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.sources.topics import Topic
 from rolewatch.sources.transport import Transport
@@ -49,6 +50,7 @@ class Refresh:
         warehouse, as_of = self.warehouse, as_utc(as_of)
         self._retrying(ingest, self.transport, self.registry, self.topic, warehouse, as_of)
         build_tables(warehouse, ["postings"], as_of=as_of, aliases=self.aliases, incremental=incremental)
+        track_changes(warehouse, as_of.isoformat())
         self._retrying(run_extraction, warehouse, self.extractor, limit=self.model_limit, as_of=as_of)
         build_tables(warehouse, ["skills"], as_of=as_of)
         self._retrying(run_scoring, warehouse, self.profiles, self.scorer, limit=self.model_limit, as_of=as_of)

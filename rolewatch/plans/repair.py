@@ -16,6 +16,7 @@ from rolewatch.plans.build import SNAPSHOT_TABLE
 from rolewatch.plans.snapshots import high_water_mark
 from rolewatch.session import stored
 from rolewatch.sources.logs import AppendLog
+from rolewatch.sources.tables import Check
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def repair_snapshots(raw: DataFrame, snapshots: AppendLog) -> Repair:
     load_ids = []
     if skipped:
         recovered = whole_rows(staged, missing).withColumn("snapshot_id", snapshot_id())
-        load_ids.append(snapshots.append(recovered, check=check))
+        load_ids.append(snapshots.append(recovered, check=Check(check)))
     logger.info("%s: %d skipped snapshots added", snapshots.path, skipped)
 
     gains = stored(snapshots.read_loads(load_ids).groupBy("posting_key").agg(F.count("*").alias("added")))

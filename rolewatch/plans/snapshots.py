@@ -1,14 +1,15 @@
 """Keeping the snapshot table current without reading the whole raw log again."""
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc, day_of, utc_time
-from rolewatch.operators.staging import ingested_since, is_usable, posting_snapshots, stage_postings
+from rolewatch.operators.staging import ingested_since, is_usable, snapshots_by_day, stage_postings
 from rolewatch.sources.logs import AppendLog
-from rolewatch.sources.tables import Check
+from rolewatch.sources.tables import UNCHECKED, Check
 
 
 def high_water_mark(snapshots: AppendLog) -> datetime | None:
@@ -31,7 +32,7 @@ def late_rows(landed: DataFrame, snapshots: AppendLog) -> int:
 
 
 def merge_new_snapshots(
-    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check | None = None
+    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check = UNCHECKED
 ) -> str:
     """Add the snapshots newer than the table's high-water mark, and return the id of their load.
 
@@ -40,27 +41,32 @@ def merge_new_snapshots(
     before the mark, wait for :func:`rebuild_snapshots`.
     """
     fresh = newer_than(raw, high_water_mark(snapshots))
-    return snapshots.append(posting_snapshots(stage_postings(fresh)), label, check)
+    return snapshots.append(snapshots_by_day(stage_postings(fresh)), label, check, gathered=True)
 
 
 def rebuild_snapshots(
-    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check | None = None
+    raw: DataFrame, snapshots: AppendLog, label: str | None = None, check: Check = UNCHECKED
 ) -> str:
     """Build the table afresh from the whole raw log, which recovers the late rows that merges skipped."""
-    return snapshots.rebuild(posting_snapshots(stage_postings(raw)), label, check)
+    return snapshots.rebuild(snapshots_by_day(stage_postings(raw)), label, check, gathered=True)
 
 
 def _month_after(month: date) -> datetime:
     return as_utc(datetime(month.year + month.month // 12, month.month % 12 + 1, 1))
 
 
+def landed_by_month(raw: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The first day of each calendar month of ``loaded_at``, oldest first, and what had landed by its end."""
+    load_month = F.trunc(day_of(utc_time("loaded_at")), "month").alias("month")
+    for month in sorted(row.month for row in raw.select(load_month).distinct().collect()):
+        yield month, raw.where(F.col("loaded_at") < _month_after(month))
+
+
 def backfill_monthly(raw: DataFrame, snapshots: AppendLog) -> DataFrame:
     """Run one merge per calendar month of ``loaded_at``, each seeing only what had landed by its end.
 
     Returns the table with the ``build_month`` that added each row.
     """
-    load_month = F.trunc(day_of(utc_time("loaded_at")), "month").alias("month")
-    for month in sorted(row.month for row in raw.select(load_month).distinct().collect()):
-        landed = raw.where(F.col("loaded_at") < _month_after(month))
+    for month, landed in landed_by_month(raw):
         merge_new_snapshots(landed, snapshots, label=f"month.{month}")
     return snapshots.read().withColumn("build_month", F.substring_index("load_id", ".", -1).try_cast("date"))

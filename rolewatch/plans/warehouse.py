@@ -1,6 +1,7 @@
 """The folder in which the jobs keep their logs and tables."""
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,8 +9,24 @@ from pyspark.sql.types import StructType
 from rolewatch import schemas
 from rolewatch.plans.market import Market
 from rolewatch.session import local_rows
+from rolewatch.sources import files
+from rolewatch.sources.buckets import Buckets
 from rolewatch.sources.logs import AppendLog, snapshot_table
-from rolewatch.sources.tables import Check, latest_version, replace_table, table_path
+from rolewatch.sources.tables import UNCHECKED, Check, Version, open_table, replace_table, table_path
+
+# The tables with one or a few rows per role. They share their buckets, so they join without a shuffle.
+ROLE_TABLES = (
+    "resolve_postings",
+    "role_lifecycle",
+    "posting_lifecycle",
+    "role_changes",
+    "enrich_postings",
+    "posting_skills",
+)
+
+# A role has about ten raw rows, so this gives the widest role table files of some hundred megabytes.
+RAW_BYTES_PER_BUCKET = 4 << 30
+MAX_BUCKETS = 1 << 16
 
 
 class Warehouse:
@@ -17,11 +34,13 @@ class Warehouse:
 
     ``raw`` is laid out like a folder of input tables, so ready-made queries over logs and aliases run on it.
     ``history_dir`` is a folder with earlier ``job_postings``, ``job_enrichment`` and ``job_fit`` tables,
-    which the logs continue without copying or changing them. Only one job may write at a time.
+    which the logs continue without copying or changing them. Only one job may write at a time. ``n_buckets``
+    overrides the number of :attr:`buckets`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None, n_buckets: int | None = None):
         self.spark = spark
+        self._n_buckets = n_buckets
         self.root = str(root).rstrip("/")
         self.raw_dir = f"{self.root}/raw"
         self.tables_dir = f"{self.root}/tables"
@@ -40,6 +59,29 @@ class Warehouse:
         self.check_results = log("check_results", schemas.CHECK_RESULTS)
         self.snapshots = snapshot_table(spark, f"{self.tables_dir}/posting_snapshots")
 
+    @property
+    def logs(self) -> dict[str, AppendLog]:
+        """Every append-only table, the snapshots included, by its name."""
+        logs = (each for each in vars(self).values() if isinstance(each, AppendLog))
+        return {log.path.rpartition("/")[2].removesuffix(".parquet"): log for log in logs}
+
+    @cached_property
+    def buckets(self) -> Buckets:
+        """How new versions of the ``ROLE_TABLES`` are split.
+
+        Their number is a power of two that follows the size of the raw log, so it changes only when that has doubled;
+        the one build after that shuffles its tables. A small log still gets a bucket per core, if it can fill them.
+        """
+        paths = filter(None, [self.raw_log.history, *self.raw_log.layout().live_folders])
+        raw_bytes = sum(files.folder_bytes(self.spark, path) for path in paths)
+        for_cores = min(self.spark.sparkContext.defaultParallelism, raw_bytes >> 20)
+        wanted = min(max(raw_bytes // RAW_BYTES_PER_BUCKET, for_cores, 2), MAX_BUCKETS)
+        return Buckets("posting_key", self._n_buckets or 1 << (wanted - 1).bit_length())
+
+    def version(self, name: str) -> Version | None:
+        """A derived table's latest version, if it has been built."""
+        return open_table(self.spark, f"{self.tables_dir}/{name}")
+
     def read(self, name: str) -> DataFrame | None:
         """A log, the aliases or a table's latest version; None for a table that has not been built."""
         logs = {"job_postings": self.raw_log, "job_enrichment": self.enrichment_log, "job_fit": self.fit_log}
@@ -48,13 +90,15 @@ class Warehouse:
         if name == "posting_snapshots":
             return self.snapshots.read() if self.snapshots.load_ids() else None
         if name == "skill_aliases":
-            aliases = self._read_latest(table_path(self.raw_dir, name))
-            return local_rows(self.spark, [], schemas.SKILL_ALIASES) if aliases is None else aliases
-        return self._read_latest(f"{self.tables_dir}/{name}")
+            aliases = open_table(self.spark, table_path(self.raw_dir, name))
+            return aliases.rows if aliases else local_rows(self.spark, [], schemas.SKILL_ALIASES)
+        version = self.version(name)
+        return version.rows if version else None
 
-    def replace(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, check: Check = UNCHECKED, mark: str | None = None) -> DataFrame:
         """Write a new version of a derived table and read it back. If that or ``check`` fails, the old one stays."""
-        return replace_table(rows, f"{self.tables_dir}/{name}", check)
+        buckets = self.buckets if name in ROLE_TABLES else None
+        return replace_table(rows, f"{self.tables_dir}/{name}", check, buckets=buckets, mark=mark)
 
     def load_aliases(self, aliases: DataFrame) -> None:
         """Store the alias table that builds and rule-based extraction use from now on."""
@@ -62,8 +106,4 @@ class Warehouse:
 
     def market(self, as_of: datetime | None = None) -> Market:
         """The market as stored here. Tables that have not been built are derived on the way."""
-        return Market(self.read, as_of)
-
-    def _read_latest(self, path: str) -> DataFrame | None:
-        version = latest_version(self.spark, path)
-        return self.spark.read.parquet(version) if version else None
+        return Market(self.read, as_of, self.buckets)

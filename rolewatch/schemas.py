@@ -71,6 +71,23 @@ SNAPSHOTS = _table(
     description=_TEXT,
 )
 
+MONTHLY_STATES = _table(
+    build_month=T.DateType(),
+    posting_key=_TEXT,
+    title=_TEXT,
+    url=_TEXT,
+    salary_min=_DOUBLE,
+    salary_max=_DOUBLE,
+    first_seen=_UTC_TIME,
+    last_seen=_UTC_TIME,
+    n_snapshots=_LONG,
+    repost_count=_LONG,
+    days_span=_INT,
+    is_active=T.BooleanType(),
+    ghost_suspected=T.BooleanType(),
+    change=_TEXT,
+)
+
 SEARCH_RESPONSES = _table(
     response_id=_LONG,
     run_id=_LONG,

@@ -1,7 +1,9 @@
 """Session settings and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,8 +30,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -72,15 +78,21 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Within the block the setting has ``value``, unless the session chose one."""
-    if spark.conf.get(name, None):
-        yield
-        return
-    spark.conf.set(name, value)
+    """Within the block the setting has ``value``, unless the session chose one. Threads may overlap in it."""
+    with _SETTINGS_LOCK:
+        is_ours = (spark, name) in _setting_users or not spark.conf.get(name, None)
+        if is_ours:
+            _setting_users[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _SETTINGS_LOCK:
+            if is_ours:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,19 @@
 """Folder operations through Spark's file-system layer, so they work wherever Spark can write."""
 
+import json
+from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class Volume(NamedTuple):
+    """A number of data files and their size together."""
+
+    files: int
+    bytes: int
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -8,6 +21,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and made absolute."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists and is not a folder."""
     file_system, location = _resolve(spark, path)
@@ -29,3 +48,34 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
     _, target_location = _resolve(spark, target)
     if file_system.exists(target_location) or not file_system.rename(location, target_location):
         raise OSError(f"Could not rename {path} to {target}")
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small, new JSON file. Spark's readers pass over it if its name starts with an underscore."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_note` wrote at ``path``; empty if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at ``path``, as the file system reports it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def data_volume(spark: SparkSession, folders: Sequence[str]) -> Volume:
+    """The files that a reader of ``folders`` would open. They are listed, not read."""
+    if not folders:
+        return Volume(0, 0)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
+    count, size = listed.agg(F.count("*"), F.sum("length")).first()
+    return Volume(count, size or 0)

@@ -2,28 +2,40 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from rolewatch.functions.times import day_of, utc_time
 from rolewatch.schemas import SNAPSHOTS
-from rolewatch.session import local_rows
 from rolewatch.sources import files
-from rolewatch.sources.tables import FILES_PER_BATCH, Check, stream_parquet
+from rolewatch.sources.layout import COMPLETE, NOTE, NUMBER_WIDTH, Layout, load_number
+from rolewatch.sources.tables import FILES_PER_BATCH, UNCHECKED, Check, stream_parquet
 
-_NUMBER_WIDTH = 8
-_COMPLETE = ".complete"
+
+def _valid(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", label, re.ASCII) or label.endswith(COMPLETE):
+        raise ValueError(f"A label takes letters, digits, '_', '.' and '-', and cannot end in {COMPLETE}: {label!r}")
+    return label
+
+
+def _by_label(load_ids: Iterable[str]) -> dict[str, str]:
+    return {load_id[NUMBER_WIDTH + 1 :].removesuffix(COMPLETE): load_id for load_id in load_ids}
+
+
+def _next_id(load_ids: Sequence[str], label: str) -> str:
+    return f"{load_number(load_ids[-1]) + 1 if load_ids else 1:0{NUMBER_WIDTH}}-{label}"
 
 
 class AppendLog:
     """A Parquet table with one ``load_id=...`` partition per append, for one writer at a time.
 
     A load is written under a hidden name and renamed when it is complete, so a stopped job leaves nothing
-    that a reader can see, and stored files are never touched again.
+    that a reader can see, and stored files are never touched again. Compaction changes nothing that the methods
+    here return.
 
     ``history`` names an existing Parquet table that holds the log's earlier rows; it is read in place.
     With ``by_day``, loads are also partitioned by ``ingest_date``, the UTC date of ``ingested_at``.
@@ -47,36 +59,37 @@ class AppendLog:
         self.history = history
         self.by_day = by_day
         self.sort_by = sort_by
+        self.day_column = ["ingest_date"] if by_day else []
+
+    def layout(self) -> Layout:
+        """The log's folders as they are now."""
+        return Layout(self.spark, self.path)
 
     def load_ids(self) -> list[str]:
         """The loads since the last :meth:`rebuild`, oldest first. An id is a running number and a label."""
-        load_ids = self._all_load_ids()
-        last_complete = max((load for load in load_ids if load.endswith(_COMPLETE)), default="")
-        return [load for load in load_ids if load >= last_complete]
+        return self.layout().live_ids
 
     def find(self, label: str) -> str | None:
         """The load that was stored under ``label``, if any."""
-        labels = (label, label + _COMPLETE)
-        return next((load for load in self._all_load_ids() if load[_NUMBER_WIDTH + 1 :] in labels), None)
+        return _by_label(self.layout().load_ids).get(label)
 
-    def append(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        check: Check = UNCHECKED,
+        *,
+        new_columns: Sequence[StructField] = (),
+        gathered: bool = False,
+    ) -> str:
         """Store ``rows`` as a new load, if they pass ``check``, and return its id.
 
-        A ``label`` that is already stored adds nothing.
+        A ``label`` that is already stored adds nothing. ``new_columns`` of the rows become columns of the log in the
+        same step, with this ``load_id`` in their metadata; earlier loads read null in them. ``gathered`` says that
+        each day's rows are in few tasks already, and need no shuffle.
         """
-        if label and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"A load label takes letters, digits, '_', '.' and '-' only: {label!r}")
-        if label and (stored := self.find(label)):
-            return stored
-        token = uuid.uuid4().hex
-        last_number = max((int(load[:_NUMBER_WIDTH]) for load in self.load_ids()), default=0)
-        load_id = f"{last_number + 1:0{_NUMBER_WIDTH}}-{label or token}"
-        hidden, laid_out = f"{self.path}/_incoming-{token}", self._laid_out(rows)
-        laid_out.write.partitionBy(*self._day_column).parquet(hidden)
-        if check:
-            check(self.spark.read.schema(laid_out.schema).parquet(hidden))
-        files.rename(self.spark, hidden, self._folder(load_id))
-        return load_id
+        label = _valid(label or uuid.uuid4().hex)
+        return self.find(label) or self._store(self._laid_out(rows, new_columns, gathered), label, check, new_columns)
 
     def append_missing(self, rows: DataFrame, key: str, label: str | None = None) -> str:
         """Append the ``rows`` whose ``key`` is not stored yet, looking only at the days that they touch."""
@@ -86,9 +99,31 @@ class AppendLog:
             stored = stored.where(F.col("ingest_date").isin(days))
         return self.append(rows.join(stored.select(key), key, "left_anti"), label)
 
-    def rebuild(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
+    def append_each(self, rows: DataFrame, label: Column) -> list[str]:
+        """Store one load per value of ``label``, in their order, with a single write. Returns the new ids.
+
+        This takes over an existing table. Known labels add nothing, so a run that stopped halfway can be repeated.
+        """
+        layout, hidden = self.layout(), self._hidden_folder()
+        schema = StructType([*self.schema, *layout.added_columns]).add("load_label", StringType())
+        labelled = self._with_day(rows.withColumn("load_label", label.cast("string")).to(schema))
+        folders = ["load_label", *self.day_column]
+        in_order = labelled.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_by)
+        in_order.write.partitionBy(*folders).parquet(hidden)
+
+        load_ids, known = layout.load_ids, _by_label(layout.load_ids)
+        labels = [_valid(each) for each in files.partition_values(self.spark, hidden, "load_label")]
+        for each in (each for each in labels if each not in known):
+            load_ids.append(_next_id(load_ids, each))
+            self._publish(f"{hidden}/load_label={each}", layout.folder(load_ids[-1]), layout.added_columns)
+        return load_ids[len(layout.load_ids) :]
+
+    def rebuild(
+        self, rows: DataFrame, label: str | None = None, check: Check = UNCHECKED, *, gathered: bool = False
+    ) -> str:
         """Like :meth:`append`, but the load stands for the whole log. Earlier ones are no longer read."""
-        return self.append(rows, (label or uuid.uuid4().hex) + _COMPLETE, check)
+        label = _valid(label or uuid.uuid4().hex)
+        return self.find(label) or self._store(self._laid_out(rows, (), gathered), label + COMPLETE, check, ())
 
     def read(self) -> DataFrame:
         """All rows with their ``load_id``, which is null for the history."""
@@ -99,28 +134,26 @@ class AppendLog:
 
     def read_loads(self, load_ids: Sequence[str]) -> DataFrame:
         """The rows of the given loads."""
-        schema = StructType(list(self.schema)).add("load_id", StringType())
-        if self.by_day:
-            schema.add("ingest_date", DateType())
-        if not load_ids:
-            return local_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, load_ids))
+        layout = self.layout()
+        schema = StructType([*self.schema, *layout.added_columns]).add("load_id", StringType())
+        return layout.read(load_ids, schema.add("ingest_date", DateType()) if self.by_day else schema)
 
     def stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        """The history and all present and future loads as a stream."""
-        paths = filter(None, [self.history, self._folder("*")])
-        streams = [stream_parquet(self.spark, path, self.schema, files_per_batch) for path in paths]
-        return streams[0].unionByName(streams[1]) if self.history else streams[0]
+        """The declared columns of the history and of all present and future loads, as a stream.
+
+        Compaction repeats no row in it, as long as retired folders are cleared only after the stream has caught up.
+        """
+        layout, schema = self.layout(), StructType(list(self.schema)).add("load_id", StringType())
+        loads = stream_parquet(self.spark, layout.stream_pattern(), schema, files_per_batch)
+        loads = loads.where(layout.is_first_copy()).select(self.schema.names)
+        if not self.history:
+            return loads
+        return stream_parquet(self.spark, self.history, self.schema, files_per_batch).unionByName(loads)
 
     def last_day(self) -> date | None:
-        """The latest ``ingest_date`` of the loads, found from folder names alone."""
-        days = (
-            day
-            for load_id in self.load_ids()
-            for day in files.partition_values(self.spark, self._folder(load_id), "ingest_date")
-        )
-        return max(map(date.fromisoformat, days), default=None)
+        """The latest ``ingest_date`` of the loads, found without reading a row."""
+        layout = self.layout()
+        return max(layout.days(layout.live_ids), default=None)
 
     def next_number(self, column: str) -> int:
         """The next free value of a ``column`` that rises from load to load. Older loads are not read."""
@@ -130,15 +163,24 @@ class AppendLog:
         last = self._read_history().agg(F.max(column)).first()[0] if self.history else None
         return 0 if last is None else last + 1
 
-    @property
-    def _day_column(self) -> list[str]:
-        return ["ingest_date"] if self.by_day else []
-
-    def _all_load_ids(self) -> list[str]:
-        return files.partition_values(self.spark, self.path, "load_id")
+    def _hidden_folder(self) -> str:
+        return f"{self.path}/_incoming-{uuid.uuid4().hex}"
+
+    def _store(self, rows: DataFrame, label: str, check: Check, new_columns: Sequence[StructField]) -> str:
+        layout, hidden, watched = self.layout(), self._hidden_folder(), check.watch(rows)
+        load_id = _next_id(layout.load_ids, label)
+        in_order = watched.sortWithinPartitions(*self.day_column, *self.sort_by) if self.sort_by else watched
+        in_order.write.partitionBy(*self.day_column).parquet(hidden)
+        if check.verify:
+            check.verify(self.spark.read.schema(rows.schema).parquet(hidden))
+        dated = (StructField(new.name, new.dataType, True, new.metadata | {"load_id": load_id}) for new in new_columns)
+        self._publish(hidden, layout.folder(load_id), StructType([*layout.added_columns, *dated]))
+        return load_id
 
-    def _folder(self, load_id: str) -> str:
-        return f"{self.path}/load_id={load_id}"
+    def _publish(self, hidden: str, folder: str, added_columns: StructType) -> None:
+        if added_columns:
+            files.write_note(self.spark, f"{hidden}/{NOTE}", {"columns": added_columns.jsonValue()})
+        files.rename(self.spark, hidden, folder)
 
     def _read_history(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.history)
@@ -149,12 +191,10 @@ class AppendLog:
         is_instant = self.schema["ingested_at"].dataType == TimestampType()
         return rows.withColumn("ingest_date", day_of(utc_time("ingested_at") if is_instant else "ingested_at"))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        typed = self._with_day(rows.to(self.schema))
-        if not self.sort_by:
-            return typed
+    def _laid_out(self, rows: DataFrame, new_columns: Sequence[StructField], gathered: bool) -> DataFrame:
+        typed = self._with_day(rows.to(StructType([*self.schema, *self.layout().added_columns, *new_columns])))
         # Rebalancing gives each day a few full files, and splits a day that is too large for one task.
-        return typed.hint("rebalance", *self._day_column).sortWithinPartitions(*self._day_column, *self.sort_by)
+        return typed.hint("rebalance", *self.day_column) if self.sort_by and not gathered else typed
 
 
 def snapshot_table(spark: SparkSession, path: str) -> AppendLog:

@@ -3,18 +3,58 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rolewatch.schemas import INPUT_TABLES
-from rolewatch.session import written
 from rolewatch.sources import files
+from rolewatch.sources.buckets import Buckets
+from rolewatch.sources.layout import Layout
 
 FILES_PER_BATCH = 1000
 
-# Looks at rows that are written but not yet visible, and raises to keep them from being published.
-Check = Callable[[DataFrame], object]
+_NOTE = "_version.json"
+
+
+@dataclass(frozen=True)
+class Check:
+    """Guards a write.
+
+    ``verify`` gets the rows once they are written but not yet visible, and raises to keep them from being published.
+    ``watch`` can attach metrics to them beforehand. It is applied in the stage that writes, where Spark counts each
+    task once even if it has to run again.
+    """
+
+    verify: Callable[[DataFrame], object] | None = None
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+UNCHECKED = Check()
+
+
+class Version:
+    """One written version of a table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._note = spark, path, files.read_note(spark, f"{path}/{_NOTE}")
+
+    @property
+    def mark(self) -> str | None:
+        """What its writer noted about how far the version reaches."""
+        return self._note.get("mark")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Its rows, in their buckets if it has any."""
+        if not self._note:
+            return self._spark.read.parquet(self._path)
+        schema = StructType.fromJson(self._note["schema"])
+        if self._note["buckets"]:
+            return Buckets(*self._note["buckets"]).read(self._spark, self._path, schema)
+        return self._spark.read.schema(schema).parquet(self._path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +64,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables, without the partition columns that it has in a warehouse."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(latest_version(spark, path) or path)
-    return rows.drop("load_id", "ingest_date")
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if (log := Layout(spark, path)).packs:
+        return log.read(log.live_ids, StructType(list(schema)).add("load_id", StringType())).drop("load_id")
+    return spark.read.schema(schema).parquet(latest_version(spark, path) or path).drop("load_id", "ingest_date")
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
@@ -47,14 +88,30 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     files.rename(spark, draft, f"{folder}/version={number:08}")
 
 
-def replace_table(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
-    """Make ``rows`` the latest version of the table at ``path``, once they are written and pass ``check``."""
+def open_table(spark: SparkSession, path: str) -> Version | None:
+    """The latest version of the table at ``path``, if it has one."""
+    latest = latest_version(spark, path)
+    return Version(spark, latest) if latest else None
+
+
+def replace_table(
+    rows: DataFrame, path: str, check: Check = UNCHECKED, *, buckets: Buckets | None = None, mark: str | None = None
+) -> DataFrame:
+    """Make ``rows`` the latest version of the table at ``path``, once they are written and pass ``check``.
+
+    The ``mark`` is published in the same step, so it can never disagree with the rows.
+    """
     spark = rows.sparkSession
     with new_version(spark, path) as draft:
-        unpublished = written(rows, draft)
-        if check:
-            check(unpublished)
-    return spark.read.schema(rows.schema).parquet(latest_version(spark, path))
+        if buckets:
+            buckets.write(check.watch(buckets.gather(rows)), draft)
+        else:
+            check.watch(rows).write.parquet(draft)
+        note = {"schema": rows.schema.jsonValue(), "buckets": buckets, "mark": mark}
+        files.write_note(spark, f"{draft}/{_NOTE}", note)
+        if check.verify:
+            check.verify(Version(spark, draft).rows)
+    return open_table(spark, path).rows
 
 
 def stream_parquet(

@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -139,3 +140,33 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def executed_plans(spark, action: Callable[[], object]) -> list[str]:
+    """The plans of all queries that ``action`` runs."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def next_number() -> int:
+        events.waitUntilEmpty()
+        known = store.executionsList()
+        return known.last().executionId() + 1 if known.nonEmpty() else 0
+
+    first = next_number()
+    action()
+    return [store.execution(number).get().physicalPlanDescription() for number in range(first, next_number())]
+
+
+@contextmanager
+def settings(spark, values: Mapping[str, str]):
+    """Other session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,35 +1,23 @@
 """The shape of the physical plans, which decides whether they hold up on large tables."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from rolewatch import schemas
-from rolewatch.operators import keyed, roles, staging
+from rolewatch.operators import bloom, keyed, roles, staging
 from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import newer_than
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from rolewatch.sources.tables import stream_parquet
 from rolewatch.streaming import live
-from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log, tuples
+from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log, settings, tuples
 
 RECENT_ONLY = "GreaterThanOrEqual(ingested_at"
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Plan joins as for tables that are too large to broadcast."""
@@ -135,6 +123,25 @@ def test_unchosen_rows_are_dropped_before_long_texts_are_shuffled(spark, data_di
     assert len(shuffled) == 2 and max(shuffled) < 1.05 * chosen < 0.2 * len(expected(data_dir, "stage_postings"))
 
 
+@pytest.mark.parametrize("count", [2_000, 8_000, 24_000])
+def test_sharded_filters_let_the_same_small_share_through_for_any_number_of_keys(spark, monkeypatch, count):
+    monkeypatch.setattr(bloom, "WORDS", 64)
+    day = F.least(F.col("id") / 100, F.lit(count // 150)).cast("int")  # the last day holds a third of the rows
+    rows = spark.range(count).withColumn("day", day)
+    passed = [key for (key,) in tuples(bloom.prefiltered_in_shards(rows, rows.where("id % 10 = 0"), "id", "day"), "id")]
+    assert sorted(key for key in passed if key % 10 == 0) == list(range(0, count, 10))
+    assert len(set(passed)) == len(passed) < 0.115 * count
+
+
+def test_each_shard_reads_its_own_range_of_the_raw_log(spark, tiny_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(bloom, "WORDS", 8)
+    monkeypatch.setattr(staging, "BROADCAST_MAX_IDS", 0)
+    resolved = QUERIES["resolve_postings"](spark, tiny_dir)
+    scans = raw_log_scans(resolved)
+    assert len(scans) > 1 and all("GreaterThanOrEqual(row_id" in scan for scan in scans)
+    assert_same_rows(resolved, expected(tiny_dir, "resolve_postings"))
+
+
 def test_a_merge_skips_old_partitions_and_row_groups(spark, tmp_path):
     log = Warehouse(spark, tmp_path).raw_log
     log.append(raw_log(spark, [posting(seen=at(day)) for day in range(3)]))
