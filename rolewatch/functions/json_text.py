@@ -1,7 +1,7 @@
 """Reading JSON that comes from outside and may be cut off or of the wrong shape."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = uuid.uuid4().hex
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TEXTS_BY_NAME = "MAP<STRING, STRING>"
 
 
 def parse_json(text: Column | str, schema: DataType | str) -> Column:
@@ -47,3 +49,48 @@ def is_json_array(text: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generator, which keeps later filters from each evaluating a copy of it."""
     return F.explode(F.array(value))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _member(entry: Column, blanked: Column) -> Column:
+    kind = (
+        F.when(blanked == "", "string")
+        .when(blanked.isin("true", "false"), "boolean")
+        .when(blanked.startswith("{") | blanked.startswith("["), "json")
+        .when(blanked.try_cast("bigint").isNotNull(), "bigint")
+        .when(blanked.isNotNull(), "double")
+    )
+    # The parser puts a number beyond the range of doubles in quotes, as "Infinity".
+    text = F.when(blanked.startswith('"'), F.btrim(entry.value, F.lit('"'))).otherwise(entry.value)
+    return F.struct(entry.key.alias("field"), kind.alias("kind"), text.alias("text"))
+
+
+def _last_of_each_name(members: Column) -> Column:
+    def is_last(member: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(members.field), member.field) == F.size(members) - place
+
+    has_repeats = F.size(F.array_distinct(members.field)) < F.size(members)
+    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+
+
+def json_members(text: Column, without: Sequence[str] = ()) -> Column:
+    """The members of an object as structs of ``field``, ``kind`` and ``text``. Of a repeated name the last counts.
+
+    The kind is ``string``, ``boolean``, ``bigint`` for a number that fits and has no fraction or exponent, ``double``
+    for any other, ``json`` for an object or array, or null. A string's text is its content.
+    """
+
+    def is_wanted(name: Column) -> Column:
+        return ~name.isin(list(without))
+
+    def described(entries: Column) -> Column:
+        # The parser gives 7 and "7" alike. With all strings emptied beforehand, it shows which was which.
+        blanked = F.map_values(parse_json(F.regexp_replace(text, _STRING, '""'), _TEXTS_BY_NAME))
+        members = F.filter(F.zip_with(entries, blanked, _member), lambda member: is_wanted(member.field))
+        return F.when(F.exists(entries.key, is_wanted), _given(members, _last_of_each_name)).otherwise(F.array())
+
+    return _given(F.map_entries(parse_json(text, _TEXTS_BY_NAME)), described)

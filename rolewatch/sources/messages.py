@@ -2,10 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from rolewatch.functions.identity import listing_id
-from rolewatch.functions.json_text import evaluated_once, is_json_object, json_kinds, json_string, parse_json
+from rolewatch.functions.json_text import (
+    evaluated_once,
+    is_json_object,
+    json_kinds,
+    json_members,
+    json_string,
+    parse_json,
+)
 from rolewatch.functions.numbers import parse_number
 from rolewatch.functions.times import parse_iso_time
 from rolewatch.schemas import POSTING
@@ -61,8 +68,14 @@ def _posting(wire: Column, text: Column) -> Column:
     return F.struct(*(field(name).alias(name) for name in POSTING.names))
 
 
+def _extras(members: Column) -> Column:
+    stated = F.filter(members, lambda member: member.kind.isNotNull())
+    values, kinds = (F.map_from_arrays(stated.field, stated[part]) for part in ("text", "kind"))
+    return F.struct(values.alias("extra_values"), kinds.alias("extra_kinds"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the posting columns, the ``extra_values`` of unknown fields and a ``reject_reason``.
+    """Add the posting columns, the ``extra_values`` and ``extra_kinds`` of unknown fields, and a ``reject_reason``.
 
     The reason is null for a usable message. An object or array in a text field is unreadable, and so null. No
     input makes this fail, and it works on streams.
@@ -76,16 +89,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *(F.when(F.isnull(name), f"no {name}") for name in REQUIRED_FIELDS),
         F.when(F.isnull("ingested_at"), "no readable ingested_at"),
     )
-    extra_values = F.map_filter(
-        parse_json(text, MapType(StringType(), StringType())),
-        lambda name, value: ~name.isin(POSTING.names) & value.isNotNull(),
-    )
+    extras = F.transform(F.array(json_members(text, without=POSTING.names)), _extras)[0]
     return (
         messages.withColumn("msg_text", F.try_validate_utf8(F.col("msg_value").cast("string")))
         .select("*", F.inline(posting))
         .withColumn("reject_reason", evaluated_once(reason))
-        .withColumn("extra_values", extra_values)
-        .drop("msg_text")
+        .withColumn("extras", extras)
+        .select("*", "extras.*")
+        .drop("msg_text", "extras")
     )
 
 

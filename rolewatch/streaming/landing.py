@@ -1,5 +1,7 @@
 """Draining the topic into the raw log."""
 
+import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,10 +10,21 @@ from pyspark.sql.types import StructType
 
 from rolewatch.functions.times import as_utc
 from rolewatch.session import local_rows
+from rolewatch.sources.evolution import MAX_COLUMNS, FieldColumn, field_columns, missing_columns
 from rolewatch.sources.logs import AppendLog
 from rolewatch.sources.messages import decode_messages
 from rolewatch.streaming.runner import run_stream
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A load of the raw log, and the columns that it added."""
+
+    load_id: str
+    added: list[FieldColumn]
+
 
 def _with_row_ids(messages: DataFrame, first_id: int) -> DataFrame:
     """Number messages in order of partition and offset, by laying the offset ranges end to end.
@@ -28,6 +41,37 @@ def _with_row_ids(messages: DataFrame, first_id: int) -> DataFrame:
     return numbered.select(*messages.columns, (F.col("msg_offset") + F.col("shift")).alias("row_id"))
 
 
+def land_load(
+    messages: DataFrame,
+    label: str,
+    raw_log: AppendLog,
+    quarantine: AppendLog,
+    *,
+    as_of: datetime | None = None,
+    max_columns: int = MAX_COLUMNS,
+) -> Landing:
+    """Append ``messages`` to a new or existing raw log as one load, and those that are not usable to the quarantine.
+
+    Fields beyond those of a posting become typed columns, which appear together with the load's rows. A ``label``
+    that has landed before adds no row and no column, and gives the same result again.
+    """
+    is_rejected = F.isnotnull("reject_reason")
+    decoded = decode_messages(messages).withColumn("msg_value", F.when(is_rejected, F.col("msg_value"))).persist()
+    try:
+        if not (load_id := raw_log.find(label)):
+            accepted, known = decoded.where(~is_rejected), field_columns(raw_log)
+            new = missing_columns(accepted, known, max_columns)
+            values = {"loaded_at": F.lit(as_utc(as_of))} | {column.name: column.value() for column in known + new}
+            rows = _with_row_ids(accepted, raw_log.next_number("row_id")).withColumns(values)
+            load_id = raw_log.append(rows, label, new_columns=[column.declaration() for column in new])
+        quarantine.append(decoded.where(is_rejected).hint("rebalance"), label)
+    finally:
+        decoded.unpersist()
+    if added := [column for column in field_columns(raw_log) if column.load_id == load_id]:
+        logger.info("Load %s added the columns %s", load_id, ", ".join(column.name for column in added))
+    return Landing(load_id, added)
+
+
 def land_messages(
     messages: DataFrame,
     raw_log: AppendLog,
@@ -36,6 +80,7 @@ def land_messages(
     *,
     as_of: datetime | None = None,
     every: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> None:
     """Append each unread message of a stream to the raw log, or to the quarantine with a reason.
 
@@ -45,13 +90,6 @@ def land_messages(
     """
 
     def land(batch: DataFrame, label: str) -> None:
-        is_rejected = F.isnotnull("reject_reason")
-        decoded = decode_messages(batch).withColumn("msg_value", F.when(is_rejected, F.col("msg_value"))).persist()
-        try:
-            numbered = _with_row_ids(decoded.where(~is_rejected), raw_log.next_number("row_id"))
-            raw_log.append(numbered.withColumn("loaded_at", F.lit(as_utc(as_of))), label)
-            quarantine.append(decoded.where(is_rejected).hint("rebalance"), label)
-        finally:
-            decoded.unpersist()
+        land_load(batch, label, raw_log, quarantine, as_of=as_of, max_columns=max_columns)
 
     run_stream(messages, checkpoint, land, every)
