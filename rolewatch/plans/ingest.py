@@ -4,19 +4,21 @@ import logging
 import re
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc
-from rolewatch.operators.staging import is_usable
+from rolewatch.operators.staging import is_usable, normalize_postings
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.schemas import BOARD_RESPONSES, SEARCH_RESPONSES
-from rolewatch.session import local_rows, materialize, run_concurrently
+from rolewatch.session import local_rows, run_concurrently, stored
 from rolewatch.sources import scans
 from rolewatch.sources.messages import encode_postings
+from rolewatch.sources.providers import BOARD_PROVIDERS, SEARCH_PROVIDERS
 from rolewatch.sources.topics import Topic
 from rolewatch.sources.transport import Transport, search_providers
 from rolewatch.streaming.landing import land_messages
@@ -29,12 +31,71 @@ _UNREADABLE = re.compile(r"\[(?:FAILED_READ_FILE|PATH_NOT_FOUND)\b.*")
 
 @dataclass(frozen=True)
 class Publication:
-    """The postings published per source, and why ``searches`` or ``boards`` could not be read at all, if so."""
+    """Per source the ``postings`` published and any ``failed_responses``, and ``failures`` with their reasons.
+
+    Those are the sources without an account, and ``searches`` or ``boards`` if they could not be read at all.
+    """
 
     postings: dict[str, int]
+    failed_responses: dict[str, int]
     failures: dict[str, str]
 
 
+@dataclass(frozen=True)
+class SearchPoll:
+    """The ``publication`` of a poll, and its stored ``answers``, each with how many postings it got ``published``."""
+
+    publication: Publication
+    answers: DataFrame
+
+
+class _Tally(NamedTuple):
+    responses: int
+    failed: int
+    postings: int
+
+
+def _stored_and_counted(pages: DataFrame) -> tuple[DataFrame, dict[str, _Tally]]:
+    """Store pages whose records are all to be published, and count them per source during that one write."""
+    sources, observation = [provider.source for provider in (*SEARCH_PROVIDERS, *BOARD_PROVIDERS)], Observation()
+    amounts = _Tally(F.lit(1), F.col("failed").cast("int"), F.array_size("records"))._asdict()
+
+    def total(source: str, name: str) -> Column:
+        return F.sum(F.when(F.col("source") == source, amounts[name])).alias(f"{name} {source}")
+
+    pages = stored(pages.observe(observation, *(total(source, name) for source in sources for name in amounts)))
+    seen = observation.get
+    tallies = {source: _Tally(*(seen[f"{name} {source}"] or 0 for name in amounts)) for source in sources}
+    return pages, {source: tally for source, tally in tallies.items() if tally.responses}
+
+
+def _publish(
+    postings: DataFrame, topic: Topic, as_of: datetime, tallies: dict[str, _Tally], failures: dict[str, str]
+) -> Publication:
+    topic.publish(encode_postings(postings), f"{as_of:%Y%m%dT%H%M%S.%f}")
+    for source, tally in tallies.items():
+        logger.info("%s: %d postings published", source, tally.postings)
+        if tally.failed:
+            logger.warning("%s: %d of %d responses failed", source, tally.failed, tally.responses)
+    failed_responses = {source: tally.failed for source, tally in tallies.items() if tally.failed}
+    return Publication({source: tally.postings for source, tally in tallies.items()}, failed_responses, failures)
+
+
+def poll_searches(transport: Transport, topic: Topic, as_of: datetime | None = None) -> SearchPoll:
+    """Poll only the keyword searches, and publish every record that they read, also those before a failure.
+
+    A service that fails or has no account is reported, and the other continues. The answers are stored, so reading
+    them sends no request. ``as_of`` identifies the run as in :func:`publish_postings`.
+    """
+    as_of, failures = as_utc(as_of), dict.fromkeys(transport.without_account, "no account")
+    pages = scans.search_pages(transport.search_responses(as_of), search_providers(transport.max_pages))
+    pages, tallies = _stored_and_counted(pages)
+    postings = normalize_postings(scans.search_postings(pages)).withColumn("board_id", F.lit(None).cast("long"))
+    published = F.coalesce(F.array_size("records"), F.lit(0)).cast("long").alias("published")
+    answers = pages.select("run_id", "source", "response_id", "keyword", "page", "failed", published)
+    return SearchPoll(_publish(postings, topic, as_of, tallies, failures), answers)
+
+
 def publish_postings(
     transport: Transport, registry: DataFrame, topic: Topic, as_of: datetime | None = None
 ) -> Publication:
@@ -44,18 +105,19 @@ def publish_postings(
     the run. ``as_of`` identifies the run: a folder topic ignores a second publication with the same time, so a
     stopped run can simply be repeated.
     """
-    spark, as_of, failures = registry.sparkSession, as_utc(as_of), {}
+    spark, as_of = registry.sparkSession, as_utc(as_of)
+    failures = dict.fromkeys(transport.without_account, "no account")
 
     def pages(kind: str, responses: DataFrame) -> DataFrame:
         if kind == "boards":
-            return scans.board_pages(responses, registry)
+            return scans.board_pages(responses, registry).withColumn("records", scans.relevant_records())
         return scans.search_pages(responses, search_providers(transport.max_pages))
 
-    def poll(kind: str) -> DataFrame:
+    def poll(kind: str) -> tuple[DataFrame, dict[str, _Tally]]:
         is_board = kind == "boards"
         try:
             responses = transport.board_responses(registry, as_of) if is_board else transport.search_responses(as_of)
-            return materialize(pages(kind, responses))
+            return _stored_and_counted(pages(kind, responses))
         except OSError as error:
             failures[kind] = str(error)
         except (Py4JJavaError, PySparkException) as error:
@@ -63,19 +125,10 @@ def publish_postings(
                 raise
             failures[kind] = reason[0]
         logger.error("The %s cannot be read, and the other sources continue: %s", kind, failures[kind])
-        return pages(kind, local_rows(spark, [], BOARD_RESPONSES if is_board else SEARCH_RESPONSES))
-
-    searched, boards = run_concurrently(spark, poll, ["searches", "boards"])
-    topic.publish(encode_postings(scans.all_postings(searched, boards)), f"{as_of:%Y%m%dT%H%M%S.%f}")
-
-    totals = scans.run_status(searched, boards).groupBy("source").sum("postings", "failed", "responses")
-    published = {}
-    for source, postings, failed, responses in sorted(totals.collect()):
-        logger.info("%s: %d postings published", source, postings)
-        if failed:
-            logger.warning("%s: %d of %d responses failed", source, failed, responses)
-        published[source] = postings
-    return Publication(published, failures)
+        return pages(kind, local_rows(spark, [], BOARD_RESPONSES if is_board else SEARCH_RESPONSES)), {}
+
+    (searched, search_tallies), (boards, board_tallies) = run_concurrently(spark, poll, ["searches", "boards"])
+    return _publish(scans.all_postings(searched, boards), topic, as_of, search_tallies | board_tallies, failures)
 
 
 def land(messages: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, every: str | None = None) -> None:

@@ -1,12 +1,12 @@
 """How responses reach the scans: fetched over HTTP by the executors, or replayed from a recording."""
 
-import json
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from email.utils import parsedate_to_datetime
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
@@ -15,16 +15,17 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rolewatch import schemas
 from rolewatch.functions.times import as_utc
-from rolewatch.session import local_rows, materialize
-from rolewatch.sources.providers import ADZUNA, SEARCH_PROVIDERS, USAJOBS
-from rolewatch.sources.scans import FIRST_ERROR_STATUS, Providers, usable_boards
+from rolewatch.session import default_setting, materialize
+from rolewatch.sources.live_search import PUSHDOWN_SETTING, SearchRun, read_searches
+from rolewatch.sources.providers import ADZUNA, BOARD_PREFIX, SEARCH_PROVIDERS, USAJOBS
+from rolewatch.sources.scans import Providers, usable_boards
 from rolewatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 TIMEOUT_SECONDS = 30
 PAGE_SIZE = 50
 BUSY_STATUSES = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
-MAX_WAIT_SECONDS = 300
+PATIENCE_SECONDS = 900
 
 # The default search terms of each service.
 ADZUNA_KEYWORDS = (
@@ -67,10 +68,50 @@ def search_providers(max_pages: int | None) -> Providers:
     return [replace(provider, max_pages=max_pages or provider.max_pages) for provider in SEARCH_PROVIDERS]
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The ``sources`` to poll, like ``adzuna`` or ``ats:lever``, and which of their ``keywords``. None means all."""
+
+    sources: Sequence[str] | None = None
+    keywords: Sequence[str] | None = None
+
+    def has_source(self, source: str) -> bool:
+        """True if ``source`` is to be polled."""
+        return self.sources is None or source in self.sources
+
+    def has_keyword(self, keyword: str) -> bool:
+        """True if ``keyword`` is to be searched for."""
+        return self.keywords is None or keyword in self.keywords
+
+    def lacking(self, searches: Sequence["Search"]) -> list[str]:
+        """The chosen search services for which ``searches`` have no account."""
+        chosen = {provider.source for provider in SEARCH_PROVIDERS if self.has_source(provider.source)}
+        return sorted(chosen - {search.source for search in searches})
+
+    def of_searches(self, rows: DataFrame) -> DataFrame:
+        """The chosen ones of rows with a ``source`` and a ``keyword``."""
+        return rows.where(_is_among(F.col("source"), self.sources) & _is_among(F.col("keyword"), self.keywords))
+
+    def of_boards(self, rows: DataFrame) -> DataFrame:
+        """The chosen ones of rows with an ``ats``."""
+        return rows.where(_is_among(F.concat(F.lit(BOARD_PREFIX), "ats"), self.sources))
+
+
+def _is_among(value: Column, chosen: Sequence[str] | None) -> Column:
+    return F.lit(True) if chosen is None else value.isin(list(chosen))
+
+
+EVERYTHING = Choice()
+
+
 class Transport(Protocol):
-    """Delivers one poll's responses, shaped like the tables of recorded ones. ``max_pages`` is its search depth."""
+    """Delivers one poll's responses, shaped like the tables of recorded ones.
+
+    ``max_pages`` is its search depth, and ``without_account`` lists the search services that it has to leave out.
+    """
 
     max_pages: int | None
+    without_account: Sequence[str]
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
         """One row per page that the keyword searches asked for."""
@@ -85,17 +126,21 @@ class RecordedTransport:
 
     read: Callable[[str], DataFrame]
     max_pages: int | None = None
+    choice: Choice = EVERYTHING
+    without_account = ()
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, max_pages: int | None = None) -> "RecordedTransport":
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, max_pages: int | None = None, choice: Choice = EVERYTHING
+    ) -> "RecordedTransport":
         """Replay the response tables of a folder of input tables. Each is opened only when it is polled."""
-        return cls(lambda name: read_table(spark, data_dir, name), max_pages)
+        return cls(lambda name: read_table(spark, data_dir, name), max_pages, choice)
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
-        return self.read("search_responses")
+        return self.choice.of_searches(self.read("search_responses"))
 
     def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame:
-        return self.read("board_responses")
+        return self.choice.of_boards(self.read("board_responses"))
 
 
 @dataclass(frozen=True)
@@ -133,13 +178,17 @@ class UsajobsSearch:
         return Request(f"{USAJOBS_URL}?{urlencode(search)}", headers=account)
 
 
+Search = AdzunaSearch | UsajobsSearch
+Send = Callable[[Request], Reply]
+
+
 def _seconds_to_wait(header: str) -> float | None:
-    """A ``Retry-After`` header, which is a number of seconds or a date, as at most ``MAX_WAIT_SECONDS``."""
+    """A ``Retry-After`` header, which is a number of seconds or a date, in seconds."""
     try:
         seconds = int(header) if header.isdigit() else parsedate_to_datetime(header).timestamp() - time.time()
     except ValueError:
         return None
-    return min(max(seconds, 0), MAX_WAIT_SECONDS)
+    return max(seconds, 0)
 
 
 def send_request(request: Request) -> Reply:
@@ -153,90 +202,75 @@ def send_request(request: Request) -> Reply:
         return Reply(None, None)
 
 
-def _patiently(send: Callable[[Request], Reply], request: Request) -> tuple[int | None, str | None]:
-    """The status and body of a request, which is sent once more if the service says when."""
+def _patiently(send: Send, patience_seconds: float | None, request: Request) -> tuple[int | None, str | None]:
+    """The status and body of a request. It is sent once more if the service names a time that is soon enough."""
     reply = Reply(*send(request))
-    if reply.status in BUSY_STATUSES and reply.retry_after is not None:
+    is_told = reply.status in BUSY_STATUSES and reply.retry_after is not None
+    if is_told and patience_seconds is not None and reply.retry_after <= patience_seconds:
         time.sleep(reply.retry_after)
         reply = Reply(*send(request))
     return reply.status, reply.body
 
 
-def _has_records(status: int | None, body: str | None, records_at: Sequence[str]) -> bool:
-    try:
-        found = json.loads(body)
-        for name in records_at:
-            found = found[name]
-        return status < FIRST_ERROR_STATUS and bool(found)
-    except (TypeError, ValueError, KeyError):
-        return False
+def search_run(
+    search: Search, send: Send, max_pages: int | None = None, patience_seconds: float | None = None
+) -> SearchRun:
+    """The run that makes the requests of ``search`` through ``send``. By default none is sent twice."""
+    [provider] = (each for each in search_providers(max_pages) if each.source == search.source)
+
+    def ask(keyword: str, page: int) -> tuple[int | None, str | None]:
+        return _patiently(send, patience_seconds, search.request(keyword, page))
+
+    return SearchRun(search.source, search.keywords, provider.max_pages, provider.records_at, ask)
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Polls the live services from ``connections`` tasks, each making one request at a time.
+    """Polls the live services: each search service from one task, and the boards from ``connections`` tasks.
+
+    Only the requests of the ``choice`` are made. One that a busy service puts off for up to ``patience_seconds`` is
+    sent again after that whole time; a longer wait, or any if the patience is None, counts as a failure.
 
     Responses are saved to the shared folder as soon as they are fetched, so that using them twice or losing
     an executor later does not poll again. A search service without an account is left out with a warning.
     """
 
     spark: SparkSession
-    searches: Sequence[AdzunaSearch | UsajobsSearch] = ()
+    searches: Sequence[Search] = ()
     connections: int = 16
-    send: Callable[[Request], Reply] = send_request
+    send: Send = send_request
     max_pages: int | None = None
+    choice: Choice = EVERYTHING
+    patience_seconds: float | None = PATIENCE_SECONDS
+
+    @property
+    def without_account(self) -> list[str]:
+        return self.choice.lacking(self.searches)
+
+    def open_searches(self) -> DataFrame:
+        """The searches as a data source that has made no request yet; see :func:`read_searches`."""
+        runs = [search_run(search, self.send, self.max_pages, self.patience_seconds) for search in self.searches]
+        return self.choice.of_searches(read_searches(self.spark, runs))
 
     def search_responses(self, polled_at: datetime) -> DataFrame:
-        send, searches = self.send, {search.source: search for search in self.searches}
-        paging = {each.source: (each.max_pages, each.records_at) for each in search_providers(self.max_pages)}
-        for source in sorted(paging.keys() - searches.keys()):
+        for source in self.without_account:
             logger.warning("%s has no account and is not polled", source)
-
-        def read_pages(request: Mapping) -> Iterator[dict]:
-            max_pages, records_at = paging[request["source"]]
-            for page in range(1, max_pages + 1):
-                status, body = _patiently(send, searches[request["source"]].request(request["keyword"], page))
-                yield request | {"page": page, "status": status, "body": body}
-                if not _has_records(status, body, records_at):
-                    return
-
-        wanted = [(source, keyword) for source, search in searches.items() for keyword in search.keywords]
-        requests = local_rows(
-            self.spark,
-            [(number, *request) for number, request in enumerate(wanted)],
-            StructType.fromDDL("request_no BIGINT, source STRING, keyword STRING"),
-        )
         stamp = F.lit(as_utc(polled_at))
-        most_pages = max(max_pages for max_pages, _ in paging.values())
-        return (
-            self._fetch(requests, read_pages, "page INT, status INT, body STRING")
-            .withColumn("response_id", F.col("request_no") * most_pages + F.col("page"))
-            .withColumns({"polled_at": stamp, "run_id": F.unix_micros(stamp)})
-            .to(schemas.SEARCH_RESPONSES)
-        )
+        with default_setting(self.spark, PUSHDOWN_SETTING, "true"):
+            responses = self.open_searches().withColumns({"polled_at": stamp, "run_id": F.unix_micros(stamp)})
+            return materialize(responses.to(schemas.SEARCH_RESPONSES))
 
     def board_responses(self, registry: DataFrame, polled_at: datetime) -> DataFrame:
-        send = self.send
-
-        def read_board(board: Mapping) -> Iterator[dict]:
-            url = BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))
-            status, body = _patiently(send, Request(url))
-            yield board | {"status": status, "body": body}
-
-        boards = usable_boards(registry).groupBy("ats", "slug").agg(F.min("board_id").alias("response_id"))
-        return (
-            self._fetch(boards, read_board, "status INT, body STRING")
-            .withColumn("polled_at", F.lit(as_utc(polled_at)))
-            .to(schemas.BOARD_RESPONSES)
-        )
-
-    def _fetch(self, requests: DataFrame, respond: Callable[[Mapping], Iterator[dict]], added: str) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(added)])
+        ask = partial(_patiently, self.send, self.patience_seconds)
+        entries = self.choice.of_boards(usable_boards(registry))
+        boards = entries.groupBy("ats", "slug").agg(F.min("board_id").alias("response_id"))
+        schema = StructType([*boards.schema, *StructType.fromDDL("status INT, body STRING")])
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(respond(request)), arrow_schema)
+            for board in (board for batch in batches for board in batch.to_pylist()):
+                status, body = ask(Request(BOARD_URLS[board["ats"]].format(slug=quote(board["slug"], safe=""))))
+                yield pa.RecordBatch.from_pylist([board | {"status": status, "body": body}], arrow_schema)
 
-        return materialize(requests.repartition(self.connections).mapInArrow(fetch, schema))
+        responses = materialize(boards.repartition(self.connections).mapInArrow(fetch, schema))
+        return responses.withColumn("polled_at", F.lit(as_utc(polled_at))).to(schemas.BOARD_RESPONSES)

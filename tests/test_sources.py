@@ -143,12 +143,14 @@ def test_http_searches_page_until_empty_and_ask_only_once(spark, tmp_path):
     [
         (HTTPError("", 429, "slow down", {}, None), (429, None, None)),
         (HTTPError("", 429, "slow down", {"Retry-After": "7"}, None), (429, None, 7)),
-        (HTTPError("", 503, "later", {"Retry-After": "Fri, 31 Dec 2100 23:59:59 GMT"}, None), (503, None, 300)),
+        (HTTPError("", 429, "slow down", {"Retry-After": "900"}, None), (429, None, 900)),
+        (HTTPError("", 503, "later", {"Retry-After": "Thu, 02 Jan 2025 00:00:00 GMT"}, None), (503, None, 86_400)),
         (TimeoutError(), (None, None, None)),
     ],
 )
 def test_network_errors_become_failed_responses(monkeypatch, error, reply):
     monkeypatch.setattr(transport, "urlopen", Mock(side_effect=error))
+    monkeypatch.setattr(transport, "time", Mock(time=START.timestamp))
     assert transport.send_request(Request("https://boards.example/")) == reply
 
 
