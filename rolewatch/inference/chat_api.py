@@ -20,11 +20,16 @@ class ChatModel:
     max_reply_tokens: int = 1024
     send: Callable[[Request], Reply] = send_request
     reply_schema: Mapping | None = None
+    idempotency_key: str | None = None
 
     def bound_to(self, reply_schema: Mapping) -> "ChatModel":
         """This model with the service holding its replies to a JSON schema."""
         return replace(self, reply_schema=reply_schema)
 
+    def keyed_by(self, idempotency_key: str) -> "ChatModel":
+        """This model with a key by which the service can recognize a request that it has answered before."""
+        return replace(self, idempotency_key=idempotency_key)
+
     def __call__(self, prompt: str) -> str:
         question = {
             "model": self.name,
@@ -35,6 +40,8 @@ class ChatModel:
             form = {"name": "reply", "strict": True, "schema": self.reply_schema}
             question["response_format"] = {"type": "json_schema", "json_schema": form}
         request = Request(self.url, json.dumps(question).encode(), {"Content-Type": "application/json"})
+        if self.idempotency_key:
+            request.add_header("Idempotency-Key", self.idempotency_key)
         if self.api_key:
             request.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
         status, body, retry_after = Reply(*self.send(request))

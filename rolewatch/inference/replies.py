@@ -1,7 +1,7 @@
 """The form that a model's reply must have: told to the model as a JSON schema, and checked on what comes back."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolewatch import schemas
-from rolewatch.functions.json_text import json_kinds, parse_json
+from rolewatch.functions.json_text import is_json_object, json_kinds, parse_json
 
 YEARS_RANGE = (0, 99)
 _INTEGER_RANGE = (-(2**31), 2**31 - 1)
@@ -49,14 +49,19 @@ def _reason(has_content: Callable[[Column], Column]) -> Field:
 
 @dataclass(frozen=True)
 class ReplyForm:
-    """The fields of a reply, and the ``columns`` that they are read into."""
+    """The fields of a reply, and the ``columns`` that they are read into.
+
+    An ``exact`` reply is one complete JSON object with just these fields. Otherwise text around the object, further
+    fields and the absence of one that may be null are forgiven.
+    """
 
     columns: StructType
     fields: Mapping[str, Field]
+    exact: bool = False
 
-    def with_fields(self, **fields: Field) -> "ReplyForm":
-        """This form with other rules for some of its fields."""
-        return ReplyForm(self.columns, {**self.fields, **fields})
+    def exactly(self, **fields: Field) -> "ReplyForm":
+        """The exact kind of this form, with other rules for some of its fields."""
+        return replace(self, fields={**self.fields, **fields}, exact=True)
 
     def json_schema(self) -> dict:
         """The form as a JSON schema."""
@@ -70,7 +75,9 @@ class ReplyForm:
     def accepts(self, reply: Column) -> Column:
         """True if every field is as asked for; never null."""
         kinds, values = json_kinds(_from_first_object(reply), list(self.fields)), self.parsed(reply)
-        tests = (field.accepts(kinds[name], values[name]) for name, field in self.fields.items())
+        tests = [field.accepts(kinds[name], values[name]) for name, field in self.fields.items()]
+        if self.exact:
+            tests += [is_json_object(reply), F.sort_array(F.json_object_keys(reply)) == F.lit(sorted(self.fields))]
         return reduce(and_, tests).eqNullSafe(True)
 
 
@@ -106,6 +113,6 @@ FIT_REPLY = ReplyForm(
     },
 )
 
-# The same forms without a view on what is plausible: any whole number of years, and any reason that is not empty.
-TYPED_EXTRACTION_REPLY = EXTRACTION_REPLY.with_fields(min_years_experience=_years(_INTEGER_RANGE))
-TYPED_FIT_REPLY = FIT_REPLY.with_fields(reason=_reason(lambda text: text != ""))
+# Exact forms without a view on what is plausible: any whole number of years, and any reason that is not empty.
+TYPED_EXTRACTION_REPLY = EXTRACTION_REPLY.exactly(min_years_experience=_years(_INTEGER_RANGE))
+TYPED_FIT_REPLY = FIT_REPLY.exactly(reason=_reason(lambda text: text != ""))

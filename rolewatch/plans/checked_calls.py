@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from operator import attrgetter
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc, utc_literal
-from rolewatch.inference.calls import DEFAULT_LIMITS, STORED, CallLimits, Model
+from rolewatch.inference.calls import DEFAULT_LIMITS, STORED, CallLimits, Model, ServiceBusy
 from rolewatch.inference.hosted import HostedModel
 from rolewatch.inference.replies import TYPED_EXTRACTION_REPLY, TYPED_FIT_REPLY, ReplyForm
 from rolewatch.operators.enrichment import logged_roles
@@ -43,16 +43,19 @@ def run_checked_calls(
     model: Model,
     limits: CallLimits = DEFAULT_LIMITS,
     as_of: datetime | None = None,
+    retry_on: tuple[type[Exception], ...] = (ServiceBusy,),
 ) -> DataFrame:
     """Send each stage's ``requests``, one ``prompt`` per ``posting_key``, and log the replies that fit its schema.
 
     Roles that the stage's log already holds are skipped, so the next run sends only what this one could not store.
     Returns a row for every other request: ``stage``, ``attempts``, ``outcome``, the back-off in ``waited_ms`` and,
     unless it was stored, the ``error``. Stages run one after the other, as they share the service's ``limits``.
+    Only the errors in ``retry_on`` are retried, by default those of a busy service; any other is a refusal.
     """
     if unknown := requests.keys() - STAGES.keys():
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
-    hosted, clock = HostedModel(model, warehouse.model_calls, limits), utc_literal(as_utc(as_of))
+    hosted = HostedModel(model, warehouse.model_calls, replace(limits, retry_on=retry_on))
+    clock = utc_literal(as_utc(as_of))
 
     def run(name: str) -> DataFrame:
         stage = STAGES[name]
