@@ -38,17 +38,19 @@ def _least_tried(pending: DataFrame, failures: AppendLog, limit: int) -> DataFra
     return pending.join(tries, "posting_key", "left").orderBy("tries", "posting_key").limit(limit).drop("tries")
 
 
-def _run_stage(
+def run_stage(
     pending: DataFrame,
     limit: int | None,
     process: Callable[[DataFrame], DataFrame],
     rules: Rules,
     log: AppendLog,
     failures: AppendLog,
+    label: str | None = None,
 ) -> StageResult:
+    """``process`` the ``pending`` roles, append the results that meet the ``rules``, and note the other roles."""
     pending = materialize(pending if limit is None else _least_tried(pending, failures, limit))
     wanted = pending.count()
-    load_ids = [log.append(process(pending).where(meets_all(rules, F.struct(*rules))))] if wanted else []
+    load_ids = [log.append(process(pending).where(meets_all(rules, F.struct(*rules))), label)] if wanted else []
     added = log.read_loads(load_ids).drop("load_id")
     stored = added.count()
     if stored < wanted:
@@ -70,7 +72,7 @@ def run_extraction(
     """
     market = warehouse.market(as_of)
     extractor = extractor or RuleExtractor(market.skill_aliases)
-    return _run_stage(
+    return run_stage(
         pending_extraction(market.resolve_postings, market.job_enrichment),
         limit,
         lambda roles: extractor(roles).withColumn("extracted_at", utc_literal(market.as_of)),
@@ -94,7 +96,7 @@ def run_scoring(
     """
     market = warehouse.market(as_of)
     scorer = scorer or RuleScorer(market.posting_skills)
-    return _run_stage(
+    return run_stage(
         pending_scoring(market.enrich_postings, market.job_fit),
         limit,
         lambda roles: scorer(roles, profiles).withColumn("scored_at", utc_literal(market.as_of)),
