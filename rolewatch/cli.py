@@ -19,19 +19,25 @@ from rolewatch.inference.chat_api import ChatModel
 from rolewatch.inference.hosted import HostedModel
 from rolewatch.plans import serving
 from rolewatch.plans.build import GROUPS, build_tables
-from rolewatch.plans.ingest import ingest
+from rolewatch.plans.compaction import FILE_BYTES, compact_warehouse
+from rolewatch.plans.ingest import ingest, poll_searches
 from rolewatch.plans.migration import migrate_role_keys
 from rolewatch.plans.model_stages import run_extraction, run_scoring
 from rolewatch.plans.refresh import Refresh
+from rolewatch.plans.renewal import renew_stale_results
 from rolewatch.plans.repair import repair_snapshots
+from rolewatch.plans.role_refresh import refresh_roles
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from rolewatch.session import build_session
 from rolewatch.sources.dimensions import read_board_registry, read_profiles, read_skill_aliases
+from rolewatch.sources.providers import BOARD_PROVIDERS, SEARCH_PROVIDERS
 from rolewatch.sources.tables import FILES_PER_BATCH
 from rolewatch.sources.topics import MESSAGES_PER_BATCH, FolderTopic, KafkaTopic, Topic
 from rolewatch.sources.transport import (
+    PATIENCE_SECONDS,
     AdzunaSearch,
+    Choice,
     HttpTransport,
     RecordedTransport,
     Transport,
@@ -57,16 +63,17 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.history)
 
 
-def _transport(spark: SparkSession, options: Options) -> Transport:
+def _transport(spark: SparkSession, options: Options, patience_seconds: float | None = PATIENCE_SECONDS) -> Transport:
+    choice = Choice(options.sources, options.keywords)
     if options.replay:
-        return RecordedTransport.from_folder(spark, options.replay, options.max_pages)
+        return RecordedTransport.from_folder(spark, options.replay, options.max_pages, choice)
     searches = []
     for service, variables in ACCOUNT_VARIABLES.items():
         account = list(map(os.getenv, variables))
         chosen = {name: getattr(options, name) for name in ("keywords", "country") if hasattr(service, name)}
         if all(account):
             searches.append(service(*account, **{name: value for name, value in chosen.items() if value}))
-    return HttpTransport(spark, searches, max_pages=options.max_pages)
+    return HttpTransport(spark, searches, max_pages=options.max_pages, choice=choice, patience_seconds=patience_seconds)
 
 
 def _topic(spark: SparkSession, options: Options) -> Topic:
@@ -82,7 +89,8 @@ def _hosted_model(warehouse: Warehouse, options: Options) -> HostedModel | None:
         model = ChatModel(options.model_url, options.model, os.getenv(MODEL_KEY_VARIABLE))
     else:
         model = pkgutil.resolve_name(options.model)
-    hosted = HostedModel(model, warehouse.model_calls, CallLimits(options.concurrency, options.calls_per_minute))
+    limits = CallLimits(options.concurrency, options.calls_per_minute, max_tasks=options.call_tasks)
+    hosted = HostedModel(model, warehouse.model_calls, limits)
     return replace(hosted, extraction_chars=None, scoring_chars=None) if options.whole_texts else hosted
 
 
@@ -92,6 +100,19 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ingest(_transport(spark, options), registry, _topic(spark, options), warehouse, options.as_of)
 
 
+def _poll(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish what the keyword searches find, sending no request twice. The next ingest lands it."""
+    transport = _transport(spark, options, patience_seconds=None)
+    return poll_searches(transport, _topic(spark, options), options.as_of).answers
+
+
+def _roles(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring the role tables up to date from new rows alone, and show the roles that opened, closed or came back."""
+    warehouse = _warehouse(spark, options)
+    roles = refresh_roles(warehouse.raw_log.read(), warehouse, options.as_of)
+    return roles.where("change IS NOT NULL").select("change", "company", "title", "location", "url")
+
+
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the derived tables and run their checks."""
     return build_tables(
@@ -136,6 +157,25 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     return matches.select("fit_score", "company", "title", "url")
 
 
+def _renew(spark: SparkSession, options: Options) -> DataFrame:
+    """Extract and score again the roles whose description has changed, and rebuild what depends on that."""
+    warehouse, profiles = _warehouse(spark, options), read_profiles(spark, options.profiles)
+    model = _hosted_model(warehouse, options)
+    stages = (model.extract, model.score) if model else ()
+    renewal = renew_stale_results(warehouse, profiles, *stages, limit=options.limit)
+    build_tables(warehouse, ["skills", "matches"], as_of=options.as_of)
+    return renewal.changes
+
+
+def _compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge the small loads of the logs and snapshots into few files, and log the folders that are no longer read."""
+    report = compact_warehouse(_warehouse(spark, options), options.logs, options.file_megabytes << 20)
+    for log in report.collect():
+        for folder in log.retired:
+            logging.getLogger(__name__).info("No longer read: %s", folder)
+    return report.drop("retired")
+
+
 def _repair(spark: SparkSession, options: Options) -> DataFrame:
     """Add the snapshots that landed too late for their merge, and derive the other tables again."""
     warehouse = _warehouse(spark, options)
@@ -196,6 +236,12 @@ def _clock_options(command: argparse.ArgumentParser) -> None:
 
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--boards", required=True, help="board registry (YAML)")
+    _search_options(command)
+
+
+def _search_options(command: argparse.ArgumentParser) -> None:
+    sources = [provider.source for provider in (*SEARCH_PROVIDERS, *BOARD_PROVIDERS)]
+    command.add_argument("--sources", nargs="+", choices=sources, help="poll only these (default: all)")
     command.add_argument("--replay", help="folder with recorded responses to use instead of the network")
     command.add_argument("--keywords", nargs="+", help="search terms (default: each service's usual ones)")
     command.add_argument("--country", help="two-letter country to search in, where a service has several")
@@ -217,7 +263,8 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model-url", help="chat-completions endpoint of the model")
     command.add_argument("--limit", type=int, help="most roles to try per stage")
     command.add_argument("--whole-texts", action="store_true", help="give the model whole descriptions")
-    command.add_argument("--concurrency", type=int, default=DEFAULT_LIMITS.concurrency)
+    command.add_argument("--concurrency", type=int, default=DEFAULT_LIMITS.concurrency, help="most calls in flight")
+    command.add_argument("--call-tasks", type=int, default=DEFAULT_LIMITS.max_tasks, help="most cores that they hold")
     command.add_argument("--calls-per-minute", type=float, default=DEFAULT_LIMITS.calls_per_minute)
 
 
@@ -238,6 +285,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("ingest", _ingest, _storage_options, _source_options, _topic_options)
+    add("poll", _poll, _storage_options, _search_options, _topic_options)
+    add("roles", _roles, _storage_options)
     build = add("build", _build, _storage_options, _alias_options)
     build.add_argument("--groups", nargs="+", choices=list(GROUPS), default=list(GROUPS))
     build.add_argument("--incremental", action="store_true", help="merge only new snapshots")
@@ -246,7 +295,11 @@ def build_parser() -> argparse.ArgumentParser:
     everything = (_storage_options, _source_options, _topic_options, _alias_options, _model_options, _profile_options)
     refresh = add("refresh", _refresh, *everything)
     refresh.add_argument("--full", action="store_true", help="rebuild the snapshots, which recovers late rows")
+    add("renew", _renew, _storage_options, _model_options, _profile_options)
     add("repair", _repair, _storage_options)
+    compact = add("compact", _compact, _storage_options)
+    compact.add_argument("--logs", nargs="+", help="such as job_postings or posting_snapshots (default: all)")
+    compact.add_argument("--file-megabytes", type=int, default=FILE_BYTES >> 20)
     migrate = add("migrate", _migrate, _storage_options)
     migrate.add_argument("output_dir")
     migrate.add_argument("--key-rule", type=pkgutil.resolve_name, help="MODULE:CALLABLE (default: drop the location)")

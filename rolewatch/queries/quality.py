@@ -55,6 +55,11 @@ def source_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_volume_monitor(read_table(spark, data_dir, "job_postings"))
 
 
+def column_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each source fills each posting column day by day, which shows a mapping that silently broke."""
+    return quality.column_anomalies(read_table(spark, data_dir, "job_postings"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type in each source's stored payloads, how common it is, and when it was seen."""
     return drift.payload_fields(read_table(spark, data_dir, "job_postings"))
