@@ -1,5 +1,6 @@
 """Running NumPy code over texts in Arrow batches of bounded size, and the hashing that such code shares."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -57,7 +58,7 @@ def expand_texts(
     added = StructType.fromDDL(results)
     arrow_added = to_arrow_schema(added)
     utf8 = F.coalesce(F.col(column), F.lit("")).cast("binary")
-    given = rows.drop("_utf8").withColumn("_utf8", utf8).drop(*added.names, *([] if keep_text else [column]))
+    given = rows.withColumn(f"utf8_{uuid.uuid4().hex}", utf8).drop(*added.names, *([] if keep_text else [column]))
     schema = StructType(given.schema.fields[:-1] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,9 @@
 """What the corpus operators share: tables, the held-out fold, and the identity of a document."""
 
+import uuid
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,18 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias(DOC)
 
 
+def keeps_other_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Put a caller's columns out of the way of an operator's own, whose names start with an underscore."""
+
+    @wraps(operator)
+    def guarded(rows: DataFrame, *arguments, **options) -> DataFrame:
+        aside = {name: f"theirs_{uuid.uuid4().hex}" for name in rows.columns if name.startswith("_")}
+        result = operator(rows.withColumnsRenamed(aside), *arguments, **options)
+        return result.withColumnsRenamed({moved: name for name, moved in aside.items()})
+
+    return guarded
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per :func:`document_key`, or nulls.
 

@@ -8,13 +8,17 @@
 4. Only the candidates' words are fetched, and their exact Jaccard similarity decides.
 5. The first holder of a min-hash may have a mere fragment or a distant variant, and so hide a closer source.
    Subsequences that are still unmatched look up their rarest shingles, :mod:`which loses no source
-   <.prefix_filter>`, and go through step 4 with ever more holders of those, until one matches or none is left.
+   <.prefix_filter>`. They go through step 4 with the most typical holder of each, and then with one plausible
+   holder out of ever more. A subsequence leaves the search at its first match. Of those that are left, one of each
+   family meets all holders, and its like meet only the holders that it has matched.
 6. They are also grouped by their whole content, so that a near match never cuts a verbatim repeat short.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +38,19 @@ from rolewatch.llm.compact_windows import (
     subsequence_digests,
     word_ids,
 )
-from rolewatch.llm.corpus import DOC, document_key, with_findings
-from rolewatch.llm.prefix_filter import PrefixFilter
+from rolewatch.llm.corpus import DOC, document_key, keeps_other_columns, with_findings
+from rolewatch.llm.prefix_filter import SKETCH_WORDS, PrefixFilter
 from rolewatch.operators.bloom import prefiltered, split_by_keys
-from rolewatch.operators.keyed import first_per_key, join_skewed, top_per_key
+from rolewatch.operators.keyed import first_per_key, join_skewed
+from rolewatch.operators.quality import union_all
 from rolewatch.session import stored
 
-# How many holders of a shingle are tried at each stage. The last stage takes them all.
-HOLDERS_BY_STAGE = (4, 32, 512, None)
+# Among about how many holders of a shingle each stage picks one. The last stage takes all that may match.
+HOLDERS_BY_STAGE = (1, 16, 256, None)
 
 _KEY = "struct<doc_id: long, digest: long>"
+_WINDOW = f"{DOC} {_KEY}, node int, first int, last int, signature long"
+_SKETCH = [f"bits{word}" for word in range(SKETCH_WORDS)]
 _WORD_WITH_SPACE = r"(?:^\s++)?\S++\s*+"
 
 
@@ -154,25 +161,29 @@ def _shared_windows(indexed: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def _collisions(windows: DataFrame, holders: DataFrame, count: int | None) -> DataFrame:
-    """Pair ``windows`` with the holders of their signature that come before them, or with the first ``count``."""
-    place = F.struct(DOC, "node", "first", "last")
-    holders = holders.select("signature", place.alias("holder"))
-    tried = top_per_key(holders, ["signature"], ["holder"], count) if count else holders
-    return (
-        join_skewed(windows, tried, ["signature"])
-        .where(F.col("holder") < place)
-        .select(
-            *windows.columns,
-            (F.col("place") == count if count else F.lit(False)).alias("may_have_more"),
-            F.col("holder")[DOC].alias("source"),
-            F.col("holder.first").alias("source_first"),
-            F.col("holder.last").alias("source_last"),
-            (F.col("holder.node") - F.col("node")).alias("shift"),
-        )
+def _place() -> Column:
+    return F.struct(DOC, "node", "first", "last")
+
+
+def _collisions(paired: DataFrame) -> DataFrame:
+    """Windows that have an earlier ``holder`` of their signature, with where that lies."""
+    return paired.select(
+        DOC,
+        "first",
+        "last",
+        "hash_bit",
+        F.col("holder")[DOC].alias("source"),
+        F.col("holder.first").alias("source_first"),
+        F.col("holder.last").alias("source_last"),
+        (F.col("holder.node") - F.col("node")).alias("shift"),
     )
 
 
+def _with_first_holders(windows: DataFrame) -> DataFrame:
+    firsts = first_per_key(windows.select("signature", _place().alias("holder")), ["signature"], ["holder"])
+    return join_skewed(windows, firsts, ["signature"]).where(F.col("holder") < _place())
+
+
 def _overlapping(intervals: DataFrame) -> GroupedData:
     """Group the intervals ``first`` to ``last`` of a document and source that a chain of overlaps joins."""
     # Sorting on one number is several times faster than on two structs.
@@ -238,7 +249,7 @@ def _compare(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
     yield *located(_Kind.VERBATIM, firsts, lasts, matches[firsts]), np.ones(len(firsts))
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
+def _verified(words_of: Callable[[DataFrame], DataFrame], candidates: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages, the runs of matched starts and those of verbatim ones, told apart by their ``kind``."""
 
     def with_excerpt(joined: DataFrame, side: str) -> DataFrame:
@@ -246,9 +257,9 @@ def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> D
         excerpt = F.slice("words", first + 1, last - first + rules.min_words)
         return joined.withColumn(f"{side}excerpt", excerpt).drop("words")
 
-    sources = _words_of(texts, candidates.select(F.col("source").alias(DOC))).withColumnRenamed(DOC, "source")
+    sources = words_of(candidates.select(F.col("source").alias(DOC))).withColumnRenamed(DOC, "source")
     halves = with_excerpt(join_skewed(candidates, sources, ["source"]), "source_")
-    pairs = with_excerpt(halves.join(_words_of(texts, candidates), DOC), "")
+    pairs = with_excerpt(halves.join(words_of(candidates), DOC), "")
     results = f"{DOC} {_KEY}, source {_KEY}, kind int, first int, last int, source_first int, similarity double"
     return batches.map_batches(pairs, lambda batch: _compare(batch, rules), results)
 
@@ -303,13 +314,6 @@ def _unsettled(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rul
     return stretches.withColumn("stretch", F.xxhash64(DOC, "origin"))
 
 
-def _laid_out(stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles of ``stretches`` end to end, with the row of each and its place in the document."""
-    shingles, rows = _flat(stretches["shingles"])
-    places = batches.ragged_range(stretches["origin"].to_numpy(), stretches["shingles"].value_lengths().to_numpy())
-    return shingles.view(np.uint64), rows, places
-
-
 def _with_counts(stretches: DataFrame) -> DataFrame:
     """The stretches that have shingles in common with others: ``at`` which places, and the ``count`` of holders."""
     shingles = stretches.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -323,65 +327,146 @@ def _with_counts(stretches: DataFrame) -> DataFrame:
     return stretches.join(counts.select("stretch", "each.at", "each.count"), "stretch")
 
 
-def _lookups(stretches: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What the search for hidden sources joins, all shaped like windows: probes, their holders, and whole contents."""
-    roles = probe, holder, content = range(3)
+class _Stretches:
+    """A batch of counted stretches laid end to end: their ``shingles``, and the ``counts`` of those."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        (shingles, self.rows), (at, counted) = _flat(batch["shingles"]), _flat(batch["at"])
+        self.batch, self.shingles = batch, shingles.view(np.uint64)
+        self.bounds = np.searchsorted(self.rows, range(len(batch) + 1))
+        self.shifts = batch["origin"].to_numpy() - self.bounds[:-1]
+        self.counts = np.ones(len(shingles), np.int64)
+        self.counts[self.bounds[counted] + at] = self.per_place("count")
+
+    def per_place(self, column: str) -> np.ndarray:
+        """The values of an array column."""
+        return _flat(self.batch[column])[0]
+
+    def prefixes(self, rules: PassageRules) -> PrefixFilter:
+        """The filter over all these stretches."""
+        return PrefixFilter(self.shingles, self.counts, rules.span, rules.similarity)
+
+    def windows(self, keys: np.ndarray, nodes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> Columns:
+        """The columns of ``_WINDOW``, with places counted in the documents."""
+        rows = self.rows[nodes]
+        places = (each + self.shifts[rows] for each in (nodes, firsts, lasts))
+        return self.batch[DOC].take(rows), *places, keys[nodes].view(np.int64)
+
+
+def _with_sketch(columns: str, prefix: str = "") -> str:
+    return ", ".join([_WINDOW, columns, *(f"{prefix}{word} long" for word in _SKETCH)])
+
+
+def _probes(stretches: DataFrame, verified: list[DataFrame], rules: PassageRules) -> DataFrame:
+    """What to look up for the open starts of ``stretches`` that are not matched in ``verified``."""
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        (shingles, rows, places), (at, counted) = _laid_out(batch), _flat(batch["at"])
-        counts, bounds = np.ones(len(shingles), np.int64), np.searchsorted(rows, range(len(batch) + 1))
-        counts[bounds[counted] + at] = _flat(batch["count"])[0]
-        prefixes = PrefixFilter(shingles, counts, rules.span, rules.similarity)
-        unsettled, is_open, may_repeat = (_flat(batch[name])[0] for name in ("unsettled", "open", "may_repeat"))
-
-        def windows(role: int, keys: np.ndarray, extents: Columns, size: np.ndarray, context: np.ndarray) -> Columns:
-            nodes = extents[0]
-            docs, signatures = batch[DOC].take(rows[nodes]), keys[nodes].view(np.int64)
-            return np.full(len(nodes), role), docs, *(places[each] for each in extents), signatures, size, context
-
-        *extents, largest = prefixes.probes(is_open)
-        yield windows(probe, shingles, extents, largest, np.zeros_like(largest))
-        nodes, smallest, contexts = prefixes.holders(unsettled)
-        firsts = np.maximum(nodes - rules.span + 1, bounds[rows[nodes]])
-        lasts = np.minimum(nodes, bounds[rows[nodes] + 1] - rules.span)
-        yield windows(holder, shingles, (nodes, firsts, lasts), smallest, contexts)
-        is_all_shared = subsequence_digests(counts == 1, rules.span) == 0
-        starts = np.flatnonzero(may_repeat[: len(is_all_shared)] & is_all_shared)
-        unused = np.zeros_like(starts)
-        yield windows(content, subsequence_digests(shingles, rules.span), (starts,) * 3, unused, unused)
-
-    columns = f"role int, {DOC} {_KEY}, node int, first int, last int, signature long, size int, context long"
-    found = stored(batches.map_batches(_with_counts(stretches), compute, columns))
-    return tuple(found.where(F.col("role") == role).drop("role") for role in roles)
-
-
-def _unmatched(probes: DataFrame, verified: DataFrame) -> DataFrame:
-    """The ``probes`` that have a start without a match."""
-    # A run is taken one start further, so that those which touch are joined as well.
-    matched = verified.where(_Kind.MATCHED.rows()).withColumns({"source": F.lit(None), "last": F.col("last") + 1})
-    joined = _overlapping(matched).agg(F.min("first").alias("start"), F.max("last").alias("end"))
-    covers = (F.col(DOC) == F.col("owner")) & (F.col("start") <= F.col("first")) & (F.col("last") < F.col("end"))
-    return probes.join(joined.withColumnRenamed(DOC, "owner"), covers, "left_anti")
-
-
-def _hidden_matches(
-    texts: DataFrame, probes: DataFrame, holders: DataFrame, rules: PassageRules
-) -> Iterator[DataFrame]:
-    """Verify ``probes`` against their ``holders`` in stages. Most match at once, however many holders they have."""
-    asked = stored(probes.select("signature", F.col("size").alias("largest")).distinct())
-    fitting = join_skewed(prefiltered(holders, asked, ["signature"]), asked, ["signature"]).where("size <= largest")
-    fitting = fitting.withColumn("signature", F.xxhash64("signature", "largest"))
-    holders = stored(first_per_key(fitting, ["signature", "context"], [DOC, "node"]))
-    # An open start has its votes already.
-    voted = {"signature": F.xxhash64("signature", "size"), "hash_bit": F.lit((1 << rules.hashes) - 1)}
-    probes = probes.withColumns(voted).drop("size", "context")
-    for count in HOLDERS_BY_STAGE:
-        if probes.isEmpty():
-            return
-        collisions = stored(_collisions(probes, prefiltered(holders, probes, ["signature"]), count))
-        verified = stored(_verified(texts, stored(_candidates(collisions, rules)), rules))
-        yield verified
-        probes = stored(_unmatched(collisions.where("may_have_more").select(probes.columns), verified))
+        laid = _Stretches(batch)
+        is_open = laid.per_place("open")
+        if "first" in batch.column_names:
+            (firsts, rows), lasts = _flat(batch["first"]), laid.per_place("last")
+            firsts, ends = (np.stack([firsts, lasts + 1]) - laid.shifts[rows]).clip(*laid.bounds[[rows, rows + 1]])
+            is_open = is_open & (coverage(firsts, ends - 1, len(is_open)) == 0)
+        nodes, firsts, lasts, *bounds = laid.prefixes(rules).probes(is_open)
+        yield *laid.windows(laid.shingles, nodes, firsts, lasts), *bounds
+
+    if verified:
+        matches = union_all(verified).where(_Kind.MATCHED.rows())
+        matched = matches.groupBy(DOC).agg(F.collect_set(F.struct("first", "last")).alias("each"))
+        stretches = stretches.join(matched.select(DOC, "each.first", "each.last"), DOC, "left")
+    return batches.map_batches(stretches, compute, _with_sketch("size int, rest int, family long"))
+
+
+def _is_enough(overlap: Column, holder_size: Column | int, rules: PassageRules) -> Column:
+    """True if a probe and a holder with so many shingles in common are similar."""
+    union = F.greatest(F.col("size") + holder_size - overlap, "size")
+    return overlap >= rules.similarity * union - 1e-9
+
+
+def _holders(stretches: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
+    """The holders of the shingles of ``probes``, one for each context, and the ``turn`` at which each is considered.
+
+    The most typical holder of a shingle has turn 1. A hash spreads the others up to their number, so none is sorted.
+    """
+
+    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+        laid = _Stretches(batch)
+        nodes, *traits = laid.prefixes(rules).holders(laid.per_place("unsettled"))
+        firsts = np.maximum(nodes - rules.span + 1, laid.bounds[laid.rows[nodes]])
+        lasts = np.minimum(nodes, laid.bounds[laid.rows[nodes] + 1] - rules.span)
+        yield *laid.windows(laid.shingles, nodes, firsts, lasts), *traits
+
+    columns = _with_sketch("own_size int, context long, typicality long", "own_")
+    every = batches.map_batches(stretches, compute, columns)
+    # A probe with little rest can match only a holder that repeats some of its shingles, which few do.
+    sizes = F.explode(F.array(F.lit(False), _is_enough(F.col("rest"), rules.span, rules)))
+    sized, wanted = every.withColumn("is_full", F.col("own_size") == rules.span), probes.withColumn("is_full", sizes)
+    asked_for = prefiltered(sized, wanted, ["signature", "is_full"])
+    holders = stored(first_per_key(asked_for, ["signature", "context"], [DOC, "node"]))
+    standing = F.struct(-F.col("typicality"), _place())
+    summaries = holders.groupBy("signature").agg(F.min(standing).alias("best"), F.count("*").alias("count"))
+    turn = F.when(standing == F.col("best"), 1).otherwise(2 + F.pmod(F.xxhash64(DOC), F.col("count")))
+    traits = ("own_size", "typicality", *(f"own_{word}" for word in _SKETCH))
+    return join_skewed(holders, summaries, ["signature"]).select(
+        "signature", _place().alias("holder"), turn.alias("turn"), *traits
+    )
+
+
+def _plausible(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """Pair each probe with the earlier holders of its shingle that sizes and sketches do not rule out."""
+    lacking = sum(F.bit_count(F.col(word).bitwiseAND(F.bitwise_not(f"own_{word}"))) for word in _SKETCH)
+    may_match = _is_enough(F.col("rest") - lacking, F.col("own_size"), rules) & (F.col("holder") < _place())
+    paired = join_skewed(probes, holders, ["signature"]).where(may_match)
+    return paired.select(DOC, "node", "first", "last", "family", "holder", "typicality")
+
+
+def _most_typical(paired: DataFrame) -> DataFrame:
+    return first_per_key(paired, [F.xxhash64(_place())], [F.desc("typicality"), "holder"])
+
+
+def _like_their_delegates(probes: DataFrame, tried: DataFrame, found: DataFrame) -> DataFrame:
+    """Pair ``probes`` with those of the holders ``tried`` for their family in which a match was ``found``."""
+    sources = found.where(_Kind.MATCHED.rows()).select(DOC, "source")
+    hits = tried.withColumn("source", F.col("holder")[DOC]).join(sources, [DOC, "source"], "left_semi")
+    paired = join_skewed(probes, hits.select("family", "holder", _place().alias("delegate")), ["family"])
+    return paired.where((F.col("holder") < _place()) & (_place() != F.col("delegate")))
+
+
+def _hidden_matches(texts: DataFrame, stretches: DataFrame, rules: PassageRules) -> list[DataFrame]:
+    """Search for the sources of open starts in stages. Returns what each stage has verified."""
+    probes, stages = stored(_probes(stretches.where(F.array_contains("open", True)), [], rules)), []
+    if probes.isEmpty():
+        return stages
+    holders, searching = stored(_holders(stretches, probes, rules)), stored(prefiltered(stretches, probes, [DOC]))
+    words = stored(_words_of(texts, probes.select(DOC).union(holders.select(F.col("holder")[DOC]))))
+
+    def verify(paired: DataFrame) -> bool:
+        # An open start has its votes already.
+        collisions = _collisions(paired.withColumn("hash_bit", F.lit((1 << rules.hashes) - 1)))
+        if has_candidates := not (candidates := stored(_candidates(collisions, rules))).isEmpty():
+            stages.append(stored(_verified(lambda wanted: prefiltered(words, wanted, [DOC]), candidates, rules)))
+        return has_candidates
+
+    for after, up_to in pairwise((0, *filter(None, HOLDERS_BY_STAGE))):
+        if verify(_most_typical(_plausible(probes, holders.where(F.col("turn").between(after + 1, up_to)), rules))):
+            probes = stored(_probes(searching, stages, rules))
+    # The last of a family has all the earlier holders that any of its members has.
+    tried = stored(_plausible(first_per_key(probes, ["family"], [_place().desc()]), holders, rules))
+    if verify(tried):
+        verify(_like_their_delegates(probes, tried, stages[-1]))
+    return stages
+
+
+def _contents(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The subsequences that may repeat verbatim, as windows whose signature is their whole content."""
+
+    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+        laid = _Stretches(batch)
+        is_all_shared = subsequence_digests(laid.counts == 1, rules.span) == 0
+        starts = np.flatnonzero(laid.per_place("may_repeat")[: len(is_all_shared)] & is_all_shared)
+        yield laid.windows(subsequence_digests(laid.shingles, rules.span), starts, starts, starts)
+
+    return batches.map_batches(stretches, compute, _WINDOW)
 
 
 def _hidden_repeats(contents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -397,13 +482,13 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     indexed = stored(_indexed(texts, rules))
     copies = stored(_whole_copies(indexed, rules))
     windows = stored(_shared_windows(indexed, copies))
-    collisions = stored(_collisions(windows, windows, 1))
-    verified = stored(_verified(texts, stored(_candidates(collisions, rules)), rules))
+    collisions = stored(_collisions(_with_first_holders(windows)))
+    verified = stored(_verified(partial(_words_of, texts), stored(_candidates(collisions, rules)), rules))
 
-    probes, holders, contents = _lookups(stored(_unsettled(texts, collisions, verified, rules)), rules)
-    found = copies.union(_hidden_repeats(contents, rules).select(copies.columns))
-    for stage in (verified, *_hidden_matches(texts, probes, holders, rules)):
-        found = found.union(stage.where(_Kind.PASSAGE.rows()).select(copies.columns))
+    stretches = stored(_with_counts(stored(_unsettled(texts, collisions, verified, rules))))
+    verified = union_all([verified, *_hidden_matches(texts, stretches, rules)])
+    repeats = _hidden_repeats(stored(_contents(stretches, rules)), rules).select(copies.columns)
+    found = copies.union(repeats).union(verified.where(_Kind.PASSAGE.rows()).select(copies.columns))
     return _overlapping(found).agg(
         F.min("first").alias("first_word"),
         F.max("last").alias("last_word"),
@@ -424,11 +509,13 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     return passages.select(f"{DOC}.doc_id", "first_word", "last_word", "source_id", "source_word", "similarity")
 
 
+@keeps_other_columns
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row of ``docs`` with its :func:`repeated_passages` cut from ``text``; their sources keep them.
 
     Adds ``n_cut_words``, the sorted ``source_ids``, and ``shares_passage``, which is true for sources too. A word
     goes with the white space after it. Null, empty and short texts stay as they are, as do other columns.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     passages = stored(_passages(docs, rules))
     spans = passages.select(DOC, F.lit(None), "first_word", "last_word").toDF(DOC, "source", "first", "last")

@@ -2,17 +2,32 @@
 
 A subsequence can lack only a few shingles of a similar one. So it is enough to look up the few rarest, and those that
 occur nowhere else need no lookup at all. A frequent fragment amid other words is therefore never looked up.
+
+A source is found by the rarest shingle that it has, so their overlap is at most the *rest* from that shingle on. Both
+sides carry their shingles as a *sketch* of 512 bits, and each bit of the rest that a holder lacks lowers that bound by
+one. Most holders that cannot match are thus ruled out without a look at their words.
 """
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rolewatch.llm.batches import scrambled
+from rolewatch.llm.batches import ragged_range, scrambled
 from rolewatch.llm.compact_windows import COMPARISONS_AT_ONCE, coverage, subsequence_digests
 
+SKETCH_WORDS = 8
+
 _ROUNDING = 1e-9
 
 
+def _united(bits: np.ndarray, width: int) -> np.ndarray:
+    """The union of each row of ``bits`` with the ``width - 1`` after it, as far as there are any."""
+    bits, covered = bits.copy(), 1
+    while step := min(covered, width - covered):
+        bits[:-step] |= bits[step:]
+        covered += step
+    return bits
+
+
 class PrefixFilter:
     """Over ``shingles`` laid end to end, with the ``counts`` of their holders in the whole search.
 
@@ -20,7 +35,7 @@ class PrefixFilter:
     """
 
     def __init__(self, shingles: np.ndarray, counts: np.ndarray, span: int, similarity: float):
-        self.shingles, self.span, self.similarity = shingles, span, similarity
+        self.shingles, self.counts, self.span, self.similarity = shingles, counts, span, similarity
         self.is_shared, self.by_rarity = counts > 1, np.lexsort((shingles, counts))
         places, earlier, later = np.arange(len(shingles)), self.by_rarity[:-1], self.by_rarity[1:]
         after_previous = np.zeros_like(places)
@@ -32,37 +47,62 @@ class PrefixFilter:
         self.can_match = shares >= similarity * self.sizes - _ROUNDING
 
     def holders(self, starts: np.ndarray) -> np.ndarray:
-        """The shingles by which ``starts`` can be found, as three rows: place, smallest size around it, and context.
+        """The shingles by which ``starts`` can be found, as rows: place, smallest size, context, typicality and sketch.
 
         Holders of a shingle with the same context differ only in shingles that nothing else has, so one stands for all.
+        A holder is the more typical the commoner the shingles around it are: among near copies, the fewer its edits.
         """
         starts, margin = starts & self.can_match, self.span - 1
         sizes = np.pad(np.where(starts, self.sizes, self.span).astype(np.int16), (margin, 0), constant_values=self.span)
-        places = np.flatnonzero(self.is_shared & (subsequence_digests(np.pad(starts, (margin, 0)), self.span) > 0))
+        covered = np.flatnonzero(subsequence_digests(np.pad(starts, (margin, 0)), self.span))
+        places = covered[self.is_shared[covered]]
         shared_parts = subsequence_digests(np.pad(self.shingles * self.is_shared, (0, margin)), self.span)
         contents = scrambled(shared_parts + self.sizes.astype(np.uint64)) * starts
         contexts = subsequence_digests(np.pad(contents, (margin, 0)), self.span).view(np.int64)
-        return np.stack([places, sliding_window_view(sizes, self.span)[places].min(axis=1), contexts[places]])
+        commonness = subsequence_digests(np.pad(np.log2(self.counts).astype(np.int64), (0, margin)), self.span) * starts
+        typicality = subsequence_digests(np.pad(commonness, (margin, 0)), self.span)
+        smallest = sliding_window_view(sizes, self.span)[places].min(axis=1)
+        of_starts = _united(self._bits(covered), self.span) * starts[covered, None]
+        sketches = _united(of_starts[::-1], self.span)[::-1][self.is_shared[covered]]
+        return np.vstack([places, smallest, contexts[places], typicality[places], sketches.T])
 
     def probes(self, starts: np.ndarray) -> np.ndarray:
-        """The shingles to look up for ``starts``, as four rows: place, first and last start, and largest source size.
+        """The shingles to look up for ``starts``, as rows: place, first and last start, size, rest, family, sketch.
 
-        The more rarer shingles a source lacks, the smaller it has to be to stay similar.
+        Probes of one family have the same rest in the same places, so what it lets one match it lets all match.
         """
         starts = np.flatnonzero(starts & self.can_match)
         parts = np.split(starts, range(COMPARISONS_AT_ONCE, len(starts), COMPARISONS_AT_ONCE))
         ranks = np.argsort(self.by_rarity)
         return np.hstack([self._probes_of(part[:, None], ranks) for part in parts])
 
+    def _bits(self, places: np.ndarray) -> np.ndarray:
+        """The sketch of each single shingle; empty for one that nothing else has."""
+        word, bit = np.divmod((self.shingles[places] % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), 64)
+        bits = np.zeros((len(places), SKETCH_WORDS), np.int64)
+        bits[np.arange(len(places)), word] = self.is_shared[places].astype(np.int64) << bit
+        return bits
+
     def _probes_of(self, starts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         members, sizes = starts + np.arange(self.span), self.sizes[starts]
         lacking = np.arange(min(int((1 - self.similarity) * self.span + _ROUNDING) + 1, self.span))
         rarest = np.sort(np.where(self.since[members] <= starts, ranks[members], len(ranks)))[:, lacking]
-        largest = ((sizes - lacking) / self.similarity - lacking + _ROUNDING).astype(np.int64).clip(max=self.span)
         rows, columns = np.nonzero(sizes - lacking >= self.similarity * sizes - _ROUNDING)
-        probes = np.stack([starts[rows, 0], largest[rows, columns], self.by_rarity[rarest[rows, columns]]])
-        probes = probes[:, self.is_shared[probes[2]]]
+        probes = np.stack([starts[rows, 0], sizes[rows, 0], columns, self.by_rarity[rarest[rows, columns]]])
+        probes = probes[:, self.is_shared[probes[3]]]
         probes = probes[:, np.lexsort(probes)]
-        # Neighbouring starts mostly ask for the same, and share one probe.
-        opens = (np.diff(probes, prepend=-1) != [[1], [0], [0]]).any(axis=0)
-        return np.stack([probes[2, opens], probes[0, opens], probes[0, np.roll(opens, -1)], probes[1, opens]])
+        # Neighbouring starts mostly ask for the same, and share one probe. Its sketch has what they all need.
+        opens = (np.diff(probes, prepend=-1) != [[1], [0], [0], [0]]).any(axis=0)
+        (firsts, sizes, rarer, nodes), lasts = probes[:, opens], probes[0, np.roll(opens, -1)]
+        lengths = firsts + self.span - lasts
+        in_all = ragged_range(lasts, lengths)
+        needed = self._bits(in_all) * (ranks[in_all] > ranks[nodes].repeat(lengths))[:, None]
+        sketches = np.bitwise_or.reduceat(needed, np.cumsum(lengths) - lengths)
+        families = self._rest_digests(firsts, lasts, ranks, ranks[nodes]) + sizes.astype(np.uint64)
+        return np.vstack([nodes, firsts, lasts, sizes, sizes - rarer, families.view(np.int64), sketches.T])
+
+    def _rest_digests(self, firsts: np.ndarray, lasts: np.ndarray, ranks: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        lengths = lasts + self.span - firsts
+        in_any, offsets = ragged_range(firsts, lengths), ragged_range(np.ones_like(firsts), lengths).astype(np.uint64)
+        rest = self.shingles[in_any] * (ranks[in_any] >= lowest.repeat(lengths))
+        return np.add.reduceat(scrambled(rest + offsets), np.cumsum(lengths) - lengths)

@@ -8,6 +8,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
     "_doc _utf8 word bits _key_hash _lines _dropped ids offsets score lang_pred fingerprint root leader "
+    "_gaps _words _contaminated _blocks "
     "words n_words tokens line leaf variant place shingle first last count kept votes contaminated passages"
 ).split()
 
@@ -51,6 +52,12 @@ def same_rows(result, expected):
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def assert_kept_theirs(result):
+    """Assert that the clashing columns with private names came through an operator unchanged."""
+    private = [name for name in CLASHING if name.startswith("_")]
+    assert {value for row in result.select(private).collect() for value in row} == {"theirs"}
+
+
 def python_steps(spark, action):
     """The Python operators in the plans of all queries that ``action`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()

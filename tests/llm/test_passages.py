@@ -8,7 +8,7 @@ from rolewatch.llm import passages as passages_module
 from rolewatch.llm.compact_windows import compact_windows, word_ids
 from rolewatch.llm.passages import cut_repeated_passages, repeated_passages
 from rolewatch.llm.prefix_filter import PrefixFilter
-from tests.llm.support import documents, odd_rows, prose, same_rows
+from tests.llm.support import assert_kept_theirs, documents, odd_rows, prose, same_rows
 
 
 @pytest.mark.parametrize("values", [1, 5, 2**32])
@@ -92,15 +92,43 @@ def test_the_probes_of_a_subsequence_reach_every_similar_one(similarity):
     shingles = np.append(shingles, shingles[:40])
     is_start = np.arange(len(shingles)) <= len(shingles) - span
     prefixes = PrefixFilter(shingles.astype(np.uint64), np.bincount(shingles)[shingles], span, similarity)
-    probes, (places, smallest, _) = prefixes.probes(is_start).T, prefixes.holders(is_start)
+    probes, (places, smallest, _, _, *held) = prefixes.probes(is_start).T, prefixes.holders(is_start)
     sets = [set(shingles[at : at + span]) for at in np.flatnonzero(is_start)]
     pairs = [(one, other) for one in range(len(sets)) for other in range(one - span)]
     similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= similarity]
     assert len(similar) > 30
+
+    def reaches(other, node, size, rest, _family, *needed):
+        overlap = rest - np.bitwise_count((needed & ~np.array(held).T).view(np.uint64)).sum(axis=1, dtype=int)
+        is_enough = overlap >= similarity * np.maximum(size + smallest - overlap, size) - 1e-9
+        return (is_enough & (other <= places) & (places < other + span) & (shingles[places] == shingles[node])).any()
+
     for one, other in similar:
-        asked = {shingles[node]: largest for node, first, last, largest in probes if first <= one <= last}
-        inside = (other <= places) & (places < other + span)
-        assert (smallest[inside] <= [asked.get(shingle, 0) for shingle in shingles[places[inside]]]).any()
+        assert any(reaches(other, node, *traits) for node, first, last, *traits in probes if first <= one <= last)
+
+
+def near_copies(count):
+    """Versions of one text with six edits each. Now and then two versions have the same edit."""
+    generator, original = random.Random(1), prose("original", 150).split()
+    for doc_id in range(count):
+        edits = {generator.randrange(150): f"edit{generator.randrange(500)}" for _ in range(6)}
+        yield doc_id, " ".join(edits.get(at, word) for at, word in enumerate(original))
+
+
+def test_twice_the_near_copies_take_about_twice_the_candidates(spark, monkeypatch):
+    verify, candidates = passages_module._verified, defaultdict(int)
+    for count in (1000, 500):
+
+        def counting(words_of, pairs, rules, count=count):
+            candidates[count] += pairs.count()
+            return verify(words_of, pairs, rules)
+
+        monkeypatch.setattr(passages_module, "_verified", counting)
+        result = repeated_passages(documents(spark, list(near_copies(count)))).collect()
+    assert candidates[1000] < 2.3 * candidates[500]
+    found = {(row.doc_id, word) for row in result for word in range(row.first_word, row.last_word + 1)}
+    near = repeated_words(near_copies(120), 0.8)
+    assert len(found & near) >= 0.99 * len(near)
 
 
 def test_cutting_keeps_the_first_and_handles_odd_rows(spark):
@@ -115,6 +143,7 @@ def test_cutting_keeps_the_first_and_handles_odd_rows(spark):
     result = cut_repeated_passages(documents(spark, rows + odd_rows(), clashing=True))
     columns = ["doc_id", "text", "source_ids", "n_cut_words", "shares_passage"]
     same_rows(result.select(columns), expected + [(*row, [], 0, False) for row in odd_rows()])
+    assert_kept_theirs(result)
 
 
 def test_empty_table(spark):
