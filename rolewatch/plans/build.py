@@ -43,9 +43,13 @@ def _require(results: Iterable[Row]) -> None:
 
 @dataclass(frozen=True)
 class Table:
-    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null."""
+    """A relation of :class:`Market` with its checks. Its ``key`` must be unique and not null.
+
+    It depends only on tables of an earlier ``step``, so those of one step are built side by side.
+    """
 
     name: str
+    step: int = 0
     key: str | None = None
     not_null: tuple[str, ...] = ()
 
@@ -81,32 +85,26 @@ class Table:
         return Check(verify, watch)
 
 
-SNAPSHOT_TABLE = Table("posting_snapshots", key="snapshot_id", not_null=("posting_key",))
-LISTING_TABLE = Table("role_listings", not_null=("posting_key", "listing_id"))
+SNAPSHOT_TABLE = Table("posting_snapshots", 2, key="snapshot_id", not_null=("posting_key",))
+LISTING_TABLE = Table("role_listings", 3, not_null=("posting_key", "listing_id"))
 
-# Each group is a sequence of steps. The tables of a step depend only on earlier steps and groups.
 GROUPS = {
     "postings": (
-        [Table("stage_postings", not_null=("posting_key", "listing_id", "source"))],
-        [SNAPSHOT_TABLE],
-        [LISTING_TABLE, Table("market_trends", key="snapshot_date")],
-        [
-            Table("resolve_postings", key="posting_key"),
-            Table("role_lifecycle", key="posting_key", not_null=("first_seen", "last_seen", "repost_count")),
-        ],
-        [
-            Table("posting_lifecycle", key="posting_key", not_null=("is_active", "ghost_suspected")),
-            Table("salary_benchmarks", not_null=("role_category",)),
-        ],
+        Table("stage_postings", 1, not_null=("posting_key", "listing_id", "source")),
+        SNAPSHOT_TABLE,
+        LISTING_TABLE,
+        Table("market_trends", 4, key="snapshot_date"),
+        Table("resolve_postings", 4, key="posting_key"),
+        Table("role_lifecycle", 4, key="posting_key", not_null=("first_seen", "last_seen", "repost_count")),
+        Table("posting_lifecycle", 5, key="posting_key", not_null=("is_active", "ghost_suspected")),
+        Table("salary_benchmarks", 5, not_null=("role_category",)),
     ),
     "skills": (
-        [
-            Table("enrich_postings", key="posting_key", not_null=("remote_type",)),
-            Table("posting_skills", not_null=("posting_key", "skill")),
-        ],
-        [Table("skill_demand", key="skill")],
+        Table("posting_skills", 2, not_null=("posting_key", "skill")),
+        Table("enrich_postings", 5, key="posting_key", not_null=("remote_type",)),
+        Table("skill_demand", 6, key="skill"),
     ),
-    "matches": ([Table("active_matches", key="posting_key", not_null=("fit_score",))],),
+    "matches": (Table("active_matches", 6, key="posting_key", not_null=("fit_score",)),),
 }
 
 
@@ -120,19 +118,18 @@ def _write_snapshots(market: Market, warehouse: Warehouse, incremental: bool, ch
     update(market.job_postings, snapshots, f"raw.{len(raw_loads)}.{uuid.uuid4().hex}", check)
 
 
-def _write(table: Table, market: Market, warehouse: Warehouse, since: date | None, results: list[Row]) -> DataFrame:
-    """Write, check and publish one relation, and read it back. Staging is only a view of the raw log."""
+def _write(table: Table, market: Market, warehouse: Warehouse, since: date | None, results: list[Row]) -> None:
+    """Write, check and publish one relation. Staging is only a view of the raw log, so it is just checked."""
     if table.name == "stage_postings":
         raw = ingested_since(market.job_postings, datetime.combine(since, time.min)) if since else market.job_postings
         results += table.check(stage_postings(raw))
-        return market.stage_postings
-    if table == SNAPSHOT_TABLE:
+    elif table == SNAPSHOT_TABLE:
         _write_snapshots(market, warehouse, since is not None, table.guard(results))
-        return warehouse.snapshots.read()
-    if table.name in FOLDED_TABLES:
+    elif table.name in FOLDED_TABLES:
         rows, mark = caught_up(table.name, market, warehouse)
-        return warehouse.replace(table.name, rows, table.guard(results), mark)
-    return warehouse.replace(table.name, getattr(market, table.name), table.guard(results))
+        warehouse.replace(table.name, rows, table.guard(results), mark)
+    else:
+        warehouse.replace(table.name, getattr(market, table.name), table.guard(results))
 
 
 def build_tables(
@@ -164,26 +161,27 @@ def build_tables(
     if raw is not None:
         market = market.with_tables({"job_postings": raw})
 
-    steps = [step for group in GROUPS if group in groups for step in GROUPS[group]]
-    if keep_snapshots:
-        steps = [step for step in steps if SNAPSHOT_TABLE not in step]
-    # A table of this run counts as missing until it is written, so nothing is derived from its old build.
-    fresh: dict[str, DataFrame | None] = {table.name: None for step in steps for table in step}
+    tables = [table for group in GROUPS if group in groups for table in GROUPS[group]]
+    unbuilt = {table.name: table for table in tables if not (keep_snapshots and table == SNAPSHOT_TABLE)}
     since = warehouse.snapshots.last_day() if incremental else None
 
     def build(table: Table) -> list[Row]:
-        checked: list[Row] = []
+        # A table of this run counts as missing until it is written, so nothing is derived from its old build.
+        checked, sources = [], market.with_tables(dict.fromkeys(unbuilt))
         # The run fails further down, once the other tables of the step are done and all results are logged.
         with suppress(CheckFailed):
-            fresh[table.name] = _write(table, market.with_tables(fresh), warehouse, since, checked)
+            _write(table, sources, warehouse, since, checked)
         logger.info("%s: %d rows checked", table.name, checked[0].row_count)
         return checked
 
     results: list[Row] = []
-    for step in steps:
+    for number in sorted({table.step for table in unbuilt.values()}):
+        step = [table for table in unbuilt.values() if table.step == number]
         results += chain.from_iterable(run_concurrently(warehouse.spark, build, step))
         if not all(row.passed for row in results):
             break
+        for table in step:
+            del unbuilt[table.name]
 
     load_id = warehouse.check_results.append(local_rows(warehouse.spark, results, CHECK_RESULTS).coalesce(1))
     _require(results)

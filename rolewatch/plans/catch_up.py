@@ -17,7 +17,6 @@ from rolewatch.operators.bloom import split_by_keys
 from rolewatch.operators.keyed import upserted
 from rolewatch.plans.market import Market
 from rolewatch.plans.warehouse import Warehouse
-from rolewatch.sources.buckets import Buckets
 
 FOLDED_TABLES = ("role_listings", "resolve_postings", "market_trends")
 
@@ -27,7 +26,7 @@ class _Arrivals:
     """New ``snapshots`` and their ``days``. Each method gives the next version of the table of its name."""
 
     market: Market
-    buckets: Buckets
+    warehouse: Warehouse
     snapshots: DataFrame
     days: list[date]
 
@@ -41,13 +40,13 @@ class _Arrivals:
         first_midnight = utc_literal(datetime.combine(self.days[0], time.min))
         recent = self.market.role_listings.where(F.col("last_seen") >= first_midnight)
         tables = {"posting_snapshots": self.snapshots, "role_listings": recent, "resolve_postings": None}
-        newer = self.market.with_tables(tables).resolve_postings
-        return upserted(self.buckets.gather(previous), self.buckets.gather(newer), ["posting_key"])
+        newer, buckets = self.market.with_tables(tables).resolve_postings, self.warehouse.buckets
+        return upserted(buckets.gather(previous), buckets.gather(newer), ["posting_key"])
 
     def market_trends(self, previous: DataFrame) -> DataFrame:
         """Distinct counts do not merge, so the days that gained snapshots are counted again."""
-        of_those_days = self.market.posting_snapshots.where(F.col("ingest_date").isin(self.days))
-        return upserted(previous, trends.market_trends(of_those_days), ["snapshot_date"]).orderBy("snapshot_date")
+        recounted = trends.market_trends(self.warehouse.snapshots.read_days(self.days))
+        return upserted(previous, recounted, ["snapshot_date"]).orderBy("snapshot_date")
 
 
 def caught_up(name: str, market: Market, warehouse: Warehouse) -> tuple[DataFrame, str | None]:
@@ -59,5 +58,5 @@ def caught_up(name: str, market: Market, warehouse: Warehouse) -> tuple[DataFram
     unseen = load_ids[load_ids.index(previous.mark) + 1 :]
     if not (days := sorted(layout.days(unseen))):
         return previous.rows, load_ids[-1]
-    arrivals = _Arrivals(market, warehouse.buckets, warehouse.snapshots.read_loads(unseen), days)
+    arrivals = _Arrivals(market, warehouse, warehouse.snapshots.read_loads(unseen), days)
     return getattr(arrivals, name)(previous.rows), load_ids[-1]

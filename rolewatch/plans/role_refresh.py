@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rolewatch.functions.times import as_utc
 from rolewatch.operators.quality import union_all
-from rolewatch.plans.build import build_tables
+from rolewatch.plans.build import Table, build_tables
 from rolewatch.plans.snapshots import landed_by_month
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.schemas import MONTHLY_STATES
 from rolewatch.session import local_rows
 
+CHANGE_TABLE = Table("role_changes", key="posting_key", not_null=("is_active",))
+
 
 def track_changes(warehouse: Warehouse, run_label: str) -> DataFrame:
     """Write ``role_changes``: per role, ``is_active``, ``was_active`` after the run before, and the ``change``.
@@ -21,7 +23,7 @@ def track_changes(warehouse: Warehouse, run_label: str) -> DataFrame:
     stopped earlier hides no change. A run that repeats the last ``run_label`` compares with the same state again.
     """
     now = warehouse.read("role_lifecycle").select("posting_key", "is_active")
-    if previous := warehouse.version("role_changes"):
+    if previous := warehouse.version(CHANGE_TABLE.name):
         before = F.col("was_active" if previous.mark == run_label else "is_active").alias("was_active")
         compared = now.join(previous.rows.select("posting_key", before), "posting_key", "left")
     else:
@@ -32,7 +34,7 @@ def track_changes(warehouse: Warehouse, run_label: str) -> DataFrame:
         .when(was_active & ~is_active, "closed")
         .when(is_active & ~was_active, "reopened")
     )
-    return warehouse.replace("role_changes", compared.withColumn("change", change), mark=run_label)
+    return warehouse.replace(CHANGE_TABLE.name, compared.withColumn("change", change), CHANGE_TABLE.guard([]), run_label)
 
 
 def refresh_roles(

@@ -17,8 +17,7 @@ def high_water_mark(snapshots: AppendLog) -> datetime | None:
     last_day = snapshots.last_day()
     if last_day is None:
         return None
-    latest = snapshots.read().where(F.col("ingest_date") == last_day).agg(F.max("ingested_at"))
-    return as_utc(latest.first()[0])
+    return as_utc(snapshots.read_days([last_day]).agg(F.max("ingested_at")).first()[0])
 
 
 def newer_than(raw: DataFrame, mark: datetime | None) -> DataFrame:

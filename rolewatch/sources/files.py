@@ -38,8 +38,9 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.isDirectory(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    # Filtered in the JVM, the many data files of a plain table cost no call each.
+    found = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{column}=*"))
+    return sorted(status.getPath().getName().removeprefix(f"{column}=") for status in found)
 
 
 def rename(spark: SparkSession, path: str, target: str) -> None:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,6 +138,12 @@ class AppendLog:
         schema = StructType([*self.schema, *layout.added_columns]).add("load_id", StringType())
         return layout.read(load_ids, schema.add("ingest_date", DateType()) if self.by_day else schema)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows that loads have on the given ``days``. Other loads and packs are not even listed."""
+        layout = self.layout()
+        load_ids = [load_id for load_id in layout.live_ids if not layout.days([load_id]).isdisjoint(days)]
+        return self.read_loads(load_ids).where(F.col("ingest_date").isin(list(days)))
+
     def stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The declared columns of the history and of all present and future loads, as a stream.
 

@@ -26,10 +26,8 @@ class Loads:
         return Warehouse(self.spark, self.folder)
 
     def land(self, label: str, *members: str, **options):
-        rows = [
-            {"msg_partition": 0, "msg_offset": at, "published_at": START, "msg_value": f"{{{text}, {POSTING}}}".encode()}
-            for at, text in enumerate(members, self.offset)
-        ]
+        values = enumerate((f"{{{text}, {POSTING}}}".encode() for text in members), self.offset)
+        rows = [{"msg_partition": 0, "msg_offset": at, "published_at": START, "msg_value": each} for at, each in values]
         self.offset += len(members)
         messages, warehouse = frame(self.spark, rows, schemas.MESSAGES), self.warehouse
         return land_load(messages, label, warehouse.raw_log, warehouse.quarantine, **options)
@@ -70,7 +68,8 @@ def test_every_value_comes_back_with_its_kind(loads):
         f'"{"long" * 100}": "{"x\\n" * 100_000}", "{"long" * 100}er": 1',
     ]
     loads.land("first", *members)
-    found = {(row["msg_offset"], row["field"]): read_field(row) for row in records(field_values(loads.warehouse.raw_log))}
+    rows = records(field_values(loads.warehouse.raw_log))
+    found = {(row["msg_offset"], row["field"]): read_field(row) for row in rows}
     messages = (plain_fields(json.loads(f"{{{text}}}")) for text in members)
     assert found == {(at, name): value for at, fields in enumerate(messages) for name, value in fields.items()}
 

@@ -61,7 +61,8 @@ def test_a_repeated_call_has_the_same_key_until_its_answer_was_rejected(spark, t
     def endpoint(request):
         prompt = json.loads(request.data)["messages"][0]["content"]
         note(prompt, request.get_header("Idempotency-key"))
-        return (None, None) if prompt == "silent" else (200, json.dumps({"choices": [{"message": {"content": prompt}}]}))
+        body = json.dumps({"choices": [{"message": {"content": prompt}}]})
+        return (None, None) if prompt == "silent" else (200, body)
 
     def stop(*_):
         raise OSError("stopped")

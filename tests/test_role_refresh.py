@@ -152,7 +152,7 @@ def test_nulls_are_counted_by_the_write_itself(spark, tmp_path):
 
 def test_checks_during_a_write_equal_those_of_a_pass(spark, built):
     warehouse = built[0]
-    tables = [table for steps in build.GROUPS.values() for step in steps for table in step]
+    tables = [table for group in build.GROUPS.values() for table in group]
     by_pass = [row for table in tables for row in table.check(getattr(warehouse.market(), table.name))]
     assert sorted(tuples(warehouse.check_results.read().drop("load_id"))) == sorted(map(tuple, by_pass))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolewatch.session import scratch_folder, shared_folder
+from rolewatch.session import default_setting, scratch_folder, shared_folder
 from rolewatch.sources.logs import AppendLog
 from rolewatch.streaming.upserts import UpsertTable
 from tests.support import at, frame, tuples
@@ -93,6 +93,15 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
+def test_a_default_setting_lasts_until_its_last_user_has_left(spark):
+    first, second = (default_setting(spark, "rolewatch.test", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("rolewatch.test") == "on"
+    assert spark.conf.get("rolewatch.test", None) is None
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -150,3 +150,14 @@ def test_extractions_of_one_instant_tie_by_their_values_with_nulls_first(run):
         extracted("c", ["Z"]),
     ]
     assert run("posting_skills", [], extractions) == [("a|x|", "won"), ("b|x|", "won"), ("c|x|", "Z")]
+
+
+def test_a_column_is_an_anomaly_only_against_seven_recent_days(run):
+    days = [*range(8), 8, 17]
+    sightings = [seen("a", day, str(number), url=" " if number else "") for day in days for number in range(10)]
+    sightings += [seen("a", 8, "more", url=None, remote=False, salary_min=float("nan"))]
+    cells = {(row[1].day - 1, row[2]): row[3:] for row in run("column_anomalies", sightings)}
+    assert cells[6, "url"] == cells[17, "url"] == (10, 1, 0.1, None, None, False)
+    assert cells[7, "url"] == (10, 1, 0.1, 0.1, 0.0, False)
+    assert cells[8, "url"] == (11, 2, 2 / 11, 0.1, 0.0, True)
+    assert cells[8, "remote"] == cells[8, "salary_min"] == (11, 10, 10 / 11, 1.0, 0.0, True)
