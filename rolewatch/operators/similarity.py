@@ -17,10 +17,21 @@ MIN_SKILLS = 3
 MIN_SIMILARITY = 0.5
 HASH_FUNCTIONS = 64
 
-# A bucket holds the sets with the same two smallest hashes. One with more sets than this is sorted in parts.
+# A bucket holds the sets with the same two smallest hashes. One with more sets than this is sorted in parts, which
+# changes no comparison.
 SETS_PER_SORT = 1_000_000
 
 
+def _in_ranges(keyed: DataFrame, n_parts: int, reach: int) -> DataFrame:
+    """Cut sorted sets into ranges, each a ``part``. A part also gets the sets that follow it, as ``is_guest``."""
+    order = ["hashes", "set_id"]
+    ranged = materialize(keyed.repartitionByRange(n_parts, "bucket", *order).withColumn("part", F.spark_partition_id()))
+    # A part can have fewer sets than the reach, so the first sets of a part visit that many earlier ones.
+    hosts = F.explode(F.sequence(F.col("part") - reach, F.col("part") - 1))
+    guests = top_per_key(ranged, ["bucket", "part"], order, reach).drop("place").withColumn("part", hosts)
+    return ranged.unionByName(guests.withColumn("is_guest", F.lit(True)), allowMissingColumns=True)
+
+
 def _compared(sets: DataFrame, hash_functions: int, reach: int) -> DataFrame:
     """Each set with its similarity to the ``reach`` sets that follow it under each hash function."""
     hashes = F.sort_array(F.transform("skills", lambda skill: F.xxhash64("function", skill)))
@@ -29,14 +40,18 @@ def _compared(sets: DataFrame, hash_functions: int, reach: int) -> DataFrame:
         .select("set_id", hashes.alias("hashes"))
         .withColumn("bucket", F.xxhash64(F.slice("hashes", 1, 2)))
     )
-    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / SETS_PER_SORT).alias("parts"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("parts") > 1)))
-    following = Window.partitionBy("bucket", F.pmod(F.hash("set_id"), "parts")).orderBy("hashes").rowsBetween(1, reach)
+    crowded = materialize(keyed.groupBy("bucket").count().where(F.col("count") > SETS_PER_SORT))
+    parted = keyed.withColumns({"part": F.lit(0), "is_guest": F.lit(None).cast("boolean")})
+    if n_crowded := crowded.agg(F.sum("count")).first()[0]:
+        crowded = broadcast_if_small(crowded)
+        in_ranges = _in_ranges(keyed.join(crowded, "bucket", "left_semi"), n_crowded // SETS_PER_SORT + 1, reach)
+        parted = parted.join(crowded, "bucket", "left_anti").unionByName(in_ranges)
+    following = Window.partitionBy("bucket", "part").orderBy("hashes", "set_id").rowsBetween(1, reach)
     other = F.struct(F.col("set_id").alias("other_id"), F.col("hashes").alias("other_hashes"))
     shared = F.size(F.array_intersect("hashes", "other_hashes"))
     return (
-        keyed.join(crowded, "bucket", "left")
-        .withColumn("others", F.collect_list(other).over(following))
+        parted.withColumn("others", F.collect_list(other).over(following))
+        .where(F.isnull("is_guest"))
         .select("set_id", "hashes", F.inline("others"))
         .withColumn("similarity", shared / (F.size("hashes") + F.size("other_hashes") - shared))
     )
