@@ -7,7 +7,7 @@ digest is SHA-256 in lower-case hexadecimal, and a parent is the digest of its c
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.llm.spread import numbered
@@ -46,11 +46,21 @@ def _source_of(tree: Column) -> Column:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The trees of the sources, and the one tree above them. All their nodes are in the shared folder."""
+    """The trees of the sources, and the one tree above them. Their nodes are in the shared folder until written."""
 
     sources: Forest
     top: Forest
 
+    def write(self, folder: str) -> None:
+        """Keep the manifest in a new ``folder``, to prove and compare against later. It holds no text."""
+        self.sources.write(f"{folder}/sources")
+        self.top.write(f"{folder}/top")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Manifest":
+        """What :meth:`write` left in ``folder``."""
+        return cls(Forest.read(spark, f"{folder}/sources"), Forest.read(spark, f"{folder}/top"))
+
     @property
     def root(self) -> str | None:
         """The digest of the whole dataset; None if it has no rows."""

@@ -12,15 +12,16 @@ send each other nothing, so they are swept in parallel.
 
 import heapq
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolewatch.session import stored
+from rolewatch.sources import files
 
 # Per level from the leaf up, the digests of the siblings on either side, as one hexadecimal text each.
 PROOF = "ARRAY<STRUCT<before: STRING, after: STRING>>"
@@ -125,6 +126,21 @@ class Forest:
             inputs = _passed_on(bands[-1], shape)
         return cls(shape, leaves, bands)
 
+    def write(self, folder: str) -> None:
+        """Copy the trees to a new ``folder``. Its note comes last, so a stopped copy cannot be read."""
+        for name, nodes in [("leaves", self.leaves), *enumerate(self.bands)]:
+            nodes.write.parquet(f"{folder}/{name}")
+        note = {"shape": asdict(self.shape), "bands": len(self.bands)}
+        files.write_note(self.leaves.sparkSession, f"{folder}/forest.json", note)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Forest":
+        """What :meth:`write` left in ``folder``."""
+        if not (note := files.read_note(spark, f"{folder}/forest.json")):
+            raise FileNotFoundError(f"{folder} holds no complete trees")
+        leaves, *bands = (spark.read.parquet(f"{folder}/{name}") for name in ["leaves", *range(note["bands"])])
+        return cls(Shape(**note["shape"]), leaves, bands)
+
     @property
     def roots(self) -> DataFrame:
         """The ``digest`` of each ``tree``."""

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from rolewatch.llm.manifest import build_manifest, folded, leaf_digest, proof_digest
+from rolewatch.llm.manifest import Manifest, build_manifest, folded, leaf_digest, proof_digest
 from rolewatch.llm.time_forward import MessageQueue, Shape
 from tests.llm.support import documents, odd_rows, same_rows
 
@@ -70,9 +70,10 @@ def test_trees_of_every_awkward_size_and_odd_rows(spark):
     assert_equals_plain(build_manifest(docs), rows)
 
 
-def test_narrow_trees_span_several_bands(spark):
+def test_narrow_trees_span_several_bands_and_can_be_kept(spark, tmp_path):
     rows = sources_of_sizes({"deep": 82, "even": 9} | {f"s{number}": number for number in range(1, 9)})
-    assert_equals_plain(build_manifest(documents(spark, rows), shape=Shape(fan_out=3)), rows, 3)
+    build_manifest(documents(spark, rows), shape=Shape(fan_out=3)).write(str(tmp_path))
+    assert_equals_plain(Manifest.read(spark, str(tmp_path)), rows, 3)
 
 
 def test_a_lone_leaf_is_the_root_and_a_change_shows_in_its_source(spark):
