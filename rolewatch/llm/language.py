@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rolewatch.llm import gru
 from rolewatch.llm.batches import Columns, map_texts
 from rolewatch.operators.keyed import broadcast_if_small
+from rolewatch.session import stored
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 96
@@ -51,19 +52,23 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _sample(labelled: DataFrame, per_language: int, max_rows: int) -> list[tuple[str, bytes]]:
-    """Excerpts chosen by the hash of their text, so that neither ids nor partitioning affect the model.
+def _sample(labelled: DataFrame, per_language: int, max_rows: int, max_chars: int | None) -> list[tuple[str, bytes]]:
+    """Texts chosen by their hash, so that neither ids, partitioning nor copies affect the model.
 
-    The hash, scaled by the size of the language, is a document's expected place in it. So no language is sorted.
+    The hash, scaled by the language's distinct texts, is a text's expected place among them. So no language is
+    sorted, a small one is taken whole, and ``max_rows`` shortens all languages alike.
     """
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
+    draw, usable = F.xxhash64("text"), labelled.select("lang", "text").where(_has_letter())
+    excerpt = F.col("text")
+    if max_chars:
+        start = F.pmod(draw, F.greatest(F.length("text") - max_chars + 1, F.lit(1))) + 1
+        excerpt = F.substring("text", start, max_chars)
+    sizes = stored(usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("count")))
     excerpts = (
-        labelled.select("lang", "text")
-        .join(broadcast_if_small(labelled.select("lang").groupBy("lang").count()), "lang")
+        usable.join(broadcast_if_small(sizes), "lang")
         .withColumn("place", (draw / 2.0**64 + 0.5) * F.col("count"))
-        .where(_has_letter() & (F.col("place") <= per_language))
-        .select("place", "lang", F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt"))
+        .where(F.col("place") <= per_language)
+        .select("place", "lang", excerpt.cast("binary").alias("excerpt"))
     )
     chosen = excerpts.distinct().orderBy(excerpts.columns).limit(max_rows)
     return [(row.lang, bytes(row.excerpt)) for row in chosen.collect()]
@@ -74,6 +79,7 @@ def train_language_model(
     *,
     per_language: int = 1000,
     max_rows: int = 50_000,
+    excerpt_chars: int | None = EXCERPT_CHARS,
     units: int = 16,
     steps_per_language: int = 60,
     rate: float = 0.03,
@@ -81,10 +87,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null language or without a letter.
 
-    The network is fitted on one excerpt each of about ``per_language`` documents of a language, and at most
-    ``max_rows`` in all. Without any usable row, the model knows only ``und``.
+    The network is fitted on about ``per_language`` distinct texts of a language, and at most ``max_rows`` in all. It
+    sees ``excerpt_chars`` from a random place in each, or whole texts if that is None. Without any usable row, the
+    model knows only ``und``.
     """
-    sample = _sample(labelled, per_language, max_rows)
+    sample = _sample(labelled, per_language, max_rows, excerpt_chars)
     languages = tuple(sorted({lang for lang, _ in sample})) or (UNDETERMINED,)
     labels = np.array([languages.index(lang) for lang, _ in sample])
     random = np.random.default_rng(seed)
@@ -109,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. Ties go to the first language in sort order.
     Every row is judged on its own, and other columns pass through unless they have those two names.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
 
     def compute(texts: list[bytes]) -> Columns:

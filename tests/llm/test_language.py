@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from rolewatch.llm import gru
 from rolewatch.llm.corpus import is_held_out, read_corpus, training_rows
-from rolewatch.llm.language import identify_languages, is_identified, train_language_model
-from tests.llm.support import documents, odd_rows, same_rows
+from rolewatch.llm.language import LanguageModel, identify_languages, is_identified, train_language_model
+from tests.llm.support import assert_kept_theirs, documents, odd_rows, same_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,48 @@ def test_held_out_rows_and_partitioning_do_not_affect_the_model(docs):
     assert all(map(np.array_equal, one.network, other.network))
 
 
+def test_copies_of_one_text_do_not_change_the_model(spark, docs):
+    french = docs.where("lang = 'fr'").select("lang", "text").orderBy(F.length("text"), "text").first()
+    copies = spark.range(200_000).select(F.lit("fr").alias("lang"), F.lit(french.text).alias("text"))
+    tables = (docs, docs.select("lang", "text").union(copies))
+    one, other = (train_language_model(rows, steps_per_language=2, excerpt_chars=None) for rows in tables)
+    assert one.languages == other.languages == ("de", "en", "es", "fr")
+    assert all(map(np.array_equal, one.network, other.network))
+
+
+def plain_probabilities(network, text):
+    """The network's equations, one byte at a time."""
+
+    def states(direction, symbols):
+        state = np.zeros(network.inputs.shape[-1])
+        for symbol in symbols:
+            given, recalled = network.inputs[direction, :, symbol], state @ network.recurrent[direction]
+            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield network.output[direction] @ state
+
+    labels = []
+    for segment in (text[start : start + 96] for start in range(0, len(text), 96)):
+        scores = np.array(list(states(0, segment))) + list(states(1, segment[::-1]))[::-1] + network.bias[:, 0]
+        labels += list(np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True))
+    return np.mean(labels, axis=0)
+
+
+def test_predictions_equal_a_plain_run_of_the_network(docs, model):
+    for row in identify_languages(docs.where("length(text) BETWEEN 20 AND 400"), model).take(40):
+        probabilities = plain_probabilities(model.network, row.text.encode())
+        assert row.lang_pred == model.languages[probabilities.argmax()]
+        assert row.score == pytest.approx(probabilities.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = gru.new_network(2, 2, np.random.default_rng(0))
+    undecided = LanguageModel(("de", "en"), network._replace(output=0 * network.output))
+    predicted = identify_languages(documents(spark, [(1, "either")], clashing=True), undecided)
+    same_rows(predicted.select("lang_pred", "score"), [("de", 0.5)])
+    assert_kept_theirs(predicted)
+
+
 def test_odd_rows(spark, model):
     rows = identify_languages(documents(spark, odd_rows(), clashing=True), model).collect()
     assert len(rows) == len(odd_rows())
