@@ -19,7 +19,7 @@ from rolewatch.llm.batches import Columns, expand_texts, map_texts, shingle_hash
 from rolewatch.llm.corpus import DOC, document_key
 from rolewatch.llm.label_model import LabelModel, fit_label_model
 from rolewatch.llm.toxicity_voters import TOXIC, LexiconVoter, Reading, Voter, standard_voters
-from rolewatch.operators.keyed import first_per_key, join_skewed
+from rolewatch.operators.keyed import broadcast_if_small, first_per_key, join_skewed
 from rolewatch.session import local_rows, stored
 
 # A term marks toxic texts if this many have it, this many times as often as clean ones, and hardly by chance.
@@ -50,7 +50,10 @@ def _features(reading: Reading, vocabulary: frozenset[str]) -> dict[str, float]:
 
 
 def _sample(docs: DataFrame, judged: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``max_rows`` judged documents, up to half of them from each class."""
+    """``text``, ``toxic`` and ``family`` of at most ``max_rows`` judged documents, up to half from each class.
+
+    Equal texts with equal labels are one row. Texts that share a long passage mostly have the same family.
+    """
     is_toxic = F.col("toxic") >= 0.5
     toxic, clean = (judged.where(side).orderBy(F.xxhash64(key)).limit(max_rows // 2) for side in (is_toxic, ~is_toxic))
     texts = docs.join(F.broadcast(toxic.union(clean).select(key, "toxic").distinct()), key).select(key, "text", "toxic")
@@ -59,13 +62,16 @@ def _sample(docs: DataFrame, judged: DataFrame, key: str, max_rows: int) -> Data
         hashes = (word_hashes(text.split() or [b""]) for text in found)
         return [[shingle_hashes(words, min(len(words), 5)).view(np.int64).min() for words in hashes]]
 
-    # Near copies mostly share their smallest shingle hash. Counted singly, they would make all their words suspect.
-    related = map_texts(first_per_key(texts, [key], ["text"]), families, "family long", keep_text=True)
-    return stored(first_per_key(related, ["family"], ["text", "toxic"]).select("text", "toxic"))
+    distinct = first_per_key(texts, [key], ["text"]).select("text", "toxic").distinct()
+    return stored(map_texts(distinct, families, "family long", keep_text=True))
 
 
 def telling_terms(sample: DataFrame) -> frozenset[str]:
-    """The terms that mark toxic texts in a bounded ``sample`` of ``text`` with the probability ``toxic``."""
+    """The terms that mark toxic texts in a bounded ``sample`` of ``text``, ``family`` and the probability ``toxic``.
+
+    A term that most texts of a family have belongs to what they copy from each other, and counts as one text's. Near
+    copies would otherwise make all their words suspect. Their other terms count in full.
+    """
 
     def compute(texts: list[bytes]) -> tuple[np.ndarray, Columns]:
         each = [Reading(text).terms for text in texts]
@@ -73,14 +79,18 @@ def telling_terms(sample: DataFrame) -> frozenset[str]:
         return owners, [[term for terms in each for term in terms], [uses for terms in each for uses in terms.values()]]
 
     uses, toxic = F.least("uses", F.lit(MAX_USES_PER_DOC)), F.col("toxic").cast("decimal(7, 6)")
+    sums = {"toxic_docs": toxic, "in_toxic": toxic * uses, "in_clean": (1 - toxic) * uses}
+    sizes = F.broadcast(sample.groupBy("family").agg(F.count("*").alias("members")))  # as bounded as the sample
+    # Texts without relatives are pooled, which keeps the first grouping small.
+    related = sample.join(sizes, "family").withColumn("family", F.when(F.col("members") > 1, F.col("family")))
+    is_copied = F.isnotnull("family") & (2 * F.col("holders") > F.col("members"))
+    copies = F.when(is_copied, F.col("holders")).otherwise(1)
     counts = stored(
-        expand_texts(sample, compute, "term string, uses int")
+        expand_texts(related, compute, "term string, uses int")
+        .groupBy("family", "members", "term")
+        .agg(F.count("*").alias("holders"), *(F.sum(amount).alias(name) for name, amount in sums.items()))
         .groupBy("term")
-        .agg(
-            F.sum(toxic).cast("double").alias("toxic_docs"),
-            F.sum(toxic * uses).cast("double").alias("in_toxic"),
-            F.sum((1 - toxic) * uses).cast("double").alias("in_clean"),
-        )
+        .agg(*(F.sum((F.col(name) / copies).cast("decimal(18, 6)")).cast("double").alias(name) for name in sums))
     )
     all_toxic, all_clean = (1 + (total or 0) for total in counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first())
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean") + 1e-9
@@ -114,7 +124,7 @@ def weak_labels(docs: DataFrame, voters: Sequence[Voter], labels: DataFrame) ->
     model = fit_label_model(fired, counts, np.array([voter.side for voter in voters]), known)
     posteriors = dict(zip(patterns.tolist(), model.posteriors(fired).tolist(), strict=True))
     lookup = local_rows(docs.sparkSession, posteriors.items(), StructType.fromDDL("ballot long, toxic double"))
-    return ballots.join(F.broadcast(lookup), "ballot").select(DOC, "toxic"), model
+    return join_skewed(ballots, broadcast_if_small(lookup), ["ballot"]).select(DOC, "toxic"), model
 
 
 def _fit_classifier(sample: DataFrame, vocabulary: frozenset[str]) -> tuple[dict[str, float], float]:
@@ -168,6 +178,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, for the whole ``text`` of each row, without a shuffle.
 
     Null and empty texts get the lowest score. Other columns pass through unless they are named ``score``.
+    Each repeated row is scored, at any length, and an empty table gives an empty result.
     """
     weights, bias, vocabulary = model.weights, model.bias, frozenset(model.weights)
 

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from rolewatch.llm.corpus import is_held_out, read_corpus
 from rolewatch.llm.label_model import fit_label_model
 from rolewatch.llm.toxicity import score_toxicity, train_toxicity_model
 from rolewatch.llm.toxicity_voters import Reading, standard_voters
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import assert_kept_theirs, documents, odd_rows, prose
 
 # The abusive phrases in this file are made up for the tests.
 
@@ -55,6 +56,27 @@ def test_without_labels_the_classifier_learns_unlisted_abuse_and_scores_odd_rows
         assert 0.5 < row.score <= 1 if row.doc_id in (1, 2) else 0 <= row.score < 0.1
 
 
+def test_a_footer_on_every_text_and_a_crowd_of_near_copies_mislead_nothing(spark):
+    generator, footer, abuse = random.Random(1), prose("footer", 150), [f"zork{letter}face" for letter in "abcdef"]
+
+    def text(number):
+        return f"{prose(number, 12, 300)} {' '.join(generator.sample(abuse, 3) * (number % 5 == 0))} {footer}"
+
+    innocent = prose("innocent", 80).replace("on", "ing")
+    rows = [(number, text(number)) for number in range(1000)]
+    rows += [(number, f"{innocent} {prose(number, 1)} {' '.join(abuse)}") for number in range(2000, 2500, 5)]
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity_model(documents(spark, rows), labels)
+    unseen = [(number, text(number)) for number in range(3000, 3250)] + [(1, innocent)]
+    scored = score_toxicity(documents(spark, unseen, clashing=True), model)
+    assert_kept_theirs(scored)
+    for row in scored.collect():
+        terms, length = Reading(row.text.encode()).terms, len(row.text.split()) + 50
+        margin = model.bias + sum(weight * math.sqrt(terms[term] / length) for term, weight in model.weights.items())
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert (row.score >= 0.5) == (row.doc_id % 5 == 0)
+
+
 def test_held_out_labels_are_predicted_but_not_learned(spark, data_dir, tmp_path):
     labels = read_corpus(spark, data_dir, "labels")
     scores = queries.toxicity_scores(spark, data_dir).checkpoint()
