@@ -18,83 +18,109 @@ UNSEEN = frozenset(
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ENDS_ITS_LIKE = frozenset("dd dt li option td th tr".split())
 
-# Element names, roles and parts of class names or ids that authors give to the surroundings and to the article.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer form gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar widget".split()
+# Elements and roles that are defined as the surroundings of a page's content.
+FURNITURE_ROLES = frozenset(
+    "alert aside banner complementary contentinfo dialog footer form header menu nav navigation search".split()
+)
+
+# Parts of the class names and ids that authors give to adverts, to other surroundings and to the article.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split())
+FURNITURE_NAMES = FURNITURE_ROLES.union(
+    ADVERT_NAMES,
+    "breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus foot gdpr login masthead modal "
+    "navbar newsletter notice pager pagination popup promo recommended related replies reply share sharing side "
+    "sidebar signup social subscribe tags toolbar topbar widget".split(),
 )
 MAIN_NAMES = frozenset("article articlebody content entry main post story".split())
-_STATE_PREFIXES = ("has-", "no-", "with-", "without-", "is-", "tag-", "category-", "layout-")
 
 
-class Place(IntEnum):
+class Region(IntEnum):
     """Where the markup puts a block."""
 
     FURNITURE = 0
-    BESIDE_MAIN = 1
-    UNMARKED = 2
-    LIKELY_MAIN = 3
-    MAIN = 4
+    UNMARKED = 1
+    NAMED_MAIN = 2
+    MAIN = 3
+
+
+class Hint(IntEnum):
+    """How much a name around a block suggests furniture: ``comments`` does wholly, ``comments-open`` partly."""
+
+    NONE = 0
+    PARTLY = 1
+    WHOLLY = 2
 
 
 class Block(NamedTuple):
-    """A run of text between two tags that break the line."""
+    """A run of text between two tags that break the line. What the markup says about it can be wrong.
+
+    ``region_share`` is the part of the page's possible main text that lies in the block's ``region``, and
+    ``main_words`` are those that the page marks as its article.
+    """
 
     text: str
     words: int
     link_density: float
     is_prose: bool
-    place: int
+    region: int
+    hint: int
+    region_share: float = 0.0
+    main_words: float = 0.0
 
 
 class _Element(NamedTuple):
     tag: str
-    place: Place
-    # Some sites wrap the whole page in a form, or give its wrapper a class that only mentions a sidebar.
+    region: Region
+    hint: Hint = Hint.NONE
+    # Some sites wrap the whole page in a form.
     may_hold_main: bool = True
-    is_article_header: bool = False
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """The parts of an element's class, role and id. The id of a heading or paragraph only echoes its words."""
-    naming = ("class", "role", "itemprop", *([] if tag in PROSE else ["id"]))
+def _names(tag: str, attributes: dict[str, str | None]) -> list[set[str]]:
+    """The parts of each of an element's classes and of its id. The id of a heading or paragraph echoes its words."""
+    if not attributes or tag in ("html", "body"):
+        return []
+    naming = ("class", "itemprop", *([] if tag in PROSE else ["id"]))
     given = " ".join(attributes.get(name) or "" for name in naming).split()
-    names = " ".join(name for name in given if not name.startswith(_STATE_PREFIXES))
-    return {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    return list(filter(None, ({part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in given)))
 
 
 def _opened(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    """An element with the place that its own names and its parent give it."""
-    names = _names(tag, attributes) if attributes and tag not in ("html", "body") else set()
-    furniture = FURNITURE_NAMES & {tag, *names}
-    if tag == "main" or attributes.get("role") == "main" or (tag == "h1" and parent.is_article_header):
-        return _Element(tag, Place.MAIN)
-    if furniture:
-        is_wrapper = tag == "form" or (furniture <= {"sidebar"} and bool(names & MAIN_NAMES))
-        heads_article = furniture == {"header"} and parent.place >= Place.LIKELY_MAIN
-        return _Element(tag, Place.FURNITURE, parent.may_hold_main and is_wrapper, heads_article)
-    if parent.may_hold_main and tag == "article":
-        return _Element(tag, Place.MAIN)
-    if parent.may_hold_main and names & MAIN_NAMES:
-        return _Element(tag, max(parent.place, Place.LIKELY_MAIN))
-    return parent._replace(tag=tag)
+    """An element with what its own markup and its parent say. A partial hint does not reach into an article."""
+    names, roles = _names(tag, attributes), {tag, attributes.get("role")}
+    hints = (Hint.WHOLLY if parts <= FURNITURE_NAMES else Hint.PARTLY for parts in names if parts & FURNITURE_NAMES)
+    own_hint = max(hints, default=Hint.NONE)
+    element = parent._replace(tag=tag, hint=max(parent.hint, own_hint))
+    heads_article = tag == "header" and parent.region > Region.UNMARKED
+    if "main" in roles:
+        return _Element(tag, Region.MAIN)
+    if roles & FURNITURE_ROLES and not heads_article:
+        return element._replace(region=Region.FURNITURE, may_hold_main=parent.may_hold_main and tag == "form")
+    is_named_main = any(parts & MAIN_NAMES for parts in names) and not own_hint
+    if parent.may_hold_main and element.hint < Hint.WHOLLY and (tag == "article" or is_named_main):
+        return _Element(tag, max(parent.region, Region.MAIN if tag == "article" else Region.NAMED_MAIN))
+    return element
+
+
+def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    """True for an element whose text is in no block. An advert within a line cannot be a block of its own."""
+    if tag in UNSEEN or "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style") or ""):
+        return True
+    return tag in INLINE and any(parts <= ADVERT_NAMES for parts in _names(tag, attributes))
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Element("", Place.UNMARKED)], Counter()
+        self._open, self._open_tags = [_Element("", Region.UNMARKED)], Counter()
         self._parts: list[str] = []
         self._linked_chars, self._in_link = 0, False
         self._unseen_from: int | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
-        unseen = tag in UNSEEN or "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style") or "")
+        unseen = _is_unseen(tag, attributes)
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -145,24 +171,24 @@ class _BlockParser(HTMLParser):
             link_density = self._linked_chars / (len(text) - len(words) + 1)
             # Scripts without spaces between words would otherwise have one word per paragraph.
             count = max(len(words), len(text) // 12)
-            self.blocks.append(Block(text, count, link_density, element.tag in PROSE, int(element.place)))
+            markup = element.tag in PROSE, int(element.region), int(element.hint)
+            self.blocks.append(Block(text, count, link_density, *markup))
         self._parts, self._linked_chars = [], 0
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space made single spaces.
+def with_shares(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page with its figures. Links and what is plainly marked as furniture do not count."""
+    words = Counter()
+    for block in blocks:
+        if block.region != Region.FURNITURE and block.hint != Hint.WHOLLY:
+            words[block.region] += block.words * (1 - block.link_density)
+    total, main_words = words.total() or 1, words[Region.MAIN] or words[Region.NAMED_MAIN]
+    return [block._replace(region_share=words[block.region] / total, main_words=main_words) for block in blocks]
 
-    If the markup points out an article, what lies outside it is ``BESIDE_MAIN``, unless that is nearly all the text.
-    """
+
+def text_blocks(html: str) -> list[Block]:
+    """The visible blocks in page order, with references decoded and white space made single spaces."""
     parser = _BlockParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
-    words = Counter()
-    for block in parser.blocks:
-        words[block.place] += block.words
-    for main in (Place.MAIN, Place.LIKELY_MAIN):
-        outside = range(Place.UNMARKED, main)
-        if words[main] and sum(words[place] for place in outside) < 9 * words[main] + 100:
-            beside = int(Place.BESIDE_MAIN)
-            return [block._replace(place=beside) if block.place in outside else block for block in parser.blocks]
-    return parser.blocks
+    return with_shares(parser.blocks)

@@ -1,13 +1,15 @@
 """The main text of web pages, from shallow features of their text blocks (Kohlschütter et al., 2010).
 
 A decision tree judges each block by its word count and link density, by those of its two neighbours, and by
-what the markup says about it. The tree is trained on a small table of labelled blocks and then applied as a
-column expression, so pages are never shuffled.
+what the markup says about it. The tree is trained on a small table of labelled blocks, in which that markup is often
+missing or misleading. It is then applied as a column expression, so pages are never shuffled.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from importlib.resources import files
+from itertools import chain
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,15 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolewatch.llm.batches import Columns, map_texts
-from rolewatch.llm.html_blocks import Block, Place, text_blocks
+from rolewatch.llm.corpus import keeps_other_columns
+from rolewatch.llm.html_blocks import Block, Hint, Region, text_blocks, with_shares
 from rolewatch.session import local_rows
 
-BLOCKS = "_blocks array<struct<text: string, words: int, link_density: double, is_prose: boolean, place: int>>"
+BLOCKS = """_blocks array<struct<
+    text: string, words: int, link_density: double, is_prose: boolean,
+    region: int, hint: int, region_share: double, main_words: double>>"""
 CONTENT_MARK = "¶"
 
 # Each feature as the field of a block, and that block's distance from the one being judged.
 FEATURES = {
-    "place": ("place", 0),
     "link_density": ("link_density", 0),
     "words": ("words", 0),
     "is_prose": ("is_prose", 0),
@@ -32,6 +36,10 @@ FEATURES = {
     "previous_link_density": ("link_density", -1),
     "next_words": ("words", 1),
     "next_link_density": ("link_density", 1),
+    "region": ("region", 0),
+    "hint": ("hint", 0),
+    "region_share": ("region_share", 0),
+    "main_words": ("main_words", 0),
 }
 
 
@@ -41,6 +49,10 @@ def _features(index: Column) -> list[Column]:
     return [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
 
 
+def _is_main(block: Block) -> bool:
+    return block.text.startswith(CONTENT_MARK)
+
+
 def _turned(blocks: list[Block], steps: int) -> list[Block]:
     steps %= max(len(blocks), 1)
     return blocks[steps:] + blocks[:steps]
@@ -50,7 +62,7 @@ def _recombined(pages: Sequence[list[Block]]) -> Iterator[list[Block]]:
     """Each page's article with parts of every page's surroundings, so that its ends meet all kinds of neighbours."""
     parts = []
     for blocks in pages:
-        content = [at for at, block in enumerate(blocks) if block.text.startswith(CONTENT_MARK)] or [0]
+        content = [at for at, block in enumerate(blocks) if _is_main(block)] or [0]
         parts.append((blocks[: content[0]], blocks[content[0] : content[-1] + 1], blocks[content[-1] + 1 :]))
     for own, (_, article, _) in enumerate(parts):
         for other, (before, _, after) in enumerate(parts):
@@ -58,28 +70,62 @@ def _recombined(pages: Sequence[list[Block]]) -> Iterator[list[Block]]:
             yield from (before + turned + after, around + turned + around, before + turned, turned + around[:3])
 
 
+def _stretched(blocks: list[Block], number: int) -> list[Block]:
+    """A page with some paragraphs made longer, so that the tree cannot recognize one by its length."""
+    draw = random.Random(number)
+    factors = (draw.choice([1, 1, 1.2, 1.5, 2, 4]) if block.words > 20 else 1 for block in blocks)
+    return [block._replace(words=round(block.words * factor)) for block, factor in zip(blocks, factors, strict=True)]
+
+
+def _remarked(blocks: list[Block], number: int) -> Iterator[tuple[list[Block], float]]:
+    """A page with its markup as it is, absent, and misleading in the usual ways, each with its weight."""
+    bare = [block._replace(region=int(Region.UNMARKED), hint=int(Hint.NONE)) for block in blocks]
+    yield blocks, 1
+    yield bare, 2
+    # A wrapper or a section has a name that merely mentions furniture.
+    yield [block._replace(hint=max(block.hint, int(Hint.PARTLY))) for block in blocks], 0.5
+    # Reader comments and sidebars can read just like the article.
+    article = list(filter(_is_main, blocks))
+    marks = {"hint": int(Hint.WHOLLY)} if number % 3 else {"region": int(Region.FURNITURE)}
+    echo = [block._replace(text="", **marks) for block in article[: 1 + number % 7]]
+    yield (echo + article if number % 2 else article + echo), 1
+    if paragraphs := [block for block in article if block.words > 9]:
+        chosen = paragraphs[number % len(paragraphs)]
+        stray = chosen._replace(text="", region=int(Region.UNMARKED), is_prose=bool(number % 3))
+        # Only a teaser is marked as an article, or prose stands beside the marked one.
+        teaser = stray._replace(words=6 + number % 11, region=int(Region.MAIN))
+        yield ([teaser, *bare] if number % 2 else [*bare, teaser]), 0.5
+        if chosen.region > Region.UNMARKED:
+            for marked in (article, [chosen._replace(words=17 + number % 13)]):
+                strays = [stray] * (1 + number % 7)
+                yield (strays + marked if number % 2 else marked + strays), 0.5
+            # An article of a few words stands alone among its furniture.
+            yield [block._replace(words=1 + number % 2) if _is_main(block) else block for block in blocks], 0.2
+
+
+def built_in_pages() -> list[str]:
+    """The invented pages that come with the library, in which main text starts with ``CONTENT_MARK``."""
+    return files(__package__).joinpath("labelled_pages.html").read_text("utf-8").split("<!DOCTYPE html>")[1:]
+
+
 def labelled_blocks(spark: SparkSession, pages: Sequence[str] | None = None) -> DataFrame:
-    """``FEATURES``, ``label`` and ``weight`` from a few pages in which main text starts with ``CONTENT_MARK``.
+    """``FEATURES``, ``label`` and ``weight`` from a few pages that are marked like the :func:`built_in_pages`.
 
-    By default these are the pages that come with the library. Each block is also there without what the markup
-    says about it, so that the tree learns pages made of nameless elements too. Those rows weigh less, which
-    makes the tree ask about the markup first.
+    Each block is also there without markup and with misleading markup, so that the tree learns how far to trust it.
     """
-    if pages is None:
-        pages = files(__package__).joinpath("labelled_pages.html").read_text("utf-8").split("<!DOCTYPE html>")[1:]
-    rows = []
-    for blocks in _recombined([text_blocks(page) for page in pages]):
-        rows += [(blocks, 1.0), ([block._replace(place=int(Place.UNMARKED)) for block in blocks], 0.2)]
+    mixed = _recombined([text_blocks(page) for page in (built_in_pages() if pages is None else pages)])
+    versions = (_remarked(_stretched(blocks, number), number) for number, blocks in enumerate(mixed))
+    rows = [(with_shares(blocks), weight) for blocks, weight in chain.from_iterable(versions)]
     table = local_rows(spark, rows, StructType.fromDDL(f"{BLOCKS}, weight double"))
     features = (feature.alias(name) for name, feature in zip(FEATURES, _features(F.col("pos")), strict=True))
     label = F.col("col.text").startswith(CONTENT_MARK).cast("double").alias("label")
     return table.select("*", F.posexplode("_blocks")).select(*features, label, "weight")
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 8) -> DecisionTreeClassificationModel:
+def train_block_tree(labelled: DataFrame, max_depth: int = 12) -> DecisionTreeClassificationModel:
     """Fit a tree to a small table like that of :func:`labelled_blocks`."""
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled.coalesce(1))
-    pruning = {"maxDepth": max_depth, "minWeightFractionPerNode": 0.004, "minInfoGain": 0.002}
+    pruning = {"maxDepth": max_depth, "minWeightFractionPerNode": 0.001, "minInfoGain": 0.001}
     return DecisionTreeClassifier(weightCol="weight", maxBins=128, seed=0, **pruning).fit(rows)
 
 
@@ -93,11 +139,13 @@ def _subtree(lines: Iterator[str], features: Sequence[Column]) -> Column:
     return F.when(features[int(split[1])] <= float(split[2]), below).otherwise(_subtree(lines, features))
 
 
+@keeps_other_columns
 def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel | None = None) -> DataFrame:
     """Replace ``html`` by ``text``: the blocks that the tree takes for the article, one per line, in page order.
 
     Null, empty and textless pages give the empty text. Broken markup is read as far as it goes, and a line break
     inside a block is a space. Each repeated row is extracted; other columns pass through unless named ``text``.
+    Pages of any length are read whole, and an empty table gives an empty result.
     """
     tree = tree or train_block_tree(labelled_blocks(pages.sparkSession))
 

@@ -1,11 +1,22 @@
 import html
 import re
+from itertools import compress
+from operator import eq
+from statistics import fmean
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from rolewatch.llm.corpus import read_corpus
 from rolewatch.llm.html_blocks import text_blocks
-from rolewatch.llm.main_text import FEATURES, extract_main_text, labelled_blocks, train_block_tree
+from rolewatch.llm.main_text import (
+    CONTENT_MARK,
+    FEATURES,
+    built_in_pages,
+    extract_main_text,
+    labelled_blocks,
+    train_block_tree,
+)
 from tests.llm.support import prose, same_rows
 
 MENU = "".join(f'<li><a href="/{n}">{prose(n, 1)}</a>' for n in range(5))
@@ -20,6 +31,16 @@ LAYOUTS = [
     f"<ul>{MENU}</ul><div>{BODY}</div><div><a href='/t'>Terms</a> <a href='/p'>Privacy</a></div><div>&copy; Us</div>",
     f"<div><ul>{MENU}</ul></div>{BODY.replace('p>', 'div>')}<ul>{MENU}</ul>",
     BODY,
+    *(
+        f"<div class='{names}'><ul>{MENU}</ul><article>{BODY}</article></div>"
+        for names in ("site sidebar-right", "page nav-closed", "fixed-header")
+    ),
+    f"<div class='page nav-closed'><ul>{MENU}</ul>{BODY}</div>",
+    f"<article class='post comments-open'>{BODY}</article>",
+    "<article><p>{}<section id=related-work><h2>{}</h2><p>{}</section><section id=side-effects><p>{}".format(*ARTICLE),
+    "<article><header><p>{}<h2>{}</h2></header><p>{}<p>{}</article>".format(*ARTICLE),
+    f"<article><ins class=adsbygoogle>{NOISE}</ins>{BODY.replace('</p>', '<span class=ad>Buy now</span></p>')}",
+    f"<article><p>{prose('teaser', 11)}</article><div>{BODY}</div>",
 ]
 
 
@@ -57,13 +78,48 @@ def test_the_tree_asks_about_neighbours(tree):
 def test_unseen_layouts_and_odd_rows(spark, tree):
     cases = [(page, "\n".join(ARTICLE)) for page in LAYOUTS + LAYOUTS[:1]]
     cases += [(None, ""), ("", ""), ("<html><img src=x>", ""), (f"<nav>{MENU}", "")]
+    brief = prose("brief", 20)
+    cases += [(f"<article><p>{brief}</article><div>{prose(size, size)}</div>", brief) for size in (20, 200, 400)]
     cases.append((f"<article>{BODY * 5000}", "\n".join(ARTICLE * 5000)))
     pages = spark.createDataFrame(list(enumerate(page for page, _ in cases)), "page_id long, html string")
     result = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS _blocks"), tree)
-    same_rows(result, enumerate(text for _, text in cases))
+    same_rows(result.select("page_id", "text", "_blocks"), [(at, text, 2) for at, (_, text) in enumerate(cases)])
     assert extract_main_text(pages.limit(0), tree).collect() == []
 
 
+def verdicts(tree, blocks):
+    """The model's own verdict on each block, with features put together in plain Python."""
+
+    def feature(at, field):
+        return float(getattr(blocks[at], field)) if 0 <= at < len(blocks) else 0.0
+
+    vectors = ([feature(at + step, field) for field, step in FEATURES.values()] for at in range(len(blocks)))
+    return [tree.predict(Vectors.dense(vector)) == 1 for vector in vectors]
+
+
+def test_the_column_expression_keeps_what_the_model_predicts(spark, tree):
+    pages = built_in_pages()
+    pages += [re.sub(r'class="[^"]*"|</?(?:article|main|nav)>', "", page) for page in pages]
+    kept = (compress(blocks, verdicts(tree, blocks)) for blocks in map(text_blocks, pages))
+    result = extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), tree)
+    same_rows(result, enumerate("\n".join(block.text for block in blocks) for blocks in kept))
+
+
+def test_blocks_of_layouts_that_were_kept_out_of_training(spark):
+    pages, right = built_in_pages(), {"as marked": [], "without names": [], "without markup": []}
+    for fold in range(3):
+        tree = train_block_tree(labelled_blocks(spark, [page for at, page in enumerate(pages) if at % 3 != fold]))
+        for page in pages[fold::3]:
+            nameless = re.sub(r'(?:class|id|role)="[^"]*"', "", page)
+            bare = re.sub(r"(</?)(?:article|aside|footer|form|header|main|nav)\b", r"\1div", nameless)
+            for results, blocks in zip(right.values(), map(text_blocks, (page, nameless, bare)), strict=True):
+                truths = (block.text.startswith(CONTENT_MARK) for block in blocks)
+                results += map(eq, truths, verdicts(tree, blocks))
+    accuracies = {version: fmean(results) for version, results in right.items()}
+    print(accuracies)
+    assert accuracies["as marked"] >= 0.9 and min(accuracies.values()) >= 0.75
+
+
 def test_pages_give_their_articles(spark, data_dir, tree):
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "html")
 
