@@ -1,5 +1,6 @@
 """Ready-made queries over a folder with the tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from string import ascii_lowercase, ascii_uppercase
 
@@ -40,13 +41,19 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_recurring_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a new ledger of all documents."""
+def totals_after_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """The totals of a new ledger after named ``batches`` of inserts, revisions and deletes. Replays count once."""
     ledger = TokenLedger(spark, scratch_folder(spark))
-    ledger.commit("first-count", count_tokens(read_corpus(spark, data_dir), [PieceModel.load()]))
+    for batch_id, changes in batches:
+        ledger.commit(batch_id, changes)
     return ledger.totals()
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a new ledger of all documents."""
+    return totals_after_batches(spark, [("count", count_tokens(read_corpus(spark, data_dir), [PieceModel.load()]))])
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its main text and that text's length."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))

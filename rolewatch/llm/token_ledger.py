@@ -1,8 +1,10 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes instead of recounts."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -11,11 +13,13 @@ from rolewatch.llm.batches import Columns, map_texts
 from rolewatch.llm.pieces import PieceModel
 from rolewatch.operators.bloom import prefiltered
 from rolewatch.operators.keyed import join_skewed
+from rolewatch.plans.compaction import Compaction, compact_log
 from rolewatch.session import stored
 from rolewatch.sources.logs import AppendLog
 
 WHITE_SPACE = "white_space@1"
 GROUP = ["source", "lang", "tokenizer"]
+MAX_LISTED_IDS = 1000
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
@@ -41,15 +45,32 @@ def _net(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.where((F.col("n_docs") != 0) | (F.col("n_tokens") != 0))
 
 
+def _label(batch_id: str | int) -> str:
+    """A batch id as a load's label. Any but a plain one goes by its digest, which no plain one can look like."""
+    name = str(batch_id)
+    return name if re.fullmatch("[A-Za-z0-9_-]{1,100}", name) else f"sha256.{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _near_ids(rows: DataFrame) -> Column:
+    """A filter that holds for every ``doc_id`` of ``rows``, and that Parquet can apply to its statistics."""
+    doc_id, ids = F.col("doc_id"), rows.select("doc_id").dropna()
+    listed = [row.doc_id for row in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) <= MAX_LISTED_IDS:
+        return doc_id.isNull() | doc_id.isin(listed)
+    return doc_id.isNull() | doc_id.between(*ids.agg(F.min(doc_id), F.max(doc_id)).first())
+
+
 class TokenLedger:
     """A folder with a log of signed changes per document, and the totals after each batch of them.
 
     A batch counts from the moment its deltas are in the log, which is one rename. Stored totals only save
     adding the log up again, so a job that stops between the two leaves the right result. One writer at a time.
+    Deltas are sorted by ``doc_id``, so a small batch reads only the pages of the log that may hold its documents.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.deltas = AppendLog(spark, f"{path}/deltas", StructType.fromDDL(f"doc_id long, {_TOTALS}"))
+        schema = StructType.fromDDL(f"doc_id long, {_TOTALS}")
+        self.deltas = AppendLog(spark, f"{path}/deltas", schema, sort_by=["doc_id"])
         self._rollups = AppendLog(spark, f"{path}/totals", StructType.fromDDL(_TOTALS))
 
     def totals(self) -> DataFrame:
@@ -66,14 +87,18 @@ class TokenLedger:
         and ``tokenizer`` together replace what the ledger holds for them, so a new document is inserted, and a
         known one is revised and may move to another group. A row with ``deleted`` true adds nothing in its
         place; for an unknown document it does nothing. Repeated rows count each, all null ids are one id, and a
-        null count is 0.
+        null count is 0. Any text serves as ``batch_id``, and an empty batch changes nothing.
         """
-        is_new = self.deltas.find(str(batch_id)) is None
+        is_new = self.deltas.find(_label(batch_id)) is None
         if is_new:
-            self.deltas.append(self._signed(changes), str(batch_id))
+            self.deltas.append(self._signed(changes), _label(batch_id), gathered=True)
         self._rollups.append(self.totals(), f"after-{len(self.deltas.load_ids())}")
         return is_new
 
+    def compact(self) -> Compaction:
+        """Merge the deltas of many batches into files by ranges of ``doc_id``, of which a small batch opens few."""
+        return compact_log(self.deltas)
+
     def writer(self, changes: DataFrame, name: str) -> DataStreamWriter:
         """Commit each micro-batch of a stream exactly once. Use a new ``name`` with a new checkpoint."""
         return changes.writeStream.foreachBatch(lambda batch, number: self.commit(f"{name}-{number}", batch))
@@ -87,7 +112,8 @@ class TokenLedger:
             F.count_if(~deleted).alias("n_docs"), F.coalesce(n_tokens, F.lit(0)).alias("n_tokens")
         )
         additions = stored(additions).withColumn("entry", entry)
-        history = prefiltered(self.deltas.read().withColumn("entry", entry), additions, ["entry"])
+        nearby = self.deltas.read().where(_near_ids(additions))
+        history = prefiltered(nearby.withColumn("entry", entry), additions, ["entry"])
         held = join_skewed(history, additions.select("entry"), ["entry"], "left_semi").drop("load_id")
         retractions = held.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
         return _net(additions.unionByName(retractions), ["doc_id", *GROUP])

@@ -1,11 +1,14 @@
+import random
 from collections import Counter
 
 import pytest
 
 from rolewatch.llm.pieces import PieceModel
+from rolewatch.llm.queries import totals_after_batches
 from rolewatch.llm.token_ledger import WHITE_SPACE, TokenLedger, count_tokens
 from rolewatch.sources import files
 from tests.llm.support import documents, odd_rows, same_rows
+from tests.support import executed_plans
 
 CHANGES = "doc_id long, source string, lang string, tokenizer string, n_tokens long, deleted boolean"
 
@@ -63,6 +66,29 @@ def test_a_stopped_commit_counts_wholly_or_not_at_all(spark, tmp_path, monkeypat
     same_rows(ledger.totals(), [("s", "en", "v1", 1, 7)])
 
 
+def test_random_batches_of_any_name_add_up_to_a_recount(spark):
+    generator, held, batches = random.Random(3), {}, []
+    for name, size in [("a", 1200), ("crawl.complete", 30), ("crawl", 1100), ("../é x", 5), ("", 40)]:
+        ids = generator.sample([None, *range(1500)], size)
+        draw = generator.choice
+        rows = [(doc_id, draw("st"), None, "v1", draw(range(9)), draw([True, False, False])) for doc_id in ids]
+        held |= {row[0]: row for row in rows}
+        batches.append((name, changes(spark, *rows)))
+    counts = {source: [row[4] for row in held.values() if row[1] == source and not row[5]] for source in "st"}
+    recount = [(source, None, "v1", len(each), sum(each)) for source, each in counts.items()]
+    same_rows(totals_after_batches(spark, batches + batches[1:2]), recount)
+
+
+def test_a_small_batch_tells_the_files_which_documents_it_needs(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.commit("first", changes(spark, *((doc_id, "s", "en", "v1", 2, False) for doc_id in range(50))))
+    ledger.compact()
+    plans = executed_plans(spark, lambda: ledger.commit("second", changes(spark, (7, "s", "en", "v1", 5, False))))
+    assert "PushedFilters: [Or(IsNull(doc_id),EqualTo(doc_id,7))]" in "".join(plans)
+    assert not ledger.commit("first", changes(spark))
+    same_rows(ledger.totals(), [("s", "en", "v1", 50, 103)])
+
+
 def test_a_stream_of_odd_rows_adds_up_to_a_recount(spark, tmp_path):
     model, ledger, tokens = PieceModel.load(), TokenLedger(spark, f"{tmp_path}/ledger"), Counter()
     counted = count_tokens(documents(spark, odd_rows(), clashing=True), [model])
