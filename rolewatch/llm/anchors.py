@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from rolewatch.llm.batches import Columns, list_rows, map_batches
 from rolewatch.operators.bloom import prefiltered
-from rolewatch.session import local_rows
+from rolewatch.session import local_rows, stored
 
 CODE_LENGTH = 31
 COVERING_RADIUS = 1
@@ -117,8 +117,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
         # A close pair meets at both its homes. The higher one is enough.
         .where(F.col("anchor") >= F.col("home"))
     )
+    # Ranges are drawn from a sample, for which the fan-out would otherwise run a second time.
+    arriving = stored(prefiltered(visitors, residents, ["anchor"]).select("anchor", "fingerprint"))
     meetings = (
-        _blocks(prefiltered(visitors, residents, ["anchor"]), "visitors", block_size)
+        _blocks(arriving, "visitors", block_size)
         .join(_blocks(residents, "residents", block_size), "anchor")
         .where((F.size("visitors") + F.size("residents") > 2) | (F.get("visitors", 0) != F.get("residents", 0)))
         .repartition("anchor", F.get("visitors", 0), F.get("residents", 0))

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from rolewatch.llm.anchors import link_fingerprints
 from rolewatch.llm.batches import Columns, map_texts
-from rolewatch.llm.corpus import DOC, document_key
+from rolewatch.llm.corpus import DOC, document_key, keeps_other_columns
 from rolewatch.operators.bloom import split_by_keys
 from rolewatch.operators.components import connected_components
 from rolewatch.operators.keyed import join_skewed
@@ -18,6 +18,7 @@ from rolewatch.session import materialize, stored
 SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+FINGERPRINTS_PER_TASK = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -40,7 +41,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         return [[fingerprint(text, shingle_words) for text in texts]]
 
     rows = stored(map_texts(docs.select(document_key(), "text"), compute, "fingerprint long"))
-    distinct = materialize(rows.select("fingerprint").distinct())
+    # Few bytes, but each row fans out some hundred times: a stated number keeps Spark from merging the partitions.
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // FINGERPRINTS_PER_TASK)
+    distinct = materialize(rows.select("fingerprint").distinct().repartition(n_tasks, F.xxhash64("fingerprint")))
     roots = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = join_skewed(rows, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids_first = F.struct(F.col(DOC).doc_id.isNull(), DOC)
@@ -56,6 +59,7 @@ def simhash_components(
     Fingerprints link at ``max_distance`` or fewer differing bits, and no link is missed. ``component_id`` is
     the smallest ``doc_id`` that links lead to; it is null only if none of those documents has an id. Null and
     blank texts have fingerprint zero and link like any other. Equal fingerprints are searched for once.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         f"{DOC}.doc_id",
@@ -65,6 +69,7 @@ def simhash_components(
     )
 
 
+@keeps_other_columns
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
