@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolewatch.llm.batches import Columns, expand_texts, list_column, map_texts, shingle_hashes, word_hashes
-from rolewatch.llm.corpus import DOC, document_key, with_findings
-from rolewatch.operators import bloom
+from rolewatch.llm.corpus import DOC, document_key, keeps_other_columns, with_findings
+from rolewatch.operators.bloom import BIT_SHIFTS, WORDS, filter_words
 from rolewatch.operators.keyed import broadcast_if_small, join_skewed
 from rolewatch.session import materialize, stored
 
@@ -80,8 +80,8 @@ def _windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
 
 def _probe(wanted: DataFrame, widths: list[int]) -> Probe:
     """A function from a text's words to the places and hashes of the shingles that may be in ``wanted``."""
-    filled = bloom.filter_words(wanted, F.col("shingle")).toArrow()
-    table = np.zeros(bloom.WORDS, np.int64)
+    filled = filter_words(wanted, F.col("shingle")).toArrow()
+    table = np.zeros(WORDS, np.int64)
     table[filled[0].to_numpy()] = filled[1].to_numpy()
     shared = wanted.sparkSession.sparkContext.broadcast(table)
 
@@ -89,8 +89,8 @@ def _probe(wanted: DataFrame, widths: list[int]) -> Probe:
         hashes, places, found = word_hashes(words), [], []
         for width in widths:
             shingles = shingle_hashes(hashes, width).view(np.int64)
-            bits, passes = shared.value[shingles & (bloom.WORDS - 1)], 1
-            for shift in bloom.BIT_SHIFTS:
+            bits, passes = shared.value[shingles & (WORDS - 1)], 1
+            for shift in BIT_SHIFTS:
                 passes &= bits >> (shingles >> shift & 63)
             places.append(np.flatnonzero(passes))
             found.append(shingles[places[-1]])
@@ -181,11 +181,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     Words are runs of ASCII letters, digits and any other than ASCII characters, with A-Z in lower case.
     ``hit_words`` are the sorted places, from 0, of the words inside an occurrence of a window, and ``item_ids``
     the sorted ids, as text, of the items that have such a window. Null and empty texts have no words. An item
-    without id hits words but is not listed, and repeated items count once.
+    without id hits words but is not listed, and repeated items count once. Texts of any length are read whole;
+    without documents there are no rows, and without items no hits.
     """
     return _overlaps(docs, benchmark, rules).select(f"{DOC}.doc_id", "n_words", "hit_words", "item_ids", "contaminated")
 
 
+@keeps_other_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
     """The whole rows of ``docs`` that :func:`benchmark_overlaps` does not find contaminated."""
     found = _overlaps(docs, benchmark, rules).where("contaminated").select(DOC, F.lit(True).alias("_contaminated"))

@@ -90,7 +90,8 @@ def encode_pieces(
     Piece ``i`` stands for the UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]`` of the original text.
     Where one character becomes several pieces, the last has its span and the others are empty. The begin and
     end ids cover whatever normalization trimmed. Null is encoded as the empty text, bytes that are not UTF-8
-    as U+FFFD, and each repeated row on its own.
+    as U+FFFD, and each repeated row on its own. Texts of any length are encoded whole, and an empty table gives an
+    empty result.
 
     With ``pack``, ids and offsets are not arrays but bytes, as little-endian unsigned 32-bit integers, which is
     how training shards hold them. ``round_trip`` adds the text that the ids are ``decoded`` to.

@@ -63,5 +63,17 @@ def test_verdicts_agree_with_labels_and_no_rule_has_a_veto(spark, data_dir):
     assert judge_quality(only_good).where(~F.col("base_failed") & ~F.col("kept")).count() <= 1
 
 
+def test_the_posterior_follows_from_the_votes_by_bayes_rule(spark, tiny_dir):
+    judged = judge_quality(read_corpus(spark, tiny_dir)).collect()
+    model = fit_quality_model(Counter(tuple(row.votes) for row in judged), len(judged[0].votes))
+    for row in judged:
+        chances = {GOOD: model.good_share, BAD: 1 - model.good_share}
+        for vote, right in zip(row.votes, model.accuracies, strict=True):
+            for kind in chances if vote != ABSTAIN and right[GOOD] + right[BAD] > 1 else ():
+                chances[kind] *= right[kind] if vote == kind else 1 - right[kind]
+        assert row.quality == pytest.approx(chances[GOOD] / sum(chances.values()), abs=1e-9)
+        assert row.kept == (row.quality >= 0.5 and not row.base_failed)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
