@@ -1,52 +1,76 @@
 """From raw documents to token ids for training: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All read
+texts of any length whole, give no rows for an empty table, and leave out columns other than ``COLUMNS``, whatever
+their names. Each says what becomes of null texts and repeated rows.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolewatch.llm.corpus import WORD, read_corpus, training_rows
 from rolewatch.llm.decontamination import drop_contaminated
-from rolewatch.llm.language import identify_languages, is_identified, train_language_model
-from rolewatch.llm.line_templates import drop_recurring_lines
+from rolewatch.llm.language import UNDETERMINED, LanguageModel, identify_languages, is_identified, train_language_model
+from rolewatch.llm.line_templates import TemplateRules, drop_recurring_lines
 from rolewatch.llm.pieces import PieceModel, encode_pieces
 from rolewatch.llm.simhash import drop_near_duplicates
 from rolewatch.session import build_session, stored
 
+logger = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no learned language reaches a probability of half."""
-    model = train_language_model(training_rows(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents without letters, and those in which no learned language reaches a probability of half.
+
+    Without a ``model``, one is learned from the documents' own ``lang``. If none has any, as in a raw crawl, a warning
+    is logged and all documents with a letter stay. Repeated rows stay or go together.
+    """
+    model = model or train_language_model(training_rows(docs))
+    if model.languages == (UNDETERMINED,):
+        logger.warning("There is no language to learn from; pass a trained model to filter by language")
+        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs.select(COLUMNS), model).where(is_identified()).select(COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines of recurring templates, and drop the documents that had no other words.
 
-    The first line of each template stays, or a much-copied document would vanish together with its copies.
+    The first line of each template stays. Copies and near copies of a document are left for the next stage instead of
+    being cut to stubs. Null and blank texts stay as they are, and repeated rows are one document.
     """
-    cleaned = drop_recurring_lines(docs.select(COLUMNS), keep_first=True)
+    cleaned = drop_recurring_lines(docs.select(COLUMNS), TemplateRules(copy_share=0.8), keep_first=True)
     kept = cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Repeated rows become one, and so do all null and blank texts.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, their byte ``offsets``, and the text they are ``decoded`` to."""
+    """Replace each text by its SentencePiece ``ids``, their byte ``offsets``, and the text they are ``decoded`` to.
+
+    A null text is encoded as the empty one, and each repeated row on its own.
+    """
     return encode_pieces(docs.select(COLUMNS), PieceModel.load(), round_trip=True)
 
 

@@ -1,19 +1,20 @@
 """Dropping lines whose template recurs across documents, with DataFrame functions only.
 
 Lines are parsed as a log parser does (He et al., "Drain", 2017). Tokens with a digit are variable from the
-start. A tree of fixed depth then routes each line by its token count and leading tokens to a leaf, and within
-a leaf the fields that vary become wildcards too. That last step counts tokens by position instead of reading
-lines one by one, so it does not depend on their order and needs no leaf in one task.
+start. A tree of fixed depth then routes each line by its token count and leading tokens to a leaf; where too few
+lines come, it tries the wildcard child of each level. Within a leaf the fields that vary become wildcards too. That
+last step counts tokens by position instead of reading lines one by one, so it does not depend on their order and needs
+no leaf in one task.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolewatch.llm.corpus import DOC, WORD, document_key, with_findings, without_places
-from rolewatch.operators.bloom import prefiltered
-from rolewatch.operators.keyed import join_skewed
+from rolewatch.llm.corpus import DOC, WORD, document_key, keeps_other_columns, with_findings, without_places
+from rolewatch.operators.bloom import prefiltered, split_by_keys
+from rolewatch.operators.keyed import first_per_key, join_skewed
 from rolewatch.session import stored
 
 WILDCARD = "<*>"
@@ -27,16 +28,22 @@ class TemplateRules:
     ``depth`` leading tokens choose the leaf; prose needs more of them than logs, as many sentences open alike.
     A line is generalized only if the share ``similarity`` of its tokens is common in its leaf. A template
     recurs if ``min_docs`` documents have it.
+
+    With a ``copy_share``, a document that has so much of its text in recurring lines is taken for a copy, and all
+    copies count as one document. They then stay whole, but for lines that mostly other documents have, so that a
+    search for near duplicates can still recognize them.
     """
 
     min_docs: int = 5
     depth: int = 3
     similarity: float = 0.7
+    copy_share: float | None = None
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return docs.select(document_key(), "text").select(DOC, lines).withColumn("wording", F.xxhash64("line"))
+    sized = docs.select(document_key(), "text", F.octet_length("text").alias("text_bytes"))
+    return sized.select(DOC, "text_bytes", lines).withColumn("wording", F.xxhash64("line"))
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
@@ -46,15 +53,34 @@ def _tokenized(lines: DataFrame) -> DataFrame:
     return lines.withColumn("masked", masked).withColumn("tokens", F.regexp_extract_all(usable, F.lit(WORD), 0))
 
 
+def _wildcard_leaves(depth: int) -> Column:
+    """The leaves that ``tokens`` reach if one leading token is taken for a field, and the next one read instead."""
+
+    def leaf(skipped: int) -> Column:
+        path = F.slice("tokens", 1, skipped), F.lit(WILDCARD), F.slice("tokens", skipped + 2, depth - skipped)
+        return F.xxhash64(F.size("tokens"), F.lit(skipped), *path)
+
+    return F.when(F.size("tokens") > depth, F.array(*map(leaf, range(depth))).cast("array<long>"))
+
+
+def _by_leaf_size(lines: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """The ``lines`` whose leaf has enough of them for a template to recur, with that ``count``, and the others."""
+    busy = stored(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_docs))
+    likely, rest = split_by_keys(lines, busy, ["leaf"])
+    return join_skewed(likely, busy, ["leaf"]), rest.unionByName(join_skewed(likely, busy, ["leaf"], "left_anti"))
+
+
 def _in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines, as hashes, whose leaf has enough lines for a template to recur. Equal tokens are one ``variant``."""
     leaf = F.when(F.size("tokens") > 0, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.depth)))
-    parsed = _tokenized(_lines(docs)).select(
-        DOC, "line_no", "wording", leaf.alias("leaf"), F.xxhash64("tokens").alias("variant")
-    )
-    routed = stored(parsed).where(F.col("leaf").isNotNull())
-    busy = stored(routed.groupBy("leaf").count().where(F.col("count") >= rules.min_docs))
-    return stored(join_skewed(prefiltered(routed, busy, ["leaf"]), busy, ["leaf"], "left_semi"))
+    share = ((F.octet_length("line") + 1) / (F.col("text_bytes") + 1)).cast("decimal(8, 7)").alias("share")
+    hashes = leaf.alias("leaf"), _wildcard_leaves(rules.depth).alias("others"), F.xxhash64("tokens").alias("variant")
+    routed = stored(_tokenized(_lines(docs)).select(DOC, "line_no", share, "wording", *hashes))
+    placed, stray = _by_leaf_size(routed.where(F.col("leaf").isNotNull()), rules)
+    rerouted, _ = _by_leaf_size(stray.drop("leaf").select("*", F.posexplode("others").alias("level", "leaf")), rules)
+    line = [DOC, "line_no", "share", "wording", "leaf", "variant"]
+    fullest = first_per_key(rerouted, [F.xxhash64(DOC, "line_no")], [F.desc("count"), "level"])
+    return stored(placed.select(line).union(fullest.select(line)))
 
 
 def _templates(docs: DataFrame, routed: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -89,11 +115,21 @@ def _templates(docs: DataFrame, routed: DataFrame, rules: TemplateRules) -> Data
     )
 
 
+def _without_copied(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring ``lines`` less those that recur only because whole documents do."""
+    kinds = lines.groupBy(DOC).agg((F.sum("share") >= rules.copy_share).alias("is_copy"))
+    judged = stored(join_skewed(lines, kinds, [DOC]))
+    others = judged.where("NOT is_copy").groupBy("template_id").agg(F.count_distinct(DOC).alias("n_others"))
+    n_others, n_copies = F.col("n_others"), F.col("n_docs") - F.col("n_others")
+    recurs = (n_others + F.sign(n_copies) >= rules.min_docs) & (~F.col("is_copy") | (n_others >= n_copies))
+    return join_skewed(judged, others, ["template_id"]).where(recurs).select(lines.columns)
+
+
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines whose template recurs: document key, ``line_no``, ``template_id``, ``n_docs`` and ``is_first``."""
     routed = _in_busy_leaves(docs, rules)
     templates = _templates(docs, routed, rules).select("variant", F.xxhash64("template").alias("template_id"))
-    uses = stored(join_skewed(routed, templates, ["variant"]).select(DOC, "line_no", "template_id"))
+    uses = stored(join_skewed(routed, templates, ["variant"]).select(DOC, "line_no", "share", "template_id"))
     place = F.struct(DOC, "line_no")
     recurring = (
         uses.groupBy("template_id", DOC)
@@ -102,9 +138,11 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         .agg(F.count("*").alias("n_docs"), F.min(place).alias("first"))
         .where(F.col("n_docs") >= rules.min_docs)
     )
-    return join_skewed(uses, recurring, ["template_id"]).withColumn("is_first", place == F.col("first")).drop("first")
+    lines = join_skewed(uses, recurring, ["template_id"]).withColumn("is_first", place == F.col("first")).drop("first")
+    return (lines if rules.copy_share is None else _without_copied(stored(lines), rules)).drop("share")
 
 
+@keeps_other_columns
 def drop_recurring_lines(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), *, keep_first: bool = False
 ) -> DataFrame:
@@ -113,6 +151,7 @@ def drop_recurring_lines(
     With ``keep_first``, the first line of each template stays in the document with the smallest ``doc_id``.
     Lines end at ``\\n``; blank lines always stay. A null text stays null, and a text that loses all its lines
     becomes empty. Repeats within a document and repeated rows count as one document. Other columns pass through.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     lines = recurring_lines(docs, rules)
     dropped = lines.where(~F.col("is_first")) if keep_first else lines

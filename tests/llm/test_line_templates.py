@@ -1,5 +1,9 @@
-from rolewatch.llm.line_templates import drop_recurring_lines
-from tests.llm.support import documents, odd_rows, prose, python_steps, same_rows
+import math
+import random
+from collections import Counter, defaultdict
+
+from rolewatch.llm.line_templates import TemplateRules, drop_recurring_lines
+from tests.llm.support import assert_kept_theirs, documents, odd_rows, prose, python_steps, same_rows
 
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed", "Ed", "Ed"]
 
@@ -35,12 +39,78 @@ def test_recurring_templates_go_and_all_else_stays(spark):
     assert python_steps(spark, compare) == set()
 
 
+def plain_line_dedup(rows):
+    """The same rules with dictionaries."""
+
+    def tokens(line):
+        masked = tuple("<*>" if any(map(str.isdigit, token)) else token for token in line.split())
+        return masked if any(map(str.isalpha, "".join(masked))) else tuple(line.split())
+
+    def paths(variant):
+        skipping = [(at, *variant[:at], *variant[at + 1 : 4]) for at in range(3) if len(variant) > 3]
+        return [(len(variant), path) for path in (variant[:3], *skipping)]
+
+    def leaf(variant):
+        own, *others = paths(variant)
+        fullest = max(others, key=sizes.__getitem__, default=own)
+        return fullest if sizes[own] < 5 <= sizes[fullest] else own
+
+    def template(variant):
+        own = [supports[leaf(variant), at, token] for at, token in enumerate(variant)]
+        reached = sorted(own, reverse=True)[math.ceil(round(0.7 * len(own), 9)) - 1]
+        stays = (reached < 5 or (support >= 5 and 2 * support > reached) for support in own)
+        return tuple(token if keep else "<*>" for token, keep in zip(variant, stays, strict=True))
+
+    uses = [(doc_id, tokens(line)) for doc_id, text in rows for line in text.split("\n") if line.split()]
+    sizes = Counter(paths(each)[0] for _, each in uses)
+    sizes.update([path for _, each in uses if sizes[paths(each)[0]] < 5 for path in paths(each)[1:]])
+    supports = Counter((leaf(each), at, token) for _, each in set(uses) for at, token in enumerate(each))
+    holders = defaultdict(set)
+    for doc_id, variant in uses:
+        holders[template(variant)].add(doc_id)
+    for doc_id, text in rows:
+        kept = (line for line in text.split("\n") if not line.split() or len(holders[template(tokens(line))]) < 5)
+        yield doc_id, "\n".join(kept)
+
+
+def test_random_lines_against_a_plain_version(spark):
+    generator = random.Random(0)
+    patterns = [prose(number, number % 9, 6).split() for number in range(70)]
+
+    def line():
+        fields = [prose(generator.random(), 1, 30), f"v{generator.randrange(99)}"]
+        return " ".join(generator.choices([word, *fields], [10, 1, 1])[0] for word in generator.choice(patterns))
+
+    rows = [(doc_id, "\n".join(line() for _ in range(5))) for doc_id in range(150)]
+    result = drop_recurring_lines(documents(spark, rows, clashing=True))
+    same_rows(result.select("doc_id", "text"), plain_line_dedup(rows))
+    assert 150 < sum(row.n_dropped_lines for row in result.collect()) < 600
+    assert_kept_theirs(result)
+
+
+def test_near_copies_can_count_as_one_document(spark):
+    shared, notice = "\n".join(prose(-number, 12) for number in range(1, 11)), "Accept all cookies"
+    own = {doc_id: prose(doc_id, 30) if doc_id < 12 else f"{shared}\n{prose(doc_id, 3)}" for doc_id in range(20)}
+    rows = [(doc_id, f"{text}\n{notice}") for doc_id, text in own.items()]
+    result = drop_recurring_lines(documents(spark, rows), TemplateRules(copy_share=0.8))
+    same_rows(result.select("doc_id", "text"), own.items())
+
+
 def test_the_first_line_of_a_template_can_stay(spark):
     rows = [(doc_id, f"Seen {doc_id} times\nSeen 0 times") for doc_id in (7, 3, 5, 9, 8)]
     result = drop_recurring_lines(documents(spark, rows), keep_first=True)
     same_rows(result.select("doc_id", "text"), [(3, "Seen 3 times"), (5, ""), (7, ""), (8, ""), (9, "")])
 
 
+def test_a_name_among_the_leading_tokens_is_a_field(spark):
+    def lines(name):
+        return f"Posted by {name} in the general forum of this site\nUser {name} logged in\n{name} likes this very much"
+
+    rows = [(doc_id, f"{lines(prose(doc_id, 1))}\n{prose(-doc_id, 9)}") for doc_id in range(1, 11)]
+    result = drop_recurring_lines(documents(spark, rows))
+    same_rows(result.select("doc_id", "text"), [(doc_id, prose(-doc_id, 9)) for doc_id in range(1, 11)])
+
+
 def test_a_frequent_value_does_not_split_its_template(spark):
     names = ["Ada"] * 6 + ["Bo"] * 6 + ["Cy"]
     rows = [(doc_id, f"Send your questions to {name} today") for doc_id, name in enumerate(names)]

@@ -13,9 +13,13 @@ import pytest
 
 import corpus_pipeline
 from rolewatch.llm import queries, sql
-from rolewatch.llm.pieces import PieceModel
+from rolewatch.llm.corpus import read_corpus
+from rolewatch.llm.decontamination import drop_contaminated
+from rolewatch.llm.pieces import PieceModel, encode_pieces
+from rolewatch.llm.simhash import drop_near_duplicates
 from rolewatch.llm.token_ledger import WHITE_SPACE
-from tests.llm.support import prose, same_rows
+from rolewatch.session import stored
+from tests.llm.support import assert_kept_theirs, documents, odd_rows, prose, same_rows
 from tests.llm.test_manifest import digest, plain_leaf, plain_manifest
 from tests.llm.test_simhash import close_pairs, plain_fingerprint, smallest_reachable
 
@@ -109,6 +113,25 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, tmp_path):
     assert result.count() > 0.85 * len(given)
 
 
+def test_a_raw_crawl_with_odd_rows_and_near_copies_goes_through_whole(spark, tiny_dir, caplog):
+    shared = "\n".join(prose(-number, 60) for number in range(1, 41))
+    rows = odd_rows() + [(doc_id, f"{shared}\n{prose(doc_id, 1)}") for doc_id in range(20)]
+    docs = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs.selectExpr("*", "'theirs' AS _doc", "'theirs' AS score"), tiny_dir))
+    found = docs.select("doc_id", "decoded").collect()
+    assert [row.decoded for row in found if row.doc_id in range(20)] == [rows[-20][1]]
+    assert {(9005, rows[5][1]), (9007, rows[7][1])} <= set(found) and len(found) == 9
+    assert "no language to learn" in caplog.text
+
+
+def test_operators_that_return_whole_rows_keep_clashing_columns(spark, tiny_dir):
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, None)], clashing=True)
+    assert_kept_theirs(drop_near_duplicates(docs))
+    assert_kept_theirs(drop_contaminated(docs, read_corpus(spark, tiny_dir, "benchmark")))
+    assert_kept_theirs(encode_pieces(docs, PieceModel.load()))
+
+
 def test_every_stage_takes_an_empty_table(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").limit(0)
     *filters, last = (stage(spark, docs, tiny_dir) for _, stage in corpus_pipeline.STAGES)
