@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a sequence.
 
 Sequences stand side by side in the columns of a (position, sequence) matrix of byte values, filled up with
-``PAD``. Gates are in the order reset, update, candidate.
+``PAD``. Gates are in the order reset, update, candidate. They squash by the softsign, ``x / (1 + |x|)``, which is
+several times cheaper than ``tanh`` on processors for which NumPy has no fast version of that.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,12 +37,18 @@ def new_network(units: int, classes: int, random: np.random.Generator) -> Networ
     """Random weights. ``PAD`` shuts the update gate, so padding leaves the state as it is."""
     inputs = random.normal(0, 0.5, (2, 3, PAD + 1, units))
     inputs[:, 1] -= np.linspace(0, 3, units)
-    inputs[:, 1, PAD] = -1e4
+    inputs[:, 1, PAD] = -1e12
     recurrent = random.normal(0, units**-0.5, (2, 3, units, units))
     output = random.normal(0, 0.1, (2, classes, units))
     return Network(*(part.astype(np.float32) for part in (inputs, recurrent, output, np.zeros((classes, 1)))))
 
 
+def _squash(values: np.ndarray) -> None:
+    sizes = np.abs(values)
+    sizes += 1
+    values /= sizes
+
+
 def _sweep(network: Network, direction: int, symbols: np.ndarray) -> Iterator[_Step]:
     inputs, recurrent = network.inputs[direction], network.recurrent[direction]
     state = np.zeros((symbols.shape[1], inputs.shape[2]), inputs.dtype)
@@ -49,12 +56,11 @@ def _sweep(network: Network, direction: int, symbols: np.ndarray) -> Iterator[_S
         gates, recalled = inputs.take(row, axis=1), state @ recurrent
         sigmoids, (reset, update, candidate) = gates[:2], gates
         sigmoids += recalled[:2]
-        # The logistic function of 2x is (tanh(x) + 1) / 2, and tanh is the fastest of its kind in NumPy.
-        np.tanh(sigmoids, out=sigmoids)
+        _squash(sigmoids)
         sigmoids += 1
         sigmoids *= 0.5
         candidate += reset * recalled[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         after = candidate - state
         after *= update
         after += state
@@ -90,9 +96,9 @@ def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netw
     for direction, order in enumerate(DIRECTIONS):
         before, reset, update, recalled, candidate, after = map(np.stack, zip(*sweeps[direction], strict=True))
         # How the state after a step changes with what enters each gate from the byte and from the state before.
-        via_candidate = update * (1 - candidate**2)
-        via_reset = via_candidate * recalled * 2 * reset * (1 - reset)
-        via_update = (candidate - before) * 2 * update * (1 - update)
+        via_candidate = update * (1 - np.abs(candidate)) ** 2
+        via_reset = via_candidate * recalled * 2 * np.minimum(reset, 1 - reset) ** 2
+        via_update = (candidate - before) * 2 * np.minimum(update, 1 - update) ** 2
         from_byte = np.stack([via_reset, via_update, via_candidate])
         from_state = np.stack([via_reset, via_update, via_candidate * reset])
 

@@ -75,12 +75,15 @@ def test_copies_of_one_text_do_not_change_the_model(spark, docs):
 def plain_probabilities(network, text):
     """The network's equations, one byte at a time."""
 
+    def softsign(values):
+        return values / (1 + abs(values))
+
     def states(direction, symbols):
         state = np.zeros(network.inputs.shape[-1])
         for symbol in symbols:
             given, recalled = network.inputs[direction, :, symbol], state @ network.recurrent[direction]
-            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
-            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            reset, update = (1 + softsign(given[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * softsign(given[2] + reset * recalled[2])
             yield network.output[direction] @ state
 
     labels = []
