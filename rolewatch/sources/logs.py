@@ -13,7 +13,7 @@ from rolewatch.functions.times import day_of, utc_time
 from rolewatch.schemas import SNAPSHOTS
 from rolewatch.sources import files
 from rolewatch.sources.layout import COMPLETE, NOTE, NUMBER_WIDTH, Layout, load_number
-from rolewatch.sources.tables import FILES_PER_BATCH, UNCHECKED, Check, stream_parquet
+from rolewatch.sources.tables import FILES_PER_BATCH, UNCHECKED, Check, stream_loads, stream_parquet
 
 
 def _valid(label: str) -> str:
@@ -149,9 +149,7 @@ class AppendLog:
 
         Compaction repeats no row in it, as long as retired folders are cleared only after the stream has caught up.
         """
-        layout, schema = self.layout(), StructType(list(self.schema)).add("load_id", StringType())
-        loads = stream_parquet(self.spark, layout.stream_pattern(), schema, files_per_batch)
-        loads = loads.where(layout.is_first_copy()).select(self.schema.names)
+        loads = stream_loads(self.layout(), self.schema, files_per_batch)
         if not self.history:
             return loads
         return stream_parquet(self.spark, self.history, self.schema, files_per_batch).unionByName(loads)

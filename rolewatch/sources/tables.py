@@ -127,8 +127,18 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def stream_loads(log: Layout, schema: StructType, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Stream all present and future loads of a log, each row once although compaction copies it."""
+    with_load_id = StructType(list(schema)).add("load_id", StringType())
+    copies = stream_parquet(log.spark, log.stream_pattern(), with_load_id, files_per_batch)
+    return copies.where(log.is_first_copy()).select(schema.names)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream one of the input tables."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], files_per_batch)
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if (log := Layout(spark, path)).packs:
+        return stream_loads(log, schema, files_per_batch)
+    return stream_parquet(spark, path, schema, files_per_batch)

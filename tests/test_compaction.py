@@ -15,7 +15,7 @@ from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries import roles
 from rolewatch.sources import files
 from rolewatch.sources.logs import AppendLog
-from rolewatch.sources.tables import read_table
+from rolewatch.sources.tables import read_table, stream_table
 from rolewatch.streaming.runner import run_stream
 from tests.support import assert_same_rows, at, expected, frame, records, tuples
 
@@ -131,10 +131,14 @@ def test_queries_read_a_warehouse_that_the_command_has_compacted(spark, tiny_dir
     warehouse, raw = Warehouse(spark, tmp_path), read_table(spark, tiny_dir, "job_postings")
     warehouse.raw_log.append(raw.where("row_id % 2 = 0"))
     cli.main(["compact", warehouse.root])
+    shutil.rmtree(*warehouse.raw_log.layout().retired_folders)
     warehouse.raw_log.append(raw.where("row_id % 2 != 0"))
     assert_same_rows(read_table(spark, warehouse.raw_dir, "job_postings"), raw)
     assert_same_rows(warehouse.raw_log.read().select(schemas.JOB_POSTINGS.names), raw)
     assert_same_rows(roles.ghost_summary(spark, warehouse.raw_dir), expected(tiny_dir, "ghost_summary"))
+    stream, sizes = stream_table(spark, warehouse.raw_dir, "job_postings"), []
+    run_stream(stream, str(tmp_path / "progress"), lambda batch, _: sizes.append(batch.count()))
+    assert sum(sizes) == raw.count()
     assert len(list(Path(warehouse.raw_log.path).glob("_packs/pack=*/*.parquet"))) == 1
     with pytest.raises(ValueError, match="job_postings"):
         compact_warehouse(warehouse, ["postings"])
