@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rolewatch.llm.batches import ragged_range, scrambled, word_hashes
+from rolewatch.llm.batches import ODD_MULTIPLIER, ragged_range, scrambled, word_hashes
 
 COMPARISONS_AT_ONCE = 8192
 _SHUFFLE = np.uint32(0x9E3779B1)
@@ -77,8 +77,20 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def places_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each value its first place among the ``others``, or -1."""
-    return pc.index_in(values, pa.array(others)).fill_null(-1).to_numpy().astype(np.int64)
+    """For each value its first place among the ``others``, or -1.
+
+    A table with one place per slot answers for most, several times faster than the hash join that takes the rest.
+    """
+    bits = len(others).bit_length() + 2
+    slots, their_slots = ((each * ODD_MULTIPLIER >> np.uint64(64 - bits)).view(np.int64) for each in (values, others))
+    table, padded = np.full(1 << bits, len(others), np.int32), np.append(others, np.uint64(0))
+    np.minimum.at(table, their_slots, np.arange(len(others), dtype=np.int32))
+    places = table[slots].astype(np.int64)
+    places[places == len(others)] = -1
+    unsure = np.flatnonzero((places >= 0) & (padded[places] != values))
+    displaced = np.flatnonzero(others[table[their_slots]] != others)
+    places[unsure] = np.append(displaced, -1)[pc.index_in(values[unsure], pa.array(others[displaced])).fill_null(-1)]
+    return places
 
 
 def alignments(
@@ -92,7 +104,7 @@ def alignments(
     places = places_in(ours, theirs)
     shared, lacking = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
     is_new_lack = np.zeros(len(ours), bool)
-    is_new_lack[lacking[np.unique(ours[lacking], return_index=True)[1]]] = True
+    is_new_lack[lacking[places_in(ours[lacking], ours[lacking])]] = True
     lacks, shares = (np.cumulative_sum(flags, include_initial=True) for flags in (is_new_lack, places >= 0))
     possible = (lacks[span:] - lacks[:-span] <= (1 - similarity) * span + 1e-9) & (shares[span:] > shares[:-span])
     starts = np.flatnonzero(wanted & possible)
@@ -107,11 +119,32 @@ def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(matrix)), axis=1)
 
 
+def _only_covered(shingles: np.ndarray, starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that lie in a subsequence at one of the ``starts``, and those starts among them."""
+    is_covered = coverage(starts, starts + span - 1, len(shingles)) > 0
+    return shingles[is_covered], np.cumsum(is_covered)[starts] - 1
+
+
+def _all_new(shingles: np.ndarray, span: int) -> np.ndarray:
+    """For each start, whether every shingle of its subsequence is the first of its kind."""
+    return subsequence_digests(places_in(shingles, shingles) != np.arange(len(shingles)), span) == 0
+
+
 def jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, aligned: np.ndarray, span: int) -> np.ndarray:
     """The exact Jaccard similarity of the shingle sets of pairs of subsequences."""
-    similarities = np.empty(len(starts))
+    if not len(starts):
+        return np.empty(0)
+    (ours, starts), (theirs, aligned) = _only_covered(ours, starts, span), _only_covered(theirs, aligned, span)
+    similarities, places = np.empty(len(starts)), sliding_window_view(places_in(ours, theirs).astype(np.int32), span)
+    is_plain = _all_new(ours, span)[starts] & _all_new(theirs, span)[aligned]
     for offset in range(0, len(starts), COMPARISONS_AT_ONCE):
+        # Without repeats, a shingle is shared if its one place on the other side lies in the subsequence there.
         part = slice(offset, offset + COMPARISONS_AT_ONCE)
+        distances = places[starts[part]] - aligned[part, None].astype(np.int32)
+        overlap = np.count_nonzero(distances.view(np.uint32) < span, axis=1)
+        similarities[part] = overlap / (2 * span - overlap)
+
+        part = offset + np.flatnonzero(~is_plain[part])
         one, other = sliding_window_view(ours, span)[starts[part]], sliding_window_view(theirs, span)[aligned[part]]
         union = _distinct_per_row(np.hstack([one, other]))
         similarities[part] = (_distinct_per_row(one) + _distinct_per_row(other) - union) / union

@@ -103,7 +103,9 @@ def _words_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def compute(found: list[bytes]) -> Columns:
         return [pa.ListArray.from_arrays(*word_ids(found))]
 
-    return batches.map_texts(prefiltered(texts, wanted, [DOC]), compute, "words array<int>").dropDuplicates([DOC])
+    words = batches.map_texts(prefiltered(texts, wanted, [DOC]), compute, "words array<int>")
+    # With the very type that stored keys have, a join can use the shuffle that removes repeated rows.
+    return words.withColumn(DOC, F.col(DOC).cast(_KEY)).dropDuplicates([DOC])
 
 
 def _indexed(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -314,8 +316,8 @@ def _unsettled(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rul
     return stretches.withColumn("stretch", F.xxhash64(DOC, "origin"))
 
 
-def _with_counts(stretches: DataFrame) -> DataFrame:
-    """The stretches that have shingles in common with others: ``at`` which places, and the ``count`` of holders."""
+def _with_counts(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches that share enough shingles with others: ``at`` which places, and the ``count`` of holders."""
     shingles = stretches.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
     shared = stored(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     places = stretches.select("stretch", F.posexplode("shingles").alias("at", "shingle"))
@@ -324,7 +326,9 @@ def _with_counts(stretches: DataFrame) -> DataFrame:
         .groupBy("stretch")
         .agg(F.collect_list(F.struct("at", "count")).alias("each"))
     )
-    return stretches.join(counts.select("stretch", "each.at", "each.count"), "stretch")
+    smallest_size = rules.span - F.size("shingles") + F.size(F.array_distinct("shingles"))
+    has_enough = (F.size("at") >= rules.span) | (F.size("at") >= rules.similarity * smallest_size - 1e-9)
+    return stretches.join(counts.select("stretch", "each.at", "each.count"), "stretch").where(has_enough)
 
 
 class _Stretches:
@@ -374,7 +378,8 @@ def _probes(stretches: DataFrame, verified: list[DataFrame], rules: PassageRules
         matches = union_all(verified).where(_Kind.MATCHED.rows())
         matched = matches.groupBy(DOC).agg(F.collect_set(F.struct("first", "last")).alias("each"))
         stretches = stretches.join(matched.select(DOC, "each.first", "each.last"), DOC, "left")
-    return batches.map_batches(stretches, compute, _with_sketch("size int, rest int, family long"))
+    given = stretches.drop("unsettled", "may_repeat")
+    return batches.map_batches(given, compute, _with_sketch("size int, rest int, family long"))
 
 
 def _is_enough(overlap: Column, holder_size: Column | int, rules: PassageRules) -> Column:
@@ -397,7 +402,7 @@ def _holders(stretches: DataFrame, probes: DataFrame, rules: PassageRules) -> Da
         yield *laid.windows(laid.shingles, nodes, firsts, lasts), *traits
 
     columns = _with_sketch("own_size int, context long, typicality long", "own_")
-    every = batches.map_batches(stretches, compute, columns)
+    every = batches.map_batches(stretches.drop("open", "may_repeat"), compute, columns)
     # A probe with little rest can match only a holder that repeats some of its shingles, which few do.
     sizes = F.explode(F.array(F.lit(False), _is_enough(F.col("rest"), rules.span, rules)))
     sized, wanted = every.withColumn("is_full", F.col("own_size") == rules.span), probes.withColumn("is_full", sizes)
@@ -412,14 +417,39 @@ def _holders(stretches: DataFrame, probes: DataFrame, rules: PassageRules) -> Da
     )
 
 
-def _plausible(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
-    """Pair each probe with the earlier holders of its shingle that sizes and sketches do not rule out."""
+def _may_match(rules: PassageRules) -> Column:
+    """True for a probe and an earlier holder of its shingle that sizes and sketches do not rule out."""
     lacking = sum(F.bit_count(F.col(word).bitwiseAND(F.bitwise_not(f"own_{word}"))) for word in _SKETCH)
-    may_match = _is_enough(F.col("rest") - lacking, F.col("own_size"), rules) & (F.col("holder") < _place())
-    paired = join_skewed(probes, holders, ["signature"]).where(may_match)
+    return _is_enough(F.col("rest") - lacking, F.col("own_size"), rules) & (F.col("holder") < _place())
+
+
+def _plausible(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    paired = join_skewed(probes, holders, ["signature"]).where(_may_match(rules))
     return paired.select(DOC, "node", "first", "last", "family", "holder", "typicality")
 
 
+def _delegates(probes: DataFrame) -> DataFrame:
+    """The last probe of each family, which has all the earlier holders that any of its members has."""
+    return first_per_key(probes, ["family"], [_place().desc()])
+
+
+def _hopeful(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """At least the ``probes`` that some holder may match. For each family the search stops at the first."""
+    fits = F.explode(F.array(F.lit(True), F.col("own_size") == rules.span))
+    sized = probes.withColumn("is_full", _is_enough(F.col("rest"), rules.span, rules))
+    fitting = prefiltered(sized, holders.withColumn("is_full", fits), ["signature", "is_full"]).drop("is_full")
+    meets = (F.col("signature") == F.col("held")) & _may_match(rules)
+    families = _delegates(fitting).join(holders.withColumnRenamed("signature", "held"), meets, "left_semi")
+    return prefiltered(probes, families, ["family"])
+
+
+def _unmatched(probes: DataFrame, verified: DataFrame) -> DataFrame:
+    """The ``probes`` that no single run of matched starts covers."""
+    matched = verified.where(_Kind.MATCHED.rows()).select(DOC, "first", "last").toDF("owner", "start", "end")
+    covers = (F.col(DOC) == F.col("owner")) & (F.col("start") <= F.col("first")) & (F.col("last") <= F.col("end"))
+    return probes.join(matched, covers, "left_anti")
+
+
 def _most_typical(paired: DataFrame) -> DataFrame:
     return first_per_key(paired, [F.xxhash64(_place())], [F.desc("typicality"), "holder"])
 
@@ -437,7 +467,8 @@ def _hidden_matches(texts: DataFrame, stretches: DataFrame, rules: PassageRules)
     probes, stages = stored(_probes(stretches.where(F.array_contains("open", True)), [], rules)), []
     if probes.isEmpty():
         return stages
-    holders, searching = stored(_holders(stretches, probes, rules)), stored(prefiltered(stretches, probes, [DOC]))
+    holders = stored(_holders(stretches, probes, rules))
+    probes = stored(_hopeful(probes, holders, rules))
     words = stored(_words_of(texts, probes.select(DOC).union(holders.select(F.col("holder")[DOC]))))
 
     def verify(paired: DataFrame) -> bool:
@@ -449,9 +480,10 @@ def _hidden_matches(texts: DataFrame, stretches: DataFrame, rules: PassageRules)
 
     for after, up_to in pairwise((0, *filter(None, HOLDERS_BY_STAGE))):
         if verify(_most_typical(_plausible(probes, holders.where(F.col("turn").between(after + 1, up_to)), rules))):
-            probes = stored(_probes(searching, stages, rules))
-    # The last of a family has all the earlier holders that any of its members has.
-    tried = stored(_plausible(first_per_key(probes, ["family"], [_place().desc()]), holders, rules))
+            probes = stored(_unmatched(probes, stages[-1]))
+    # Probes that are matched in part are made anew, for just the starts that are still open.
+    probes = stored(_probes(prefiltered(stretches, probes, [DOC]), stages, rules))
+    tried = stored(_plausible(_delegates(probes), holders, rules))
     if verify(tried):
         verify(_like_their_delegates(probes, tried, stages[-1]))
     return stages
@@ -466,7 +498,8 @@ def _contents(stretches: DataFrame, rules: PassageRules) -> DataFrame:
         starts = np.flatnonzero(laid.per_place("may_repeat")[: len(is_all_shared)] & is_all_shared)
         yield laid.windows(subsequence_digests(laid.shingles, rules.span), starts, starts, starts)
 
-    return batches.map_batches(stretches, compute, _WINDOW)
+    given = stretches.where(F.array_contains("may_repeat", True)).drop("unsettled", "open")
+    return batches.map_batches(given, compute, _WINDOW)
 
 
 def _hidden_repeats(contents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -485,7 +518,7 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     collisions = stored(_collisions(_with_first_holders(windows)))
     verified = stored(_verified(partial(_words_of, texts), stored(_candidates(collisions, rules)), rules))
 
-    stretches = stored(_with_counts(stored(_unsettled(texts, collisions, verified, rules))))
+    stretches = stored(_with_counts(stored(_unsettled(texts, collisions, verified, rules)), rules))
     verified = union_all([verified, *_hidden_matches(texts, stretches, rules)])
     repeats = _hidden_repeats(stored(_contents(stretches, rules)), rules).select(copies.columns)
     found = copies.union(repeats).union(verified.where(_Kind.PASSAGE.rows()).select(copies.columns))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from rolewatch.llm import passages as passages_module
-from rolewatch.llm.compact_windows import compact_windows, word_ids
+from rolewatch.llm.compact_windows import compact_windows, jaccard, places_in, word_ids
 from rolewatch.llm.passages import cut_repeated_passages, repeated_passages
 from rolewatch.llm.prefix_filter import PrefixFilter
 from tests.llm.support import assert_kept_theirs, documents, odd_rows, prose, same_rows
@@ -31,6 +31,19 @@ def test_words_get_equal_ids_exactly_if_they_are_equal():
     assert len(set(zip(words, ids, strict=True))) == len(set(words)) == len(set(ids))
 
 
+@pytest.mark.parametrize("values", [20, 3000, 2**60])
+def test_similarities_are_exact_with_and_without_repeated_shingles(values):
+    generator, span = np.random.default_rng(0), 10
+    ours = generator.integers(values, size=500, dtype=np.uint64)
+    theirs = np.where(generator.random(500) < 0.2, ours + 1, ours)
+    starts = generator.integers(5, 485, size=60)
+    aligned = starts + generator.integers(-5, 5, size=60)
+    sets = [(set(ours[a : a + span]), set(theirs[b : b + span])) for a, b in zip(starts, aligned, strict=True)]
+    assert jaccard(ours, theirs, starts, aligned, span).tolist() == [len(a & b) / len(a | b) for a, b in sets]
+    firsts = {value: place for place, value in reversed(list(enumerate(theirs)))}
+    assert places_in(ours, theirs).tolist() == [firsts.get(value, -1) for value in ours]
+
+
 def repeated_words(rows, similarity):
     """Exhaustively, the words in any 50 that are similar enough to any 50 of an earlier document."""
     earlier, repeated = defaultdict(set), set()
