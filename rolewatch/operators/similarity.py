@@ -5,9 +5,12 @@ bucket is quadratic. Instead, roles with equal skills are collapsed into one *se
 functions, sets are sorted by their smallest skill hashes, which puts similar ones near each other (Bawa et al.,
 "LSH Forest", 2005), and each is compared exactly with the next few. The work per set is thus fixed, whatever the
 number of roles and the length of their lists. A neighbour can be missed, but every similarity is the true one.
+
+An exact search can follow. What a set has found so far tells how similar a missed neighbour must be, and so how few
+of its rarest skills need to be looked up (Xiao et al., "Top-k Set Similarity Joins", 2009).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolewatch.operators.keyed import broadcast_if_small, join_skewed, top_per_key
@@ -57,15 +60,71 @@ def _compared(sets: DataFrame, hash_functions: int, reach: int) -> DataFrame:
     )
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set with its ``skills`` in one order that all sets share."""
+    members = sets.select("set_id", F.explode("skills").alias("skill"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "skill")))
+    counted = join_skewed(members, members.groupBy("skill").count(), ["skill"])
+    return materialize(counted.groupBy("set_id").agg(ranked.skill.alias("skills")))
+
+
+def _rivals(sets: DataFrame, best: DataFrame, keep: int, min_similarity: float) -> DataFrame:
+    """Each set with the others that sizes and places do not rule out as better than the last of its ``best``.
+
+    A pair shares nothing before its rarest common skill, so the ``rest`` of both sets from there bounds its similarity.
+    Holders of a skill with the same size and rest form a *shelf*, which passes or fails that bound as a whole.
+    """
+    size, rest, shelf = F.col("size"), F.col("rest"), ["skill", "other_size", "other_rest"]
+    prefixes = (
+        _rarest_first(sets)
+        .select("set_id", "skills", F.size("skills").alias("size"), F.posexplode("skills").alias("at", "skill"))
+        .select("set_id", "skills", "skill", "size", (size - F.col("at")).alias("rest"))
+        .where(rest / size >= min_similarity)
+    )
+    holders = prefixes.toDF("other_id", "other_skills", *shelf)
+    floors = best.where(F.col("place") == keep).select("set_id", F.col("similarity").alias("floor"))
+    probes = prefixes.join(floors, "set_id", "left").where(_is_better(rest / size, min_similarity))
+    most_shared = F.least("rest", "other_rest")
+    visits = join_skewed(probes, holders.select(shelf).distinct(), ["skill"])
+    hopeful = visits.where(_is_better(most_shared / (size + F.col("other_size") - most_shared), min_similarity))
+    return join_skewed(hopeful, holders, shelf)
+
+
+def _is_better(similarity: Column, min_similarity: float) -> Column:
+    """True above a set's ``floor``, which is null while the set has room for more neighbours."""
+    return F.coalesce(similarity > F.col("floor"), similarity >= min_similarity)
+
+
+def _completed(sets: DataFrame, best: DataFrame, keep: int, min_similarity: float) -> DataFrame:
+    """The ``keep`` nearest sets of each set with none missed, given the ``best`` that are known."""
+    best, shared = materialize(best), F.array_intersect("skills", "other_skills")
+    better = (
+        _rivals(sets, best, keep, min_similarity)
+        .where(F.get(shared, 0) == F.col("skill"))
+        .withColumn("similarity", F.size(shared) / (F.col("size") + F.col("other_size") - F.size(shared)))
+        .where(_is_better(F.col("similarity"), min_similarity))
+        .select("set_id", "other_id", "similarity")
+    )
+    return _nearest_sets(best.unionByName(_nearest_sets(better, keep)).drop("place").distinct(), keep)
+
+
+def _nearest_sets(pairs: DataFrame, keep: int) -> DataFrame:
+    return top_per_key(pairs, ["set_id"], [F.desc("similarity"), "other_id"], keep)
+
+
 def similar_roles(
     role_skills: DataFrame,
     count: int = 5,
     min_similarity: float = MIN_SIMILARITY,
     hash_functions: int = HASH_FUNCTIONS,
+    *,
+    exact: bool = False,
 ) -> DataFrame:
     """For each row of ``posting_key`` and sorted, distinct ``skills``, its ``count`` most similar others.
 
-    More ``hash_functions`` miss fewer neighbours, at a cost in proportion.
+    More ``hash_functions`` miss fewer neighbours, at a cost in proportion. With ``exact`` none is missed, provided that
+    ``min_similarity`` is above zero. That costs little for sets with close neighbours or rare skills, but is quadratic
+    in the sets that have neither.
     """
     keep = count + 1  # a role finds itself, too
     roles = materialize(role_skills.where(F.size("skills") >= MIN_SKILLS).select("posting_key", "skills"))
@@ -81,7 +140,9 @@ def similar_roles(
         .distinct()
         .union(sets.select("set_id", "set_id", F.lit(1.0)))
     )
-    best_sets = top_per_key(similar_sets, ["set_id"], [F.desc("similarity"), "other_id"], keep)
+    best_sets = _nearest_sets(similar_sets, keep)
+    if exact:
+        best_sets = _completed(sets, best_sets, keep, min_similarity)
     best_first = F.struct((-F.col("similarity")).alias("distance"), "similar_key", "similarity")
     nearest = (
         join_skewed(best_sets, sets.select(F.col("set_id").alias("other_id"), "examples"), ["other_id"])
