@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rolewatch.llm import batches
-from rolewatch.llm.batches import Columns, list_rows
+from rolewatch.llm.batches import Columns
 from rolewatch.llm.compact_windows import (
     alignments,
     compact_windows,
@@ -39,6 +39,7 @@ from rolewatch.llm.compact_windows import (
     word_ids,
 )
 from rolewatch.llm.corpus import DOC, document_key, keeps_other_columns, with_findings
+from rolewatch.llm.hash_counts import shared_hashes
 from rolewatch.llm.prefix_filter import SKETCH_WORDS, PrefixFilter
 from rolewatch.operators.bloom import prefiltered, split_by_keys
 from rolewatch.operators.keyed import first_per_key, join_skewed
@@ -51,6 +52,7 @@ HOLDERS_BY_STAGE = (1, 16, 256, None)
 _KEY = "struct<doc_id: long, digest: long>"
 _WINDOW = f"{DOC} {_KEY}, node int, first int, last int, signature long"
 _SKETCH = [f"bits{word}" for word in range(SKETCH_WORDS)]
+_LOW_HALF = (1 << 32) - 1
 _WORD_WITH_SPACE = r"(?:^\s++)?\S++\s*+"
 
 
@@ -148,8 +150,7 @@ def _shared_windows(indexed: DataFrame, copies: DataFrame) -> DataFrame:
     """
     likely, rest = split_by_keys(indexed, copies, [DOC])
     originals = rest.unionByName(join_skewed(likely, copies, [DOC], "left_anti"))
-    signatures = originals.select(F.explode(F.array_distinct("signatures")).alias("signature"))
-    shared = signatures.groupBy("signature").count().where(F.col("count") > 1)
+    shared = shared_hashes(originals, "signatures").withColumnRenamed("hash", "signature")
     every = originals.select(DOC, "extents", F.posexplode("signatures").alias("at", "signature"))
 
     def bits(lowest: int, count: int) -> Column:
@@ -317,30 +318,33 @@ def _unsettled(texts: DataFrame, collisions: DataFrame, verified: DataFrame, rul
 
 
 def _with_counts(stretches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The stretches that share enough shingles with others: ``at`` which places, and the ``count`` of holders."""
-    shingles = stretches.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
-    shared = stored(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    """The stretches that share enough shingles with others, with each ``shared`` one's place and count of holders.
+
+    The two are packed into one number, which shuffles fewer bytes than a struct. A count only ranks its shingle.
+    """
+    shared = stored(shared_hashes(stretches, "shingles").withColumnRenamed("hash", "shingle"))
+    packed = F.shiftleft(F.col("at").cast("long"), 32) + F.least("count", F.lit(_LOW_HALF))
     places = stretches.select("stretch", F.posexplode("shingles").alias("at", "shingle"))
     counts = (
         join_skewed(prefiltered(places, shared, ["shingle"]), shared, ["shingle"])
         .groupBy("stretch")
-        .agg(F.collect_list(F.struct("at", "count")).alias("each"))
+        .agg(F.collect_list(packed).alias("shared"))
     )
     smallest_size = rules.span - F.size("shingles") + F.size(F.array_distinct("shingles"))
-    has_enough = (F.size("at") >= rules.span) | (F.size("at") >= rules.similarity * smallest_size - 1e-9)
-    return stretches.join(counts.select("stretch", "each.at", "each.count"), "stretch").where(has_enough)
+    has_enough = (F.size("shared") >= rules.span) | (F.size("shared") >= rules.similarity * smallest_size - 1e-9)
+    return stretches.join(counts, "stretch").where(has_enough)
 
 
 class _Stretches:
     """A batch of counted stretches laid end to end: their ``shingles``, and the ``counts`` of those."""
 
     def __init__(self, batch: pa.RecordBatch):
-        (shingles, self.rows), (at, counted) = _flat(batch["shingles"]), _flat(batch["at"])
+        (shingles, self.rows), (shared, counted) = _flat(batch["shingles"]), _flat(batch["shared"])
         self.batch, self.shingles = batch, shingles.view(np.uint64)
         self.bounds = np.searchsorted(self.rows, range(len(batch) + 1))
         self.shifts = batch["origin"].to_numpy() - self.bounds[:-1]
         self.counts = np.ones(len(shingles), np.int64)
-        self.counts[self.bounds[counted] + at] = self.per_place("count")
+        self.counts[self.bounds[counted] + (shared >> 32)] = shared & _LOW_HALF
 
     def per_place(self, column: str) -> np.ndarray:
         """The values of an array column."""
