@@ -3,7 +3,7 @@
 An *example* is a row with ``posting_key``, ``tokens`` and a numeric ``target`` that is null if unknown.
 """
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolewatch.session import materialize
+from rolewatch.session import materialize, scratch_folder
 
 _SOLVER = {"labelCol": "target", "standardization": False, "maxIter": 20, "tol": 1e-4}
 
@@ -24,6 +24,16 @@ def is_held_out() -> Column:
     return F.md5("posting_key") < "4"
 
 
+def _fitted(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit a model, then save and load it, which keeps its weights and leaves its training summary behind.
+
+    The summary holds the session, and one that has ever observed a metric cannot be sent to the tasks with the model.
+    """
+    model, path = estimator.fit(training), scratch_folder(training.sparkSession)
+    model.save(path)
+    return type(model).load(path)
+
+
 def _fit_and_predict(
     examples: DataFrame, estimator: Estimator, penalty: float, output: Column, fallback: float, num_features: int
 ) -> DataFrame:
@@ -38,7 +48,7 @@ def _fit_and_predict(
     if not size:
         return others.withColumn("estimate", F.lit(float(fallback)))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    model = estimator.setRegParam(penalty / size).fit(hasher.transform(training))
+    model = _fitted(estimator.setRegParam(penalty / size), hasher.transform(training))
     return model.transform(hasher.transform(others)).select(*examples.columns, output.alias("estimate"))
 
 

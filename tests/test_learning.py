@@ -4,9 +4,12 @@ import hashlib
 from statistics import fmean, median
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rolewatch import schemas
 from rolewatch.learning.resumes import match_resumes
+from rolewatch.learning.training import predict_probability
 from rolewatch.queries import predictions
 from tests.support import at, by_key, expected, frame, numbered, posting, tuples, write_tables
 
@@ -96,6 +99,15 @@ def test_later_snapshots_of_held_out_roles_do_not_change_their_scores(spark, tmp
     assert scores(tmp_path / "after", known + reposts(held_out)) == pytest.approx(before)
 
 
+def test_probabilities_can_be_estimated_after_the_session_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    labels = {f"role {number}": float(number % 2) for number in range(40)}
+    rows = [{"posting_key": key, "tokens": [int(label)], "target": label} for key, label in labels.items()]
+    examples = frame(spark, rows, "posting_key STRING, tokens ARRAY<INT>, target DOUBLE")
+    found = tuples(predict_probability(examples, penalty=1, num_features=64), "posting_key", "estimate")
+    assert found and {key: round(estimate) for key, estimate in found} == split(labels)[1]
+
+
 def roles_of(spark, descriptions: dict[str, str | None]):
     texts = ("posting_key", "company", "title", "url", "role_category", "seniority", "location", "remote_type")
     schema = ", ".join(f"{name} STRING" for name in (*texts, "description")) + ", skills ARRAY<STRING>"
