@@ -5,8 +5,10 @@ import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20
 
+# Each range is a scan of its own. Beyond so many files, several share a range.
+MAX_RANGES = 128
+
 _REPORT = (
     "table_name STRING, files_before BIGINT, bytes_before BIGINT, files_after BIGINT, bytes_after BIGINT, "
     "retired ARRAY<STRING>"
@@ -68,19 +73,57 @@ def _next_pack(layout: Layout, file_bytes: int) -> tuple[Pack, list[str]]:
     return Pack(last=load_number(layout.loose[-1]), first=first), sorted(folders)
 
 
-def _in_few_files(rows: DataFrame, order: Sequence[str], n_files: int) -> DataFrame:
+def _sorted_into_files(rows: DataFrame, order: Sequence[str], n_files: int) -> DataFrame:
     """Cut ``rows`` into ranges of ``order``, so that filters on days and loads can skip files by their statistics."""
     # The input split comes last in the ranges. It lets them cut through any number of equal rows.
     ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(n_files, *order, "_split")
     return ranged.sortWithinPartitions(*order, "_split").drop("_split")
 
 
+def _ranges(rows: DataFrame, column: str, n_ranges: int) -> list[tuple[Column, float]]:
+    """Filters that cut a folder ``column`` into about equal ranges, each with its share of the rows."""
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows")).collect()
+    counts.sort(key=lambda each: (each.value is not None, each.value))
+    total, ranges = sum(each.n_rows for each in counts), []
+    ends = dict(zip(counts, accumulate(each.n_rows for each in counts), strict=True))
+    for _, members in groupby(counts, key=lambda each: (ends[each] - each.n_rows / 2) * n_ranges // total):
+        values, sizes = zip(*members, strict=True)
+        is_within = F.col(column) <= values[-1]
+        is_within = is_within | F.isnull(column) if values[0] is None else is_within & (F.col(column) >= values[0])
+        ranges.append((is_within, sum(sizes) / total))
+    return ranges
+
+
+def _joined_into_files(rows: DataFrame, column: str, n_files: int) -> DataFrame:
+    """Lay the files of each range of ``column`` end to end, so that filters on it can still skip files.
+
+    Loads lie in folders by that column already. A range opens only its own, and no row is shuffled or sorted.
+    """
+    ranges = _ranges(rows, column, min(n_files, MAX_RANGES)) if n_files > 1 else []
+    if len(ranges) <= 1:
+        return rows.coalesce(n_files)
+    # Spark runs a union of nothing but single partitions as one task, so the largest range gets at least two.
+    ranges.sort(key=lambda each: -each[1])
+    parts = (
+        rows.where(is_within).coalesce(max(round(share * n_files), 1 if place else 2))
+        for place, (is_within, share) in enumerate(ranges)
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def _in_few_files(rows: DataFrame, log: AppendLog, n_files: int) -> DataFrame:
+    """About ``n_files`` partitions. Only a log that keeps its rows sorted needs a shuffle for them."""
+    if log.sort_by:
+        return _sorted_into_files(rows, [*log.day_column, *log.sort_by], n_files)
+    return _joined_into_files(rows, "ingest_date" if log.by_day else "load_id", n_files)
+
+
 def _write_pack(log: AppendLog, layout: Layout, file_bytes: int) -> None:
     spark, (pack, folders) = log.spark, _next_pack(layout, file_bytes)
     rows = log.read_loads(list(filter(pack.holds, layout.live_ids)))
     n_files = max(math.ceil(sum(files.folder_bytes(spark, folder) for folder in folders) / file_bytes), 1)
     draft = f"{log.path}/_packs/_incoming-{uuid.uuid4().hex}"
-    _in_few_files(rows, [*log.day_column, *(log.sort_by or ["load_id"])], n_files).write.parquet(draft)
+    _in_few_files(rows, log, n_files).write.parquet(draft, compression="zstd")
 
     old, new = run_concurrently(spark, _fingerprints, [rows, spark.read.schema(rows.schema).parquet(draft)])
     if differing := sorted(load_id for load_id in old.keys() | new.keys() if old.get(load_id) != new.get(load_id)):
@@ -92,9 +135,9 @@ def _write_pack(log: AppendLog, layout: Layout, file_bytes: int) -> None:
 
 
 def compact_log(log: AppendLog, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Copy the loads that have a folder each into files of about ``file_bytes``, with all columns, ids and labels.
+    """Copy the loads that have a folder each, about ``file_bytes`` to a file, with all columns, ids and labels.
 
-    Earlier packs are copied again only while they are smaller than one such file, so the cost follows the new rows.
+    Earlier packs are copied again only while they are smaller than ``file_bytes``, so the cost follows the new rows.
     The copy is compared with its loads by count and checksum and then takes their place by one rename. A run that
     stops at any point therefore leaves the log whole, and the next one does the work. A ``history`` stays in place.
     """

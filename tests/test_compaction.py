@@ -69,6 +69,39 @@ def test_equal_rows_of_one_load_are_spread_over_files(spark, log):
     assert compact_log(log, file_bytes=3000).after.files > 2 and log.read().count() == 4000
 
 
+@pytest.mark.parametrize("column, max_ranges", [("ingest_date", 128), ("ingest_date", 3), ("load_id", 128)])
+def test_loads_are_joined_without_a_shuffle_into_files_that_filters_can_skip(
+    spark, tmp_path, monkeypatch, column, max_ranges
+):
+    def noting_plan(*args):
+        copy = in_few_files(*args)
+        plans.append(copy._jdf.queryExecution().executedPlan().toString())
+        return copy
+
+    plans, in_few_files = [], compaction._in_few_files
+    monkeypatch.setattr(compaction, "_in_few_files", noting_plan)
+    monkeypatch.setattr(compaction, "MAX_RANGES", max_ranges, raising=False)
+    log = AppendLog(spark, str(tmp_path), StructType.fromDDL(COLUMNS), by_day=column == "ingest_date")
+    log.append_each(rows(spark, *range(24), 7), F.format_string("day.%03d", "id"))
+    log.append(frame(spark, [{"id": 99}], COLUMNS), "undated")
+    before = records(log.read())
+    done = compact_log(log, file_bytes=files.folder_bytes(spark, log.path) // 6)
+    assert_same_rows(log.read(), before)
+    assert "Exchange" not in plans[0] and "Sort" not in plans[0]
+    assert 5 <= done.after.files <= 9
+    values = sorted({row[column] for row in before} - {None})
+    spans = log.read().groupBy(F.input_file_name()).agg(F.min(column), F.max(column)).dropna().collect()
+    assert all(values.index(last) - values.index(first) < 10 for _, first, last in spans)
+
+
+def test_a_sorted_log_stays_sorted_across_its_loads(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), StructType.fromDDL(COLUMNS), sort_by=["id"])
+    log.append(rows(spark, 3, 1))
+    log.append(rows(spark, 4, 2))
+    compact_log(log)
+    assert [row.id for row in log.read().collect()] == [1, 2, 3, 4]
+
+
 def test_loads_before_a_rebuild_stay_unread_and_keep_their_labels(spark, log):
     log.append(rows(spark, 1), "old")
     compact_log(log)
