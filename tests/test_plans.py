@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rolewatch import schemas
 from rolewatch.operators import bloom, keyed, roles, staging
+from rolewatch.plans import model_stages
 from rolewatch.plans.market import Market
 from rolewatch.plans.snapshots import newer_than
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries.catalog import QUERIES
 from rolewatch.sources.tables import stream_parquet
 from rolewatch.streaming import live
-from tests.support import assert_same_rows, at, expected, final_plan, posting, raw_log, settings, tuples
+from tests.support import assert_same_rows, at, expected, final_plan, frame, posting, raw_log, settings, tuples
 
 RECENT_ONLY = "GreaterThanOrEqual(ingested_at"
 
@@ -142,6 +143,22 @@ def test_each_shard_reads_its_own_range_of_the_raw_log(spark, tiny_dir, as_if_la
     assert_same_rows(resolved, expected(tiny_dir, "resolve_postings"))
 
 
+def test_pending_roles_are_found_without_shuffling_stored_descriptions(spark, tmp_path, as_if_large, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path, n_buckets=2)
+    warehouse.raw_log.append(raw_log(spark, [posting(f"{firm}|bi|remote", firm, description="SQL") for firm in "abc"]))
+    warehouse.replace("resolve_postings", warehouse.market().resolve_postings)
+    model_stages.run_extraction(warehouse, limit=2)
+    warehouse.replace("enrich_postings", warehouse.market().enrich_postings)
+    warehouse.fit_log.append(frame(spark, [{"posting_key": "a|bi|remote", "fit_score": 50}], schemas.FIT_LOG))
+    monkeypatch.setattr(model_stages, "run_stage", lambda pending, *_: pending)
+    stages = {"c": model_stages.run_extraction(warehouse), "b": model_stages.run_scoring(warehouse, None)}
+    for firm, pending in stages.items():
+        assert [row.company for row in pending.collect()] == [firm]
+        plan = spark._jvm.PythonSQLUtils.explainString(pending._jdf.queryExecution(), "formatted")
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+        assert shuffled and "description" not in "".join(shuffled)
+
+
 def test_a_merge_skips_old_partitions_and_row_groups(spark, tmp_path):
     log = Warehouse(spark, tmp_path).raw_log
     log.append(raw_log(spark, [posting(seen=at(day)) for day in range(3)]))

@@ -169,3 +169,17 @@ def test_large_days_are_sliced_and_a_much_repeated_snapshot_is_thinned_first(spa
     final_plan(by_day)
     plan = spark._jvm.PythonSQLUtils.explainString(by_day._jdf.queryExecution(), "formatted")
     assert max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan))) <= 600
+
+
+def test_one_large_day_neither_slices_the_others_nor_starts_a_search_for_crowds(spark, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_SLICE", 500)
+    quiet = [posting(listing=str(number), seen=at(day)) for day in range(1, 9) for number in range(50)]
+    busy = [posting(listing=str(number % 5000)) for number in range(5500)]
+    staged = staging.stage_postings(raw_log(spark, quiet + busy).repartition(3).checkpoint())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_day = staging.snapshots_by_day(staged)
+        tasks = by_day.select(F.col("ingested_at").cast("date").alias("day"), F.spark_partition_id().alias("task"))
+        tasks_per_day = sorted(row["count"] for row in tasks.distinct().groupBy("day").count().collect())
+        assert tasks_per_day[:-1] == [1] * 8 and tasks_per_day[-1] > 8
+        assert "TakeOrdered" not in (plan := final_plan(by_day)) and len(re.findall(r"\bExchange ", plan)) == 1
+    assert_same_rows(by_day, staging.posting_snapshots(staged))
