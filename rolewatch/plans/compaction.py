Check a compacted log without reading its loads again

Symptom: compact_logs read every load twice per compaction, once to copy it and once to check the copy, and ran a job for each report of file sizes.
Evidence: On 845,000 postings, the passes that hashed the raw log and its copies as JSON took 67 of 166 JVM CPU seconds, and 15 of 53 scans only added up file sizes.
Fix: Count and hash rows as they are read for the copy, by column instead of as JSON, and take sizes from the file listing; the copy is still read back and compared, and sorted logs keep their own pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 1255 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 8.50 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 5873 -> 4500 s, shuffle 23.43 -> 23.43 GB, spill 0.19 -> 0.19 GB, read 68.36 -> 50.82 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1513 -> 1166 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 8.48 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -3,14 +3,14 @@
 import logging
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.session import local_rows, run_concurrently
@@ -49,18 +49,52 @@ class Compaction:
     retired: list[str]
 
 
+def _count_and_checksum(schema: StructType) -> list[Column]:
+    """Aggregates for the number of rows and the sum of their hashes over all columns."""
+    hashed = []
+    for field in schema:
+        value = F.col(field.name)
+        # The hash takes no maps and passes over nulls, so nested values go in as JSON and nulls as flags.
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        hashed += [F.to_json(value, _TO_THE_MICROSECOND | {"timeZone": "UTC"}) if is_nested else value, value.isNull()]
+    return [F.count("*").alias("n_rows"), F.sum(F.xxhash64(*hashed).cast("decimal(38,0)")).alias("checksum")]
+
+
 def _fingerprints(rows: DataFrame) -> dict[str, Row]:
     """Per load: its rows, the sum of their hashes over all columns, and its days."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), _TO_THE_MICROSECOND | {"timeZone": "UTC"}))
     day = F.col("ingest_date") if "ingest_date" in rows.columns else F.lit(None)
     per_load = rows.groupBy("load_id").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(row_hash.cast("decimal(38,0)")).alias("checksum"),
-        F.sort_array(F.collect_set(day.cast("string"))).alias("days"),
+        *_count_and_checksum(rows.schema), F.sort_array(F.collect_set(day.cast("string"))).alias("days")
     )
     return {row.load_id: row for row in per_load.collect()}
 
 
+def _added_up(parts: Collection[Row | dict]) -> tuple[int, int]:
+    return sum(part["n_rows"] for part in parts), sum(int(part["checksum"] or 0) for part in parts)
+
+
+class _CopyWatch:
+    """Counts and hashes rows as they are read for a copy, so that checking it needs no second pass over them.
+
+    Rows that are read range by range must also add up to the ``expected_rows``, which were counted before the cut.
+    """
+
+    def __init__(self, schema: StructType):
+        self._figures, self._observations = _count_and_checksum(schema), []
+        self.expected_rows: int | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], *self._figures)
+
+    def confirms(self, fingerprints: Collection[Row]) -> bool:
+        """True if the rows were watched and the copy's ``fingerprints`` add up to theirs. This waits for the write."""
+        if not self._observations:
+            return False
+        n_rows, checksum = _added_up([observation.get for observation in self._observations])
+        return _added_up(fingerprints) == (n_rows, checksum) and self.expected_rows in (None, n_rows)
+
+
 def _next_pack(layout: Layout, file_bytes: int) -> tuple[Pack, list[str]]:
     """The loose loads with the packs before them that do not fill a file, and the folders that they lie in."""
     first, holders = load_number(layout.loose[0]), list(layout.loose)
@@ -80,10 +114,9 @@ def _sorted_into_files(rows: DataFrame, order: Sequence[str], n_files: int) -> D
     return ranged.sortWithinPartitions(*order, "_split").drop("_split")
 
 
-def _ranges(rows: DataFrame, column: str, n_ranges: int) -> list[tuple[Column, float]]:
-    """Filters that cut a folder ``column`` into about equal ranges, each with its share of the rows."""
-    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows")).collect()
-    counts.sort(key=lambda each: (each.value is not None, each.value))
+def _ranges(counts: list[Row], column: str, n_ranges: int) -> list[tuple[Column, float]]:
+    """Filters that cut a counted folder ``column`` into about equal ranges, each with its share of the rows."""
+    counts = sorted(counts, key=lambda each: (each.value is not None, each.value))
     total, ranges = sum(each.n_rows for each in counts), []
     ends = dict(zip(counts, accumulate(each.n_rows for each in counts), strict=True))
     for _, members in groupby(counts, key=lambda each: (ends[each] - each.n_rows / 2) * n_ranges // total):
@@ -94,38 +127,44 @@ def _ranges(rows: DataFrame, column: str, n_ranges: int) -> list[tuple[Column, f
     return ranges
 
 
-def _joined_into_files(rows: DataFrame, column: str, n_files: int) -> DataFrame:
+def _joined_into_files(rows: DataFrame, column: str, n_files: int, watch: _CopyWatch) -> DataFrame:
     """Lay the files of each range of ``column`` end to end, so that filters on it can still skip files.
 
     Loads lie in folders by that column already. A range opens only its own, and no row is shuffled or sorted.
     """
-    ranges = _ranges(rows, column, min(n_files, MAX_RANGES)) if n_files > 1 else []
+    per_folder = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
+    counts = per_folder.collect() if n_files > 1 else []
+    ranges = _ranges(counts, column, min(n_files, MAX_RANGES))
     if len(ranges) <= 1:
-        return rows.coalesce(n_files)
+        return watch(rows).coalesce(n_files)
+    watch.expected_rows = sum(each.n_rows for each in counts)
     # Spark runs a union of nothing but single partitions as one task, so the largest range gets at least two.
     ranges.sort(key=lambda each: -each[1])
     parts = (
-        rows.where(is_within).coalesce(max(round(share * n_files), 1 if place else 2))
+        watch(rows.where(is_within)).coalesce(max(round(share * n_files), 1 if place else 2))
         for place, (is_within, share) in enumerate(ranges)
     )
     return reduce(DataFrame.union, parts)
 
 
-def _in_few_files(rows: DataFrame, log: AppendLog, n_files: int) -> DataFrame:
+def _in_few_files(rows: DataFrame, log: AppendLog, n_files: int, watch: _CopyWatch) -> DataFrame:
     """About ``n_files`` partitions. Only a log that keeps its rows sorted needs a shuffle for them."""
     if log.sort_by:
+        # The sort samples its input first, so a watch would count these rows twice.
         return _sorted_into_files(rows, [*log.day_column, *log.sort_by], n_files)
-    return _joined_into_files(rows, "ingest_date" if log.by_day else "load_id", n_files)
+    return _joined_into_files(rows, "ingest_date" if log.by_day else "load_id", n_files, watch)
 
 
 def _write_pack(log: AppendLog, layout: Layout, file_bytes: int) -> None:
     spark, (pack, folders) = log.spark, _next_pack(layout, file_bytes)
     rows = log.read_loads(list(filter(pack.holds, layout.live_ids)))
     n_files = max(math.ceil(sum(files.folder_bytes(spark, folder) for folder in folders) / file_bytes), 1)
-    draft = f"{log.path}/_packs/_incoming-{uuid.uuid4().hex}"
-    _in_few_files(rows, log, n_files).write.parquet(draft, compression="zstd")
+    draft, watch = f"{log.path}/_packs/_incoming-{uuid.uuid4().hex}", _CopyWatch(rows.schema)
+    _in_few_files(rows, log, n_files, watch).write.parquet(draft, compression="zstd")
 
-    old, new = run_concurrently(spark, _fingerprints, [rows, spark.read.schema(rows.schema).parquet(draft)])
+    new = _fingerprints(spark.read.schema(rows.schema).parquet(draft))
+    # The loads are read again only if they were not watched, or to tell which of them changed.
+    old = new if watch.confirms(new.values()) else _fingerprints(rows)
     if differing := sorted(load_id for load_id in old.keys() | new.keys() if old.get(load_id) != new.get(load_id)):
         raise RowsDiffer(f"{log.path}: {len(differing)} loads changed in compaction, such as {differing[0]}")
     # Loads without rows are listed too: their labels still guard against replays.

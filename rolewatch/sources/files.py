@@ -6,7 +6,6 @@ from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 class Volume(NamedTuple):
@@ -78,5 +77,6 @@ def data_volume(spark: SparkSession, folders: Sequence[str]) -> Volume:
     if not folders:
         return Volume(0, 0)
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
-    count, size = listed.agg(F.count("*"), F.sum("length")).first()
-    return Volume(count, size or 0)
+    # Spark's listing holds the sizes already. Selecting them would start a task for every few files.
+    listing = listed._jdf.queryExecution().analyzed().relation().location()
+    return Volume(listing.allFiles().size(), listing.sizeInBytes())

@@ -17,7 +17,7 @@ from rolewatch.sources import files
 from rolewatch.sources.logs import AppendLog
 from rolewatch.sources.tables import read_table, stream_table
 from rolewatch.streaming.runner import run_stream
-from tests.support import assert_same_rows, at, expected, frame, records, tuples
+from tests.support import assert_same_rows, at, executed_plans, expected, frame, records, tuples
 
 COLUMNS = "id BIGINT, ingested_at TIMESTAMP, tags MAP<STRING, STRING>"
 
@@ -129,6 +129,63 @@ def test_a_copy_that_differs_is_not_published(spark, log, monkeypatch, spoil):
     assert ids(log.read()) == [1, 2] and not log.layout().retired_folders
 
 
+@pytest.mark.parametrize("n_files, counting_passes", [(1, 0), (3, 1)])
+def test_loads_are_read_once_and_their_copy_once(spark, log, n_files, counting_passes):
+    log.append(rows(spark, 1, 2, 2, 3, 4, 5).union(frame(spark, [{}, {}, {"id": 6, "tags": []}], COLUMNS)))
+    log.append(rows(spark), "nothing")
+    before, file_bytes = records(log.read()), files.folder_bytes(spark, log.path) // n_files + 1
+    plans = executed_plans(spark, lambda: compact_log(log, file_bytes))
+    assert len(plans) == 2 + counting_passes
+    assert sum("/load_id=" in plan and "tags" in plan for plan in plans) == 1
+    assert_same_rows(log.read(), before)
+
+
+def test_a_log_of_empty_loads_is_compacted(spark, log):
+    load_id = log.append(rows(spark), "nothing")
+    assert compact_log(log).before == (0, 0)
+    assert (log.layout().loose, log.load_ids(), ids(log.read())) == ([], [load_id], [])
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda copy: copy.where("id IS NOT NULL"),
+        lambda copy: copy.withColumn("copies", F.explode(F.lit([1, 2]))).drop("copies"),
+        lambda copy: copy.withColumns({"id": F.col("other_id"), "other_id": F.col("id")}),
+        lambda copy: copy.withColumn("tags", F.array_compact("tags")),
+        lambda copy: copy.withColumn("load_id", F.lit("00000001-other")),
+    ],
+    ids=["lost", "doubled", "null moved", "nested null lost", "other load"],
+)
+def test_rows_that_change_after_they_were_read_are_noticed(spark, tmp_path, monkeypatch, spoil):
+    columns, in_few_files = "id BIGINT, other_id BIGINT, tags ARRAY<STRING>", compaction._in_few_files
+    log = AppendLog(spark, str(tmp_path), StructType.fromDDL(columns))
+    log.append(frame(spark, [{"id": 1, "tags": ["a", None]}, {}], columns))
+    monkeypatch.setattr(compaction, "_in_few_files", lambda *args: spoil(in_few_files(*args)))
+    with pytest.raises(RowsDiffer):
+        compact_log(log)
+    assert not log.layout().packs
+
+
+@pytest.mark.parametrize("spoil", [lambda cuts: cuts[1:], lambda cuts: cuts + cuts[:1]], ids=["lost", "doubled"])
+def test_a_range_that_is_not_read_exactly_once_is_noticed(spark, log, monkeypatch, spoil):
+    log.append(rows(spark, *range(8)))
+    ranges = compaction._ranges
+    monkeypatch.setattr(compaction, "_ranges", lambda *args: spoil(ranges(*args)))
+    with pytest.raises(RowsDiffer):
+        compact_log(log, files.folder_bytes(spark, log.path) // 4)
+    assert not log.layout().packs
+
+
+def test_a_volume_is_that_of_the_data_files(spark, log):
+    log.append(rows(spark, 1, 2))
+    compact_log(log)
+    log.append(rows(spark, 3))
+    folders = log.layout().live_folders
+    sizes = [file.stat().st_size for folder in folders for file in Path(folder).rglob("*.parquet")]
+    assert files.data_volume(spark, folders) == (2, sum(sizes))
+
+
 @pytest.mark.parametrize("step", ["write_note", "rename"])
 def test_a_stopped_compaction_leaves_the_log_whole_and_is_finished_later(spark, log, monkeypatch, step):
     def stop(*_):
