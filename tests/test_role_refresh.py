@@ -14,9 +14,10 @@ from rolewatch.plans.catch_up import caught_up
 from rolewatch.plans.compaction import compact_warehouse
 from rolewatch.plans.repair import repair_snapshots
 from rolewatch.plans.role_refresh import refresh_roles
-from rolewatch.plans.snapshots import merge_new_snapshots
+from rolewatch.plans.snapshots import count_intake, merge_new_snapshots
 from rolewatch.plans.warehouse import Warehouse
 from rolewatch.queries import DEFAULT_AS_OF
+from rolewatch.sources.tables import read_table
 from tests.hostile import HostileTables
 from tests.support import (
     assert_same_rows,
@@ -25,6 +26,7 @@ from tests.support import (
     expected,
     final_plan,
     frame,
+    numbered,
     posting,
     raw_log,
     settings,
@@ -99,6 +101,34 @@ def test_stops_and_repeats_count_no_snapshot_twice_and_hide_no_change(spark, tmp
         ]
 
 
+def test_a_refresh_scans_the_raw_log_twice_and_looks_up_its_mark_once(spark, tmp_path):
+    sightings = [posting(seen=at(1, hours=hour)) for hour in (0, 4, 8, 8, 30)]
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    refresh_roles(raw_log(spark, sightings[:2]), warehouse, at(2))
+    raw = read_table(spark, write_tables(tmp_path, job_postings=numbered(sightings)), "job_postings")
+    plans = executed_plans(spark, lambda: refresh_roles(raw, warehouse, at(3)))
+    assert sum("company_norm" in plan and "Scan parquet" in plan for plan in plans) == 2
+    assert sum("ReadSchema: struct<ingested_at:timestamp_ntz>" in plan for plan in plans) == 1
+    assert tuples(warehouse.read("role_lifecycle"), "n_snapshots") == [(4,)]
+
+
+@pytest.mark.parametrize("mark", [None, at(1, hours=4), at(9)], ids=["all", "from a day on", "none"])
+def test_an_intake_gives_the_checks_and_day_counts_of_its_rows(spark, mark):
+    odd = [{}, {}, {"location_norm": None}, {"source": None}, {"source_posting_id": None}, {"title_norm": None}]
+    times = [None, at(0, hours=23), at(1), at(1, hours=4), at(1, hours=4, microseconds=1), at(2)]
+    sightings = [posting(seen=seen, **fields) for seen in times for fields in odd]
+    raw = raw_log(spark, sightings)
+    raw, table = raw.union(raw), build.STAGING_TABLE
+    recent = raw.where(F.col("ingested_at") >= mark.replace(hour=0)) if mark else raw
+    intake = count_intake(raw, mark, table.not_null)
+    assert table.check(intake.counts, weight="n_rows") == table.check(staging.stage_postings(recent))
+
+    whole = raw.dropna(subset=["location_norm", "source", "source_posting_id"])
+    new = staging.stage_postings(whole.where(F.col("ingested_at") > mark) if mark else whole)
+    days = [(each.day, each.n_rows, each.fullest) for each in count_intake(whole, mark, table.not_null).new_days]
+    assert sorted(days, key=str) == sorted(tuples(staging.day_counts(new)), key=str)
+
+
 @pytest.fixture(scope="module")
 def built(spark, tiny_dir, tmp_path_factory):
     """A whole warehouse, and the plans that built it."""
