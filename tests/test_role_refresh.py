@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from tests.support import (
     settings,
     tuples,
     write_tables,
+    zoneless,
 )
 
 STAYS, LAPSES, LATER = "acme|analyst|oslo", "acme|analyst|rome", "acme|tester|"
@@ -142,6 +144,35 @@ def test_a_full_build_shuffles_descriptions_twice(built):
     assert sum("description#" in columns for columns in shuffled) == 2
 
 
+def test_a_full_build_scans_the_raw_log_twice(built):
+    assert sum("company_norm" in plan and "Scan parquet" in plan for plan in built[1]) == 2
+
+
+def test_matches_are_joined_once_and_sorted_afterwards(built):
+    [join] = [plan for plan in built[1] if "fit_score" in plan and "SortMergeJoin" in plan]
+    [sort] = [plan for plan in built[1] if "rangepartitioning(fit_score" in plan]
+    assert "rangepartitioning" not in join and "Scan parquet" not in sort
+
+
+def test_matches_are_stored_best_first_whatever_the_fit_log_holds(spark, tmp_path):
+    def stored_matches() -> list[tuple]:
+        build_tables(warehouse, ["matches"])
+        files = sorted(warehouse.read("active_matches").inputFiles())
+        rows = (row for file in files for row in pq.read_table(file).to_pylist())
+        return [(row["posting_key"], row["fit_score"], row["reason"]) for row in rows]
+
+    sightings = [posting(role, role) for role in (STAYS, LAPSES, LATER, "never|scored|")]
+    warehouse = Warehouse(spark, tmp_path / "warehouse", write_tables(tmp_path, job_postings=numbered(sightings)))
+    warehouse.replace("enrich_postings", warehouse.market().enrich_postings)
+    warehouse.replace("role_lifecycle", warehouse.market().role_lifecycle)
+    assert stored_matches() == []
+
+    scores = [(LAPSES, 70, 1), (STAYS, 70, 1), (LATER, 10, 0), (LATER, 90, 1), (None, 99, 1), ("no|such|role", 99, 1)]
+    log = [{"posting_key": key, "fit_score": score, "scored_at": zoneless(day)} for key, score, day in scores]
+    warehouse.fit_log.append(frame(spark, log * 2, schemas.FIT_LOG))
+    assert stored_matches() == [(LATER, 90, None), (STAYS, 70, None), (LAPSES, 70, None)]
+
+
 @pytest.mark.parametrize(
     ("name", "model_logs"), [("posting_lifecycle", 0), ("enrich_postings", 1), ("active_matches", 1)]
 )
